@@ -1,11 +1,20 @@
 """The session and the data that the tests share."""
 
+import itertools
 import os
 from pathlib import Path
 
 import pytest
 
 from threadmill.session import build_session
+from threadmill.sources.snapshot_table import SnapshotTable
+from threadmill.sources.topics import FolderTopic
+
+pytest.register_assert_rewrite("tests.compare")
+
+
+def pytest_addoption(parser):
+    parser.addoption("--tables", default="sf0.01", help="the folder under TEST_DATA_DIR to check whole queries on")
 
 
 @pytest.fixture(scope="session")
@@ -28,10 +37,37 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    return Path(os.environ["TEST_DATA_DIR"])
+def data_dir(request):
+    """The folder of tables that whole queries are checked on."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--tables", "sf0.01"))
 
 
-@pytest.fixture(scope="session")
-def data_dir(data_root):
-    return str(data_root / "sf0.01")
+@pytest.fixture
+def new_table(spark, tmp_path):
+    """Makes an empty table of a layout in the test's own folder."""
+    numbers = itertools.count()
+    return lambda layout: SnapshotTable(spark, str(tmp_path / f"table-{next(numbers)}"), layout)
+
+
+@pytest.fixture
+def new_topic(tmp_path):
+    """Makes an empty topic in the test's own folder."""
+    numbers = itertools.count()
+    return lambda: FolderTopic(str(tmp_path / f"topic-{next(numbers)}"))
+
+
+@pytest.fixture
+def set_conf(spark):
+    """Changes a setting of the session for one test."""
+    originals = {}
+
+    def change(key, value):
+        originals.setdefault(key, spark.conf.get(key, None))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in originals.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)

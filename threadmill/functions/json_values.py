@@ -75,6 +75,13 @@ def as_float_array(value: Column) -> Column:
     return F.when(F.schema_of_variant(value).rlike(f"^{_NUMBER_ARRAY_TYPE}$"), value.try_cast("array<float>"))
 
 
+def string_field(json_text: Column, name: str) -> Column:
+    """A top-level field of valid JSON text, if it is a string."""
+    # As a lambda's argument the parsed field is computed once, although `as_string` uses it twice.
+    parsed = F.from_json(json_text, f"{name} variant", _STRICT)[name]
+    return F.transform(F.array(parsed), as_string)[0]
+
+
 def json_type(value: Column) -> Column:
     """A variant's type in JSON's terms: string, number, boolean, null, array or object."""
     names = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "ARRAY": "array", "OBJECT": "object"}

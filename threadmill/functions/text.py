@@ -1,5 +1,7 @@
 """The rules for cleaning, routing and splitting comment text."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -84,6 +86,6 @@ def has_token(lowered: Column, word: str) -> Column:
     A substring search rules out nearly every text, and the pattern then checks only the two
     neighbours of each occurrence. That is about three times as fast as building the token array.
     """
-    literal = "".join(rf"\x{{{ord(character):x}}}" for character in word)
+    literal = re.escape(word)
     standing_alone = f"{literal}(?<![^{SEPARATORS}]{literal})(?![^{SEPARATORS}])"
     return lowered.contains(word) & lowered.rlike(standing_alone)

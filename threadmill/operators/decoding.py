@@ -16,6 +16,7 @@ from threadmill.functions.json_values import (
     as_string,
     is_absent,
     parse_sealed,
+    string_field,
     unseal,
 )
 from threadmill.functions.text import UNDETERMINED, text_or_empty
@@ -101,14 +102,14 @@ def decode_comments(messages: DataFrame, *extra_fields: str) -> DataFrame:
 
 def decode_events(messages: DataFrame) -> DataFrame:
     """Like `decode_comments`, and keep `metadata` as JSON text and its source as `metadata_source`."""
-    metadata = payload_field("metadata")
-    columns = {
-        **_comment_columns(),
-        "metadata": F.when(~is_absent(metadata), F.to_json(metadata)),
-        "metadata_source": as_string(F.try_variant_get(metadata, "$.source", "variant")),
-        "reason": _comment_reason(),
-    }
-    return with_payload(messages, f"{_COMMENT_FIELDS}, metadata variant").withColumns(columns).drop(PAYLOAD)
+    value, text = F.col("msg_value"), F.col("metadata")
+    # Read as text, a JSON string has lost its quotes, and only a second parse can tell that it was one.
+    # Most messages are spared it: a string can't hold a quote unless the message escapes one.
+    may_be_string = ~text.contains('"') | value.contains('\\"') | value.contains("\\u0022")
+    was_string = may_be_string & string_field(value, "metadata").isNotNull()
+    metadata = F.when(was_string, F.to_json(text.cast("variant"))).otherwise(text)
+    events = decode_comments(messages, "metadata").withColumn("metadata", metadata)
+    return events.withColumn("metadata_source", string_field(F.col("metadata"), "source"))
 
 
 def decode_any_version(messages: DataFrame) -> DataFrame:

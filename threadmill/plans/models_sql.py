@@ -1,6 +1,6 @@
 """The exact model queries in DuckDB SQL."""
 
-from threadmill.plans.shared_sql import COMMENTS, CURRENT, POSITIVE_WORDS, TOKENS, TOXIC_WORDS, with_comment
+from threadmill.plans.shared_sql import COMMENTS, CURRENT, HAS_TEXT, POSITIVE_WORDS, TOKENS, TOXIC_WORDS, with_comment
 
 _VERDICTS = """(
     SELECT comment_id, last(toxic ORDER BY label_id) FILTER (toxic IS NOT NULL) AS toxic,
@@ -93,3 +93,27 @@ SELECT probe_id, row_number() OVER (PARTITION BY probe_id ORDER BY round(similar
 FROM compared
 QUALIFY place <= 10
 """
+
+# What the learned models are trained and measured on.
+_EXAMPLE = """comment_id, text, target,
+       CASE WHEN target IS NULL THEN 'unlabelled' WHEN comment_id % 5 = 0 THEN 'test' ELSE 'train' END AS role"""
+
+TOXIC_TARGETS = f"""
+SELECT {_EXAMPLE} FROM {COMMENTS} LEFT JOIN (SELECT comment_id, toxic AS target FROM {_VERDICTS}) USING (comment_id)
+"""
+
+POSITIVE_TARGETS = f"""
+SELECT {_EXAMPLE} FROM {COMMENTS} LEFT JOIN (SELECT comment_id, positive AS target FROM {_VERDICTS}) USING (comment_id)
+"""
+
+TEACHER_TARGETS = f"""
+SELECT {_EXAMPLE}
+FROM {COMMENTS}
+LEFT JOIN (SELECT comment_id, toxicity AS target FROM {CURRENT} WHERE model_version = 'v0.9.0') USING (comment_id)
+"""
+
+LANGUAGE_TARGETS = f"""
+SELECT {_EXAMPLE}
+FROM (SELECT *, nullif(nullif(split_part(lower(trim(language, ' ')), '-', 1), ''), 'und') AS target FROM {COMMENTS})
+WHERE {HAS_TEXT}
+"""

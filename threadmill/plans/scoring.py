@@ -11,8 +11,7 @@ from threadmill.operators import scoring
 from threadmill.operators.delivery import offsets_at
 from threadmill.plans.cleaning import clean_comments
 from threadmill.plans.extraction import scan_comments, to_events
-from threadmill.plans.storage import copy_of_store
-from threadmill.plans.workspace import CANARY_VERSION, Workspace, input_topic
+from threadmill.plans.workspace import CANARY_VERSION, Workspace, copy_of_store, input_topic
 from threadmill.schemas import FEATURES, POSITION, RESULT_KEY
 from threadmill.sources.tables import read_table
 

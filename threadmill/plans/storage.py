@@ -9,7 +9,7 @@ from threadmill import layouts
 from threadmill.jobs import compaction, export, storage
 from threadmill.jobs.tiers import TieredResults
 from threadmill.operators import results
-from threadmill.plans.workspace import Workspace
+from threadmill.plans.workspace import Workspace, copy_of_store
 from threadmill.schemas import RESULT_COLUMNS, RESULT_KEY
 from threadmill.sources.snapshot_table import SnapshotTable
 from threadmill.sources.tables import read_table, read_tables
@@ -18,13 +18,6 @@ HOT_FROM = date(2026, 5, 15)
 SLICE_DAYS = (date(2026, 5, 14), date(2026, 5, 16))
 
 
-def copy_of_store(spark: SparkSession, data_dir: str) -> SnapshotTable:
-    """The stored results in a new table that jobs may change."""
-    store = Workspace(spark, "store").table("results", layouts.RESULT_STORE)
-    storage.copy_results(read_table(spark, data_dir, "stored_results"), store)
-    return store
-
-
 def _new_lake(spark: SparkSession, data_dir: str) -> SnapshotTable:
     lake = Workspace(spark, "lake").table("results", layouts.RESULT_LAKE)
     storage.write_lake(*read_tables(spark, data_dir, "stored_results", "source_comments"), lake)

@@ -2,9 +2,11 @@
 
 from pyspark.sql import SparkSession
 
+from threadmill import layouts
+from threadmill.jobs.storage import copy_results
 from threadmill.sources.scratch import new_folder
 from threadmill.sources.snapshot_table import Layout, SnapshotTable
-from threadmill.sources.tables import table_path
+from threadmill.sources.tables import read_table, table_path
 from threadmill.sources.topics import FolderTopic, StreamSettings
 
 MAIN_VERSION = "v0.9.0"
@@ -35,3 +37,10 @@ class Workspace:
     def table(self, name: str, layout: Layout) -> SnapshotTable:
         """A table in the folder."""
         return SnapshotTable(self._spark, self.path(name), layout)
+
+
+def copy_of_store(spark: SparkSession, data_dir: str) -> SnapshotTable:
+    """The stored results in a new table that jobs may change."""
+    store = Workspace(spark, "store").table("results", layouts.RESULT_STORE)
+    copy_results(read_table(spark, data_dir, "stored_results"), store)
+    return store

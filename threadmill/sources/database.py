@@ -92,7 +92,7 @@ class DatabaseServingTable:
         return (
             "comment_id BIGINT NOT NULL, model_version VARCHAR(255) NOT NULL, "
             "sentiment DOUBLE PRECISION NOT NULL, toxicity DOUBLE PRECISION NOT NULL, "
-            f"embedding {self.text_type}, processed_at TIMESTAMP NOT NULL"
+            f"embedding {self.text_type} NOT NULL, processed_at TIMESTAMP NOT NULL"
         )
 
     def load(self, results: DataFrame) -> None:
@@ -110,8 +110,8 @@ class DatabaseServingTable:
         same_key = " AND ".join(f"staged.{key} = {self.name}.{key}" for key in schemas.RESULT_KEY)
         self.database.execute(self.spark, f"CREATE TABLE {staging} ({self._columns()})")
         try:
-            encoded = results.select(*schemas.RESULT_COLUMNS).withColumn("embedding", F.to_json("embedding"))
-            self.database.append(encoded, staging)
+            as_json = F.coalesce(F.to_json("embedding"), F.lit("null"))
+            self.database.append(results.select(*schemas.RESULT_COLUMNS).withColumn("embedding", as_json), staging)
             self.database.execute(
                 self.spark,
                 f"DELETE FROM {self.name} WHERE EXISTS (SELECT 1 FROM {staging} staged "

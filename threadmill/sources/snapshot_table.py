@@ -10,7 +10,7 @@ policy may remove once running readers have finished.
 
 import uuid
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import Any
 from urllib.parse import unquote
 
@@ -51,13 +51,26 @@ class SnapshotTable:
         self.journal = Journal(spark, f"{self.path}/journal")
         self._data = Folder(spark, f"{self.path}/data")
 
+    @staticmethod
+    def exists(spark: SparkSession, path: str) -> bool:
+        """Whether anything has been committed at `path`."""
+        return Journal(spark, f"{path}/journal").version() > 0
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "SnapshotTable":
+        """An existing table, with the layout that it was written in."""
+        _, entry = Journal(spark, f"{path}/journal").latest()
+        if entry is None:
+            raise FileNotFoundError(f"there is no table at {path}")
+        return cls(spark, path, _layout_of(entry))
+
     def snapshot(self) -> "Snapshot":
         """The table as it stands now."""
         version, entry = self.journal.latest()
         if entry is None:
             return Snapshot(self, version, (), {})
-        if tuple(entry["partition_by"]) != self.layout.partition_by:
-            raise ValueError(f"{self.path} holds another table, partitioned by {entry['partition_by']}")
+        if _layout_of(entry) != self.layout:
+            raise ValueError(f"{self.path} holds another kind of table: {_layout_of(entry)}")
         return Snapshot(self, version, tuple(entry["folders"]), entry["properties"])
 
     def read(self) -> DataFrame:
@@ -149,10 +162,14 @@ class Snapshot:
         folders = (*self.without(retire), *add)
         properties = {**self.properties, **(properties or {})}
         if (folders, properties) != (self.folders, self.properties):
-            entry = {"partition_by": self.table.layout.partition_by, "folders": folders, "properties": properties}
+            entry = {"layout": asdict(self.table.layout), "folders": folders, "properties": properties}
             self.table.journal.append(entry, after=self.version)
 
 
+def _layout_of(entry: Mapping[str, Any]) -> Layout:
+    return Layout(**{key: tuple(value) if isinstance(value, list) else value for key, value in entry["layout"].items()})
+
+
 def folders_of(located: DataFrame) -> list[str]:
     """The folders that hold some rows of `read_located`. There are no more than the table has."""
     distinct = located.select(FOLDER).dropna().distinct()
