@@ -68,7 +68,7 @@ def test_versions_stay_loadable_and_held_out_labels_are_not_learned(spark, store
         training.train(learner, examples(spark, "boolean", rows), store)
 
     probe = table(spark, "text string", [("BOO!",)])
-    first, latest = (training.with_estimate(probe, learner, store.version(number)).first()["estimate"] for number in (1, None))
+    first, latest = (training.with_estimate(probe, store.version(number)).first()["estimate"] for number in (1, None))
     assert first > 0.7 and latest < 0.3
     assert store.version().number == 2
     assert store.version().quality.items() >= {"labelled_count": 12, "auc": 0.0}.items()
@@ -90,7 +90,7 @@ def test_versions_stay_loadable_and_held_out_labels_are_not_learned(spark, store
 def test_one_example_or_none_gives_a_constant_model(spark, store, learner, target_type, only_target, estimate):
     rows = examples(spark, target_type, [(1, None, only_target), (2, "unseen words", None)])
     version = training.train(learner, rows, store)
-    assert values_of(training.with_estimate(rows, learner, version), "estimate") == [estimate] * 2
+    assert values_of(training.with_estimate(rows, version), "estimate") == [estimate] * 2
 
 
 def test_learned_embeddings_bring_a_topics_words_together(spark, store):

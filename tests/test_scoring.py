@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.builders import NOON, comment, comments, message, messages, result, results, table
 from tests.compare import rows_of, values_of
+from tests.faults import stopped_at
 from threadmill import layouts, schemas
 from threadmill.functions.text import tokens
 from threadmill.functions.word_lists import SENTIMENT, WordList
@@ -114,8 +115,9 @@ def test_a_rollout_scores_only_what_is_missing(spark, new_table):
     copy_results(results(spark, result(1, model_version="v2"), result(2), result(2)), store)
     source = comments(spark, comment(1), comment(2), comment(3), comment(4, " "))
 
-    assert values_of(jobs.score_missing(source.where("id < 3"), store, Model("v2")), "comment_id") == [2]
-    assert values_of(jobs.score_missing(source, store, Model("v2")), "comment_id") == [3]
+    with stopped_at(store.journal, "append", after=True):
+        jobs.score_missing(source, store, Model("v2"), commits=4)
+    assert values_of(jobs.score_missing(source, store, Model("v2"), commits=2), "comment_id") == [3]
     assert jobs.score_missing(source, store, Model("v2")).isEmpty()
     assert rows_of(store.read(), "comment_id", "model_version") == [(1, "v2"), (2, "v1"), (2, "v1"), (2, "v2"), (3, "v2")]
 

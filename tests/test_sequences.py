@@ -12,7 +12,7 @@ from tests.builders import table
 from tests.compare import assert_same_rows, rows_of
 from threadmill.operators import sequences
 from threadmill.operators.evaluation import ranking_quality
-from threadmill.operators.quantiles import exact_quantiles
+from threadmill.operators.quantiles import exact_quantile, ranked_histogram
 from threadmill.operators.sequences import Ordering
 
 
@@ -87,10 +87,11 @@ def test_exact_quantiles_match_numpy(spark):
         "single": [7],
     }
     values = [(key, value) for key, group in groups.items() for value in [*group, None]] + [("nulls", None)]
-    actual = exact_quantiles(table(spark, "key string, value bigint", values), ["key"], "value", low=0, mid=0.5, p95=0.95, top=1)
-    assert {key: rest for key, *rest in rows_of(actual)} == {
-        key: pytest.approx(np.quantile(group, [0, 0.5, 0.95, 1]).tolist()) for key, group in groups.items()
-    }
+    ranked = ranked_histogram(table(spark, "key string, value bigint", values), ["key"], "value")
+    quantiles = [0, 0.5, 0.95, 1]
+    actual = ranked.groupBy("key").agg(F.array(*(exact_quantile("value", quantile) for quantile in quantiles)))
+    expected = {key: pytest.approx(np.quantile(group, quantiles).tolist()) for key, group in groups.items()}
+    assert dict(rows_of(actual)) == expected | {"nulls": [None] * 4}
 
 
 def test_auc_matches_counting_all_pairs(spark):

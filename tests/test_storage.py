@@ -3,6 +3,7 @@
 import json
 import math
 from collections import Counter
+from contextlib import nullcontext
 from datetime import date
 from pathlib import Path
 from urllib.parse import unquote, urlparse
@@ -18,6 +19,7 @@ from threadmill.jobs import export, storage
 from threadmill.jobs.compaction import compact
 from threadmill.jobs.tiers import TieredResults
 from threadmill.schemas import RESULT_COLUMNS
+from threadmill.sources.files import ConcurrentWriteError
 from threadmill.sources.snapshot_table import SnapshotTable
 
 
@@ -117,6 +119,21 @@ def test_compaction_that_loses_rows_is_not_committed(fragmented, monkeypatch):
     assert fragmented.snapshot() == before
 
 
+@pytest.mark.parametrize("overlapping", [False, True])
+def test_compaction_yields_only_to_a_writer_of_the_same_folders(spark, fragmented, monkeypatch, overlapping):
+    swap = SnapshotTable.swap
+
+    def swap_after_another_write(table, old, new):
+        write = storage.copy_results if overlapping else storage.land_hourly
+        write(results(spark, result(-1)), table)
+        swap(table, old, new)
+
+    monkeypatch.setattr(SnapshotTable, "swap", swap_after_another_write)
+    with pytest.raises(ConcurrentWriteError) if overlapping else nullcontext():
+        compact(fragmented)
+    assert fragmented.read().count() == (1 if overlapping else 607)
+
+
 def test_a_table_without_partitions_can_be_compacted(spark, new_table):
     table = new_table(layouts.COMMENTS)
     for key in range(3):

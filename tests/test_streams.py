@@ -18,9 +18,10 @@ from threadmill.functions.headers import header
 from threadmill.operators.decoding import decode_results
 from threadmill.operators.encoding import dead_letter_report
 from threadmill.operators.scoring import Model
+from threadmill.sources.files import ConcurrentWriteError
 from threadmill.sources.topics import StreamSettings
 from threadmill.streaming import bursts, figures, lake, overdue, relay, replica
-from threadmill.streaming.runtime import start, wait_for
+from threadmill.streaming.runtime import for_each_batch, start, wait_for
 
 
 @pytest.fixture
@@ -81,6 +82,19 @@ def test_one_failed_output_stops_the_whole_job(spark, new_topic, settings, send)
     assert not any(query.isActive for query in queries)
 
 
+def test_a_batch_is_tried_again_after_a_concurrent_commit(spark, new_topic, settings, send):
+    raw, attempts = new_topic(), []
+
+    def handle(batch, mark):
+        attempts.append((mark.batch_id, batch.count()))
+        if len(attempts) == 1:
+            raise ConcurrentWriteError
+
+    send(raw, message(0))
+    wait_for(start(settings, output=for_each_batch(raw.read_stream(spark, settings), settings, handle)))
+    assert attempts == [(0, 1), (0, 1)]
+
+
 def test_a_start_at_latest_skips_only_the_first_backlog(spark, new_topic, settings, send, tmp_path):
     topic, report = new_topic(), str(tmp_path / "report")
     for offset in range(3):

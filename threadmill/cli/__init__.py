@@ -5,7 +5,7 @@ import logging
 from collections.abc import Sequence
 
 import threadmill
-from threadmill.cli import batch, streams
+from threadmill.cli import batch, models, streams
 from threadmill.session import build_session
 
 
@@ -13,7 +13,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser for all subcommands."""
     parser = argparse.ArgumentParser(prog="threadmill", description=threadmill.__doc__)
     subparsers = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
-    for run, options in (*batch.command.registered, *streams.command.registered):
+    for run, options in (*batch.command.registered, *streams.command.registered, *models.command.registered):
         subparser = subparsers.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
         subparser.set_defaults(run=run)
         for option in options:

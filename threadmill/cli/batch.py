@@ -47,17 +47,18 @@ def query(spark: SparkSession, args: Namespace) -> None:
     *COMMENTS,
     _RAW,
     _CURSOR,
-    Option("--poll-seconds", "run on, and wait this long whenever there is nothing new", type=float, default=None),
+    Option("--page-size", "save the cursor after this many comments; by default after all", type=int, default=None),
+    Option("--poll-seconds", "run on, and wait this long whenever it has caught up", type=float, default=None),
 )
 def extract(spark: SparkSession, args: Namespace) -> None:
     """Publish the comments after the saved cursor as raw messages."""
     cursor = SavedCursor(spark, args.cursor)
     while True:
-        published = extraction.publish_new_comments(options.comments(spark, args), args.raw, cursor)
+        published = extraction.publish_new_comments(options.comments(spark, args), args.raw, cursor, args.page_size)
         logger.info("published %d comments; the cursor is at %s", published, cursor.position.to_json())
-        if args.poll_seconds is None:
-            return
-        if not published:
+        if published != args.page_size:
+            if args.poll_seconds is None:
+                return
             time.sleep(args.poll_seconds)
 
 
@@ -133,11 +134,11 @@ def replay(spark: SparkSession, args: Namespace) -> None:
     logger.info("added %d results", added.count())
 
 
-@command(*COMMENTS, _STORE, *MODEL)
+@command(*COMMENTS, _STORE, Option("--commits", "in how many steps to commit", type=int, default=1), *MODEL)
 def score_missing(spark: SparkSession, args: Namespace) -> None:
     """Score the comments that have no result of a model version yet."""
     store = SnapshotTable(spark, args.store, layouts.RESULT_STORE)
-    added = scoring.score_missing(options.comments(spark, args), store, options.model(args))
+    added = scoring.score_missing(options.comments(spark, args), store, options.model(args), args.commits)
     logger.info("added %d results", added.count())
 
 

@@ -39,12 +39,13 @@ def publish_changes(spark: SparkSession, args: Namespace) -> None:
     topic("--cleaned", "the topic of cleaned comments"),
     _TASKS,
     Option("--collapse-whitespace", "turn runs of white space into one space", action="store_true", default=False),
+    Option("--keep-metadata", "pass the metadata on too", action="store_true", default=False),
     *STREAM,
 )
 def clean_route(spark: SparkSession, args: Namespace) -> None:
     """Clean raw messages and route them to the scorers by length."""
-    settings = options.stream(args)
-    wait_for(relay.clean_and_route(spark, args.raw, args.cleaned, args.tasks, settings, args.collapse_whitespace))
+    topics, settings = (args.raw, args.cleaned, args.tasks), options.stream(args)
+    wait_for(relay.clean_and_route(spark, *topics, settings, args.collapse_whitespace, args.keep_metadata))
 
 
 @command(_TASKS, _RESULTS, DEAD_LETTERS, *MODEL, *STREAM)

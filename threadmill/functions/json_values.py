@@ -1,80 +1,67 @@
 """Strict reading of JSON.
 
-Spark's parsers are forgiving: they stop at the end of the first value, accept single quotes, and
-cast between types. Messages are held to the standard instead, so a field whose type matters is
-parsed as a variant and read with the `as_*` functions, which give null for any other type.
+Spark's parser is forgiving: it stops at the end of the first value, accepts single quotes and NaN,
+and reads any value as a string. Messages are held to the standard instead. A field that has to be
+a JSON string is parsed as a variant and read with `as_string`.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
-# How `schema_of_variant` names a number, and an array that holds nothing but numbers and nulls.
-_NUMBER_TYPE = r"(BIGINT|DOUBLE|DECIMAL\(\d+,\d+\))"
-_NUMBER_ARRAY_TYPE = rf"ARRAY<({_NUMBER_TYPE}|VOID)>"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
 # The JSON values that carry nothing: null, false, zero, and an empty string, array or object.
 _EMPTY_VALUE = r'\A\s*(null|false|-?0(\.0+)?([eE][+-]?\d+)?|""|\[\s*\]|\{\s*\})\s*\z'
 
 
+def _seal(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
 def parse_sealed(text: Column, fields: str) -> Column:
-    """Parse `[<text>, <seal>]` into structs of `fields`; `unseal` takes the object out again.
+    """Parse the list `[<text>, <seal>]` into structs of `fields`; `unseal` takes the object out again.
 
     The parser reaches the seal as the second element only if `text` is exactly one value. The seal
     is a hash of the text, so the text can't bring its own.
     """
-    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), F.xxhash64(text).cast("string"), F.lit("}]"))
-    return F.from_json(sealed, f"array<struct<{fields}, _seal string>>", _STRICT)
+    sealed = F.concat(F.lit('{"list":['), text, F.lit(',{"_seal":"'), _seal(text), F.lit('"}]}'))
+    return F.from_json(sealed, f"list array<struct<{fields}, _seal string>>, fault string", _STRICT)
 
 
 def unseal(parsed: Column, text: Column) -> Column:
-    """The object in the result of `parse_sealed`, or null unless `text` is exactly one JSON object."""
-    return F.when(F.get(parsed, 1)["_seal"] == F.xxhash64(text).cast("string"), F.get(parsed, 0))
+    """The object in the result of `parse_sealed`, or null unless `text` is exactly one JSON object.
+
+    It is a struct of the parsed `fields` and `mistyped`, which tells whether any of them is null
+    because it has another JSON type than the declared one.
+    """
+    is_one_object = F.get(parsed["list"], 1)["_seal"] == _seal(text)
+    fields = F.get(parsed["list"], 0)
+    result = F.struct(fields.alias("fields"), parsed["fault"].isNotNull().alias("mistyped"))
+    return F.when(is_one_object & fields.isNotNull(), result)
 
 
 def is_json(text: Column) -> Column:
     """Whether `text` is exactly one JSON value of any type."""
-    seal = F.xxhash64(text).cast("string")
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), "array<string>", _STRICT)
+    seal = _seal(text)
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')), "array<string>", _STRICT)
     return F.get(parsed, 1).eqNullSafe(seal)
 
 
 def json_or_empty_object(text: Column) -> Column:
     """JSON text as it is, or `{}` if it is missing, unreadable or a value that carries nothing."""
-    return F.when(~text.rlike(_EMPTY_VALUE) & is_json(text), text).otherwise("{}")
+    return F.when(text.isNotNull() & ~text.rlike(_EMPTY_VALUE) & is_json(text), text).otherwise("{}")
 
 
 def with_raw_field(json_object: Column, name: str, json_value: Column) -> Column:
-    """Add a field to the text of a non-empty object. The value is spliced in, so it stays exact."""
+    """Add a field to the text of an object that ends in a scalar. The value is spliced in, so it stays exact."""
     return F.concat(F.rtrim(json_object, F.lit("}")), F.lit(f',"{name}":'), json_value, F.lit("}"))
 
 
-def is_absent(value: Column) -> Column:
-    """Whether a variant field is missing or JSON null."""
-    return value.isNull() | F.is_variant_null(value)
-
-
-def as_bigint(value: Column) -> Column:
-    """A 64-bit JSON integer. Quoted, fractional and larger numbers are none."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
-
-
 def as_string(value: Column) -> Column:
-    """A JSON string."""
+    """A variant that is a JSON string, as a string. Any other gives null."""
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
 
-def as_double(value: Column) -> Column:
-    """Any JSON number."""
-    return F.when(F.schema_of_variant(value).rlike(f"^{_NUMBER_TYPE}$"), value.try_cast("double"))
-
-
-def as_float_array(value: Column) -> Column:
-    """A JSON array of numbers, in which JSON nulls become null elements."""
-    return F.when(F.schema_of_variant(value).rlike(f"^{_NUMBER_ARRAY_TYPE}$"), value.try_cast("array<float>"))
-
-
 def string_field(json_text: Column, name: str) -> Column:
     """A top-level field of valid JSON text, if it is a string."""
     # As a lambda's argument the parsed field is computed once, although `as_string` uses it twice.

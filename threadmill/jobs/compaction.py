@@ -22,8 +22,8 @@ def file_census(snapshot: Snapshot) -> DataFrame:
 def compact(table: SnapshotTable, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Rewrite the partitions that have twice the files they need, or too large a file, in cluster order.
 
-    Readers switch to the new files only once their rows have been counted. Returns the
-    `file_census` from before.
+    Readers switch to the new files only once their rows have been counted. A stream may go on adding
+    to the table meanwhile. Returns the `file_census` from before.
     """
     snapshot = table.snapshot()
     partition, cluster = table.layout.partition_by, table.layout.cluster_by
@@ -49,5 +49,5 @@ def compact(table: SnapshotTable, rows_per_file: int = ROWS_PER_FILE) -> DataFra
     written = table.read_folders(staged).count()
     if written != small_rows + large_rows:
         raise RuntimeError(f"compacting {table.path} wrote {written} of {small_rows + large_rows} rows")
-    snapshot.commit(add=staged, retire=small + large)
+    table.swap(small + large, staged)
     return census

@@ -13,19 +13,21 @@ from pyspark.sql import functions as F
 from threadmill.functions.text import text_or_empty
 from threadmill.operators.cleaning import clean, route
 from threadmill.operators.encoding import encode_comments
-from threadmill.operators.extraction import ID_WINDOW, after_cursor, high_water_mark, to_events, with_shard
+from threadmill.operators.extraction import ID_WINDOW, after_cursor, high_water_mark, keyset_page, to_events, with_shard
 from threadmill.operators.scoring import DEFAULT_MODEL, Model, score
 from threadmill.sources.cursor import Cursor, SavedCursor
 from threadmill.sources.snapshot_table import SnapshotTable, folders_of
 from threadmill.sources.topics import Topic
 
 
-def _extract(comments: DataFrame, start: Cursor, deliver: Callable[[DataFrame, Cursor], None]) -> int:
+def _extract(
+    comments: DataFrame, start: Cursor, deliver: Callable[[DataFrame, Cursor], None], page_size: int | None = None
+) -> int:
     """Hand the comments after `start`, and the cursor behind them, to `deliver`. Returns their number.
 
     The end is fixed first, so rows that reach a live table meanwhile wait for the next run.
     """
-    mark = high_water_mark(comments, start)
+    mark = high_water_mark(comments if page_size is None else keyset_page(comments, start, page_size), start)
     end_micros, end_id, count = mark.select(F.unix_micros("last_created_at"), "last_id", "comment_count").first()
     if count:
         end = Cursor.from_micros(end_micros, end_id)
@@ -33,17 +35,18 @@ def _extract(comments: DataFrame, start: Cursor, deliver: Callable[[DataFrame, C
     return count
 
 
-def publish_new_comments(comments: DataFrame, topic: Topic, cursor: SavedCursor) -> int:
+def publish_new_comments(comments: DataFrame, topic: Topic, cursor: SavedCursor, page_size: int | None = None) -> int:
     """Publish the comments after the cursor as raw messages, then advance it. Returns their number.
 
-    A stop between the two steps sends the same messages again; none is ever lost.
+    A stop between the two steps sends the same messages again; none is ever lost. With a `page_size`
+    the run ends after that many comments and leaves the rest to the next, which throttles a backlog.
     """
 
     def deliver(new_comments: DataFrame, end: Cursor) -> None:
         topic.write(encode_comments(new_comments))
         cursor.advance(end)
 
-    return _extract(comments, cursor.position, deliver)
+    return _extract(comments, cursor.position, deliver, page_size)
 
 
 def land_new_comments(comments: DataFrame, landed: SnapshotTable) -> int:

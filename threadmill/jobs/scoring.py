@@ -1,5 +1,8 @@
 """Batch scoring: submitted batches, rollouts of a new model version, and the feature cache."""
 
+from functools import reduce
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,17 +24,23 @@ def predict(batches: DataFrame, rejections: SnapshotTable, model: Model = DEFAUL
     return score_batches(batches, model)
 
 
-def _add_missing(cleaned: DataFrame, store: SnapshotTable, model: Model) -> DataFrame:
-    missing = unscored(cleaned, store.read(), model.version)
-    return store.append(with_processing_date(score(missing, model)))
+def _add_missing(cleaned: DataFrame, stored: DataFrame, store: SnapshotTable, model: Model) -> DataFrame:
+    return store.append(with_processing_date(score(unscored(cleaned, stored, model.version), model)))
 
 
-def score_missing(comments: DataFrame, store: SnapshotTable, model: Model) -> DataFrame:
+def score_missing(comments: DataFrame, store: SnapshotTable, model: Model, commits: int = 1) -> DataFrame:
     """Add a result for each comment that has none of this model version, and return the added rows.
 
-    Each call is one commit. Give it the table in slices, and a stop loses no more than one slice.
+    The ids are worked through in `commits` even ranges, so a stop costs only the range in progress.
     """
-    return _add_missing(normalize_text(to_events(comments)).select("comment_id", "text"), store, model)
+    cleaned = normalize_text(to_events(comments)).select("comment_id", "text")
+    cuts = []
+    if commits > 1:
+        shares = [number / commits for number in range(1, commits)]
+        cuts = comments.select(F.percentile_approx("id", shares)).first()[0] or []
+    ranges = [F.col("comment_id").between(low, high - 1) for low, high in pairwise([-(2**63), *cuts, 2**63])]
+    added = [_add_missing(cleaned.where(ids), store.read().where(ids), store, model) for ids in ranges]
+    return reduce(DataFrame.unionByName, added)
 
 
 def replay(
@@ -39,7 +48,8 @@ def replay(
 ) -> DataFrame:
     """Score each comment's last message in an offset range, unless this version has; return the added rows."""
     cleaned = normalize_text(accepted(decode_comments(topic.read(store.spark, start, end))))
-    return _add_missing(latest(cleaned.select("comment_id", *POSITION, "text"), ["comment_id"], POSITION), store, model)
+    last_messages = latest(cleaned.select("comment_id", *POSITION, "text"), ["comment_id"], POSITION)
+    return _add_missing(last_messages, store.read(), store, model)
 
 
 def cached_features(cleaned: DataFrame, cache: SnapshotTable, model: Model = DEFAULT_MODEL) -> DataFrame:

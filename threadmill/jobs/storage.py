@@ -78,4 +78,4 @@ def purge_deleted(changes: DataFrame, store: SnapshotTable, audit: SnapshotTable
     log.commit(add=audit.stage(entries.withColumn("store_version", F.lit(snapshot.version))), retire=failed_attempt)
 
     survivors = store.read_folders(affected).join(deleted, "comment_id", "left_anti")
-    snapshot.commit(add=store.stage(survivors), retire=affected)
+    store.swap(affected, store.stage(survivors))

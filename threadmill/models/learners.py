@@ -24,6 +24,8 @@ def word_hasher() -> Transformer:
 class Learner(ABC):
     """One way to learn a `target` from `features`."""
 
+    # The name under which its models are stored.
+    kind: str
     # The SQL for the estimate of a model that had no examples.
     uninformed: str
 
@@ -43,6 +45,7 @@ class Learner(ABC):
 class VerdictClassifier(Learner):
     """Logistic regression for the probability of a yes-or-no verdict."""
 
+    kind = "verdict"
     uninformed = "0.5D"
     # The penalty weighs as much as this many examples, so it fades as they grow in number.
     penalty = 3.0
@@ -63,6 +66,7 @@ class VerdictClassifier(Learner):
 class ScoreRegressor(Learner):
     """Ridge regression for a score from 0 to 1."""
 
+    kind = "score"
     uninformed = "0.5D"
     penalty = 10.0
 
@@ -93,6 +97,7 @@ class ScoreRegressor(Learner):
 class LanguageClassifier(Learner):
     """Naive Bayes for a language code. It takes one pass, and a share of wrong codes barely moves it."""
 
+    kind = "language"
     uninformed = "CAST(NULL AS STRING)"
     # Declared codes are free text. Knowing only the commonest bounds the model at 200 MB.
     max_languages = 200
@@ -110,3 +115,6 @@ class LanguageClassifier(Learner):
     def quality(self, held_out: DataFrame) -> DataFrame:
         right = (F.col("estimate") == F.col("target")).cast("int")
         return held_out.select(F.count("*").alias("labelled_count"), F.avg(right).alias("accuracy"))
+
+
+LEARNERS = {learner.kind: learner for learner in (VerdictClassifier(), ScoreRegressor(), LanguageClassifier())}

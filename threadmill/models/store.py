@@ -1,5 +1,6 @@
 """Numbered versions of a trained model."""
 
+import logging
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -9,12 +10,15 @@ from pyspark.sql import SparkSession
 
 from threadmill.sources.files import Journal
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class ModelVersion:
-    """Where a version's files lie, and how well it did on the held-out comments."""
+    """What made a version, where its files lie, and how well it did on the held-out comments."""
 
     number: int
+    kind: str
     path: str
     quality: Mapping[str, Any]
 
@@ -30,10 +34,12 @@ class ModelStore:
         """An unused place for a model's files."""
         return f"{self.path}/files/{uuid.uuid4().hex}"
 
-    def publish(self, path: str, quality: Mapping[str, Any]) -> ModelVersion:
+    def publish(self, kind: str, path: str, quality: Mapping[str, Any]) -> ModelVersion:
         """Make the files at a `new_path` the next version."""
         previous = self._journal.version()
-        self._journal.append({"files": path.removeprefix(f"{self.path}/"), "quality": quality}, after=previous)
+        entry = {"kind": kind, "files": path.removeprefix(f"{self.path}/"), "quality": quality}
+        self._journal.append(entry, after=previous)
+        logger.info("saved version %d in %s; held-out quality: %s", previous + 1, self.path, quality)
         return self.version(previous + 1)
 
     def version(self, number: int | None = None) -> ModelVersion:
@@ -43,4 +49,4 @@ class ModelStore:
         if not 1 <= number <= latest:
             raise LookupError(f"{self.path} has no version {number}")
         entry = self._journal.read(number)
-        return ModelVersion(number, f"{self.path}/{entry['files']}", entry["quality"])
+        return ModelVersion(number, entry["kind"], f"{self.path}/{entry['files']}", entry["quality"])

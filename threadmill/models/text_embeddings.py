@@ -7,7 +7,6 @@ similar vectors. They are found by randomized subspace iteration (Halko, Martins
 Only matrices of `vocabulary x size` are ever gathered or broadcast.
 """
 
-import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +23,7 @@ from threadmill.models.store import ModelStore, ModelVersion
 from threadmill.models.training import is_held_out
 from threadmill.sources.scratch import pin
 
-logger = logging.getLogger(__name__)
+KIND = "embedding"
 
 VOCABULARY_SIZE = 50_000
 PASSES = 3
@@ -62,9 +61,7 @@ def train_embeddings(
     held_out = bags.where(is_held_out() & (F.size("words") > 0)).select("words")
     kept = np.sum(directions * _times_gram_matrix(held_out, vocabulary, rarity, directions))
     quality = {"size": size, "vocabulary": len(vocabulary), "retained": float(kept) / max(held_out.count(), 1)}
-    version = store.publish(path, quality)
-    logger.info("saved version %d in %s; held-out quality: %s", version.number, store.path, quality)
-    return version
+    return store.publish(KIND, path, quality)
 
 
 def with_learned_embedding(rows: DataFrame, version: ModelVersion) -> DataFrame:

@@ -1,21 +1,17 @@
 """Training text models on examples of `(comment_id, text, target)`, and applying the saved versions."""
 
-import logging
-
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions.text import has_text, primary_language, words
-from threadmill.models.learners import Learner, word_hasher
+from threadmill.models.learners import LEARNERS, Learner, word_hasher
 from threadmill.models.store import ModelStore, ModelVersion
 from threadmill.operators.evaluation import latest_verdicts
 from threadmill.operators.results import current_results
 from threadmill.sources.scratch import pin
 
-logger = logging.getLogger(__name__)
-
 # Comments whose id is a multiple of this are held out, so every version is measured on the same ones.
 HOLD_OUT_EVERY = 5
 
@@ -30,30 +26,30 @@ def role() -> Column:
     return F.when(F.col("target").isNull(), "unlabelled").when(is_held_out(), "test").otherwise("train")
 
 
-def _with_targets(comments: DataFrame, targets: DataFrame, target: str) -> DataFrame:
-    texts = comments.select(F.col("id").alias("comment_id"), "text")
-    return texts.join(targets.select("comment_id", F.col(target).alias("target")), "comment_id", "left")
+def verdict_targets(labels: DataFrame, question: str) -> DataFrame:
+    """The last answer to `toxic` or `positive` as the `target` of each comment that has one."""
+    return latest_verdicts(labels).select("comment_id", F.col(question).alias("target")).dropna()
 
 
-def verdict_examples(comments: DataFrame, labels: DataFrame, question: str) -> DataFrame:
-    """Every comment, with the last answer to `toxic` or `positive` as its target."""
-    return _with_targets(comments, latest_verdicts(labels), question)
+def teacher_targets(results: DataFrame, model_version: str) -> DataFrame:
+    """The current toxicity under `model_version` as the `target` of each comment that has one."""
+    return current_results(results, model_version).select("comment_id", F.col("toxicity").alias("target"))
 
 
-def teacher_examples(comments: DataFrame, results: DataFrame, model_version: str) -> DataFrame:
-    """Every comment, with its current toxicity under `model_version` as its target."""
-    return _with_targets(comments, current_results(results, model_version), "toxicity")
+def labelled_examples(events: DataFrame, targets: DataFrame) -> DataFrame:
+    """The comments that have a target. They are pinned, because training reads them many times."""
+    return pin(events.select("comment_id", "text").join(targets, "comment_id"))
 
 
-def language_examples(comments: DataFrame) -> DataFrame:
-    """Every comment with text, with the language that it declares as its target."""
+def language_examples(events: DataFrame) -> DataFrame:
+    """Every comment with text, with the language that it declares, if any, as its target."""
     target = primary_language(F.col("language")).alias("target")
-    return comments.where(has_text("text")).select(F.col("id").alias("comment_id"), "text", target)
+    return events.where(has_text("text")).select("comment_id", "text", target)
 
 
 def train(learner: Learner, examples: DataFrame, store: ModelStore) -> ModelVersion:
     """Learn from the `train` examples, measure on the `test` ones, and save both as a new version."""
-    labelled = pin(examples.where(F.col("target").isNotNull()).select("comment_id", words("text").alias("words"), "target"))
+    labelled = examples.where(F.col("target").isNotNull()).withColumn("words", words("text"))
     training = labelled.where(~is_held_out())
     count = training.count()
     if count:
@@ -65,14 +61,13 @@ def train(learner: Learner, examples: DataFrame, store: ModelStore) -> ModelVers
     path = store.new_path()
     model.save(path)
     quality = learner.quality(_apply(learner, model, labelled.where(is_held_out()))).first().asDict()
-    version = store.publish(path, quality)
-    logger.info("saved version %d in %s; held-out quality: %s", version.number, store.path, quality)
-    return version
+    return store.publish(learner.kind, path, quality)
 
 
-def with_estimate(rows: DataFrame, learner: Learner, version: ModelVersion) -> DataFrame:
-    """Load a version that `learner` made and add its `estimate` of the `text` column, to a table or a stream."""
-    return _apply(learner, PipelineModel.load(version.path), rows.withColumn("words", words("text"))).drop("words")
+def with_estimate(rows: DataFrame, version: ModelVersion) -> DataFrame:
+    """Load a saved version and add its `estimate` of the `text` column, to a table or a stream."""
+    model = PipelineModel.load(version.path)
+    return _apply(LEARNERS[version.kind], model, rows.withColumn("words", words("text"))).drop("words")
 
 
 def _apply(learner: Learner, model: PipelineModel, rows: DataFrame) -> DataFrame:

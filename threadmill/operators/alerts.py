@@ -14,14 +14,14 @@ def lag_alerts(samples: DataFrame, threshold: int = 10_000, hold: timedelta = ti
     """Stretches in which a consumer's lag stayed above `threshold` for `hold`. Missed scrapes don't end one."""
     lags = readings(samples, "consumer_lag").select("instance_name", "sampled_at", "reading").distinct()
     stretches = with_runs(
-        lags.withColumn("above", F.col("reading") > threshold),
+        lags,
         Ordering.by_time(["instance_name"], "sampled_at"),
-        "above",
-        breaks=lambda previous, current: previous != current,
+        "reading",
+        breaks=lambda previous, current: (previous > threshold) != (current > threshold),
     )
     held = micros_between("started_at", "sampled_at") >= micros(hold)
     return (
-        stretches.where("above")
+        stretches.where(F.col("reading") > threshold)
         .withColumnRenamed("run_start", "started_at")
         .groupBy("instance_name", "started_at")
         .agg(

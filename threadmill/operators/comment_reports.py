@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.functions.json_values import as_string, is_json, json_type
+from threadmill.functions.json_values import is_json, json_type
 from threadmill.functions.text import has_text, language_code
 from threadmill.functions.times import utc_date
 from threadmill.functions.word_lists import is_toxic
-from threadmill.operators.decoding import payload_field, with_payload
+from threadmill.operators.decoding import with_json_string
 from threadmill.operators.quantiles import sketched_quantiles
 from threadmill.operators.scoring import with_word_scores
+from threadmill.sources.scratch import pin
 
 # Distinct counts keep 2 ** 14 registers, for a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
@@ -27,9 +28,9 @@ def language_task_scores(tasks: DataFrame) -> DataFrame:
 
 def scores_by_source(comments: DataFrame) -> DataFrame:
     """Volume and mean scores by the client named in the metadata. Blank comments count, but not in the means."""
-    named = as_string(payload_field("source"))
+    named = F.col("source")
     blank = ~F.coalesce(has_text("text"), F.lit(False))
-    scored = with_word_scores(with_payload(comments, "source variant", source="metadata")).select(
+    scored = with_word_scores(with_json_string(comments, "metadata", "source")).select(
         F.when(named != "", named).otherwise("unknown").alias("source"),
         blank.alias("blank"),
         *(F.when(~blank, F.col(name)).alias(name) for name in ("sentiment", "toxicity")),
@@ -113,7 +114,7 @@ def frequent_texts(cleaned: DataFrame, one_in: int = 1000) -> DataFrame:
     the frequent ones and about 1% of the rest.
     """
     bucketed = cleaned.select("text", F.pmod(F.xxhash64("text"), F.lit(100 * one_in)).alias("bucket"))
-    sizes = bucketed.groupBy("bucket").agg(F.count("*").alias("size"))
+    sizes = pin(bucketed.groupBy("bucket").agg(F.count("*").alias("size")))
     sizes = sizes.withColumn("total", sizes.select(F.sum("size")).scalar())
     heavy = sizes.where(F.col("size") * one_in >= F.col("total")).select("bucket", "total")
     counted = bucketed.join(F.broadcast(heavy), "bucket").groupBy("text", "total").agg(F.count("*").alias("text_count"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadmill.functions.times import DASHBOARD_WINDOW, HOUR, floor_div, floor_time, floor_to, micros
-from threadmill.operators.quantiles import exact_quantiles, sketched_quantiles
+from threadmill.operators.quantiles import exact_quantile, ranked_histogram, sketched_quantiles
 from threadmill.operators.sequences import Ordering, with_trailing
 
 UNKNOWN = "unknown"
@@ -73,13 +73,21 @@ def inference_metrics(logs: DataFrame, window: timedelta = DASHBOARD_WINDOW) ->
     """Requests, batch size, throughput and exact p95 latency of each model version, per window."""
     keys = ["model_version", "window_start"]
     lines = log_lines(logs, "inference", "model_version", "failed", "records", "latency_ms")
-    lines = lines.select("*", _window_start("logged_at", window))
-    traffic = lines.groupBy(*keys).agg(
+    latencies = ranked_histogram(
+        lines.select("*", _window_start("logged_at", window)),
+        keys,
+        "latency_ms",
         F.count("*").alias("requests"),
-        F.avg("records").alias("mean_batch_size"),
-        (_records_handled() / window.total_seconds()).alias("per_second"),
+        F.count("records").alias("batches"),
+        F.sum("records").alias("sent"),
+        _records_handled().alias("handled"),
+    )
+    return latencies.groupBy(*keys).agg(
+        F.sum("requests").alias("requests"),
+        F.try_divide(F.sum("sent"), F.sum("batches")).alias("mean_batch_size"),
+        (F.sum("handled") / window.total_seconds()).alias("per_second"),
+        exact_quantile("latency_ms", 0.95).alias("p95_latency_ms"),
     )
-    return traffic.join(exact_quantiles(lines, keys, "latency_ms", p95_latency_ms=0.95), keys, "left")
 
 
 def reliability_metrics(logs: DataFrame, window: timedelta = DASHBOARD_WINDOW) -> DataFrame:

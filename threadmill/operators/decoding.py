@@ -9,16 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions.headers import header
-from threadmill.functions.json_values import (
-    as_bigint,
-    as_double,
-    as_float_array,
-    as_string,
-    is_absent,
-    parse_sealed,
-    string_field,
-    unseal,
-)
+from threadmill.functions.json_values import as_string, parse_sealed, string_field, unseal
 from threadmill.functions.text import UNDETERMINED, text_or_empty
 from threadmill.functions.times import from_epoch_millis, parse_iso, within_calendar
 from threadmill.operators.relational import with_column_once
@@ -26,28 +17,39 @@ from threadmill.schemas import POSITION
 
 CURRENT_SCHEMA_VERSION = "2"
 
-# The column in which `with_payload` puts the parsed object.
-PAYLOAD = "_payload"
-
-# A field that is parsed as a string also takes any other JSON type, as its JSON text.
-_COMMENT_FIELDS = "comment_id variant, user_id variant, text string, language string, created_at string"
-_VERSION_1_FIELDS = "id variant, body string, lang string, created_ms variant"
-_RESULT_FIELDS = (
-    "comment_id variant, model_version variant, sentiment variant, toxicity variant, "
-    "embedding variant, processed_at string"
-)
-
-
-def with_payload(rows: DataFrame, fields: str, source: str = "msg_value") -> DataFrame:
-    """Add `PAYLOAD`, a struct of `fields` that is null unless `source` is exactly one JSON object."""
-    text = F.col(source)
-    parsed = rows.withColumn("_sealed", parse_sealed(text, fields))
-    return with_column_once(parsed, PAYLOAD, unseal(F.col("_sealed"), text)).drop("_sealed")
-
-
-def payload_field(name: str) -> Column:
-    """A field of `PAYLOAD`."""
-    return F.col(PAYLOAD)[name]
+# The fields of a comment in a message. A `string` field takes any other JSON type as its JSON text.
+COMMENT_FIELDS = {
+    "comment_id": "bigint",
+    "user_id": "bigint",
+    "text": "string",
+    "language": "string",
+    "created_at": "string",
+}
+_VERSION_1_FIELDS = {"id": "bigint", "user_id": "bigint", "body": "string", "lang": "string", "created_ms": "bigint"}
+_TASK_FIELDS = {"comment_id": "bigint", "text": "variant", "task_type": "variant"}
+_RESULT_FIELDS = {
+    "comment_id": "bigint",
+    "model_version": "variant",
+    "sentiment": "double",
+    "toxicity": "double",
+    "embedding": "array<float>",
+    "processed_at": "string",
+}
+
+_PAYLOAD = "_payload"
+
+
+def _with_payload(rows: DataFrame, fields: dict[str, str], source: str = "msg_value") -> DataFrame:
+    """Add a column for each of `fields`, and `_PAYLOAD`: what `unseal` makes of the column `source`."""
+    text, schema = F.col(source), ", ".join(f"{name} {kind}" for name, kind in fields.items())
+    sealed = rows.withColumn("_sealed", parse_sealed(text, schema))
+    parsed = with_column_once(sealed, _PAYLOAD, unseal(F.col("_sealed"), text)).drop("_sealed")
+    return parsed.withColumns({name: F.col(f"{_PAYLOAD}.fields.{name}") for name in fields})
+
+
+def with_json_string(rows: DataFrame, source: str, name: str) -> DataFrame:
+    """Add the field `name` of the column `source`, if that is a JSON object and the field is a string."""
+    return _with_payload(rows, {name: "variant"}, source).withColumn(name, as_string(F.col(name))).drop(_PAYLOAD)
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
@@ -60,44 +62,36 @@ def rejected(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason").isNotNull())
 
 
-def _unreadable() -> Column:
-    """The opening branches of a `reason`, for a message that holds no JSON object."""
-    no_object = F.col(PAYLOAD).isNull()
-    blank = F.btrim(text_or_empty("msg_value"), F.lit(" \t\n\r")) == ""
-    return F.when(no_object & blank, "empty_payload").when(no_object, "malformed")
+def _with_reason(parsed: DataFrame, **checks: Column) -> DataFrame:
+    """Replace the payload with `reason`: the name of the first check that isn't true."""
+    reason = F.coalesce(*(F.when(passes, None).otherwise(fault) for fault, passes in checks.items()))
+    return parsed.withColumn("reason", reason).drop(_PAYLOAD)
 
 
-def _comment_columns() -> dict[str, Column]:
-    return {
-        "comment_id": as_bigint(payload_field("comment_id")),
-        "user_id": as_bigint(payload_field("user_id")),
-        "text": payload_field("text"),
-        "language": payload_field("language"),
-        "created_at": payload_field("created_at"),
-    }
+def _is_object() -> Column:
+    return F.col(_PAYLOAD).isNotNull()
 
 
-def _comment_reason() -> Column:
-    def mistyped(name: str) -> Column:
-        return ~is_absent(payload_field(name)) & as_bigint(payload_field(name)).isNull()
+def _has_content() -> Column:
+    return _is_object() | (F.btrim("msg_value", F.lit(" \t\n\r")) != "")
 
-    return (
-        _unreadable()
-        .when(mistyped("comment_id") | mistyped("user_id"), "malformed")
-        .when(is_absent(payload_field("comment_id")), "missing_comment_id")
-    )
+
+def _has(name: str) -> Column:
+    return F.col(name).isNotNull()
 
 
 def decode_comments(messages: DataFrame, *extra_fields: str) -> DataFrame:
-    """Add `comment_id`, `user_id`, `text`, `language`, `created_at` and `extra_fields`.
+    """Add `COMMENT_FIELDS`, and `extra_fields` as text.
 
-    Everything but the ids is text. A valid message has an integer `comment_id`, and a `user_id`
-    that is an integer too or is missing. The readable fields of an invalid one are filled all the same.
+    A valid message has a 64-bit integer as `comment_id`, and a `user_id` that is one too or is
+    missing. The readable fields of an invalid one are filled all the same.
     """
-    fields = ", ".join([_COMMENT_FIELDS, *(f"{name} string" for name in extra_fields)])
-    extras = {name: payload_field(name) for name in extra_fields}
-    columns = {**_comment_columns(), **extras, "reason": _comment_reason()}
-    return with_payload(messages, fields).withColumns(columns).drop(PAYLOAD)
+    return _with_reason(
+        _with_payload(messages, COMMENT_FIELDS | dict.fromkeys(extra_fields, "string")),
+        empty_payload=_has_content(),
+        malformed=~F.col(f"{_PAYLOAD}.mistyped"),
+        missing_comment_id=_has("comment_id"),
+    )
 
 
 def decode_events(messages: DataFrame) -> DataFrame:
@@ -113,74 +107,65 @@ def decode_events(messages: DataFrame) -> DataFrame:
 
 
 def decode_any_version(messages: DataFrame) -> DataFrame:
-    """Read each comment by the `schema_version` in its headers, into the current columns with a typed time."""
-    current = {**_comment_columns(), "created_at": within_calendar(parse_iso(payload_field("created_at")))}
+    """Read each comment by the `schema_version` in its headers, into `COMMENT_FIELDS` with a typed time."""
+    current = {name: F.col(name) for name in COMMENT_FIELDS}
+    current["created_at"] = within_calendar(parse_iso(F.col("created_at")))
     first = {
-        "comment_id": as_bigint(payload_field("id")),
-        "user_id": current["user_id"],
-        "text": payload_field("body"),
-        "language": payload_field("lang"),
-        "created_at": from_epoch_millis(as_bigint(payload_field("created_ms"))),
+        "comment_id": F.col("id"),
+        "user_id": F.col("user_id"),
+        "text": F.col("body"),
+        "language": F.col("lang"),
+        "created_at": from_epoch_millis(F.col("created_ms")),
     }
     version = F.col("schema_version")
     columns = {
         name: F.when(version == CURRENT_SCHEMA_VERSION, current[name]).when(version == "1", first[name])
-        for name in current
+        for name in COMMENT_FIELDS
     }
-    reason = F.when(~version.isin(CURRENT_SCHEMA_VERSION, "1"), "unknown_version").otherwise(
-        _unreadable().when(F.col("comment_id").isNull(), "bad_comment_id")
-    )
     declared = F.coalesce(header("schema_version"), F.lit(CURRENT_SCHEMA_VERSION))
-    versioned = with_column_once(messages, "schema_version", declared)
-    parsed = with_payload(versioned, f"{_COMMENT_FIELDS}, {_VERSION_1_FIELDS}")
-    return parsed.withColumns(columns).withColumn("reason", reason).drop(PAYLOAD)
+    parsed = _with_payload(with_column_once(messages, "schema_version", declared), COMMENT_FIELDS | _VERSION_1_FIELDS)
+    return _with_reason(
+        parsed.withColumns(columns).drop(*_VERSION_1_FIELDS.keys() - COMMENT_FIELDS),
+        unknown_version=version.isin(CURRENT_SCHEMA_VERSION, "1"),
+        empty_payload=_has_content(),
+        malformed=_is_object(),
+        bad_comment_id=_has("comment_id"),
+    )
 
 
 def decode_tasks(messages: DataFrame) -> DataFrame:
     """Add `comment_id`, `text` and `task_type`. A valid task has an integer id and a string as its text."""
-    columns = {
-        "comment_id": as_bigint(payload_field("comment_id")),
-        "text": as_string(payload_field("text")),
-        "task_type": F.coalesce(as_string(payload_field("task_type")), F.lit("unknown")),
-    }
-    reason = (
-        _unreadable().when(F.col("comment_id").isNull(), "bad_comment_id").when(F.col("text").isNull(), "bad_text")
+    strings = {"text": as_string(F.col("text")), "task_type": F.coalesce(as_string(F.col("task_type")), F.lit("unknown"))}
+    return _with_reason(
+        _with_payload(messages, _TASK_FIELDS).withColumns(strings),
+        empty_payload=_has_content(),
+        malformed=_is_object(),
+        bad_comment_id=_has("comment_id"),
+        bad_text=_has("text"),
     )
-    parsed = with_payload(messages, "comment_id variant, text variant, task_type variant")
-    return parsed.withColumns(columns).withColumn("reason", reason).drop(PAYLOAD)
 
 
 def decode_results(messages: DataFrame) -> DataFrame:
     """Add the columns of a result. `reason` names the first field that breaks the result schema."""
-    columns = {
-        "comment_id": as_bigint(payload_field("comment_id")),
-        "model_version": as_string(payload_field("model_version")),
-        "sentiment": as_double(payload_field("sentiment")),
-        "toxicity": as_double(payload_field("toxicity")),
-        "embedding": as_float_array(payload_field("embedding")),
-        "processed_at": parse_iso(payload_field("processed_at")),
-    }
-    typed = F.struct(*(column.alias(name) for name, column in columns.items()))
-    parsed = with_column_once(with_payload(messages, _RESULT_FIELDS), "_typed", typed).select("*", "_typed.*")
-
-    whole_embedding = F.col("embedding") == F.array_compact("embedding")
-    checks = {
-        "malformed": F.col(PAYLOAD).isNotNull(),
-        "bad_comment_id": F.col("comment_id").isNotNull(),
-        "bad_model_version": F.col("model_version") != "",
-        "bad_score": F.col("sentiment").between(0, 1) & F.col("toxicity").between(0, 1),
-        "bad_processed_at": F.col("processed_at").isNotNull(),
-        "bad_embedding": is_absent(payload_field("embedding")) | whole_embedding,
-    }
-    reason = F.coalesce(*(F.when(passes, None).otherwise(fault) for fault, passes in checks.items()))
-    return parsed.withColumn("reason", reason).drop(PAYLOAD, "_typed")
+    parsed = with_column_once(_with_payload(messages, _RESULT_FIELDS), "processed_at", parse_iso(F.col("processed_at")))
+    # JSON has no NaN, so a search for one finds nothing, and it ends in null only if an element is null.
+    has_gaps = F.array_contains("embedding", F.lit(float("nan")).cast("float")).isNull()
+    return _with_reason(
+        parsed.withColumn("model_version", as_string(F.col("model_version"))),
+        malformed=_is_object(),
+        bad_comment_id=_has("comment_id"),
+        bad_model_version=F.col("model_version") != "",
+        bad_score=F.col("sentiment").between(0, 1) & F.col("toxicity").between(0, 1),
+        bad_processed_at=_has("processed_at"),
+        bad_embedding=~F.col(f"{_PAYLOAD}.mistyped") & ~(_has("embedding") & has_gaps),
+    )
 
 
 def monitor_view(messages: DataFrame) -> DataFrame:
     """The id, language and text length of each message that has a readable `comment_id`."""
     return (
         decode_comments(messages)
-        .where(F.col("comment_id").isNotNull())
+        .where(_has("comment_id"))
         .select(
             *POSITION,
             "comment_id",

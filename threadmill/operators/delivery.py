@@ -17,7 +17,7 @@ from threadmill.functions.times import (
     millis_between,
 )
 from threadmill.operators.decoding import accepted, decode_comments
-from threadmill.operators.quantiles import exact_quantiles
+from threadmill.operators.quantiles import exact_quantile, ranked_histogram
 from threadmill.operators.relational import with_column_once
 from threadmill.operators.sequences import Ordering, max_before, with_running
 from threadmill.schemas import POSITION
@@ -144,12 +144,18 @@ def trace_latency(raw_messages: DataFrame, result_messages: DataFrame) -> DataFr
         .where(F.col("started_at").isNotNull())
         .select(floor_time("started_at", HOUR).alias("hour_start"), micros_between("started_at", "ended_at").alias("took"))
     )
-    hours = traces.groupBy("hour_start").agg(
-        F.count("*").alias("traces"), F.count("took").alias("finished"), F.max("took").alias("max")
+    counts = (F.count("*").alias("traces"), F.count("took").alias("finished"))
+    return (
+        ranked_histogram(traces, ["hour_start"], "took", *counts)
+        .groupBy("hour_start")
+        .agg(
+            F.sum("traces").alias("traces"),
+            F.sum("finished").alias("finished"),
+            (exact_quantile("took", 0.5) / 1000).alias("p50_ms"),
+            (exact_quantile("took", 0.95) / 1000).alias("p95_ms"),
+            (F.max("took") / 1000).alias("max_ms"),
+        )
     )
-    figures = hours.join(exact_quantiles(traces, ["hour_start"], "took", p50=0.5, p95=0.95), "hour_start", "left")
-    in_millis = ((F.col(name) / 1000).alias(f"{name}_ms") for name in ("p50", "p95", "max"))
-    return figures.select("hour_start", "traces", "finished", *in_millis)
 
 
 def with_answered(

@@ -52,9 +52,11 @@ def encode_changes(changes: DataFrame) -> DataFrame:
     return _keyed(events, value, _event_headers("comment_id", "lsn", lsn=F.col("lsn")))
 
 
-def encode_fields(rows: DataFrame, *fields: Column | str) -> DataFrame:
+def encode_fields(rows: DataFrame, *fields: Column | str, keep_metadata: bool = False) -> DataFrame:
     """Messages for rows that were decoded from messages. Null fields are left out, and the trace id goes on."""
     value = F.to_json(F.struct(*fields), {"ignoreNullFields": "true"})
+    if keep_metadata:
+        value = F.coalesce(with_raw_field(value, "metadata", F.col("metadata")), value)
     return _keyed(rows, value, make_headers(trace_id=header("trace_id")))
 
 

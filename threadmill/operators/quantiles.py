@@ -10,28 +10,30 @@ from threadmill.operators.sequences import Ordering, sum_before, sum_overall, wi
 # A sketched quantile is off by at most one place in this many.
 SKETCH_ACCURACY = 10_000
 
+_BLOCK_BITS = 20
 
-def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, **quantiles: float) -> DataFrame:
-    """Linearly interpolated quantiles of an integer column, for each key that has a non-null value.
 
-    The built-in `percentile` keeps all of a group's distinct values in one task's memory. This
-    counts the values, accumulates the counts in blocks, and keeps the two around each position.
+def ranked_histogram(rows: DataFrame, keys: Sequence[str], value: str, *aggregates: Column) -> DataFrame:
+    """One row per key and distinct integer `value`, with its rank for `exact_quantile` and with `aggregates`.
+
+    The built-in `percentile` keeps all of a group's distinct values in one task's memory. Here they
+    are counted, and the counts accumulated in blocks. Null values get a row but no rank.
     """
-    histogram = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_count"))
-    count = F.col("_count")
-    ranked = with_running(
-        histogram, Ordering.by_number(keys, value, block_bits=20), _below=sum_before(count), _total=sum_overall(count)
-    )
+    histogram = rows.groupBy(*keys, value).agg(F.count(value).alias("_count"), *aggregates)
+    ordering = Ordering(keys, [value], F.shiftright(F.coalesce(value, F.lit(0)), _BLOCK_BITS))
+    return with_running(histogram, ordering, _below=sum_before(F.col("_count")), _total=sum_overall(F.col("_count")))
 
-    def value_at(index: Column) -> Column:
-        return F.max(F.when(index.between(F.col("_below"), F.col("_below") + count - 1), F.col(value).cast("double")))
 
-    def interpolated(quantile: float) -> Column:
-        position = quantile * (F.col("_total") - 1)
-        lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
-        return lower + (upper - lower) * F.max(position - F.floor(position))
+def exact_quantile(value: str, quantile: float) -> Column:
+    """An aggregate over a key's rows of `ranked_histogram`: the linearly interpolated quantile, or null."""
+
+    def value_at(index: Column) -> Column:
+        holds_index = index.between(F.col("_below"), F.col("_below") + F.col("_count") - 1)
+        return F.max(F.when(holds_index, F.col(value).cast("double")))
 
-    return ranked.groupBy(*keys).agg(*(interpolated(quantile).alias(name) for name, quantile in quantiles.items()))
+    position = quantile * (F.col("_total") - 1)
+    lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
+    return lower + (upper - lower) * F.max(position - F.floor(position))
 
 
 def sketched_quantiles(value: str, **quantiles: float) -> list[Column]:

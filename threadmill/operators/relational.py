@@ -33,12 +33,14 @@ def broadcast_if_small(keys: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataF
     return F.broadcast(keys) if keys.count() <= max_rows else keys
 
 
-def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of a large table that occur in the narrow table `keys`, which should be cheap to read again.
+def matching(rows: DataFrame, keys: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """The rows of a large table that occur in the narrow table `keys`, which should be cheap to read twice.
 
-    The range of the first key column reaches the scan, which skips files and row groups outside it,
-    and the rest is filtered without a shuffle while `keys` is small.
+    The range of the first key column reaches the source, which skips what lies outside it. The rest
+    is filtered by broadcast if there are few keys, and by a shuffle if not.
     """
     first = keys.columns[0]
-    lowest, highest = (keys.select(bound(first)).scalar() for bound in (F.min, F.max))
-    return rows.where(F.col(first).between(lowest, highest)).join(broadcast_if_small(keys), keys.columns, "left_semi")
+    extent = keys.select(F.count("*").alias("rows"), F.min(first).alias("lowest"), F.max(first).alias("highest"))
+    count, lowest, highest = extent.toArrow().to_pylist()[0].values()
+    in_range = rows.where(F.col(first).between(F.lit(lowest), F.lit(highest)))
+    return in_range.join(F.broadcast(keys) if count <= max_rows else keys, keys.columns, "left_semi")

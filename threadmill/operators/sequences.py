@@ -8,6 +8,8 @@ carry results across the cuts. They equal the plain window exactly.
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -40,6 +42,15 @@ class Ordering:
         """In order of an integer such as an offset, in blocks of at most `2 ** block_bits` rows."""
         return cls(keys, (number,), F.shiftright(number, block_bits))
 
+    def with_block(self, rows: DataFrame) -> DataFrame:
+        """Add each row's block.
+
+        The filter is the one that a join on key and block implies. Stated here, it is the same for
+        the rows and their summaries, which can then share the shuffles that lead up to them.
+        """
+        filled = reduce(and_, (F.col(name).isNotNull() for name in (*self.keys, _BLOCK)))
+        return rows.withColumn(_BLOCK, self.block).where(filled)
+
     @property
     def within_block(self) -> WindowSpec:
         """The rows of one block, in order."""
@@ -108,7 +119,7 @@ def next_value(value: Column, order: str) -> Running:
 
 def with_running(rows: DataFrame, ordering: Ordering, **measures: Running) -> DataFrame:
     """Add one column for each of `measures`. The rows are shuffled once, by key and block."""
-    blocked = rows.withColumn(_BLOCK, ordering.block)
+    blocked = ordering.with_block(rows)
     block_key = [*ordering.keys, _BLOCK]
     summaries = blocked.groupBy(*block_key).agg(*(m.summary.alias(name) for name, m in measures.items()))
     carried = summaries.select(
@@ -133,7 +144,7 @@ def with_trailing(
     second window that holds only the first and last `reach` rows of each block.
     """
     inside = ordering.within_block
-    placed = rows.withColumn(_BLOCK, ordering.block).withColumns(
+    placed = ordering.with_block(rows).withColumns(
         {
             "_near_start": F.row_number().over(inside) <= reach,
             "_near_end": F.lead(_BLOCK, reach).over(inside).isNull(),
@@ -158,7 +169,7 @@ def with_runs(rows: DataFrame, ordering: Ordering, value: str, breaks: Callable[
 
     # Breaks inside a block. Whether its first row is one depends on the block before.
     inner_break = breaks(F.lag(value).over(inside), F.col(value))
-    placed = rows.withColumn(_BLOCK, ordering.block).withColumn("_place", F.row_number().over(inside))
+    placed = ordering.with_block(rows).withColumn("_place", F.row_number().over(inside))
     placed = placed.withColumn(
         "_break",
         F.when((F.col("_place") > 1) & inner_break, F.struct(F.col("_place").alias("place"), order)),

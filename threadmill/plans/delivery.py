@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from threadmill.operators import delivery
+from threadmill.plans.workspace import input_topic
 from threadmill.sources.tables import read_table, read_tables
 
 RAW_TOPIC_SINCE = datetime(2026, 5, 19, tzinfo=UTC)
@@ -12,7 +13,8 @@ RAW_TOPIC_SINCE = datetime(2026, 5, 19, tzinfo=UTC)
 
 def reconcile_source_and_topic(spark: SparkSession, data_dir: str, since: datetime = RAW_TOPIC_SINCE) -> DataFrame:
     """Comments that the raw topic lacks, holds with another text, or holds without a source row."""
-    return delivery.reconcile(*read_tables(spark, data_dir, "source_comments", "raw_messages"), since)
+    messages = input_topic(data_dir, "raw_messages").read(spark)
+    return delivery.reconcile(read_table(spark, data_dir, "source_comments"), messages, since)
 
 
 def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +24,7 @@ def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw messages of each hour are copies, and how long after the original they came."""
-    return delivery.redelivery_report(read_table(spark, data_dir, "raw_messages"))
+    return delivery.redelivery_report(input_topic(data_dir, "raw_messages").read(spark))
 
 
 def trace_latency(spark: SparkSession, data_dir: str) -> DataFrame:

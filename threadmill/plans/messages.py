@@ -10,21 +10,21 @@ from threadmill.jobs import topics as jobs
 from threadmill.operators import decoding
 from threadmill.operators.batching import idle_gap_batches
 from threadmill.operators.encoding import CLEANED_FIELDS, dead_letter_report
-from threadmill.plans.workspace import Workspace
+from threadmill.plans.workspace import Workspace, input_topic
 from threadmill.schemas import POSITION
 from threadmill.sources.tables import read_table
 
 
 def parse_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw message as a typed row, with its event time and metadata. Unreadable fields are null."""
-    events = decoding.decode_events(read_table(spark, data_dir, "raw_messages"))
+    events = decoding.decode_events(input_topic(data_dir, "raw_messages").read(spark))
     timed = events.withColumn("created_at", parse_iso(F.col("created_at")))
     return timed.select(*POSITION, *CLEANED_FIELDS, "metadata", "metadata_source")
 
 
 def parse_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every task message as the scoring job sees it, with the reason if it would be set aside."""
-    tasks = decoding.decode_tasks(read_table(spark, data_dir, "task_messages"))
+    tasks = decoding.decode_tasks(input_topic(data_dir, "task_messages").read(spark))
     return tasks.select(*POSITION, "comment_id", "text", "reason")
 
 
@@ -32,34 +32,34 @@ def dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the raw messages into valid ones and dead letters, and return the latter with their reasons."""
     work = Workspace(spark, "dead-letters")
     rejects = work.topic("dead_letters")
-    jobs.split_dead_letters(read_table(spark, data_dir, "raw_messages"), work.topic("valid"), rejects)
+    jobs.split_dead_letters(input_topic(data_dir, "raw_messages").read(spark), work.topic("valid"), rejects)
     return dead_letter_report(rejects.read(spark))
 
 
 def upgrade_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw messages of all known schema versions as one table; the others are set aside."""
     rejects = Workspace(spark, "upgrade").topic("dead_letters")
-    return jobs.upgrade_messages(read_table(spark, data_dir, "raw_messages"), rejects)
+    return jobs.upgrade_messages(input_topic(data_dir, "raw_messages").read(spark), rejects)
 
 
 def carry_trace_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the raw messages into tasks, and return each written task with the trace id in its headers."""
     tasks = Workspace(spark, "traces").topic("tasks")
-    jobs.forward_tasks(read_table(spark, data_dir, "raw_messages"), tasks)
+    jobs.forward_tasks(input_topic(data_dir, "raw_messages").read(spark), tasks)
     written = decoding.decode_tasks(tasks.read(spark))
     return written.select(*POSITION, "comment_id", "task_type", header("trace_id").alias("trace_id"))
 
 
 def validate_result_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result messages that break the result schema, each with its first fault."""
-    decoded = decoding.decode_results(read_table(spark, data_dir, "result_messages"))
+    decoded = decoding.decode_results(input_topic(data_dir, "result_messages").read(spark))
     return decoding.rejected(decoded).select(*POSITION, "msg_value", "reason")
 
 
 def batch_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the tasks as inference batches per type and timeout window, and return each batch's contents."""
     batches = Workspace(spark, "batches").table("batches", layouts.TASK_BATCHES)
-    jobs.write_batches(read_table(spark, data_dir, "task_messages"), batches)
+    jobs.write_batches(input_topic(data_dir, "task_messages").read(spark), batches)
     return batches.read().select(
         "task_type",
         "window_start",

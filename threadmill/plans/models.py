@@ -57,39 +57,50 @@ def _new_store(spark: SparkSession) -> ModelStore:
     return ModelStore(spark, Workspace(spark, "train").path("model"))
 
 
-def _train_and_apply(learner: Learner, examples: DataFrame, target: str, estimate: str) -> DataFrame:
-    version = training.train(learner, examples, _new_store(examples.sparkSession))
-    return training.with_estimate(examples, learner, version).select(
-        "comment_id", training.role().alias("role"), F.col("target").alias(target), F.col("estimate").alias(estimate)
-    )
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return to_events(spark, data_dir, costly_rows=True).select("comment_id", "text")
+
+
+def _train_and_apply(learner: Learner, texts: DataFrame, targets: DataFrame) -> DataFrame:
+    """Every comment's `comment_id`, role, target and estimate. Texts are scored ahead of the join, and left there."""
+    version = training.train(learner, training.labelled_examples(texts, targets), _new_store(texts.sparkSession))
+    estimates = training.with_estimate(texts, version).drop("text")
+    return estimates.join(targets, "comment_id", "left").select("comment_id", training.role(), "target", "estimate")
+
+
+def _classify(spark: SparkSession, data_dir: str, question: str) -> DataFrame:
+    targets = training.verdict_targets(read_table(spark, data_dir, "comment_labels"), question)
+    classified = _train_and_apply(VerdictClassifier(), _texts(spark, data_dir), targets)
+    return classified.toDF("comment_id", "role", "label", "probability")
 
 
 def train_toxicity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn toxicity from moderators' verdicts, and give every comment the saved model's probability."""
-    examples = training.verdict_examples(*read_tables(spark, data_dir, "source_comments", "comment_labels"), "toxic")
-    return _train_and_apply(VerdictClassifier(), examples, "label", "probability")
+    return _classify(spark, data_dir, "toxic")
 
 
 def train_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn sentiment from moderators' verdicts, and give every comment the saved model's probability."""
-    examples = training.verdict_examples(*read_tables(spark, data_dir, "source_comments", "comment_labels"), "positive")
-    return _train_and_apply(VerdictClassifier(), examples, "label", "probability")
+    return _classify(spark, data_dir, "positive")
 
 
 def train_language_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn languages from the comments that declare one, and predict one for every comment with text."""
-    examples = training.language_examples(scan_comments(spark, data_dir))
-    return _train_and_apply(LanguageClassifier(), examples, "declared", "predicted")
+    examples = training.language_examples(to_events(spark, data_dir, costly_rows=True))
+    detected = training.with_estimate(examples, training.train(LanguageClassifier(), examples, _new_store(spark)))
+    columns = detected.select("comment_id", training.role(), "target", "estimate")
+    return columns.toDF("comment_id", "role", "declared", "predicted")
 
 
 def distill_toxicity_model(spark: SparkSession, data_dir: str, teacher: str = MAIN_VERSION) -> DataFrame:
     """Fit a cheap text model to a stored model's toxicity scores, and extend it to every comment."""
-    examples = training.teacher_examples(*read_tables(spark, data_dir, "source_comments", "stored_results"), teacher)
-    return _train_and_apply(ScoreRegressor(), examples, "teacher", "student")
+    targets = training.teacher_targets(read_table(spark, data_dir, "stored_results"), teacher)
+    distilled = _train_and_apply(ScoreRegressor(), _texts(spark, data_dir), targets)
+    return distilled.toDF("comment_id", "role", "teacher", "student")
 
 
 def train_text_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn an embedding from which words occur together, and embed every comment with the saved model."""
-    texts = to_events(spark, data_dir).select("comment_id", "text")
+    texts = _texts(spark, data_dir)
     version = text_embeddings.train_embeddings(texts, _new_store(spark))
     return text_embeddings.with_learned_embedding(texts, version).drop("text")

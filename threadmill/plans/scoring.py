@@ -62,6 +62,6 @@ def replay_offsets(
 
 def score_missing_comments(spark: SparkSession, data_dir: str, model_version: str = CANARY_VERSION) -> DataFrame:
     """Finish a model's rollout in a copy of the store, and return the added results."""
-    store = copy_of_store(spark, data_dir)
-    added = jobs.score_missing(scan_comments(spark, data_dir), store, scoring.Model(model_version))
+    comments = scan_comments(spark, data_dir, costly_rows=True)
+    added = jobs.score_missing(comments, copy_of_store(spark, data_dir), scoring.Model(model_version))
     return added.select(*RESULT_KEY, *FEATURES)

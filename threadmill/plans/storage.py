@@ -9,7 +9,7 @@ from threadmill import layouts
 from threadmill.jobs import compaction, export, storage
 from threadmill.jobs.tiers import TieredResults
 from threadmill.operators import results
-from threadmill.plans.workspace import Workspace, copy_of_store
+from threadmill.plans.workspace import Workspace, copy_of_store, input_topic
 from threadmill.schemas import RESULT_COLUMNS, RESULT_KEY
 from threadmill.sources.snapshot_table import SnapshotTable
 from threadmill.sources.tables import read_table, read_tables
@@ -34,7 +34,7 @@ def upsert_results(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, "upsert")
     store = work.table("results", layouts.RESULT_STORE)
     storage.merge_results(read_table(spark, data_dir, "stored_results"), store)
-    storage.merge_result_messages(read_table(spark, data_dir, "result_messages"), store, work.topic("dead_letters"))
+    storage.merge_result_messages(input_topic(data_dir, "result_messages").read(spark), store, work.topic("dead_letters"))
     origin = F.when(F.col("msg_offset").isNull(), "stored").otherwise("incoming")
     return store.read().select(*RESULT_COLUMNS, origin.alias("origin"))
 

@@ -26,6 +26,11 @@ class Folder:
         """Whether the folder is there, or holds something called `name`."""
         return self._fs.exists(self._child(name))
 
+    def extent(self) -> tuple[int, int]:
+        """The number of files at any depth, and their size in bytes."""
+        summary = self._fs.getContentSummary(self._root)
+        return summary.getFileCount(), summary.getLength()
+
     def glob(self, pattern: str) -> list[str]:
         """The relative paths that match `pattern`, sorted."""
         depth = pattern.count("/") + 1
@@ -54,7 +59,8 @@ class Folder:
 class Journal:
     """A durable record that changes by adding numbered JSON files; the highest number holds.
 
-    Nothing is overwritten, so a writer that dies leaves the previous entry in force.
+    Nothing is overwritten, so a writer that dies leaves the previous entry in force. Two writers in
+    the very same instant are told apart only where a rename refuses to overwrite, as on HDFS.
     """
 
     def __init__(self, spark: SparkSession, path: str):

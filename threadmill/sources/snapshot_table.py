@@ -4,8 +4,8 @@ Overwriting Parquet in place destroys the table when a job fails and shows reade
 Here each write goes to a new folder, `data/commit=<id>/<partition>/`, and a journal entry then
 names the folders that make up the table. Readers get the old list or the new one.
 
-A table has one writer at a time. Nothing is deleted: `unused_folders` lists what a retention
-policy may remove once running readers have finished.
+Of two writers that start from the same version, the second to commit fails. Nothing is deleted:
+`unused_folders` lists what a retention policy may remove once running jobs have finished.
 """
 
 import uuid
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from threadmill.sources.files import Folder, Journal
+from threadmill.sources.files import ConcurrentWriteError, Folder, Journal
 
 ROWS_PER_FILE = 1_000_000
 
@@ -28,6 +28,9 @@ FILE = "_file"
 
 _COMMIT = "commit"
 
+# The elements of embeddings hardly ever repeat, so building a dictionary of them is wasted time.
+_WRITE_OPTIONS = {"parquet.enable.dictionary#embedding.list.element": "false"}
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -96,8 +99,8 @@ class SnapshotTable:
         rows = rows.withColumns(nulls).select(*self._schema.names)
         if self.layout.cluster_by:
             rows = rows.sortWithinPartitions(*self.layout.partition_by, *self.layout.cluster_by)
-        writer = rows.write.option("maxRecordsPerFile", rows_per_file).partitionBy(*self.layout.partition_by)
-        writer.save(f"{self.path}/data/{folder}", format=self.layout.file_format)
+        writer = rows.write.options(maxRecordsPerFile=rows_per_file, **_WRITE_OPTIONS)
+        writer.save(f"{self.path}/data/{folder}", self.layout.file_format, partitionBy=list(self.layout.partition_by))
         wrote_nothing = self.layout.partition_by and not self._data.glob(f"{folder}/*=*")
         return [] if wrote_nothing else [folder]
 
@@ -113,6 +116,14 @@ class SnapshotTable:
         snapshot = self.snapshot()
         snapshot.commit(add=self.stage(rows), retire=snapshot.folders)
 
+    def swap(self, old: Collection[str], new: Sequence[str]) -> None:
+        """Replace partition folders with a rewrite of them, unless another writer has retired one since."""
+        snapshot = self.snapshot()
+        live = set(snapshot.folders)
+        if not all(folder in live or _commit_of(folder) in live for folder in old):
+            raise ConcurrentWriteError(f"some of the rewritten folders of {self.path} have been replaced")
+        snapshot.commit(add=new, retire=old)
+
     def partition_folders(self, folders: Collection[str]) -> list[str]:
         """The innermost folders at or below `folders`: one for each partition of each commit."""
         found = []
@@ -150,7 +161,7 @@ class Snapshot:
     def without(self, retired: Collection[str]) -> list[str]:
         """This version's folders less some. A commit that loses a partition is listed by its other ones."""
         retired = set(retired)
-        touched = {folder.split("/")[0] for folder in retired} - retired
+        touched = {_commit_of(folder) for folder in retired} - retired
         whole = [folder for folder in self.folders if folder not in touched]
         split = self.table.partition_folders([folder for folder in self.folders if folder in touched])
         return [folder for folder in whole + split if folder not in retired]
@@ -166,6 +177,10 @@ class Snapshot:
             self.table.journal.append(entry, after=self.version)
 
 
+def _commit_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
 def _layout_of(entry: Mapping[str, Any]) -> Layout:
     return Layout(**{key: tuple(value) if isinstance(value, list) else value for key, value in entry["layout"].items()})
 

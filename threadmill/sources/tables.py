@@ -5,6 +5,11 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from threadmill import schemas
+from threadmill.sources.files import Folder
+
+# Spark makes no input split smaller than the first size. The second is enough to keep a task parsing.
+_SMALLEST_SPLIT = 4 << 20
+_WORTH_A_TASK = 256 << 10
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -12,9 +17,27 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of `schemas.TABLES`."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
+def spread(rows: DataFrame, path: str) -> DataFrame:
+    """Deal the rows read from `path` out to idle cores, if it has too few splits to occupy them.
+
+    Text packs so well that one split can hold many seconds of parsing or scoring. An input with a
+    split for every core, as any large one has, is returned as it is and never shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    folder = Folder(rows.sparkSession, path)
+    files, size = folder.extent() if folder.exists() else (0, 0)
+    tasks = min(cores, size // _WORTH_A_TASK)
+    if tasks <= max(files, size // _SMALLEST_SPLIT):
+        return rows
+    # The first two columns of every table tell its rows apart.
+    return rows.repartition(tasks, *rows.columns[:2])
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, costly_rows: bool = False) -> DataFrame:
+    """Read one of `schemas.TABLES`. If each row will be costly to process, a small table is `spread`."""
+    path = table_path(data_dir, name)
+    rows = spark.read.schema(schemas.TABLES[name]).parquet(path)
+    return spread(rows, path) if costly_rows else rows
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

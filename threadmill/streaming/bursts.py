@@ -17,7 +17,7 @@ from threadmill.operators.sessions import SESSION_COLUMNS, SESSION_GAP, merge_sp
 from threadmill.sources.scratch import pin
 from threadmill.sources.snapshot_table import Snapshot, SnapshotTable, folders_of
 from threadmill.sources.topics import StreamSettings, follow_folder
-from threadmill.streaming.runtime import BatchMark, start
+from threadmill.streaming.runtime import BatchMark, for_each_batch, start
 
 
 @dataclass(frozen=True)
@@ -58,7 +58,5 @@ class ToxicSessions:
 def watch_bursts(comments: str, sessions: ToxicSessions, settings: StreamSettings) -> list[StreamingQuery]:
     """Keep the sessions current with the comments that arrive in the folder `comments`."""
     arriving = follow_folder(sessions.table.spark, comments, schemas.COMMENT, settings)
-    writer = arriving.select("user_id", "created_at", "text").writeStream.foreachBatch(
-        lambda batch, batch_id: sessions.record(batch, BatchMark(settings, batch_id))
-    )
-    return start(settings, sessions=writer)
+    posts = arriving.select("user_id", "created_at", "text")
+    return start(settings, sessions=for_each_batch(posts, settings, sessions.record))

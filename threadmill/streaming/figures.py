@@ -17,14 +17,14 @@ from threadmill.operators.delivery import drop_redeliveries, ingress
 from threadmill.operators.result_reports import hourly_scores
 from threadmill.sources.snapshot_table import SnapshotTable
 from threadmill.sources.topics import StreamSettings, Topic
-from threadmill.streaming.runtime import start
+from threadmill.streaming.runtime import for_each_batch, start
 
 
 def _keep_current(
     figures: DataFrame, table: SnapshotTable, keys: list[str], count: str, settings: StreamSettings
 ) -> list[StreamingQuery]:
-    writer = figures.writeStream.outputMode("update")
-    return start(settings, figures=writer.foreachBatch(lambda changed, _: upsert(table, changed, keys, [count])))
+    writer = for_each_batch(figures, settings, lambda changed, _: upsert(table, changed, keys, [count]))
+    return start(settings, figures=writer.outputMode("update"))
 
 
 def track_ingress(raw: Topic, table: SnapshotTable, settings: StreamSettings) -> list[StreamingQuery]:

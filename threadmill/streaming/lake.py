@@ -19,7 +19,7 @@ from threadmill.schemas import POSITION, RESULT_COLUMNS, RESULT_KEY
 from threadmill.sources.scratch import pin
 from threadmill.sources.snapshot_table import SnapshotTable
 from threadmill.sources.topics import StreamSettings, Topic
-from threadmill.streaming.runtime import start
+from threadmill.streaming.runtime import BatchMark, for_each_batch, start
 
 
 def store_results(
@@ -35,14 +35,14 @@ def store_results(
     """
     decoded = decode_results(results.read_stream(lake.spark, settings))
 
-    def store(batch: DataFrame, _: int) -> None:
+    def store(batch: DataFrame, _: BatchMark) -> None:
         batch = pin(batch)
         comments = matching(read_comments(), batch.select(F.col("comment_id").alias("id")))
         upsert(lake, enrich(batch, comments), RESULT_KEY, RESULT_ORDER)
 
     return start(
         settings,
-        lake=accepted(decoded).select(*RESULT_COLUMNS, *POSITION).writeStream.foreachBatch(store),
+        lake=for_each_batch(accepted(decoded).select(*RESULT_COLUMNS, *POSITION), settings, store),
         dead_letters=dead_letters.stream_writer(encode_dead_letters(decoded)),
     )
 
@@ -59,11 +59,11 @@ def score_into_lake(
         "comment_id", *POSITION, "text", "task_type", language_code(F.col("language")).alias("language")
     )
 
-    def store(batch: DataFrame, _: int) -> None:
+    def store(batch: DataFrame, _: BatchMark) -> None:
         upsert(lake, batch, RESULT_KEY, POSITION, complete=lambda winners: with_features(winners, model))
 
     return start(
         settings,
-        lake=with_processing_date(with_stamp(tasks, model)).writeStream.foreachBatch(store),
+        lake=for_each_batch(with_processing_date(with_stamp(tasks, model)), settings, store),
         dead_letters=dead_letters.stream_writer(encode_dead_letters(decoded)),
     )

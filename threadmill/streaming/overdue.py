@@ -18,7 +18,7 @@ from threadmill.operators.delivery import CLOCK_TOLERANCE, RESULT_DEADLINE, trac
 from threadmill.sources.scratch import pin
 from threadmill.sources.snapshot_table import SnapshotTable, folders_of
 from threadmill.sources.topics import StreamSettings, Topic
-from threadmill.streaming.runtime import BatchMark, start
+from threadmill.streaming.runtime import BatchMark, for_each_batch, start
 
 
 @dataclass(frozen=True)
@@ -71,7 +71,4 @@ def watch_overdue(raw: Topic, results: Topic, ledger: OverdueLedger, settings: S
     spark = ledger.waiting.spark
     requests = traced(raw.read_stream(spark, settings)).withColumn("is_answer", F.lit(False))
     answers = traced(results.read_stream(spark, settings)).withColumn("is_answer", F.lit(True))
-    writer = requests.unionByName(answers).writeStream.foreachBatch(
-        lambda batch, batch_id: ledger.record(batch, BatchMark(settings, batch_id))
-    )
-    return start(settings, ledger=writer)
+    return start(settings, ledger=for_each_batch(requests.unionByName(answers), settings, ledger.record))

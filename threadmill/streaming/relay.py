@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from threadmill import schemas
 from threadmill.operators import changes
 from threadmill.operators.cleaning import clean, route
-from threadmill.operators.decoding import accepted, decode_comments, decode_tasks, monitor_view
+from threadmill.operators.decoding import accepted, decode_comments, decode_events, decode_tasks, monitor_view
 from threadmill.operators.delivery import drop_redeliveries
 from threadmill.operators.encoding import (
     CLEANED_FIELDS,
@@ -48,16 +48,18 @@ def clean_and_route(
     tasks: Topic,
     settings: StreamSettings,
     collapse_whitespace: bool = False,
+    keep_metadata: bool = False,
 ) -> list[StreamingQuery]:
     """Send each raw message that has text to `cleaned`, and with its task type to `tasks`.
 
     A message without a readable id is passed on too; the scoring job sets it aside.
     """
-    comments = clean(decode_comments(raw.read_stream(spark, settings)), collapse_whitespace)
+    decode = decode_events if keep_metadata else decode_comments
+    comments = clean(decode(raw.read_stream(spark, settings)), collapse_whitespace)
     return start(
         settings,
-        cleaned=cleaned.stream_writer(encode_fields(comments, *CLEANED_FIELDS)),
-        tasks=tasks.stream_writer(encode_fields(route(comments), *TASK_FIELDS)),
+        cleaned=cleaned.stream_writer(encode_fields(comments, *CLEANED_FIELDS, keep_metadata=keep_metadata)),
+        tasks=tasks.stream_writer(encode_fields(route(comments), *TASK_FIELDS, keep_metadata=keep_metadata)),
     )
 
 

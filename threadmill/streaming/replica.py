@@ -11,7 +11,7 @@ from threadmill.operators.changes import ROW_FIELDS, deciding_changes
 from threadmill.operators.relational import broadcast_if_small, latest
 from threadmill.sources.snapshot_table import Snapshot, SnapshotTable
 from threadmill.sources.topics import StreamSettings, follow_folder
-from threadmill.streaming.runtime import BatchMark, start
+from threadmill.streaming.runtime import BatchMark, for_each_batch, start
 
 _UNFOLDED = "unfolded_batches"
 
@@ -77,5 +77,4 @@ def follow_changes(
     """Bootstrap the replica from `comments`, then merge the change records that arrive in `change_log`."""
     replica.bootstrap(comments)
     log = follow_folder(comments.sparkSession, change_log, schemas.CHANGE, settings).drop("before_row")
-    writer = log.writeStream.foreachBatch(lambda batch, batch_id: replica.merge(batch, BatchMark(settings, batch_id)))
-    return start(settings, replica=writer)
+    return start(settings, replica=for_each_batch(log, settings, replica.merge))

@@ -1,14 +1,18 @@
 """Starting and supervising the queries of a streaming job."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from threadmill.sources.files import ConcurrentWriteError
 from threadmill.sources.snapshot_table import Snapshot
 from threadmill.sources.topics import StreamSettings
 
 _POLL_SECONDS = 0.5
+_COMMIT_RETRIES = 3
 
 
 def start(settings: StreamSettings, **outputs: DataStreamWriter) -> list[StreamingQuery]:
@@ -57,3 +61,21 @@ class BatchMark:
     def as_properties(self) -> dict[str, int]:
         """What to commit with the batch."""
         return {self._key: self.batch_id}
+
+
+def for_each_batch(
+    rows: DataFrame, settings: StreamSettings, handle: Callable[[DataFrame, BatchMark], None]
+) -> DataStreamWriter:
+    """A writer that hands each micro-batch to `handle`, which must be safe to repeat.
+
+    It is repeated after a restart, and also if a compaction or purge has committed to its table meanwhile.
+    """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        mark = BatchMark(settings, batch_id)
+        for _ in range(_COMMIT_RETRIES):
+            with suppress(ConcurrentWriteError):
+                return handle(batch, mark)
+        return handle(batch, mark)
+
+    return rows.writeStream.foreachBatch(run)
