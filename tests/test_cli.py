@@ -1,11 +1,12 @@
 """The subcommands, chained the way a deployment chains them."""
 
 import json
+import math
 
 import pytest
 
 from tests import brute_force
-from tests.builders import NOON, at, change, changes, comment, comments, result, results, table
+from tests.builders import NOON, at, change, changes, comment, comments, numbered_messages, result, results, table
 from tests.compare import assert_same_rows, rows_of, values_of
 from threadmill import schemas
 from threadmill.cli import build_parser, main
@@ -125,6 +126,20 @@ def test_a_rollout_and_the_upkeep_of_the_lake(here, capsys):
     assert here.spark.read.text(capsys.readouterr().out.split()).count() == 3
 
 
+def test_a_redriven_dead_letter_reaches_the_lake_with_a_learned_embedding(here):
+    sent = [{"comment_id": "7", "user_id": 1, "text": "I hate it"}, {"comment_id": 8, "text": "fine"}]
+    FolderTopic(here.path("raw")).write(numbered_messages(here.spark, sent))
+    here.run("split-dead-letters --raw @raw --valid @valid --dead-letters @rejects")
+    here.run("pack-batches --tasks @valid --output @batches")
+    assert values_of(here.table("batches").read(), "batch_items") == [[sent[1]]]
+
+    here.run("redrive --dead-letters @rejects --raw @raw")
+    here.run("train-embeddings --size 2 --comments @comments --model @model")
+    here.run("raw-to-lake --raw @raw --lake @lake --dead-letters @again --learned-embedding @model --checkpoint @c")
+    (_, known), (_, unknown) = rows_of(here.table("lake").read(), "comment_id", "embedding")
+    assert math.hypot(*known) == pytest.approx(1) and unknown == [0.0, 0.0]
+
+
 def test_scoring_submitted_batches(here):
     batches = [(1, NOON, [{"comment_id": 1, "text": "ab"}]), (2, NOON, None)]
     table(here.spark, schemas.PREDICT_BATCH, batches).write.parquet(here.path("batches"))

@@ -124,6 +124,24 @@ def test_valid_messages_and_dead_letters_add_up_to_the_input(spark, new_topic):
     assert_same_rows(valid.read(spark).union(rejects.read(spark)).drop("headers"), raw.drop("headers"))
 
 
+def test_dead_letters_are_resent_only_if_nothing_has_to_be_guessed(spark, new_topic):
+    event = {"comment_id": 1, "user_id": 2, "text": "hi", "language": "en", "created_at": "2026-05-20T12:00:00", "metadata": [1]}
+    old = {"id": 1, "user_id": 2, "body": "hi", "lang": "en", "created_ms": int(NOON.timestamp() * 1000)}
+    repairable = [json.dumps(json.dumps(event)), json.dumps([event]), event | {"comment_id": "1", "user_id": "2"}]
+    hopeless = [None, json.dumps(event)[:-1], json.dumps([event] * 2), event | {"user_id": "u2"}, event | {"comment_id": "1.5"}]
+    sent = [message(offset, value) for offset, value in enumerate(repairable + hopeless)]
+    raw = new_topic()
+    jobs.redrive(messages(spark, *sent, message(9, old, headers=[("schema_version", "1"), ("trace_id", "t")])), raw)
+
+    resent = raw.read(spark).withColumns({"repair": header("repair"), "trace_id": header("trace_id")})
+    assert [(json.loads(value), *rest) for _, value, *rest in rows_of(resent, "msg_offset", "msg_value", "repair", "trace_id")] == [
+        (event, "encoded_twice", None),
+        (event, "in_a_list", None),
+        (event, "quoted_id", None),
+        (event | {"metadata": {}}, "old_schema", "t"),
+    ]
+
+
 def test_a_task_carries_the_last_trace_id_and_no_other_header(spark, new_topic):
     header_lists = [
         [("trace_id", "first"), ("attempt", "2"), ("trace_id", "läst")],

@@ -10,9 +10,12 @@ from tests.builders import table
 from tests.compare import rows_of, run_sql, values_of
 from threadmill.models import training
 from threadmill.models.learners import LanguageClassifier, ScoreRegressor, VerdictClassifier
-from threadmill.models.store import ModelStore
+from threadmill.models.serving import with_learned
+from threadmill.models.store import ModelStore, ModelVersion
 from threadmill.models.text_embeddings import train_embeddings, with_learned_embedding
-from threadmill.plans import models, models_sql
+from threadmill.operators.scoring import Model
+from threadmill.plans import models, models_sql, streams
+from threadmill.plans.shared_sql import SCORES, VALID_TASKS
 
 
 @pytest.fixture
@@ -56,6 +59,20 @@ def test_the_student_beats_the_mean_teacher(spark, data_dir):
     assert ((test["estimate"] - test["target"]) ** 2).mean() <= 0.8 * ((train["target"].mean() - test["target"]) ** 2).mean()
 
 
+def test_a_served_classifier_flags_what_the_word_list_does(spark, data_dir):
+    served = streams.stream_score_with_classifier(spark, data_dir).toArrow().to_pandas()
+    listed = run_sql(f"SELECT msg_partition, msg_offset, {SCORES} FROM {VALID_TASKS}", data_dir).to_pandas()
+    both = served.merge(listed, "outer", on=["msg_partition", "msg_offset"], suffixes=("", "_listed"), validate="1:1")
+    assert (both["sentiment"] == both["sentiment_listed"]).all()
+    assert both["toxicity"].between(0, 1).all() and both["toxicity"].nunique() > 3
+    assert brute_force.auc(both["toxicity"], both["toxicity_listed"] > 0) >= 0.85
+
+
+def test_a_model_serves_only_the_feature_that_it_learned():
+    with pytest.raises(ValueError, match="'language' can't provide 'toxicity'"):
+        with_learned(Model(), toxicity=ModelVersion(1, "language", "nowhere", {}))
+
+
 def examples(spark, target_type, rows):
     return table(spark, f"comment_id bigint, text string, target {target_type}", rows)
 

@@ -4,11 +4,22 @@ import importlib
 
 import pytest
 
+from tests.awkward_tables import write_awkward_tables
 from tests.compare import assert_same_rows, run_sql
 from threadmill.plans import analytics_sql, extraction_sql, messages_sql, scoring_sql, storage_sql, streams_sql
 from threadmill.plans.catalog import QUERIES
 
 
+@pytest.fixture(scope="module", params=["given", "awkward"])
+def data_dir(request, spark, data_dir, tmp_path_factory):
+    """The given tables, and tiny ones that are full of edge cases."""
+    if request.param == "given":
+        return data_dir
+    folder = str(tmp_path_factory.mktemp("awkward"))
+    write_awkward_tables(folder)
+    return folder
+
+
 def namesake_sql(name):
     """The statement that bears a query's name, in the module next to the query's."""
     return getattr(importlib.import_module(f"{QUERIES[name].__module__}_sql"), name.upper(), None)

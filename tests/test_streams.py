@@ -11,16 +11,17 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.builders import NOON, at, change, changes, comment, comments, message, messages, sent_result
+from tests.builders import table as build_table
 from tests.compare import rows_of, values_of
 from tests.faults import stopped_at
-from threadmill import layouts
+from threadmill import layouts, schemas
 from threadmill.functions.headers import header
 from threadmill.operators.decoding import decode_results
 from threadmill.operators.encoding import dead_letter_report
 from threadmill.operators.scoring import Model
 from threadmill.sources.files import ConcurrentWriteError
 from threadmill.sources.topics import StreamSettings
-from threadmill.streaming import bursts, figures, lake, overdue, relay, replica
+from threadmill.streaming import alerts, bursts, figures, lake, overdue, relay, replica
 from threadmill.streaming.runtime import for_each_batch, start, wait_for
 
 
@@ -254,3 +255,17 @@ def test_bursts_do_not_depend_on_the_order_of_arrival(spark, new_table, settings
         runs[-1][1].append(time)
     expected = [(user, times[0], times[-1], len(times)) for user, times in runs if len(times) >= 3]
     assert rows_of(sessions.bursts()) == expected
+
+
+def test_an_error_rate_alert_fires_once_when_its_window_has_closed(spark, settings, tmp_path):
+    logs, fired = tmp_path / "logs", str(tmp_path / "alerts")
+
+    def run(*lines):
+        rows = [(log_id, at(seconds), "inference", "a", status) for log_id, seconds, status in lines]
+        deliver(build_table(spark, schemas.SERVICE_LOG, rows), logs)
+        wait_for(alerts.watch_error_rates(spark, str(logs), fired, settings))
+        return rows_of(spark.read.schema(alerts.ERROR_RATE_ALERT).parquet(fired), "window_start", "requests", "errors")
+
+    assert run((1, 0, "error"), (2, 179, "ok")) == []
+    assert run((1, 0, "error"), (3, 59.5, "ok"), (4, 180, "ok")) == [(at(minutes=-4), 2, 1)]
+    assert [start for start, _, _ in run((5, 9999, "ok"))] == [at(minutes=minute) for minute in range(-4, 1)]

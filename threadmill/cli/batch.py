@@ -9,10 +9,11 @@ from pyspark.sql import SparkSession
 
 from threadmill import layouts, schemas
 from threadmill.cli import options
-from threadmill.cli.options import COMMENTS, JDBC_PROPERTIES, MODEL, RESULTS, Commands, Option, path, topic
-from threadmill.jobs import compaction, export, extraction, scoring, storage
+from threadmill.cli.options import COMMENTS, DEAD_LETTERS, JDBC_PROPERTIES, MODEL, RESULTS, Commands, Option, path, topic
+from threadmill.jobs import compaction, export, extraction, scoring, storage, topics
 from threadmill.jobs.tiers import TieredResults
 from threadmill.operators import samples
+from threadmill.operators.batching import BATCH_SIZE
 from threadmill.operators.encoding import encode_comments
 from threadmill.plans.catalog import QUERIES
 from threadmill.sources.cursor import SavedCursor
@@ -73,7 +74,7 @@ def land(spark: SparkSession, args: Namespace) -> None:
 def extract_and_score(spark: SparkSession, args: Namespace) -> None:
     """Extract, clean, route and score the comments after the saved cursor in one job."""
     output, cursor = SnapshotTable(spark, args.output, layouts.SCORED_COMMENTS), SavedCursor(spark, args.cursor)
-    count = extraction.score_new_comments(options.comments(spark, args), output, cursor, options.model(args))
+    count = extraction.score_new_comments(options.comments(spark, args), output, cursor, options.model(spark, args))
     logger.info("extracted %d comments", count)
 
 
@@ -101,6 +102,24 @@ def load_test(spark: SparkSession, args: Namespace) -> None:
     args.raw.write(encode_comments(samples.sample_comments(spark, args.count, samples.LOAD_TEST)))
 
 
+@command(_RAW, topic("--valid", "where valid messages go"), DEAD_LETTERS)
+def split_dead_letters(spark: SparkSession, args: Namespace) -> None:
+    """Sort the raw topic's messages into valid ones and dead letters."""
+    topics.split_dead_letters(args.raw.read(spark), args.valid, args.dead_letters)
+
+
+@command(topic("--dead-letters", "the raw topic's dead letters"), _RAW)
+def redrive(spark: SparkSession, args: Namespace) -> None:
+    """Repair the dead letters that can be, and send them again."""
+    topics.redrive(args.dead_letters.read(spark), args.raw)
+
+
+@command(topic("--tasks", "the task topic"), _OUTPUT, Option("--size", "tasks per batch", type=int, default=BATCH_SIZE))
+def pack_batches(spark: SparkSession, args: Namespace) -> None:
+    """Pack the task topic into inference batches."""
+    topics.write_batches(args.tasks.read(spark), SnapshotTable(spark, args.output, layouts.TASK_BATCHES), args.size)
+
+
 @command(
     path("--batches", "a Parquet table of submitted batches"),
     path("--output", "a new Parquet folder for the results"),
@@ -111,7 +130,7 @@ def predict(spark: SparkSession, args: Namespace) -> None:
     """Score submitted batches, rejecting faulty ones whole."""
     batches = spark.read.schema(schemas.PREDICT_BATCH).parquet(args.batches)
     rejections = SnapshotTable(spark, args.rejected, layouts.REJECTED_BATCHES)
-    scoring.predict(batches, rejections, options.model(args)).write.parquet(args.output)
+    scoring.predict(batches, rejections, options.model(spark, args)).write.parquet(args.output)
 
 
 @command(RESULTS, _STORE)
@@ -130,7 +149,7 @@ def merge_results(spark: SparkSession, args: Namespace) -> None:
 def replay(spark: SparkSession, args: Namespace) -> None:
     """Score an offset range of the raw topic for a model version."""
     store = SnapshotTable(spark, args.store, layouts.RESULT_STORE)
-    added = scoring.replay(args.raw, store, options.model(args), args.start_offsets, args.end_offsets)
+    added = scoring.replay(args.raw, store, options.model(spark, args), args.start_offsets, args.end_offsets)
     logger.info("added %d results", added.count())
 
 
@@ -138,7 +157,7 @@ def replay(spark: SparkSession, args: Namespace) -> None:
 def score_missing(spark: SparkSession, args: Namespace) -> None:
     """Score the comments that have no result of a model version yet."""
     store = SnapshotTable(spark, args.store, layouts.RESULT_STORE)
-    added = scoring.score_missing(options.comments(spark, args), store, options.model(args), args.commits)
+    added = scoring.score_missing(options.comments(spark, args), store, options.model(spark, args), args.commits)
     logger.info("added %d results", added.count())
 
 

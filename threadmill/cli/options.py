@@ -9,6 +9,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from threadmill import schemas
+from threadmill.models.serving import with_learned
+from threadmill.models.store import ModelStore
 from threadmill.operators.scoring import DEFAULT_MODEL, Model
 from threadmill.sources.database import Database, read_comments
 from threadmill.sources.snapshot_table import SnapshotTable
@@ -72,6 +74,10 @@ RESULTS = path("--results", "results: plain Parquet, or a store or lake")
 MODEL = (
     Option("--model-version", "the version that results carry", default=DEFAULT_MODEL.version),
     Option("--embedding-size", "elements per embedding", type=int, default=DEFAULT_MODEL.embedding_size),
+    *(
+        Option(f"--learned-{feature}", f"a trained model to take the {feature} from", metavar="PATH", default=None)
+        for feature in schemas.FEATURES
+    ),
 )
 
 STREAM = (
@@ -101,9 +107,11 @@ def results(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.schema(schemas.RESULT).parquet(args.results)
 
 
-def model(args: Namespace) -> Model:
+def model(spark: SparkSession, args: Namespace) -> Model:
     """The model that `MODEL` describes."""
-    return Model(args.model_version, args.embedding_size)
+    stores = {feature: getattr(args, f"learned_{feature}") for feature in schemas.FEATURES}
+    versions = {feature: ModelStore(spark, store).version() for feature, store in stores.items() if store}
+    return with_learned(Model(args.model_version, args.embedding_size), **versions)
 
 
 def stream(args: Namespace) -> StreamSettings:

@@ -9,7 +9,7 @@ from threadmill import layouts
 from threadmill.cli import options
 from threadmill.cli.options import COMMENTS, DEAD_LETTERS, MODEL, STREAM, Commands, Option, path, topic
 from threadmill.sources.snapshot_table import SnapshotTable
-from threadmill.streaming import bursts, figures, lake, overdue, relay, replica
+from threadmill.streaming import alerts, bursts, figures, lake, overdue, relay, replica
 from threadmill.streaming.runtime import wait_for
 
 command = Commands()
@@ -51,7 +51,7 @@ def clean_route(spark: SparkSession, args: Namespace) -> None:
 @command(_TASKS, _RESULTS, DEAD_LETTERS, *MODEL, *STREAM)
 def score_tasks(spark: SparkSession, args: Namespace) -> None:
     """Publish sentiment, toxicity and an embedding for each task."""
-    settings, model = options.stream(args), options.model(args)
+    settings, model = options.stream(args), options.model(spark, args)
     wait_for(relay.score_tasks(spark, args.tasks, args.results, args.dead_letters, settings, model))
 
 
@@ -66,7 +66,7 @@ def store_results(spark: SparkSession, args: Namespace) -> None:
 def raw_to_lake(spark: SparkSession, args: Namespace) -> None:
     """Validate, clean, route and score raw messages straight into the lake."""
     table = SnapshotTable(spark, args.lake, layouts.RESULT_LAKE)
-    wait_for(lake.score_into_lake(args.raw, table, args.dead_letters, options.stream(args), options.model(args)))
+    wait_for(lake.score_into_lake(args.raw, table, args.dead_letters, options.stream(args), options.model(spark, args)))
 
 
 @command(_RAW, topic("--unique", "where first copies go"), _HORIZON, *STREAM)
@@ -118,3 +118,9 @@ def watch_bursts(spark: SparkSession, args: Namespace) -> None:
     """Keep a table of users' bursts of toxic comments."""
     sessions = bursts.ToxicSessions(SnapshotTable(spark, args.sessions, layouts.TOXIC_SESSIONS))
     wait_for(bursts.watch_bursts(args.comments, sessions, options.stream(args)))
+
+
+@command(path("--logs", "the folder that service logs arrive in"), path("--alerts", "a Parquet folder"), *STREAM)
+def watch_errors(spark: SparkSession, args: Namespace) -> None:
+    """Raise an alert when over 1% of a model version's requests fail within five minutes."""
+    wait_for(alerts.watch_error_rates(spark, args.logs, args.alerts, options.stream(args)))

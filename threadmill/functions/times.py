@@ -31,6 +31,11 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def interval_text(span: timedelta) -> str:
+    """A span as the text that watermarks and windows take."""
+    return f"{span.total_seconds():f} seconds"
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """Microseconds from `start` to `end`; negative if `end` is the earlier one."""
     return F.unix_micros(end) - F.unix_micros(start)

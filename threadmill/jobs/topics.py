@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from threadmill.operators.batching import BATCH_SIZE, BATCH_TIMEOUT, pack_batches
 from threadmill.operators.cleaning import clean, route
 from threadmill.operators.decoding import accepted, decode_any_version, decode_comments, decode_tasks
-from threadmill.operators.encoding import TASK_FIELDS, encode_dead_letters, encode_fields
+from threadmill.operators.encoding import TASK_FIELDS, encode_dead_letters, encode_fields, encode_repaired
+from threadmill.operators.repair import repair
 from threadmill.schemas import POSITION
 from threadmill.sources.snapshot_table import SnapshotTable
 from threadmill.sources.topics import Topic
@@ -20,6 +21,11 @@ def split_dead_letters(raw_messages: DataFrame, valid: Topic, dead_letters: Topi
     valid.write(accepted(decoded))
 
 
+def redrive(dead_letters: DataFrame, raw: Topic) -> None:
+    """Send the raw topic's dead letters that can be repaired back to it, as the extractor would have."""
+    raw.write(encode_repaired(repair(dead_letters)))
+
+
 def upgrade_messages(raw_messages: DataFrame, dead_letters: Topic) -> DataFrame:
     """Set aside unreadable messages and unknown schema versions, and return the rest in the current schema."""
     decoded = decode_any_version(raw_messages)

@@ -1,10 +1,11 @@
-"""Linear models over the hashed words of a text. Their size doesn't grow with the data."""
+"""Linear models over the words of a text. Their size is bounded, however large the data."""
 
+import math
 from abc import ABC, abstractmethod
 
-from pyspark.ml import Transformer
+from pyspark.ml import Estimator, Transformer
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
+from pyspark.ml.feature import CountVectorizer, HashingTF, IndexToString, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -12,17 +13,24 @@ from pyspark.sql import functions as F
 
 from threadmill.operators.evaluation import ranking_quality
 
-WORD_BUCKETS = 1 << 17
+# The most features of a model.
+MAX_FEATURES = 1 << 17
 MAX_PASSES = 30
+# A pass sends a whole gradient back from every task, which fewer examples than this aren't worth.
+EXAMPLES_PER_TASK = 4000
 
 
-def word_hasher() -> Transformer:
-    """Turns the `words` column into `features`: which hash buckets hold a word."""
-    return HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS, binary=True)
+def _fit_on_vocabulary(regression: Estimator, examples: DataFrame, count: int) -> list[Transformer]:
+    """Fit a regression on which of the commonest words a text holds."""
+    examples = examples.coalesce(math.ceil(count / EXAMPLES_PER_TASK))
+    vectorizer = CountVectorizer(inputCol="words", outputCol="features", vocabSize=MAX_FEATURES, binary=True)
+    # The empty word is in no text, but keeps the vocabulary from being empty.
+    vocabulary = vectorizer.fit(examples.select(F.array_append("words", "").alias("words")))
+    return [vocabulary, regression.fit(vocabulary.transform(examples))]
 
 
 class Learner(ABC):
-    """One way to learn a `target` from `features`."""
+    """One way to learn a `target` from `words`."""
 
     # The name under which its models are stored.
     kind: str
@@ -54,7 +62,7 @@ class VerdictClassifier(Learner):
         regression = LogisticRegression(
             family="binomial", regParam=self.penalty / count, standardization=False, maxIter=MAX_PASSES, tol=1e-4
         )
-        return [regression.fit(examples.withColumn("label", F.col("target").cast("double")))]
+        return _fit_on_vocabulary(regression, examples.withColumn("label", F.col("target").cast("double")), count)
 
     def estimate(self) -> Column:
         return vector_to_array(F.col("probability"))[1]
@@ -81,7 +89,7 @@ class ScoreRegressor(Learner):
             maxIter=MAX_PASSES,
             tol=1e-4,
         )
-        return [regression.fit(examples)]
+        return _fit_on_vocabulary(regression, examples, count)
 
     def estimate(self) -> Column:
         return F.least(F.greatest("prediction", F.lit(0.0)), F.lit(1.0))
@@ -106,8 +114,9 @@ class LanguageClassifier(Learner):
         commonest = examples.groupBy("target").count().orderBy(F.desc("count"), "target").limit(self.max_languages)
         codes = [row["target"] for row in commonest.collect()]
         numbering = StringIndexerModel.from_labels(codes, inputCol="target", outputCol="label", handleInvalid="skip")
-        bayes = NaiveBayes(smoothing=0.01).fit(numbering.transform(examples))
-        return [bayes, IndexToString(inputCol="prediction", outputCol="code", labels=codes)]
+        hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=MAX_FEATURES, binary=True)
+        bayes = NaiveBayes(smoothing=0.01).fit(hasher.transform(numbering.transform(examples)))
+        return [hasher, bayes, IndexToString(inputCol="prediction", outputCol="code", labels=codes)]
 
     def estimate(self) -> Column:
         return F.col("code")

@@ -29,6 +29,8 @@ VOCABULARY_SIZE = 50_000
 PASSES = 3
 # The basis is this much wider than the embedding, so that its leading part converges in few passes.
 OVERSAMPLING = 16
+# The tasks' shares are cut into this many pieces, which are summed side by side.
+_SUM_PIECES = 64
 
 
 def train_embeddings(
@@ -41,8 +43,7 @@ def train_embeddings(
     """
     spark = texts.sparkSession
     bags = pin(texts.select("comment_id", words("text").alias("words")))
-    # Each task's share is as large as the model, so there is one task per core and not per file.
-    training = bags.where(~is_held_out()).select("words").coalesce(spark.sparkContext.defaultParallelism)
+    training = bags.where(~is_held_out()).select("words")
 
     frequencies = training.select(F.explode("words").alias("word")).groupBy("word").count()
     commonest = frequencies.orderBy(F.desc("count"), "word").limit(vocabulary_size).toArrow()
@@ -58,10 +59,8 @@ def train_embeddings(
     word_vectors = to_lists((directions * rarity[:, None]).astype(np.float32))
     spark.createDataFrame(pa.table({"word": vocabulary, "vector": word_vectors})).write.parquet(path)
 
-    held_out = bags.where(is_held_out() & (F.size("words") > 0)).select("words")
-    kept = np.sum(directions * _times_gram_matrix(held_out, vocabulary, rarity, directions))
-    quality = {"size": size, "vocabulary": len(vocabulary), "retained": float(kept) / max(held_out.count(), 1)}
-    return store.publish(KIND, path, quality)
+    retained = _retained_share(bags.where(is_held_out()).select("words"), vocabulary, rarity, directions)
+    return store.publish(KIND, path, {"size": size, "vocabulary": len(vocabulary), "retained": retained})
 
 
 def with_learned_embedding(rows: DataFrame, version: ModelVersion) -> DataFrame:
@@ -87,9 +86,17 @@ def _leading_directions(bags: DataFrame, vocabulary: pa.Array, rarity: np.ndarra
     return np.linalg.svd(image, full_matrices=False).U[:, :size]
 
 
+def _retained_share(bags: DataFrame, vocabulary: pa.Array, rarity: np.ndarray, directions: np.ndarray) -> float:
+    count = bags.where(F.size("words") > 0).count()
+    if not (count and len(vocabulary)):
+        return 0.0
+    return float(np.sum(directions * _times_gram_matrix(bags, vocabulary, rarity, directions))) / count
+
+
 def _times_gram_matrix(bags: DataFrame, vocabulary: pa.Array, rarity: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """A'A times `basis`, in one pass over the texts."""
-    shared = bags.sparkSession.sparkContext.broadcast((vocabulary, rarity, basis))
+    context = bags.sparkSession.sparkContext
+    shared = context.broadcast((vocabulary, rarity, basis))
 
     def own_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, weights, factors = shared.value
@@ -100,13 +107,12 @@ def _times_gram_matrix(bags: DataFrame, vocabulary: pa.Array, rarity: np.ndarray
             projected = sparse_product(texts, known_words, weighted, len(batch))
             projected /= np.where(squared_lengths > 0, squared_lengths, 1)[:, None]
             total += sparse_product(known_words, texts, projected, len(known))
-        seen = np.flatnonzero(total.any(axis=1))
-        yield pa.record_batch({"word_no": seen, "share": to_lists(total[seen] * weights[seen, None])})
+        pieces = np.array_split((total * weights[:, None]).ravel(), min(_SUM_PIECES, total.size))
+        yield pa.record_batch({"piece": np.arange(len(pieces)), "share": pa.array(pieces)})
 
-    shares = bags.mapInArrow(own_share, "word_no bigint, share array<double>")
+    # Each task's share is as large as the model, so there is one task per core and not per file.
+    shares = bags.coalesce(context.defaultParallelism).mapInArrow(own_share, "piece bigint, share array<double>")
     summed = vector_to_array(Summarizer.sum(array_to_vector(F.col("share"))))
-    totals = shares.groupBy("word_no").agg(summed.alias("total")).toArrow()
+    totals = shares.groupBy("piece").agg(summed.alias("total")).toArrow().sort_by("piece")
     shared.unpersist()
-    product = np.zeros(basis.shape)
-    product[totals["word_no"].to_numpy()] = to_matrix(totals["total"]).reshape(len(totals), basis.shape[1])
-    return product
+    return totals["total"].combine_chunks().flatten().to_numpy().reshape(basis.shape)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions.text import has_text, primary_language, words
-from threadmill.models.learners import LEARNERS, Learner, word_hasher
+from threadmill.models.learners import LEARNERS, Learner
 from threadmill.models.store import ModelStore, ModelVersion
 from threadmill.operators.evaluation import latest_verdicts
 from threadmill.operators.results import current_results
@@ -53,8 +53,7 @@ def train(learner: Learner, examples: DataFrame, store: ModelStore) -> ModelVers
     training = labelled.where(~is_held_out())
     count = training.count()
     if count:
-        hasher = word_hasher()
-        model = PipelineModel([hasher, *learner.fit(hasher.transform(training), count)])
+        model = PipelineModel(learner.fit(training, count))
     else:
         model = PipelineModel([SQLTransformer(statement=f"SELECT *, {learner.uninformed} AS estimate FROM __THIS__")])
 

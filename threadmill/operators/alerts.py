@@ -9,6 +9,9 @@ from threadmill.functions.times import DASHBOARD_WINDOW, floor_time, micros, mic
 from threadmill.operators.dashboards import log_lines, readings
 from threadmill.operators.sequences import Ordering, with_runs, with_trailing
 
+ERROR_PERCENT = 1.0
+WINDOW_STEP = timedelta(minutes=1)
+
 
 def lag_alerts(samples: DataFrame, threshold: int = 10_000, hold: timedelta = timedelta(minutes=10)) -> DataFrame:
     """Stretches in which a consumer's lag stayed above `threshold` for `hold`. Missed scrapes don't end one."""
@@ -47,10 +50,7 @@ def batch_delay_alerts(logs: DataFrame, history: int = 10, factor: float = 2.0)
 
 
 def error_rate_alerts(
-    logs: DataFrame,
-    percent: float = 1.0,
-    window: timedelta = DASHBOARD_WINDOW,
-    step: timedelta = timedelta(minutes=1),
+    logs: DataFrame, percent: float = ERROR_PERCENT, window: timedelta = DASHBOARD_WINDOW, step: timedelta = WINDOW_STEP
 ) -> DataFrame:
     """Sliding windows in which more than `percent` of a model version's requests failed.
 
@@ -70,6 +70,11 @@ def error_rate_alerts(
         .groupBy("model_version", F.timestamp_micros("start").alias("window_start"))
         .agg(F.sum("requests").alias("requests"), F.sum("errors").alias("errors"))
     )
+    return over_error_budget(windows, percent)
+
+
+def over_error_budget(windows: DataFrame, percent: float) -> DataFrame:
+    """The rows whose `errors` are more than `percent` of their `requests`, with that share as `error_rate`."""
     failing = windows.where(100 * F.col("errors") > percent * F.col("requests"))
     return failing.withColumn("error_rate", F.col("errors") / F.col("requests"))
 

@@ -12,6 +12,7 @@ from threadmill.functions.times import (
     HOUR,
     floor_div,
     floor_time,
+    interval_text,
     micros,
     micros_between,
     millis_between,
@@ -54,7 +55,7 @@ def drop_redeliveries(messages: DataFrame, horizon: timedelta | None = None) ->
     if horizon is None:
         return keyed.dropDuplicates(["_digest"]).drop("_digest")
     arrivals = keyed.withColumn("_arrived_at", F.current_timestamp())
-    watermarked = arrivals.withWatermark("_arrived_at", f"{horizon.total_seconds():f} seconds")
+    watermarked = arrivals.withWatermark("_arrived_at", interval_text(horizon))
     return watermarked.dropDuplicatesWithinWatermark(["_digest"]).drop("_digest", "_arrived_at")
 
 

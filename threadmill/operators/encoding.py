@@ -52,6 +52,14 @@ def encode_changes(changes: DataFrame) -> DataFrame:
     return _keyed(events, value, _event_headers("comment_id", "lsn", lsn=F.col("lsn")))
 
 
+def encode_repaired(events: DataFrame) -> DataFrame:
+    """Raw messages in the current schema for repaired dead letters, each in its old trace."""
+    headers = make_headers(
+        trace_id=header("trace_id"), schema_version=F.lit(CURRENT_SCHEMA_VERSION), repair=F.col("repair")
+    )
+    return _keyed(to_events(events), _event_json(), headers)
+
+
 def encode_fields(rows: DataFrame, *fields: Column | str, keep_metadata: bool = False) -> DataFrame:
     """Messages for rows that were decoded from messages. Null fields are left out, and the trace id goes on."""
     value = F.to_json(F.struct(*fields), {"ignoreNullFields": "true"})

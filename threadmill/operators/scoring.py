@@ -1,5 +1,6 @@
 """Scoring texts. Nothing here shuffles, and all of it works on tables and streams alike."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,12 +14,16 @@ from threadmill.operators.relational import with_column_once
 
 @dataclass(frozen=True)
 class Model:
-    """The three scorers that run together, and the version that their results carry."""
+    """The three scorers that run together, and the version that their results carry.
+
+    `overrides` put learned values in place of features, which Spark then never computes the plain way.
+    """
 
     version: str = "v1.0.0"
     embedding_size: int = EMBEDDING_SIZE
     sentiment: WordList = SENTIMENT
     toxicity: WordList = TOXICITY
+    overrides: tuple[Callable[[DataFrame], DataFrame], ...] = ()
 
 
 DEFAULT_MODEL = Model()
@@ -42,7 +47,10 @@ def with_embedding(rows: DataFrame, model: Model = DEFAULT_MODEL, only: Column |
 
 def with_features(rows: DataFrame, model: Model = DEFAULT_MODEL) -> DataFrame:
     """Add `sentiment`, `toxicity` and `embedding`."""
-    return with_embedding(with_word_scores(rows, model), model)
+    featured = with_embedding(with_word_scores(rows, model), model)
+    for override in model.overrides:
+        featured = override(featured)
+    return featured
 
 
 def with_stamp(rows: DataFrame, model: Model = DEFAULT_MODEL) -> DataFrame:

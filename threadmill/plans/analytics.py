@@ -16,12 +16,12 @@ def language_task_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scores_by_metadata_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, sentiment and toxicity of each client that the metadata names."""
-    return comment_reports.scores_by_source(scan_comments(spark, data_dir))
+    return comment_reports.scores_by_source(scan_comments(spark, data_dir, costly_rows=True))
 
 
 def metadata_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields and types the free-form metadata holds, to know before changing its schema."""
-    return comment_reports.metadata_profile(scan_comments(spark, data_dir))
+    return comment_reports.metadata_profile(scan_comments(spark, data_dir, costly_rows=True))
 
 
 def user_score_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

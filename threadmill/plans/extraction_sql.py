@@ -9,7 +9,7 @@ _EVENTS = f"""(
         coalesce(text, '') AS text,
         coalesce(nullif(language, ''), 'und') AS language,
         CASE WHEN json_valid(metadata) IS NOT TRUE THEN '{{}}'
-             WHEN json(metadata)::VARCHAR IN ('null', 'false', '0', '0.0', '""', '[]', '{{}}') THEN '{{}}'
+             WHEN trim(metadata) IN ('null', 'false', '0', '0.0', '""', '[]', '{{}}') THEN '{{}}'
              ELSE metadata END AS metadata
     )
     FROM {COMMENTS}

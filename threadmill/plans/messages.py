@@ -9,7 +9,7 @@ from threadmill.functions.times import parse_iso
 from threadmill.jobs import topics as jobs
 from threadmill.operators import decoding
 from threadmill.operators.batching import idle_gap_batches
-from threadmill.operators.encoding import CLEANED_FIELDS, dead_letter_report
+from threadmill.operators.encoding import CLEANED_FIELDS, dead_letter_report, encode_dead_letters
 from threadmill.plans.workspace import Workspace, input_topic
 from threadmill.schemas import POSITION
 from threadmill.sources.tables import read_table
@@ -36,6 +36,14 @@ def dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     return dead_letter_report(rejects.read(spark))
 
 
+def redrive_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the raw topic's dead letters where that needs no guessing, and return the resent messages, decoded."""
+    resent = Workspace(spark, "redrive").topic("raw")
+    decoded = decoding.decode_comments(input_topic(data_dir, "raw_messages").read(spark))
+    jobs.redrive(encode_dead_letters(decoded), resent)
+    return decoding.decode_comments(resent.read(spark)).select(*POSITION, header("repair").alias("repair"), *CLEANED_FIELDS)
+
+
 def upgrade_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw messages of all known schema versions as one table; the others are set aside."""
     rejects = Workspace(spark, "upgrade").topic("dead_letters")

@@ -1,6 +1,7 @@
 """The message queries in DuckDB SQL."""
 
 from threadmill.plans.shared_sql import (
+    ISO_CREATED_AT,
     RAW,
     SENT_RESULTS,
     TASK_TYPE,
@@ -11,6 +12,7 @@ from threadmill.plans.shared_sql import (
     header,
     instant,
     integer_field,
+    json_object,
     messages,
     string_field,
 )
@@ -42,6 +44,39 @@ FROM {RAW}
 WHERE NOT is_valid
 """
 
+
+def _integer_or_quoted(name: str) -> str:
+    return rf"TRY_CAST(regexp_extract(body ->> '{name}', '^-?\d+$') AS BIGINT)"
+
+
+_CREATED_MS = f"""CASE WHEN {integer_field("created_ms")} BETWEEN -62135596800000 AND 253402300799999
+                  THEN make_timestamp_ms({integer_field("created_ms")}) END"""
+
+REDRIVE_DEAD_LETTERS = f"""
+WITH dead AS (
+    SELECT msg_partition, msg_offset, coalesce({header("schema_version")}, '2') AS version,
+           CASE WHEN json_valid(msg_value) THEN msg_value END AS sent,
+           CASE WHEN json_type(sent) = 'VARCHAR' THEN 'encoded_twice'
+                WHEN json_array_length(sent) = 1 AND json_type(sent, '$[0]') = 'OBJECT' THEN 'in_a_list' END AS wrapping,
+           CASE wrapping WHEN 'encoded_twice' THEN sent ->> '$' WHEN 'in_a_list' THEN sent ->> 0 ELSE sent END AS inside
+    FROM {RAW}
+    WHERE NOT is_valid
+),
+opened AS (SELECT *, {json_object("inside")} AS body, {_integer_or_quoted("user_id")} AS user_id FROM dead),
+repaired AS (
+    SELECT *, 'quoted_id' AS kind, {_integer_or_quoted("comment_id")} AS comment_id, body ->> 'text' AS text,
+           body ->> 'language' AS language, {instant("(body ->> 'created_at')")} AS created_at
+    FROM opened WHERE version = '2'
+    UNION ALL
+    SELECT *, 'old_schema', {integer_field("id")}, body ->> 'body', body ->> 'lang', {_CREATED_MS}
+    FROM opened WHERE version = '1'
+)
+SELECT msg_partition, msg_offset, coalesce(wrapping, kind) AS repair, comment_id, user_id, coalesce(text, '') AS text,
+       coalesce(nullif(language, ''), 'und') AS language, {ISO_CREATED_AT} AS created_at
+FROM repaired
+WHERE comment_id IS NOT NULL AND user_id IS NOT NULL
+"""
+
 UPGRADE_MESSAGES = f"""
 WITH versioned AS (SELECT *, coalesce({header("schema_version")}, '2') AS schema_version FROM {RAW})
 SELECT * FROM (
@@ -50,8 +85,8 @@ SELECT * FROM (
     FROM versioned WHERE schema_version = '2'
     UNION ALL
     SELECT msg_partition, msg_offset, schema_version, {integer_field("id")}, user_id, body ->> 'body', body ->> 'lang',
-           CASE WHEN millis BETWEEN -62135596800000 AND 253402300799999 THEN make_timestamp(1000 * millis) END
-    FROM (SELECT *, {integer_field("created_ms")} AS millis FROM versioned WHERE schema_version = '1')
+           {_CREATED_MS}
+    FROM versioned WHERE schema_version = '1'
 )
 WHERE comment_id IS NOT NULL
 """

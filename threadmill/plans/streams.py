@@ -5,13 +5,18 @@ from pyspark.sql import functions as F
 
 from threadmill import layouts
 from threadmill.functions.headers import header
+from threadmill.models import training
+from threadmill.models.learners import VerdictClassifier
+from threadmill.models.serving import with_learned
+from threadmill.models.store import ModelStore
 from threadmill.operators.decoding import decode_comments, decode_results
 from threadmill.operators.encoding import TASK_FIELDS
-from threadmill.plans.extraction import scan_comments
+from threadmill.operators.scoring import Model
+from threadmill.plans.extraction import scan_comments, to_events
 from threadmill.plans.workspace import Workspace, input_topic
-from threadmill.schemas import FEATURES, RESULT_COLUMNS, RESULT_KEY
-from threadmill.sources.tables import table_path
-from threadmill.streaming import bursts, figures, lake, overdue, relay, replica
+from threadmill.schemas import FEATURES, POSITION, RESULT_COLUMNS, RESULT_KEY
+from threadmill.sources.tables import read_table, table_path
+from threadmill.streaming import alerts, bursts, figures, lake, overdue, relay, replica
 from threadmill.streaming.runtime import wait_for
 
 
@@ -51,6 +56,19 @@ def stream_score_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_results(results.read(spark)).select("comment_id", *FEATURES, "model_version", "processed_at")
 
 
+def stream_score_with_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a toxicity classifier, score the task topic with it in place of the word list, and return the scores."""
+    work = Workspace(spark, "serve-classifier")
+    targets = training.verdict_targets(read_table(spark, data_dir, "comment_labels"), "toxic")
+    examples = training.labelled_examples(to_events(spark, data_dir), targets)
+    saved = training.train(VerdictClassifier(), examples, ModelStore(spark, work.path("model")))
+    model = with_learned(Model(f"classifier-{saved.number}"), toxicity=saved)
+
+    tasks, results = input_topic(data_dir, "task_messages"), work.topic("results")
+    wait_for(relay.score_tasks(spark, tasks, results, work.topic("dead_letters"), work.stream, model))
+    return decode_results(results.read(spark)).select(*POSITION, *RESULT_KEY, "sentiment", "toxicity")
+
+
 def stream_monitor_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the task topic from its start, and return each message's id, language and text length."""
     work = Workspace(spark, "monitor")
@@ -122,3 +140,10 @@ def stream_toxic_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     sessions = bursts.ToxicSessions(work.table("sessions", layouts.TOXIC_SESSIONS))
     wait_for(bursts.watch_bursts(table_path(data_dir, "source_comments"), sessions, work.stream))
     return sessions.bursts()
+
+
+def stream_error_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the service logs, and return the error-rate alerts of all windows that have closed."""
+    work = Workspace(spark, "error-rates")
+    wait_for(alerts.watch_error_rates(spark, table_path(data_dir, "service_logs"), work.path("alerts"), work.stream))
+    return spark.read.schema(alerts.ERROR_RATE_ALERT).parquet(work.path("alerts"))

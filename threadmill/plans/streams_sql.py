@@ -1,5 +1,6 @@
 """What the streaming jobs have written once they have caught up, in DuckDB SQL."""
 
+from threadmill.plans.monitoring_sql import ERROR_RATE_ALERTS, LOG_LINES
 from threadmill.plans.shared_sql import (
     CHANGES,
     COMMENTS,
@@ -114,3 +115,9 @@ FROM (SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY user_id ORDER BY
 GROUP BY user_id, session
 HAVING count(*) >= 3
 """
+
+# A window has closed when the log is two minutes past its end.
+STREAM_ERROR_RATE_ALERTS = f"""
+SELECT * FROM ({ERROR_RATE_ALERTS})
+WHERE window_start + INTERVAL 7 MINUTE <= (SELECT max(logged_at) FROM {LOG_LINES} WHERE stage = 'inference')
+"""

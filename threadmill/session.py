@@ -4,6 +4,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+START_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression triples the time that building a plan takes.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 # Settings that suit the jobs. No result depends on them, so the cluster's own values win.
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -21,8 +27,7 @@ SQL_DEFAULTS = {
 
 def build_session(app_name: str = "threadmill", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session, and fill in `SQL_DEFAULTS` wherever nothing else has set a value."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
-    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map={**START_SETTINGS, **(settings or {})}).getOrCreate()
     for key, value in SQL_DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

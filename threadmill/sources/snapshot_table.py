@@ -28,6 +28,9 @@ FILE = "_file"
 
 _COMMIT = "commit"
 
+# Up to this many write tasks aren't merged by size: a single one would open every partition's file in turn.
+_NARROW_SHUFFLE = 32
+
 # The elements of embeddings hardly ever repeat, so building a dictionary of them is wasted time.
 _WRITE_OPTIONS = {"parquet.enable.dictionary#embedding.list.element": "false"}
 
@@ -88,8 +91,12 @@ class SnapshotTable:
         return reader.load([f"{self.path}/data/{folder}" for folder in folders]).select(*self._schema.names, *extra)
 
     def cluster(self, rows: DataFrame) -> DataFrame:
-        """Shuffle rows into ranges, so that files are few, don't overlap, and a big partition is split."""
-        return rows.repartitionByRange(*self.layout.partition_by, *self.layout.cluster_by)
+        """Shuffle rows so that they make few files. With `cluster_by`, a big partition is split into ranges."""
+        width = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        fixed_width = [width] if width <= _NARROW_SHUFFLE else []
+        if not self.layout.cluster_by:
+            return rows.repartition(*fixed_width, *self.layout.partition_by)
+        return rows.repartitionByRange(*fixed_width, *self.layout.partition_by, *self.layout.cluster_by)
 
     def stage(self, rows: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> list[str]:
         """Write rows, without a shuffle, where no reader sees them yet. Returns the folders to commit."""
