@@ -18,10 +18,37 @@ LANDMARKS = [
     for fields in [(1970, 1, 1), (2026, 5, 2, 12), (2026, 5, 15), (2026, 5, 17), (2026, 5, 19), (2026, 5, 20)]
 ]
 IDS = [-5, 0, 1, *range(3_000_999_900, 3_001_000_100)]
-WORDS = ["good", "GREAT", "love", "happy!", "hate", "Worst", "idiot", "de", "het", "é🙂", "\\s", "\\SS", "x" * 29, "y" * 270]
+WORDS = [
+    "good",
+    "GREAT",
+    "love",
+    "happy!",
+    "hate",
+    "Worst",
+    "idiot",
+    "de",
+    "het",
+    "é🙂",
+    "\\s",
+    "\\SS",
+    "x" * 29,
+    "y" * 270,
+]
 GAPS = [" ", " ", " ", "  ", "\t", "\r\n", "\xa0", "\x1c", "\x85", "\u200b", "\u3000", '"']
 LANGUAGES = [None, "", "und", "UND", "en", "en", "EN", " en", "pt-BR", "a/b", "%"]
-METADATA = [{}, [], 0, "", False, 1.5, "web", ["x"], {"source": "web", "a.b": None}, {"source": 7}, {"source": "é\"", "n": {"a": []}}]
+METADATA = [
+    {},
+    [],
+    0,
+    "",
+    False,
+    1.5,
+    "web",
+    ["x"],
+    {"source": "web", "a.b": None},
+    {"source": 7},
+    {"source": "é\"", "n": {"a": []}},
+]
 VERSIONS = ["v0.9.0", "v0.9.0", "v1.1.0", "V0.9.0"]
 BROKEN_VALUES = [None, "", " \n", "{", "[]", "17", "null", '"{}"', "{}", '{"comment_id": 1} x', '[{"comment_id": 1}]']
 WRONG_FIELDS = [None, "", "7", 7, 1.5, True, 2**70, [], [0.5, None]]
@@ -31,7 +58,9 @@ class Draw(random.Random):
     """Draws awkward values and rows."""
 
     def time(self, step_seconds=600, steps=9, landmarks=LANDMARKS):
-        offset = timedelta(seconds=step_seconds * self.randint(-steps, steps), microseconds=self.choice([0, 0, 0, 1, -1]))
+        offset = timedelta(
+            seconds=step_seconds * self.randint(-steps, steps), microseconds=self.choice([0, 0, 0, 1, -1])
+        )
         return self.choice(landmarks) + offset
 
     def maybe(self, value):
@@ -42,7 +71,9 @@ class Draw(random.Random):
         return self.maybe(self.choice(["", "", " ", "\t"]) + "".join(pieces))
 
     def vector(self):
-        return self.choice([None, [0.0] * 64, [1.0] * 32, *[[self.randint(-1, 2) / 2 for _ in range(4)] + [0.0] * 60] * 3])
+        return self.choice(
+            [None, [0.0] * 64, [1.0] * 32, *[[self.randint(-1, 2) / 2 for _ in range(4)] + [0.0] * 60] * 3]
+        )
 
     def with_copies(self, rows, *key):
         unique = list({tuple(row[name] for name in key): row for row in rows}.values())
@@ -146,14 +177,23 @@ class Draw(random.Random):
                 {"batch_id": n, "received_at": self.time(), "batch_items": self.maybe([item() for _ in range(n % 4)])}
                 for n in range(40)
             ],
-            "stored_results": self.with_copies([self.result() for _ in range(600)], *schemas.RESULT_KEY, "processed_at"),
+            "stored_results": self.with_copies(
+                [self.result() for _ in range(600)], *schemas.RESULT_KEY, "processed_at"
+            ),
             "comment_labels": [
-                {"label_id": n, "comment_id": self.choice(IDS), "toxic": self.maybe(n % 3 == 0), "positive": self.maybe(n % 2 == 0)}
+                {
+                    "label_id": n,
+                    "comment_id": self.choice(IDS),
+                    "toxic": self.maybe(n % 3 == 0),
+                    "positive": self.maybe(n % 2 == 0),
+                }
                 for n in range(300)
             ],
             "language_profiles": [{"language": self.choice("aBé"), "word": self.choice(WORDS)} for _ in range(15)],
             "service_logs": self.with_copies([self.log_line(n) for n in range(700)], "log_id"),
-            "metric_samples": self.with_copies([self.sample_row() for _ in range(700)], "metric", "instance_name", "sampled_at"),
+            "metric_samples": self.with_copies(
+                [self.sample_row() for _ in range(700)], "metric", "instance_name", "sampled_at"
+            ),
         }
 
 

@@ -10,7 +10,9 @@ from threadmill.operators.decoding import accepted, decode_tasks
 
 def test_batches_fill_in_order_of_arrival(spark):
     def task(comment_id, seconds, partition=0, task_type="light"):
-        return message(comment_id, {"comment_id": comment_id, "text": "é🙂", "task_type": task_type}, at(seconds), partition)
+        return message(
+            comment_id, {"comment_id": comment_id, "text": "é🙂", "task_type": task_type}, at(seconds), partition
+        )
 
     sent = messages(spark, task(1, 9.999), task(2, 0, partition=1), task(3, 0), task(4, 10), task(5, 0, task_type=None))
     packed = pack_batches(accepted(decode_tasks(sent)), size=2)

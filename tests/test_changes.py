@@ -43,7 +43,11 @@ def test_only_another_cleaned_text_needs_scoring(spark):
     snapshot = comments(spark, comment(1, "same"), comment(2, "old"), comment(3, " "), comment(5), comment(6))
     edits = {1: " SAME ", 2: "New", 3: "now filled", 4: "unseen", 5: ""}
     log = changes(spark, *(change(1, key, "u", text) for key, text in edits.items()), change(2, 6, "d"))
-    assert rows_of(changed_texts(log, snapshot)) == [(2, "edited", "new"), (3, "new", "now filled"), (4, "new", "unseen")]
+    assert rows_of(changed_texts(log, snapshot)) == [
+        (2, "edited", "new"),
+        (3, "new", "now filled"),
+        (4, "new", "unseen"),
+    ]
 
 
 def test_an_insert_is_missed_only_behind_an_earlier_commit(spark):

@@ -74,14 +74,18 @@ def test_a_location_names_a_kafka_topic_or_a_folder():
 def test_kafka_options():
     topic = topics.KafkaTopic("a:9092", "raw", {"kafka.compression.type": "lz4"})
     assert topic.source_options().items() >= {"subscribe": "raw", "includeHeaders": "true"}.items()
-    assert topic.sink_options().items() >= {"topic": "raw", "kafka.acks": "all", "kafka.compression.type": "lz4"}.items()
+    producer = {"topic": "raw", "kafka.acks": "all", "kafka.compression.type": "lz4"}
+    assert topic.sink_options().items() >= producer.items()
     offsets = topic.range_options({0: 5, 1: 2**40}, None)
     assert json.loads(offsets["startingOffsets"]) == {"raw": {"0": 5, "1": 2**40}}
     assert offsets["endingOffsets"] == "latest"
 
 
 def test_kafka_records_map_to_messages_and_back(spark):
-    schema = f"key binary, value binary, partition int, offset bigint, timestamp timestamp, headers array<{schemas.HEADER}>"
+    schema = (
+        "key binary, value binary, partition int, offset bigint, timestamp timestamp, "
+        f"headers array<{schemas.HEADER}>"
+    )
     headers = [{"key": "trace_id", "value": b"t"}]
     received = topics.from_kafka_records(table(spark, schema, [(b"1", "é".encode(), 3, 9, NOON, headers)]))
     assert received.schema.simpleString() == StructType.fromDDL(schemas.MESSAGE).simpleString()

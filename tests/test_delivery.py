@@ -45,7 +45,9 @@ def test_reconciliation_findings(spark):
 
 def test_latency_runs_from_first_message_to_first_result(spark):
     def topic(*sightings):
-        return messages(spark, *(message(n, time=at(s), headers=[("trace_id", t)]) for n, (t, s) in enumerate(sightings)))
+        return messages(
+            spark, *(message(n, time=at(s), headers=[("trace_id", t)]) for n, (t, s) in enumerate(sightings))
+        )
 
     raw = topic(("a", 0), ("a", 4000), ("b", 1), ("lost", 3600), (None, 0))
     results = topic(("a", 3), ("a", 9), ("b", 0), ("stray", 0), (None, 0))
@@ -56,7 +58,9 @@ def test_latency_runs_from_first_message_to_first_result(spark):
 
 
 def test_offsets_at_a_time_ignore_later_clocks(spark):
-    sent = messages(spark, message(1, time=at(-1)), message(2), message(3, time=at(-1)), message(1, time=at(-1), partition=1))
+    sent = messages(
+        spark, message(1, time=at(-1)), message(2), message(3, time=at(-1)), message(1, time=at(-1), partition=1)
+    )
     assert delivery.offsets_at(sent, NOON) == {0: 2}
 
 
@@ -64,7 +68,10 @@ def test_matching_by_slots_equals_checking_all_pairs(spark):
     draw = random.Random(7)
 
     def sightings(count):
-        return [(draw.choice("ab"), at(minutes=draw.randrange(600), microseconds=draw.choice([-1, 0, 1]))) for _ in range(count)]
+        return [
+            (draw.choice("ab"), at(minutes=draw.randrange(600), microseconds=draw.choice([-1, 0, 1])))
+            for _ in range(count)
+        ]
 
     requests, answers = sightings(800), sightings(60)
     period = (timedelta(minutes=-1), timedelta(minutes=10))
@@ -73,4 +80,5 @@ def test_matching_by_slots_equals_checking_all_pairs(spark):
         for trace, time in requests
     ]
     schema = "trace_id string, msg_time timestamp"
-    assert rows_of(delivery.with_answered(table(spark, schema, requests), table(spark, schema, answers))) == sorted(expected)
+    matched = delivery.with_answered(table(spark, schema, requests), table(spark, schema, answers))
+    assert rows_of(matched) == sorted(expected)

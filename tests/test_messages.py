@@ -58,10 +58,15 @@ def test_metadata_keeps_its_types(spark):
         '{"comment_id": 1, "metadata": {"source": "web", "n": 1}}': ({"source": "web", "n": 1}, "web"),
         '{"comment_id": 1, "metadata": {"source": 7}}': ({"source": 7}, None),
         '{"comment_id": 1, "metadata": "{\\"source\\": \\"web\\"}"}': ('{"source": "web"}', None),
-        '{"metadata": {"a": {"b": 1, "b": 2}, "source": "ios"}, "comment_id": 1}': ({"a": {"b": 2}, "source": "ios"}, "ios"),
+        '{"metadata": {"a": {"b": 1, "b": 2}, "source": "ios"}, "comment_id": 1}': (
+            {"a": {"b": 2}, "source": "ios"},
+            "ios",
+        ),
         '{"comment_id": 1, "metadata": null}': (None, None),
     }
-    decoded = by_value(decoding.decode_events(numbered_messages(spark, expected)), "comment_id", "metadata", "metadata_source")
+    decoded = by_value(
+        decoding.decode_events(numbered_messages(spark, expected)), "comment_id", "metadata", "metadata_source"
+    )
     assert {value: (text and json.loads(text), source) for value, (_, text, source) in decoded.items()} == expected
     assert {comment_id for comment_id, _, _ in decoded.values()} == {1}
 
@@ -89,7 +94,10 @@ def test_a_result_gets_its_first_fault(spark):
         ({"sentiment": "0.5"}, "bad_score"),
         ({"sentiment": True}, "bad_score"),
         ({"processed_at": "2026-05-20", "embedding": 1}, "bad_processed_at"),
-        *(({"embedding": broken}, "bad_embedding") for broken in ([0.5, None], [None], [[0.5]], ["0.5"], [1, True], "[1]")),
+        *(
+            ({"embedding": broken}, "bad_embedding")
+            for broken in ([0.5, None], [None], [[0.5]], ["0.5"], [1, True], "[1]")
+        ),
     ]
     decoded = decoding.decode_results(numbered_messages(spark, [sent_result(1) | fields for fields, _ in cases]))
     assert rows_of(decoded, "msg_offset", "reason") == [(offset, fault) for offset, (_, fault) in enumerate(cases)]
@@ -125,16 +133,30 @@ def test_valid_messages_and_dead_letters_add_up_to_the_input(spark, new_topic):
 
 
 def test_dead_letters_are_resent_only_if_nothing_has_to_be_guessed(spark, new_topic):
-    event = {"comment_id": 1, "user_id": 2, "text": "hi", "language": "en", "created_at": "2026-05-20T12:00:00", "metadata": [1]}
+    event = {
+        "comment_id": 1,
+        "user_id": 2,
+        "text": "hi",
+        "language": "en",
+        "created_at": "2026-05-20T12:00:00",
+        "metadata": [1],
+    }
     old = {"id": 1, "user_id": 2, "body": "hi", "lang": "en", "created_ms": int(NOON.timestamp() * 1000)}
     repairable = [json.dumps(json.dumps(event)), json.dumps([event]), event | {"comment_id": "1", "user_id": "2"}]
-    hopeless = [None, json.dumps(event)[:-1], json.dumps([event] * 2), event | {"user_id": "u2"}, event | {"comment_id": "1.5"}]
+    hopeless = [
+        None,
+        json.dumps(event)[:-1],
+        json.dumps([event] * 2),
+        event | {"user_id": "u2"},
+        event | {"comment_id": "1.5"},
+    ]
     sent = [message(offset, value) for offset, value in enumerate(repairable + hopeless)]
     raw = new_topic()
     jobs.redrive(messages(spark, *sent, message(9, old, headers=[("schema_version", "1"), ("trace_id", "t")])), raw)
 
     resent = raw.read(spark).withColumns({"repair": header("repair"), "trace_id": header("trace_id")})
-    assert [(json.loads(value), *rest) for _, value, *rest in rows_of(resent, "msg_offset", "msg_value", "repair", "trace_id")] == [
+    in_order = rows_of(resent, "msg_offset", "msg_value", "repair", "trace_id")
+    assert [(json.loads(value), *rest) for _, value, *rest in in_order] == [
         (event, "encoded_twice", None),
         (event, "in_a_list", None),
         (event, "quoted_id", None),
@@ -167,4 +189,10 @@ def test_published_metadata_is_nested_or_empty(spark):
     rows = comments(spark, *(comment(n, None, metadata=text) for n, text in enumerate(kept + emptied)))
     published = [json.loads(value) for _, value in rows_of(encoding.encode_comments(rows), "msg_offset", "msg_value")]
     assert [event.pop("metadata") for event in published] == [*map(json.loads, kept), *[{}] * len(emptied)]
-    assert published[0] == {"comment_id": 0, "user_id": 1, "text": "", "language": "und", "created_at": "2026-05-20T12:00:00"}
+    assert published[0] == {
+        "comment_id": 0,
+        "user_id": 1,
+        "text": "",
+        "language": "und",
+        "created_at": "2026-05-20T12:00:00",
+    }

@@ -48,15 +48,20 @@ def test_classifiers_rank_held_out_comments_well(spark, data_dir, query, targets
 
 
 def test_the_language_detector_agrees_with_held_out_declarations(spark, data_dir):
-    rows, train, test = checked_output(models.train_language_detector(spark, data_dir), models_sql.LANGUAGE_TARGETS, data_dir)
+    rows, train, test = checked_output(
+        models.train_language_detector(spark, data_dir), models_sql.LANGUAGE_TARGETS, data_dir
+    )
     assert set(rows["estimate"]) <= set(train["target"])
     assert (test["estimate"] == test["target"]).mean() >= 0.88
 
 
 def test_the_student_beats_the_mean_teacher(spark, data_dir):
-    rows, train, test = checked_output(models.distill_toxicity_model(spark, data_dir), models_sql.TEACHER_TARGETS, data_dir)
+    rows, train, test = checked_output(
+        models.distill_toxicity_model(spark, data_dir), models_sql.TEACHER_TARGETS, data_dir
+    )
     assert rows["estimate"].between(0, 1).all()
-    assert ((test["estimate"] - test["target"]) ** 2).mean() <= 0.8 * ((train["target"].mean() - test["target"]) ** 2).mean()
+    baseline = ((train["target"].mean() - test["target"]) ** 2).mean()
+    assert ((test["estimate"] - test["target"]) ** 2).mean() <= 0.8 * baseline
 
 
 def test_a_served_classifier_flags_what_the_word_list_does(spark, data_dir):
@@ -126,7 +131,8 @@ def test_learned_embeddings_bring_a_topics_words_together(spark, store):
 
 def test_embeddings_can_be_trained_on_no_words(spark, store):
     blank = table(spark, "comment_id bigint, text string", [(1, None), (5, "held out")])
-    assert values_of(with_learned_embedding(blank, train_embeddings(blank, store, size=2)), "embedding") == [[0.0, 0.0]] * 2
+    embedded = with_learned_embedding(blank, train_embeddings(blank, store, size=2))
+    assert values_of(embedded, "embedding") == [[0.0, 0.0]] * 2
 
 
 def test_held_out_comments_embed_next_to_their_own_language(spark, data_dir):

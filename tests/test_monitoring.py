@@ -58,8 +58,12 @@ def test_topic_lag_uses_each_consumers_last_reading(samples):
 
 
 def test_a_request_takes_its_workers_last_fresh_reading(logs, samples):
-    loads = samples(series("gpu_utilization", "a", {50: 39, 100: None, 200: 100}), series("gpu_utilization", "b", {0: 5}))
-    requests = logs(*(line("inference", seconds, latency_ms=int(seconds)) for seconds in (49, 50, 110, 110.001, 200, 200)))
+    loads = samples(
+        series("gpu_utilization", "a", {50: 39, 100: None, 200: 100}), series("gpu_utilization", "b", {0: 5})
+    )
+    requests = logs(
+        *(line("inference", seconds, latency_ms=int(seconds)) for seconds in (49, 50, 110, 110.001, 200, 200))
+    )
     assert rows_of(dashboards.gpu_load_profile(requests, loads)) == [
         ("unknown", -1, 2, None, 79.5),
         ("unknown", 30, 2, None, 80.0),
@@ -81,9 +85,13 @@ def test_a_slow_batch_needs_a_full_baseline(logs):
         return [line("processor", 200 * number, instance, latency_ms=ms) for number, ms in enumerate(latencies)]
 
     lines = logs(
-        *batches("fires", 9999, *[100] * 10, None, 201), *batches("double", *[100] * 10, 200), *batches("new", *[1] * 9, 999)
+        *batches("fires", 9999, *[100] * 10, None, 201),
+        *batches("double", *[100] * 10, 200),
+        *batches("new", *[1] * 9, 999),
     )
-    assert rows_of(alerts.batch_delay_alerts(lines), "instance_name", "latency_ms", "baseline_ms") == [("fires", 201, 100)]
+    assert rows_of(alerts.batch_delay_alerts(lines), "instance_name", "latency_ms", "baseline_ms") == [
+        ("fires", 201, 100)
+    ]
 
 
 def test_exactly_one_percent_of_errors_is_quiet(logs):

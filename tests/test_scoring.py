@@ -44,7 +44,9 @@ def test_word_scores(spark):
 def test_tokens_end_exactly_where_python_splits(spark):
     characters = [chr(point) for point in range(sys.maxunicode + 1) if point < 0x3100 or chr(point).isspace()]
     rows = texts(spark, [f"good{character}love" for character in characters])
-    found = rows.select("comment_id", F.size(tokens("text")).alias("tokens"), SENTIMENT.hits(F.col("text")).alias("hits"))
+    found = rows.select(
+        "comment_id", F.size(tokens("text")).alias("tokens"), SENTIMENT.hits(F.col("text")).alias("hits")
+    )
     assert rows_of(found) == [(n, 2, 2) if c.isspace() else (n, 1, 0) for n, c in enumerate(characters)]
 
 
@@ -99,7 +101,12 @@ def test_the_cache_holds_each_text_once_per_version(spark, new_table):
     cache = new_table(layouts.FEATURE_CACHE)
 
     def hits(values, version="v1"):
-        return [hit for _, hit in rows_of(jobs.cached_features(texts(spark, values), cache, Model(version)), "comment_id", "cache_hit")]
+        return [
+            hit
+            for _, hit in rows_of(
+                jobs.cached_features(texts(spark, values), cache, Model(version)), "comment_id", "cache_hit"
+            )
+        ]
 
     assert hits(["a", "a", "b"]) == [False, False, False]
     assert hits(["b", "c", "c"]) == [True, False, False]
@@ -119,7 +126,13 @@ def test_a_rollout_scores_only_what_is_missing(spark, new_table):
         jobs.score_missing(source, store, Model("v2"), commits=4)
     assert values_of(jobs.score_missing(source, store, Model("v2"), commits=2), "comment_id") == [3]
     assert jobs.score_missing(source, store, Model("v2")).isEmpty()
-    assert rows_of(store.read(), "comment_id", "model_version") == [(1, "v2"), (2, "v1"), (2, "v1"), (2, "v2"), (3, "v2")]
+    assert rows_of(store.read(), "comment_id", "model_version") == [
+        (1, "v2"),
+        (2, "v1"),
+        (2, "v1"),
+        (2, "v2"),
+        (3, "v2"),
+    ]
 
 
 def test_a_replay_scores_the_last_message_in_range_once(spark, new_table, new_topic):

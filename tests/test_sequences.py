@@ -25,7 +25,11 @@ def rows(spark):
     """A hot key, a small one and a single row, with gaps between the steps."""
     draw = random.Random(1)
     sizes = {"hot": 400, "small": 12, "single": 1}
-    values = [(key, step, draw.randrange(-5, 20)) for key, size in sizes.items() for step in draw.sample(range(-300, 300), size)]
+    values = [
+        (key, step, draw.randrange(-5, 20))
+        for key, size in sizes.items()
+        for step in draw.sample(range(-300, 300), size)
+    ]
     return table(spark, "key string, step bigint, value bigint", values)
 
 
@@ -99,7 +103,9 @@ def test_auc_matches_counting_all_pairs(spark):
     scores = [draw.choice([0.0, 0.5, 1.0, draw.random(), draw.random() / 1e6]) for _ in range(400)]
     truths = [draw.random() < 0.2 + score / 2 for score in scores]
     values = [("mixed", *pair) for pair in zip(scores, truths)] + [("one-sided", 0.25, True), ("one-sided", 0.5, None)]
-    quality = ranking_quality(table(spark, "key string, score double, truth boolean", values), ["key"], "score", "truth")
+    quality = ranking_quality(
+        table(spark, "key string, score double, truth boolean", values), ["key"], "score", "truth"
+    )
     brier = np.mean((np.array(scores) - truths) ** 2)
     assert rows_of(quality) == [
         ("mixed", 400, sum(truths), pytest.approx(brute_force.auc(scores, truths)), pytest.approx(brier)),

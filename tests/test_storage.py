@@ -113,7 +113,9 @@ def test_compaction_keeps_the_rows_in_few_sorted_files(fragmented):
 
 def test_compaction_that_loses_rows_is_not_committed(fragmented, monkeypatch):
     stage, before = SnapshotTable.stage, fragmented.snapshot()
-    monkeypatch.setattr(SnapshotTable, "stage", lambda table, rows, *more: stage(table, rows.where("comment_id > 0"), *more))
+    monkeypatch.setattr(
+        SnapshotTable, "stage", lambda table, rows, *more: stage(table, rows.where("comment_id > 0"), *more)
+    )
     with pytest.raises(RuntimeError, match="wrote 604 of 605 rows"):
         compact(fragmented)
     assert fragmented.snapshot() == before
@@ -160,7 +162,14 @@ def test_an_interrupted_move_between_tiers_shows_each_row_once(spark, new_table)
 
 def test_a_purge_is_audited_once_even_if_it_is_retried(spark, new_table):
     store, audit = new_table(layouts.RESULT_STORE), new_table(layouts.PURGE_AUDIT)
-    stored = [result(1), result(1), result(1, processed_at=at(days=1), model_version="v2"), result(2), result(3), result(3)]
+    stored = [
+        result(1),
+        result(1),
+        result(1, processed_at=at(days=1), model_version="v2"),
+        result(2),
+        result(3),
+        result(3),
+    ]
     storage.copy_results(results(spark, *stored), store)
     log = changes(spark, change(1, 1, "d"), change(2, 2, "d"), change(3, 2, "c"), change(4, 8, "d"))
 
@@ -185,7 +194,9 @@ def test_an_export_that_is_repeated_or_interrupted_leaves_one_row_per_key(spark,
 
 def test_an_export_notices_a_target_that_drops_rows(spark, new_table, monkeypatch):
     target = export.FileServingTable(new_table(layouts.SERVING))
-    monkeypatch.setattr(export.FileServingTable, "load", lambda self, rows: self.table.append(rows.where("comment_id = 1")))
+    monkeypatch.setattr(
+        export.FileServingTable, "load", lambda self, rows: self.table.append(rows.where("comment_id = 1"))
+    )
     with pytest.raises(RuntimeError, match="1 of 2 results"):
         export.export_results(results(spark, result(1), result(2)), target)
 

@@ -65,7 +65,10 @@ def test_clean_route_resumes_without_loss_or_copies(spark, new_topic, settings,
     ]
 
     def written(topic):
-        return [(key, json.loads(value)) for _, key, value in rows_of(topic.read(spark), "msg_offset", "msg_key", "msg_value")]
+        return [
+            (key, json.loads(value))
+            for _, key, value in rows_of(topic.read(spark), "msg_offset", "msg_key", "msg_value")
+        ]
 
     assert written(cleaned) == [(key, value) for key, value, _ in expected]
     assert written(tasks) == [(key, value | {"task_type": route}) for key, value, route in expected]
@@ -112,7 +115,8 @@ def test_the_scorer_sets_invalid_tasks_aside_and_goes_on(spark, new_topic, setti
 
     written = decode_results(results.read(spark)).withColumn("trace_id", header("trace_id"))
     expected = ("1", "t", "v7", 1 / 3, pytest.approx(brute_force.byte_fold("GOOD ", 4)), None)
-    assert rows_of(written, "msg_key", "trace_id", "model_version", "sentiment", "embedding", "reason") == [expected] * 2
+    columns = ("msg_key", "trace_id", "model_version", "sentiment", "embedding", "reason")
+    assert rows_of(written, *columns) == [expected] * 2
     assert reasons(spark, rejects) == [(1, "bad_text"), (3, "bad_text")]
 
 
@@ -124,7 +128,9 @@ def test_changes_become_messages_and_tombstones(spark, new_topic, settings, tmp_
 
     inserted, deleted = rows_of(raw.read(spark).select(header("lsn").alias("lsn"), "msg_key", "msg_value"))
     assert deleted == ("2", "1", None)
-    assert json.loads(inserted[2]) == said(1, "", user_id=1, language="und", created_at="2026-05-20T12:00:00", metadata={"n": 1})
+    assert json.loads(inserted[2]) == said(
+        1, "", user_id=1, language="und", created_at="2026-05-20T12:00:00", metadata={"n": 1}
+    )
     assert reasons(spark, rejects) == [(3, "unknown_op")]
 
 
@@ -142,7 +148,9 @@ def test_a_result_that_moves_to_another_day_leaves_no_old_row(spark, new_topic,
     results, rejects, table = new_topic(), new_topic(), new_table(layouts.RESULT_LAKE)
 
     def run():
-        wait_for(lake.store_results(results, lambda: comments(spark, comment(1, language=" EN")), table, rejects, settings))
+        wait_for(
+            lake.store_results(results, lambda: comments(spark, comment(1, language=" EN")), table, rejects, settings)
+        )
 
     send(results, message(0, sent_result(1, 0.1)), message(5, sent_result(2, 0.2)), message(2, "[]"))
     run()
@@ -164,7 +172,12 @@ def test_the_lake_keeps_the_last_message_that_has_text(spark, new_topic, new_tab
     send(raw, message(5, said(1, "good", language="")), message(1, said(2, "hate", language="de")), message(2, {}))
     with stopped_at(table.journal, "append", after=True):
         wait_for(lake.score_into_lake(raw, table, rejects, settings))
-    send(raw, message(4, said(1, "older")), message(6, said(1, " ")), message(0, said(2, "Love", language="FR"), partition=1))
+    send(
+        raw,
+        message(4, said(1, "older")),
+        message(6, said(1, " ")),
+        message(0, said(2, "Love", language="FR"), partition=1),
+    )
     wait_for(lake.score_into_lake(raw, table, rejects, settings))
     assert rows_of(table.read(), "comment_id", "language", "sentiment", "toxicity", "embedding") == [
         (1, "und", 1 / 3, 0, pytest.approx(brute_force.byte_fold("good"))),
@@ -184,7 +197,12 @@ def test_a_late_change_neither_overwrites_nor_revives(spark, new_table, settings
     late = [change(1, 1, "u", "stale"), change(5, 1, "u", None), change(2, 2, "u", "stale"), change(3, 9, "c", "stale")]
     deliver(changes(spark, *late, change(10, 3, "c", "back"), change(11, 5, "c", "new")), log)
     wait_for(replica.follow_changes(snapshot, str(log), copy, settings))
-    assert rows_of(copy.read(), "id", "text", "lsn") == [(1, None, 5), (3, "back", 10), (4, "first", None), (5, "new", 11)]
+    assert rows_of(copy.read(), "id", "text", "lsn") == [
+        (1, None, 5),
+        (3, "back", 10),
+        (4, "first", None),
+        (5, "new", 11),
+    ]
 
 
 def test_ingress_counts_late_messages_and_replayed_batches_once(spark, new_topic, new_table, settings, send):
@@ -205,7 +223,9 @@ def test_hourly_scores_take_late_results_but_no_copies(spark, new_topic, new_tab
     results, table = new_topic(), new_table(layouts.HOURLY_FIGURES)
     send(results, message(0, sent_result(1, 1.0)), message(1, sent_result(2, 0.25, at(days=9))))
     wait_for(figures.track_hourly_scores(results, table, settings, horizon))
-    send(results, message(2, sent_result(1, 1.0)), message(3, sent_result(1, 0.0, at(1))), message(4, sent_result(3, 9)))
+    send(
+        results, message(2, sent_result(1, 1.0)), message(3, sent_result(1, 0.0, at(1))), message(4, sent_result(3, 9))
+    )
     wait_for(figures.track_hourly_scores(results, table, settings, horizon))
     assert rows_of(table.read(), "hour_start", "result_count", "toxic_count", "mean_toxicity") == [
         (NOON, 2, 1, 0.5),

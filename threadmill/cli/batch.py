@@ -9,7 +9,17 @@ from pyspark.sql import SparkSession
 
 from threadmill import layouts, schemas
 from threadmill.cli import options
-from threadmill.cli.options import COMMENTS, DEAD_LETTERS, JDBC_PROPERTIES, MODEL, RESULTS, Commands, Option, path, topic
+from threadmill.cli.options import (
+    COMMENTS,
+    DEAD_LETTERS,
+    JDBC_PROPERTIES,
+    MODEL,
+    RESULTS,
+    Commands,
+    Option,
+    path,
+    topic,
+)
 from threadmill.jobs import compaction, export, extraction, scoring, storage, topics
 from threadmill.jobs.tiers import TieredResults
 from threadmill.operators import samples

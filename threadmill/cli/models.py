@@ -46,7 +46,8 @@ def distill(spark: SparkSession, args: Namespace) -> None:
 @command(*COMMENTS, _MODEL)
 def train_languages(spark: SparkSession, args: Namespace) -> None:
     """Learn language detection from the comments that declare a language."""
-    training.train(LanguageClassifier(), training.language_examples(_events(spark, args)), ModelStore(spark, args.model))
+    examples = training.language_examples(_events(spark, args))
+    training.train(LanguageClassifier(), examples, ModelStore(spark, args.model))
 
 
 @command(*COMMENTS, Option("--size", "elements per embedding", type=int, default=EMBEDDING_SIZE), _MODEL)

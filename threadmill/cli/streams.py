@@ -2,6 +2,7 @@
 
 from argparse import Namespace
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -59,7 +60,8 @@ def score_tasks(spark: SparkSession, args: Namespace) -> None:
 def store_results(spark: SparkSession, args: Namespace) -> None:
     """Upsert the result topic into the lake."""
     table, settings = SnapshotTable(spark, args.lake, layouts.RESULT_LAKE), options.stream(args)
-    wait_for(lake.store_results(args.results, lambda: options.comments(spark, args), table, args.dead_letters, settings))
+    read_comments = partial(options.comments, spark, args)
+    wait_for(lake.store_results(args.results, read_comments, table, args.dead_letters, settings))
 
 
 @command(_RAW, _LAKE, DEAD_LETTERS, *MODEL, *STREAM)

@@ -23,7 +23,8 @@ def mean_scores() -> list[Column]:
 
 def language_task_scores(tasks: DataFrame) -> DataFrame:
     """Volume and mean scores of routed comments, by language and task type."""
-    return with_word_scores(tasks).groupBy("language", "task_type").agg(F.count("*").alias("comment_count"), *mean_scores())
+    groups = with_word_scores(tasks).groupBy("language", "task_type")
+    return groups.agg(F.count("*").alias("comment_count"), *mean_scores())
 
 
 def scores_by_source(comments: DataFrame) -> DataFrame:
@@ -90,7 +91,8 @@ def distinct_commenters(comments: DataFrame) -> DataFrame:
 
     The comments are read once, into a sketch per day. A week is the union of its days' sketches.
     """
-    days = comments.groupBy(language_code(F.col("language")).alias("language"), utc_date("created_at").alias("day")).agg(
+    language = language_code(F.col("language")).alias("language")
+    days = comments.groupBy(language, utc_date("created_at").alias("day")).agg(
         F.count("*").alias("comments"), F.hll_sketch_agg("user_id", DISTINCT_SKETCH_BITS).alias("users")
     )
     same_day = F.col("age") == 0

@@ -135,9 +135,9 @@ def decode_any_version(messages: DataFrame) -> DataFrame:
 
 def decode_tasks(messages: DataFrame) -> DataFrame:
     """Add `comment_id`, `text` and `task_type`. A valid task has an integer id and a string as its text."""
-    strings = {"text": as_string(F.col("text")), "task_type": F.coalesce(as_string(F.col("task_type")), F.lit("unknown"))}
+    task_type = F.coalesce(as_string(F.col("task_type")), F.lit("unknown"))
     return _with_reason(
-        _with_payload(messages, _TASK_FIELDS).withColumns(strings),
+        _with_payload(messages, _TASK_FIELDS).withColumns({"text": as_string(F.col("text")), "task_type": task_type}),
         empty_payload=_has_content(),
         malformed=_is_object(),
         bad_comment_id=_has("comment_id"),

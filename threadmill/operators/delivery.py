@@ -143,7 +143,7 @@ def trace_latency(raw_messages: DataFrame, result_messages: DataFrame) -> DataFr
         .groupBy("trace_id")
         .agg(F.min("started_at").alias("started_at"), F.min("ended_at").alias("ended_at"))
         .where(F.col("started_at").isNotNull())
-        .select(floor_time("started_at", HOUR).alias("hour_start"), micros_between("started_at", "ended_at").alias("took"))
+        .withColumns({"hour_start": floor_time("started_at", HOUR), "took": micros_between("started_at", "ended_at")})
     )
     counts = (F.count("*").alias("traces"), F.count("took").alias("finished"))
     return (

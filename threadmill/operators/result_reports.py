@@ -54,7 +54,8 @@ def top_toxic(results: DataFrame, comments: DataFrame, model_version: str, place
     ranked = toxic.select("dt", "language", F.row_number().over(ranking).alias("place"), "comment_id", "toxicity")
     winners = broadcast_if_small(pin(ranked.where(F.col("place") <= places)))
     texts = comments.select(F.col("id").alias("comment_id"), "user_id", "text")
-    return texts.join(winners, "comment_id").select("dt", "language", "place", "comment_id", "user_id", "toxicity", "text")
+    queue = texts.join(winners, "comment_id")
+    return queue.select("dt", "language", "place", "comment_id", "user_id", "toxicity", "text")
 
 
 def coverage(comments: DataFrame, results: DataFrame) -> DataFrame:
@@ -73,7 +74,9 @@ def coverage(comments: DataFrame, results: DataFrame) -> DataFrame:
     scored = scorable.join(results.select(*RESULT_KEY).distinct(), "comment_id").groupBy(*keys).count()
     scored_count = F.coalesce("count", F.lit(0))
     return expected.join(scored, keys, "left").select(
-        *expected.columns, scored_count.alias("scored_count"), (scored_count / F.col("scorable_count")).alias("coverage")
+        *expected.columns,
+        scored_count.alias("scored_count"),
+        (scored_count / F.col("scorable_count")).alias("coverage"),
     )
 
 

@@ -20,7 +20,9 @@ def toxic_spans(comments: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """
     slots = with_word_scores(comments).where(is_toxic()).groupBy("user_id", floor_time("created_at", gap))
     spans = slots.agg(
-        F.min("created_at").alias("started_at"), F.max("created_at").alias("ended_at"), F.count("*").alias("toxic_count")
+        F.min("created_at").alias("started_at"),
+        F.max("created_at").alias("ended_at"),
+        F.count("*").alias("toxic_count"),
     )
     return spans.select(*SESSION_COLUMNS)
 

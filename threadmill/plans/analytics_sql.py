@@ -42,7 +42,8 @@ GROUP BY ALL
 
 USER_SCORE_PROFILES = f"""
 SELECT user_id, count(*) AS comment_count, count(*) FILTER (toxicity >= 0.5) AS toxic_count,
-       count(DISTINCT created_at::DATE) AS active_days, avg(sentiment) AS mean_sentiment, avg(toxicity) AS mean_toxicity,
+       count(DISTINCT created_at::DATE) AS active_days,
+       avg(sentiment) AS mean_sentiment, avg(toxicity) AS mean_toxicity,
        first(id ORDER BY created_at DESC, id DESC) FILTER (toxicity >= 0.5) AS last_toxic_id
 FROM (SELECT *, {SCORES} FROM {COMMENTS})
 GROUP BY user_id
@@ -57,7 +58,8 @@ QUALIFY 1000 * count(*) >= sum(count(*)) OVER ()
 
 DAILY_SCORE_ROLLUP = f"""
 SELECT model_version, ['day_language', 'day', 'language', 'total'][grouping(dt, language) + 1] AS grain, dt, language,
-       count(*) AS result_count, count(*) FILTER (toxicity >= 0.5) AS toxic_count, count(DISTINCT user_id) AS user_count,
+       count(*) AS result_count, count(*) FILTER (toxicity >= 0.5) AS toxic_count,
+       count(DISTINCT user_id) AS user_count,
        avg(sentiment) AS mean_sentiment, avg(toxicity) AS mean_toxicity
 FROM {with_comment(CURRENT)}
 GROUP BY model_version, CUBE (dt, language)

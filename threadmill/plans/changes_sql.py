@@ -24,7 +24,9 @@ WHERE op <> 'd' AND text IS DISTINCT FROM old_text
 
 CURSOR_MISSED_INSERTS = f"""
 WITH inserts AS (
-    SELECT *, {{'created_at': created_at, 'id': comment_id}} AS own FROM {CHANGES} WHERE op = 'c' AND created_at IS NOT NULL
+    SELECT *, {{'created_at': created_at, 'id': comment_id}} AS own
+    FROM {CHANGES}
+    WHERE op = 'c' AND created_at IS NOT NULL
 ),
 met AS (
     SELECT *, greatest(

@@ -15,7 +15,8 @@ def clean_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_collapse_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same with white space collapsed, and whether a switch to that rule would change the text."""
-    return cleaning.compare_cleaning_rules(to_events(spark, data_dir)).select("comment_id", "text", "task_type", "differs")
+    compared = cleaning.compare_cleaning_rules(to_events(spark, data_dir))
+    return compared.select("comment_id", "text", "task_type", "differs")
 
 
 def detect_language(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,11 +20,13 @@ WHERE finding IS NOT NULL
 
 TOPIC_PARTITION_HEALTH = f"""
 WITH delays AS (
-    SELECT *, epoch_us(max(msg_time) OVER (PARTITION BY msg_partition ORDER BY msg_offset)) - epoch_us(msg_time) AS delay
+    SELECT *,
+           epoch_us(max(msg_time) OVER (PARTITION BY msg_partition ORDER BY msg_offset)) - epoch_us(msg_time) AS delay
     FROM {messages("raw_messages")}
 )
 SELECT msg_partition, count(*) AS message_count, sum(strlen(coalesce(msg_value, '')))::BIGINT AS value_bytes,
-       count(*) / avg(count(*)) OVER () AS load_ratio, max(msg_offset) - min(msg_offset) + 1 - count(*) AS missing_offsets,
+       count(*) / avg(count(*)) OVER () AS load_ratio,
+       max(msg_offset) - min(msg_offset) + 1 - count(*) AS missing_offsets,
        count(*) FILTER (delay > 0) AS late_count, max(delay) // 1000 AS max_late_ms
 FROM delays
 GROUP BY msg_partition

@@ -41,7 +41,8 @@ def redrive_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     resent = Workspace(spark, "redrive").topic("raw")
     decoded = decoding.decode_comments(input_topic(data_dir, "raw_messages").read(spark))
     jobs.redrive(encode_dead_letters(decoded), resent)
-    return decoding.decode_comments(resent.read(spark)).select(*POSITION, header("repair").alias("repair"), *CLEANED_FIELDS)
+    written = decoding.decode_comments(resent.read(spark))
+    return written.select(*POSITION, header("repair").alias("repair"), *CLEANED_FIELDS)
 
 
 def upgrade_messages(spark: SparkSession, data_dir: str) -> DataFrame:

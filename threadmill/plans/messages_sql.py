@@ -57,7 +57,8 @@ WITH dead AS (
     SELECT msg_partition, msg_offset, coalesce({header("schema_version")}, '2') AS version,
            CASE WHEN json_valid(msg_value) THEN msg_value END AS sent,
            CASE WHEN json_type(sent) = 'VARCHAR' THEN 'encoded_twice'
-                WHEN json_array_length(sent) = 1 AND json_type(sent, '$[0]') = 'OBJECT' THEN 'in_a_list' END AS wrapping,
+                WHEN json_array_length(sent) = 1 AND json_type(sent, '$[0]') = 'OBJECT' THEN 'in_a_list'
+           END AS wrapping,
            CASE wrapping WHEN 'encoded_twice' THEN sent ->> '$' WHEN 'in_a_list' THEN sent ->> 0 ELSE sent END AS inside
     FROM {RAW}
     WHERE NOT is_valid
@@ -107,7 +108,8 @@ WITH windowed AS (
     FROM {VALID_TASKS}
 ),
 placed AS (
-    SELECT *, row_number() OVER (PARTITION BY task_type, window_start ORDER BY msg_time, msg_partition, msg_offset) AS place
+    SELECT *,
+           row_number() OVER (PARTITION BY task_type, window_start ORDER BY msg_time, msg_partition, msg_offset) AS place
     FROM windowed
 )
 SELECT task_type, window_start, ((place - 1) // 256 + 1)::INT AS batch_no, count(*)::INT AS task_count,
@@ -126,7 +128,8 @@ bursts AS (
     SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY msg_partition ORDER BY msg_offset) AS burst FROM paused
 ),
 batches AS (
-    SELECT *, (row_number() OVER (PARTITION BY msg_partition, burst ORDER BY msg_offset) - 1) // 256 AS batch FROM bursts
+    SELECT *, (row_number() OVER (PARTITION BY msg_partition, burst ORDER BY msg_offset) - 1) // 256 AS batch
+    FROM bursts
 )
 SELECT msg_partition, min(msg_offset) AS first_offset, max(msg_offset) AS last_offset, count(*)::INT AS message_count,
        (epoch_us(max(msg_time)) - epoch_us(min(msg_time))) // 1000 AS span_ms

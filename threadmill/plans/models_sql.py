@@ -48,7 +48,8 @@ GROUP BY ALL
 EVALUATE_WORD_SCORES = f"""
 WITH labelled AS (SELECT * FROM {COMMENTS} JOIN {_VERDICTS} USING (comment_id)),
 judged AS (
-    SELECT 'sentiment' AS model, len(list_intersect({TOKENS}, {POSITIVE_WORDS})) AS hits, positive AS truth FROM labelled
+    SELECT 'sentiment' AS model, len(list_intersect({TOKENS}, {POSITIVE_WORDS})) AS hits, positive AS truth
+    FROM labelled
     UNION ALL
     SELECT 'toxicity', len(list_intersect({TOKENS}, {TOXIC_WORDS})), toxic FROM labelled
 ),
@@ -88,7 +89,8 @@ compared AS (
            list_cosine_similarity(probes.embedding, candidates.embedding) AS similarity
     FROM probes JOIN candidates ON probes.comment_id <> candidates.comment_id
 )
-SELECT probe_id, row_number() OVER (PARTITION BY probe_id ORDER BY round(similarity, 9) DESC, neighbour_id)::INT AS place,
+SELECT probe_id,
+       row_number() OVER (PARTITION BY probe_id ORDER BY round(similarity, 9) DESC, neighbour_id)::INT AS place,
        neighbour_id, similarity
 FROM compared
 QUALIFY place <= 10

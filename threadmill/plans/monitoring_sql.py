@@ -12,13 +12,17 @@ LOG_LINES = f"""(
 
 _READINGS = f"""(
     SELECT *, {five_minutes("sampled_at")} AS window_start
-    FROM (SELECT DISTINCT * REPLACE ({utc("sampled_at")} AS sampled_at, coalesce(topic, 'unknown') AS topic) FROM metric_samples)
+    FROM (
+        SELECT DISTINCT * REPLACE ({utc("sampled_at")} AS sampled_at, coalesce(topic, 'unknown') AS topic)
+        FROM metric_samples
+    )
     WHERE reading IS NOT NULL
 )"""
 
 INGESTION_METRICS = f"""
 SELECT window_start, count(*) AS polls, sum(coalesce(records, 0))::BIGINT AS extracted, extracted / 300 AS per_second,
-       count(DISTINCT instance_name) AS instances, avg(lag_seconds) AS mean_lag_seconds, max(lag_seconds) AS max_lag_seconds
+       count(DISTINCT instance_name) AS instances,
+       avg(lag_seconds) AS mean_lag_seconds, max(lag_seconds) AS max_lag_seconds
 FROM {LOG_LINES}
 WHERE stage = 'extractor'
 GROUP BY window_start
@@ -45,7 +49,8 @@ GROUP BY ALL
 RELIABILITY_METRICS = f"""
 SELECT stage, window_start, count(*) AS operations, count(*) FILTER (status = 'error') AS errors,
        errors / operations AS error_rate, sum(coalesce(retries, 0))::BIGINT AS retries,
-       sum(coalesce(dead_letters, 0))::BIGINT AS dead_letters, sum(coalesce(producer_errors, 0))::BIGINT AS producer_errors
+       sum(coalesce(dead_letters, 0))::BIGINT AS dead_letters,
+       sum(coalesce(producer_errors, 0))::BIGINT AS producer_errors
 FROM {LOG_LINES}
 GROUP BY stage, window_start
 """
@@ -71,7 +76,8 @@ GROUP BY ALL
 
 GPU_LOAD_PROFILE = f"""
 SELECT model_version,
-       CASE WHEN sampled_at >= logged_at - INTERVAL 60 SECOND THEN 10 * floor(reading / 10) ELSE -1 END::BIGINT AS gpu_band,
+       CASE WHEN sampled_at >= logged_at - INTERVAL 60 SECOND THEN 10 * floor(reading / 10)
+            ELSE -1 END::BIGINT AS gpu_band,
        count(*) AS requests, avg(records) AS mean_batch_size, avg(latency_ms) AS mean_latency_ms
 FROM {LOG_LINES} AS line
 ASOF LEFT JOIN (SELECT * FROM {_READINGS} WHERE metric = 'gpu_utilization') AS gpu

@@ -34,7 +34,8 @@ def upsert_results(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, "upsert")
     store = work.table("results", layouts.RESULT_STORE)
     storage.merge_results(read_table(spark, data_dir, "stored_results"), store)
-    storage.merge_result_messages(input_topic(data_dir, "result_messages").read(spark), store, work.topic("dead_letters"))
+    incoming = input_topic(data_dir, "result_messages").read(spark)
+    storage.merge_result_messages(incoming, store, work.topic("dead_letters"))
     origin = F.when(F.col("msg_offset").isNull(), "stored").otherwise("incoming")
     return store.read().select(*RESULT_COLUMNS, origin.alias("origin"))
 

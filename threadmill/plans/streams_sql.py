@@ -86,7 +86,8 @@ GROUP BY ALL
 
 STREAM_HOURLY_SCORES = f"""
 SELECT model_version, date_trunc('hour', processed_at) AS hour_start, count(*) AS result_count,
-       count(*) FILTER (toxicity >= 0.5) AS toxic_count, avg(sentiment) AS mean_sentiment, avg(toxicity) AS mean_toxicity
+       count(*) FILTER (toxicity >= 0.5) AS toxic_count,
+       avg(sentiment) AS mean_sentiment, avg(toxicity) AS mean_toxicity
 FROM (SELECT DISTINCT ON (msg_value) * FROM {VALID_RESULTS})
 GROUP BY ALL
 """
@@ -106,12 +107,12 @@ WHERE trace_id IS NOT NULL AND NOT EXISTS (
 STREAM_TOXIC_BURSTS = f"""
 WITH toxic AS (
     SELECT user_id, created_at,
-           created_at > lag(created_at) OVER (PARTITION BY user_id ORDER BY created_at) + INTERVAL 30 MINUTE AS after_gap
+           created_at > lag(created_at) OVER (PARTITION BY user_id ORDER BY created_at) + INTERVAL 30 MINUTE AS opens
     FROM {COMMENTS}
     WHERE {TOXICITY} > 0
 )
 SELECT user_id, min(created_at) AS started_at, max(created_at) AS ended_at, count(*) AS toxic_count
-FROM (SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY user_id ORDER BY created_at) AS session FROM toxic)
+FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY user_id ORDER BY created_at) AS session FROM toxic)
 GROUP BY user_id, session
 HAVING count(*) >= 3
 """

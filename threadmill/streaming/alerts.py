@@ -34,6 +34,10 @@ def watch_error_rates(
     arriving = follow_folder(spark, logs, schemas.SERVICE_LOG, settings).where(F.col("stage") == "inference")
     lines = log_lines(arriving.withWatermark("logged_at", interval_text(lateness)), None, "model_version", "failed")
     window = F.window("logged_at", interval_text(DASHBOARD_WINDOW), interval_text(WINDOW_STEP))
-    counts = lines.groupBy("model_version", window).agg(F.count("*").alias("requests"), F.count_if("failed").alias("errors"))
-    windows = counts.select("model_version", F.col("window.start").alias("window_start"), "requests", "errors")
-    return start(settings, alerts=over_error_budget(windows, percent).writeStream.format("parquet").option("path", alerts))
+    windows = (
+        lines.groupBy("model_version", window)
+        .agg(F.count("*").alias("requests"), F.count_if("failed").alias("errors"))
+        .select("model_version", F.col("window.start").alias("window_start"), "requests", "errors")
+    )
+    fired = over_error_budget(windows, percent)
+    return start(settings, alerts=fired.writeStream.format("parquet").option("path", alerts))

@@ -42,7 +42,8 @@ class ToxicSessions:
             spans = pin(spans)
             reached = self._folders_in_reach(snapshot, spans)
         sessions = merge_spans(spans.unionByName(self.table.read_folders(reached).select(*SESSION_COLUMNS)), self.gap)
-        filed = sessions.withColumns({"is_burst": F.col("toxic_count") >= self.min_comments, "day": utc_date("ended_at")})
+        is_burst = F.col("toxic_count") >= self.min_comments
+        filed = sessions.withColumns({"is_burst": is_burst, "day": utc_date("ended_at")})
         staged = self.table.stage(filed.hint("rebalance", "is_burst", "day"))
         snapshot.commit(add=staged, retire=reached, properties=mark.as_properties())
 

@@ -31,7 +31,10 @@ class OverdueLedger:
     @classmethod
     def at(cls, spark: SparkSession, path: str) -> "OverdueLedger":
         """The ledger in the folder `path`."""
-        return cls(*(SnapshotTable(spark, f"{path}/{name}", layouts.TRACED_MESSAGES) for name in ("waiting", "answers")))
+        return cls(
+            waiting=SnapshotTable(spark, f"{path}/waiting", layouts.TRACED_MESSAGES),
+            answers=SnapshotTable(spark, f"{path}/answers", layouts.TRACED_MESSAGES),
+        )
 
     def overdue(self, as_of: datetime | None = None) -> DataFrame:
         """The unanswered messages whose deadline has passed at `as_of`; all of them if the streams have ended."""

@@ -88,7 +88,10 @@ def deduplicate(
     return start(settings, unique=unique.stream_writer(drop_redeliveries(valid, horizon)))
 
 
-def monitor(spark: SparkSession, topic: Topic, settings: StreamSettings, report: str | None = None) -> list[StreamingQuery]:
+def monitor(
+    spark: SparkSession, topic: Topic, settings: StreamSettings, report: str | None = None
+) -> list[StreamingQuery]:
     """Report each message's id, language and text length, to the Parquet folder `report` or the console."""
     writer = monitor_view(topic.read_stream(spark, settings)).writeStream
-    return start(settings, report=writer.format("parquet").option("path", report) if report else writer.format("console"))
+    writer = writer.format("parquet").option("path", report) if report else writer.format("console")
+    return start(settings, report=writer)

@@ -66,7 +66,8 @@ def _resolve(snapshot: Snapshot) -> DataFrame:
         return layer.select(F.col("id").alias("other_id"), F.col("lsn").alias("other_lsn"))
 
     same_id, lsn, other_lsn = F.col("id") == F.col("other_id"), F.col("lsn"), F.col("other_lsn")
-    standing = base.join(broadcast_if_small(positions(recent)), same_id & (lsn.isNull() | (lsn < other_lsn)), "left_anti")
+    is_older = lsn.isNull() | (lsn < other_lsn)
+    standing = base.join(broadcast_if_small(positions(recent)), same_id & is_older, "left_anti")
     newer = latest(recent, ["id"], ["lsn"]).join(positions(base), same_id & (lsn <= other_lsn), "left_anti")
     return standing.unionByName(newer)
 
