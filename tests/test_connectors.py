@@ -8,6 +8,7 @@ import json
 import uuid
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
@@ -103,6 +104,21 @@ def test_batch_jobs_and_streams_cannot_write_to_one_folder(spark, new_topic, tmp
         written.stream_writer(streamed.read_stream(spark, settings))
 
 
+def test_readers_skip_what_a_stream_has_not_committed(spark, new_topic, tmp_path):
+    def copy(source, checkpoint):
+        settings, target = topics.StreamSettings(str(tmp_path / checkpoint)), new_topic()
+        wait_for(start(settings, copy=target.stream_writer(source.read_stream(spark, settings))))
+        return target
+
+    origin = new_topic()
+    origin.write(messages(spark, message(0)))
+    streamed = copy(origin, "first")
+    # What a task of a failed batch leaves behind.
+    pq.write_table(messages(spark, message(1)).toArrow(), f"{streamed.path}/part-left-over.parquet")
+    assert values_of(streamed.read(spark), "msg_offset") == [0]
+    assert values_of(copy(streamed, "second").read(spark), "msg_offset") == [0]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="spark://cluster:7077", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -75,10 +75,11 @@ def test_matching_by_slots_equals_checking_all_pairs(spark):
 
     requests, answers = sightings(800), sightings(60)
     period = (timedelta(minutes=-1), timedelta(minutes=10))
-    expected = [
-        (trace, time, any(trace == other and period[0] <= then - time <= period[1] for other, then in answers))
+    matched = {
+        (trace, time)
         for trace, time in requests
-    ]
-    schema = "trace_id string, msg_time timestamp"
-    matched = delivery.with_answered(table(spark, schema, requests), table(spark, schema, answers))
-    assert rows_of(matched) == sorted(expected)
+        if any(trace == other and period[0] <= then - time <= period[1] for other, then in answers)
+    }
+    sides = [table(spark, "trace_id string, msg_time timestamp", rows) for rows in (requests, answers)]
+    assert rows_of(delivery.answered(*sides)) == sorted(row for row in requests if row in matched)
+    assert rows_of(delivery.unanswered(*sides)) == sorted(row for row in requests if row not in matched)

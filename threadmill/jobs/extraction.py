@@ -49,17 +49,19 @@ def publish_new_comments(comments: DataFrame, topic: Topic, cursor: SavedCursor,
     return _extract(comments, cursor.position, deliver, page_size)
 
 
-def land_new_comments(comments: DataFrame, landed: SnapshotTable) -> int:
+def land_new_comments(comments: DataFrame, landed: SnapshotTable, run_no: int | None = None) -> int:
     """Append the comments that a `layouts.LANDED_COMMENTS` table hasn't reached yet. Returns their number.
 
-    The cursor is committed together with the rows, so each comment lands exactly once.
+    The cursor is committed together with the rows, so each comment lands exactly once. The rows
+    carry the scheduler's `run_no`, or else the one after the last that landed any.
     """
     snapshot = landed.snapshot()
-    run_no = snapshot.properties.get("runs", 0) + 1
+    if run_no is None:
+        run_no = snapshot.properties.get("run_no", 0) + 1
 
     def deliver(new_comments: DataFrame, end: Cursor) -> None:
         staged = landed.stage(to_events(new_comments).withColumn("run_no", F.lit(run_no)))
-        snapshot.commit(add=staged, properties={"cursor": end.to_json(), "runs": run_no})
+        snapshot.commit(add=staged, properties={"cursor": end.to_json(), "run_no": run_no})
 
     return _extract(comments, Cursor.from_json(snapshot.properties.get("cursor")), deliver)
 
@@ -105,4 +107,4 @@ def backfill(
     shards = with_shard(comments).where(chosen).withColumn("text", text_or_empty("text"))
     snapshot = landed.snapshot()
     replaced = folders_of(snapshot.read_located().where(chosen)) if snapshot.folders else []
-    snapshot.commit(add=landed.stage(shards.hint("rebalance", "shard_date", "id_window")), retire=replaced)
+    snapshot.commit(add=landed.stage(landed.gather(shards)), retire=replaced)

@@ -23,7 +23,7 @@ RESULT_ORDER = ("processed_at", *POSITION)
 
 def copy_results(results: DataFrame, store: SnapshotTable) -> None:
     """Make results, copies and superseded ones included, the content of a `layouts.RESULT_STORE` table."""
-    store.replace(store.cluster(with_processing_date(results)))
+    store.replace(store.gather(with_processing_date(results)))
 
 
 def land_hourly(results: DataFrame, store: SnapshotTable) -> None:

@@ -159,30 +159,28 @@ def trace_latency(raw_messages: DataFrame, result_messages: DataFrame) -> DataFr
     )
 
 
-def with_answered(
-    requests: DataFrame,
-    answers: DataFrame,
-    tolerance: timedelta = CLOCK_TOLERANCE,
-    deadline: timedelta = RESULT_DEADLINE,
-) -> DataFrame:
-    """Add `answered` to traced requests: is there an answer from `tolerance` before to `deadline` after?
-
-    Time is cut into slots as long as that period, which then covers the end of one slot and the
-    start of the next. Each request meets a single row that holds the last answer of the one and the
-    first of the other, so a busy trace forms no pairs.
+def answered(requests: DataFrame, answers: DataFrame) -> DataFrame:
+    """The traced requests that have an answer from `CLOCK_TOLERANCE` before them to `RESULT_DEADLINE` after."""
+    return _match(requests, answers, "left_semi")
+
+
+def unanswered(requests: DataFrame, answers: DataFrame) -> DataFrame:
+    """The traced requests that have no such answer."""
+    return _match(requests, answers, "left_anti")
+
+
+def _match(requests: DataFrame, answers: DataFrame, how: str) -> DataFrame:
+    """Compare each request with at most two rows, however busy its trace is.
+
+    Time is cut into slots as long as the period in which an answer counts. That period covers the end
+    of one slot and the start of the next, so only the first and last answer of each slot matter.
     """
-    period = micros(tolerance + deadline)
-    at = F.unix_micros("msg_time")
-    own_slot = floor_div(at, period)
+    period, at = micros(CLOCK_TOLERANCE + RESULT_DEADLINE), F.unix_micros("msg_time")
     slots = (
-        answers.withColumn("_slot", F.explode(F.array(own_slot, own_slot - 1)))
-        .groupBy("trace_id", "_slot")
-        .agg(
-            F.max(F.when(F.col("_slot") == own_slot, at)).alias("_last_in_slot"),
-            F.min(F.when(F.col("_slot") != own_slot, at)).alias("_first_in_next"),
-        )
+        answers.groupBy(F.col("trace_id").alias("_trace"), floor_div(at, period).alias("_slot"))
+        .agg(F.min(at).alias("_first"), F.max(at).alias("_last"))
+        .withColumn("_slot", F.explode(F.array("_slot", F.col("_slot") - 1)))
     )
-    opens = at - micros(tolerance)
-    answered = (F.col("_last_in_slot") >= opens) | (F.col("_first_in_next") <= opens + period)
-    matched = requests.withColumn("_slot", floor_div(opens, period)).join(slots, ["trace_id", "_slot"], "left")
-    return matched.select(*requests.columns, F.coalesce(answered, F.lit(False)).alias("answered"))
+    opens = at - micros(CLOCK_TOLERANCE)
+    same_slot = (F.col("trace_id") == F.col("_trace")) & (floor_div(opens, period) == F.col("_slot"))
+    return requests.join(slots, same_slot & (F.col("_last") >= opens) & (F.col("_first") <= opens + period), how)

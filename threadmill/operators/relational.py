@@ -43,4 +43,4 @@ def matching(rows: DataFrame, keys: DataFrame, max_rows: int = BROADCAST_ROWS) -
     extent = keys.select(F.count("*").alias("rows"), F.min(first).alias("lowest"), F.max(first).alias("highest"))
     count, lowest, highest = extent.toArrow().to_pylist()[0].values()
     in_range = rows.where(F.col(first).between(F.lit(lowest), F.lit(highest)))
-    return in_range.join(F.broadcast(keys) if count <= max_rows else keys, keys.columns, "left_semi")
+    return in_range.join(F.broadcast(keys) if count <= max_rows else keys.distinct(), keys.columns, "left_semi")

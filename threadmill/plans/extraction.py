@@ -63,8 +63,8 @@ def resume_extraction(spark: SparkSession, data_dir: str, stop: Cursor = MID_IMP
     """Land the table in three runs, and return it: one that ends at `stop`, one that resumes, one that is idle."""
     comments = scan_comments(spark, data_dir)
     landed = Workspace(spark, "land").table("comments", layouts.LANDED_COMMENTS)
-    for visible in (extraction.after_cursor(comments, until=stop), comments, comments):
-        jobs.land_new_comments(visible, landed)
+    for run_no, visible in enumerate([extraction.after_cursor(comments, until=stop), comments, comments], start=1):
+        jobs.land_new_comments(visible, landed, run_no)
     return landed.read().drop("metadata")
 
 

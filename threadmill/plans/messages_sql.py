@@ -108,9 +108,9 @@ WITH windowed AS (
     FROM {VALID_TASKS}
 ),
 placed AS (
-    SELECT *,
-           row_number() OVER (PARTITION BY task_type, window_start ORDER BY msg_time, msg_partition, msg_offset) AS place
+    SELECT *, row_number() OVER by_arrival AS place
     FROM windowed
+    WINDOW by_arrival AS (PARTITION BY task_type, window_start ORDER BY msg_time, msg_partition, msg_offset)
 )
 SELECT task_type, window_start, ((place - 1) // 256 + 1)::INT AS batch_no, count(*)::INT AS task_count,
        list(comment_id ORDER BY place) AS comment_ids, sum(length(text))::BIGINT AS text_chars

@@ -26,6 +26,10 @@ class Folder:
         """Whether the folder is there, or holds something called `name`."""
         return self._fs.exists(self._child(name))
 
+    def is_file(self) -> bool:
+        """Whether the path is a single file after all."""
+        return self._fs.isFile(self._root)
+
     def extent(self) -> tuple[int, int]:
         """The number of files at any depth, and their size in bytes."""
         summary = self._fs.getContentSummary(self._root)

@@ -90,12 +90,16 @@ class SnapshotTable:
             reader = reader.option("basePath", f"{self.path}/data")
         return reader.load([f"{self.path}/data/{folder}" for folder in folders]).select(*self._schema.names, *extra)
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that they make few files. A big partition is split by size, even if it is all copies."""
+        return rows.hint("rebalance", *self.layout.partition_by)
+
     def cluster(self, rows: DataFrame) -> DataFrame:
-        """Shuffle rows so that they make few files. With `cluster_by`, a big partition is split into ranges."""
+        """Shuffle rows so that they make few files, which in a big partition hold separate ranges."""
+        if not self.layout.cluster_by:
+            return self.gather(rows)
         width = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         fixed_width = [width] if width <= _NARROW_SHUFFLE else []
-        if not self.layout.cluster_by:
-            return rows.repartition(*fixed_width, *self.layout.partition_by)
         return rows.repartitionByRange(*fixed_width, *self.layout.partition_by, *self.layout.cluster_by)
 
     def stage(self, rows: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> list[str]:

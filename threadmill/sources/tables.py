@@ -50,6 +50,9 @@ def stream_files(spark: SparkSession, path: str, schema: str, files_per_trigger:
     reader = spark.readStream.schema(schema)
     if files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    # The source insists on a folder unless it is given a pattern, so the name goes in as one.
-    parent, slash, name = re.sub(r"([*?\[\]{},\\])", r"\\\1", path.rstrip("/")).rpartition("/")
+    if not Folder(spark, path).is_file():
+        return reader.parquet(path)
+    # The source takes a single file only as a pattern. It would read a folder that is given as a pattern
+    # without its commit log, and so pick up the files of failed batches.
+    parent, slash, name = re.sub(r"([*?\[\]{},\\])", r"\\\1", path).rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{name}}}")

@@ -44,7 +44,7 @@ class ToxicSessions:
         sessions = merge_spans(spans.unionByName(self.table.read_folders(reached).select(*SESSION_COLUMNS)), self.gap)
         is_burst = F.col("toxic_count") >= self.min_comments
         filed = sessions.withColumns({"is_burst": is_burst, "day": utc_date("ended_at")})
-        staged = self.table.stage(filed.hint("rebalance", "is_burst", "day"))
+        staged = self.table.stage(self.table.gather(filed))
         snapshot.commit(add=staged, retire=reached, properties=mark.as_properties())
 
     def _folders_in_reach(self, snapshot: Snapshot, spans: DataFrame) -> list[str]:

@@ -12,7 +12,7 @@ from threadmill.jobs.upsert import upsert
 from threadmill.operators.cleaning import normalize_text, route
 from threadmill.operators.decoding import accepted, decode_comments, decode_results
 from threadmill.operators.encoding import encode_dead_letters
-from threadmill.operators.relational import matching
+from threadmill.operators.relational import latest, matching
 from threadmill.operators.results import enrich, with_processing_date
 from threadmill.operators.scoring import DEFAULT_MODEL, Model, with_features, with_stamp
 from threadmill.schemas import POSITION, RESULT_COLUMNS, RESULT_KEY
@@ -36,7 +36,7 @@ def store_results(
     decoded = decode_results(results.read_stream(lake.spark, settings))
 
     def store(batch: DataFrame, _: BatchMark) -> None:
-        batch = pin(batch)
+        batch = pin(latest(batch, RESULT_KEY, RESULT_ORDER))
         comments = matching(read_comments(), batch.select(F.col("comment_id").alias("id")))
         upsert(lake, enrich(batch, comments), RESULT_KEY, RESULT_ORDER)
 

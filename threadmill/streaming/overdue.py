@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from threadmill import layouts
 from threadmill.functions.times import micros, utc_date
-from threadmill.operators.delivery import CLOCK_TOLERANCE, RESULT_DEADLINE, traced, with_answered
+from threadmill.operators.delivery import CLOCK_TOLERANCE, RESULT_DEADLINE, answered, traced, unanswered
 from threadmill.sources.scratch import pin
 from threadmill.sources.snapshot_table import SnapshotTable, folders_of
 from threadmill.sources.topics import StreamSettings, Topic
@@ -54,10 +54,9 @@ class OverdueLedger:
         nearby = _within_reach(batch)
         settled = []
         if snapshot.folders:
-            settled = folders_of(with_answered(snapshot.read_located().where(nearby), new_answers).where("answered"))
+            settled = folders_of(answered(snapshot.read_located().where(nearby), new_answers))
         open_requests = requests.unionByName(self.waiting.read_folders(settled))
-        checked = with_answered(open_requests, self.answers.read().where(nearby))
-        staged = self.waiting.stage(checked.where(~F.col("answered")))
+        staged = self.waiting.stage(unanswered(open_requests, self.answers.read().where(nearby)))
         snapshot.commit(add=staged, retire=settled, properties=mark.as_properties())
 
 
