@@ -143,7 +143,7 @@ class Draw(random.Random):
         measures = ("records", "latency_ms", "lag_seconds", "retries", "producer_errors", "dead_letters")
         return {
             "log_id": log_id,
-            "logged_at": self.time(30, 40, LANDMARKS[-1:]),
+            "logged_at": self.time(30, 40, LANDMARKS[:1]),
             "stage": self.choice(["extractor", "processor", "inference", "Inference"]),
             "instance_name": self.choice("aabé"),
             "status": self.choice(["ok"] * 12 + ["error", "ERROR"]),

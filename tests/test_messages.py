@@ -53,6 +53,12 @@ def test_raw_messages_are_held_to_strict_json(spark):
     assert by_value(decoded, "comment_id", "text", "reason") == expected
 
 
+def test_no_text_is_too_long_to_decode(spark):
+    value = F.concat(F.lit('{"comment_id": 1, "text": "'), F.repeat("msg_value", 21_000_000), F.lit('"}'))
+    huge = numbered_messages(spark, ["x"]).repartition(1).withColumn("msg_value", value)
+    assert values_of(decoding.monitor_view(huge), "text_len") == [21_000_000]
+
+
 def test_metadata_keeps_its_types(spark):
     expected = {
         '{"comment_id": 1, "metadata": {"source": "web", "n": 1}}': ({"source": "web", "n": 1}, "web"),
@@ -151,6 +157,7 @@ def test_dead_letters_are_resent_only_if_nothing_has_to_be_guessed(spark, new_to
         event | {"comment_id": "1.5"},
     ]
     sent = [message(offset, value) for offset, value in enumerate(repairable + hopeless)]
+    sent.append(message(8, event | {"comment_id": "1"}, headers=[("schema_version", "1")]))
     raw = new_topic()
     jobs.redrive(messages(spark, *sent, message(9, old, headers=[("schema_version", "1"), ("trace_id", "t")])), raw)
 

@@ -8,7 +8,12 @@ a JSON string is parsed as a variant and read with `as_string`.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "fault",
+    "maxStringLen": str(2**31 - 1),
+}
 
 # The JSON values that carry nothing: null, false, zero, and an empty string, array or object.
 _EMPTY_VALUE = r'\A\s*(null|false|-?0(\.0+)?([eE][+-]?\d+)?|""|\[\s*\]|\{\s*\})\s*\z'

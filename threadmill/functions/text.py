@@ -29,8 +29,11 @@ def text_or_empty(text: Column | str) -> Column:
 
 
 def digest(text: Column | str) -> Column:
-    """A text's SHA-256, which stands for it in shuffles and state however long it is."""
-    return F.unhex(F.sha2(text, 256))
+    """A text's SHA-256, which stands for it in shuffles and state however long it is.
+
+    Null has an empty digest. Were it null too, every join on it would compute it once more to check.
+    """
+    return F.coalesce(F.unhex(F.sha2(text, 256)), F.lit(b""))
 
 
 def normalized_text(text: Column) -> Column:

@@ -113,9 +113,10 @@ def frequent_texts(cleaned: DataFrame, one_in: int = 1000) -> DataFrame:
 
     Grouping all texts would shuffle them all. The first pass counts hash buckets instead. No more
     than `one_in` of those can hold a frequent text, and the second pass groups only their texts:
-    the frequent ones and about 1% of the rest.
+    the frequent ones and at most about 1% of the rest.
     """
-    bucketed = cleaned.select("text", F.pmod(F.xxhash64("text"), F.lit(100 * one_in)).alias("bucket"))
+    bucket = F.shiftrightunsigned(F.xxhash64("text"), 64 - (100 * one_in).bit_length())
+    bucketed = cleaned.select("text", bucket.alias("bucket"))
     sizes = pin(bucketed.groupBy("bucket").agg(F.count("*").alias("size")))
     sizes = sizes.withColumn("total", sizes.select(F.sum("size")).scalar())
     heavy = sizes.where(F.col("size") * one_in >= F.col("total")).select("bucket", "total")

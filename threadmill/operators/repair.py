@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions.json_values import is_json, string_field
-from threadmill.operators.decoding import decode_any_version, decode_events
+from threadmill.operators.decoding import CURRENT_SCHEMA_VERSION, decode_any_version, decode_events
 from threadmill.schemas import MESSAGE_COLUMNS
 
 
@@ -34,7 +34,11 @@ def repair(dead_letters: DataFrame) -> DataFrame:
     """
     with_metadata = decode_events(_unwrap(dead_letters)).select(*MESSAGE_COLUMNS, "wrapping", "metadata")
     readable = decode_any_version(with_metadata).where(F.col("reason").isNull() | (F.col("reason") == "bad_comment_id"))
-    kind = F.coalesce("wrapping", F.when(F.col("schema_version") == "1", "old_schema").otherwise("quoted_id"))
-    ids = {name: F.coalesce(name, _quoted_integer(name)) for name in ("comment_id", "user_id")}
+    is_old = F.col("schema_version") != CURRENT_SCHEMA_VERSION
+    kind = F.coalesce("wrapping", F.when(is_old, "old_schema").otherwise("quoted_id"))
+    ids = {
+        "comment_id": F.coalesce("comment_id", F.when(~is_old, _quoted_integer("comment_id"))),
+        "user_id": F.coalesce("user_id", _quoted_integer("user_id")),
+    }
     repaired = readable.withColumns({**ids, "repair": kind}).dropna(subset=list(ids))
     return repaired.drop("wrapping", "schema_version", "reason")

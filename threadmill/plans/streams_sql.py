@@ -1,6 +1,6 @@
 """What the streaming jobs have written once they have caught up, in DuckDB SQL."""
 
-from threadmill.plans.monitoring_sql import ERROR_RATE_ALERTS, LOG_LINES
+from threadmill.plans.monitoring_sql import ERROR_RATE_ALERTS
 from threadmill.plans.shared_sql import (
     CHANGES,
     COMMENTS,
@@ -20,6 +20,7 @@ from threadmill.plans.shared_sql import (
     five_minutes,
     header,
     messages,
+    utc,
     with_comment,
 )
 
@@ -117,8 +118,9 @@ GROUP BY user_id, session
 HAVING count(*) >= 3
 """
 
-# A window has closed when the log is two minutes past its end.
+# A window has closed when the log is two minutes past its end. The watermark starts at 1970.
 STREAM_ERROR_RATE_ALERTS = f"""
-SELECT * FROM ({ERROR_RATE_ALERTS})
-WHERE window_start + INTERVAL 7 MINUTE <= (SELECT max(logged_at) FROM {LOG_LINES} WHERE stage = 'inference')
+WITH timely AS (SELECT * FROM service_logs WHERE stage = 'inference' AND epoch_us(logged_at) > 0)
+SELECT * FROM (WITH service_logs AS (SELECT * FROM timely) {ERROR_RATE_ALERTS})
+WHERE window_start + INTERVAL 7 MINUTE <= (SELECT max({utc("logged_at")}) FROM timely)
 """

@@ -30,6 +30,7 @@ def watch_error_rates(
 
     An alert is of no use days later, so unlike the dashboards this job has a watermark. A window is
     judged once, when the inference log is `lateness` past its end, and its state is then dropped.
+    Lines behind the watermark, which starts at 1970, are left to the batch rule.
     """
     arriving = follow_folder(spark, logs, schemas.SERVICE_LOG, settings).where(F.col("stage") == "inference")
     lines = log_lines(arriving.withWatermark("logged_at", interval_text(lateness)), None, "model_version", "failed")
