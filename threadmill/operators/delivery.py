@@ -1,5 +1,6 @@
 """How messages travel: load and order of partitions, redeliveries, losses and end-to-end latency."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,7 +20,7 @@ from threadmill.functions.times import (
 )
 from threadmill.operators.decoding import accepted, decode_comments
 from threadmill.operators.quantiles import exact_quantile, ranked_histogram
-from threadmill.operators.relational import with_column_once
+from threadmill.operators.relational import thin_copies, with_column_once
 from threadmill.operators.sequences import Ordering, max_before, with_running
 from threadmill.schemas import POSITION
 
@@ -44,14 +45,14 @@ def offsets_at(messages: DataFrame, time: datetime) -> dict[int, int]:
     return dict(firsts.collect())
 
 
-def drop_redeliveries(messages: DataFrame, horizon: timedelta | None = None) -> DataFrame:
-    """Keep one message of each `msg_value`.
+def drop_redeliveries(messages: DataFrame, columns: Sequence[str], horizon: timedelta | None = None) -> DataFrame:
+    """The `columns` of one message of each `msg_value` in a stream.
 
-    A stream remembers a digest of every value for ever. With a `horizon` it forgets each one that
+    The query remembers a digest of every value for ever. With a `horizon` it forgets each one that
     long after its arrival, which bounds the state and lets only later copies through. Either way no
     message is lost for being late.
     """
-    keyed = messages.withColumn("_digest", digest("msg_value"))
+    keyed = thin_copies(messages.select(*columns, digest("msg_value").alias("_digest")), "_digest")
     if horizon is None:
         return keyed.dropDuplicates(["_digest"]).drop("_digest")
     arrivals = keyed.withColumn("_arrived_at", F.current_timestamp())

@@ -1,7 +1,9 @@
 """General building blocks that keep hot keys and costly expressions cheap."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,20 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     return winners.select(*keys, "_winner.*").select(*rows.columns)
 
 
+def thin_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Drop repeats of `key` within each batch of a task's rows, without a shuffle.
+
+    On a stream, `dropDuplicates` doesn't aggregate before its shuffle as it does on a table. This
+    step ahead of it keeps a flood of copies from landing on one task.
+    """
+
+    def keep_firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return rows.mapInArrow(keep_firsts, rows.schema)
+
+
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that is computed once per row, however often later filters use it.
 

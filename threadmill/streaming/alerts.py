@@ -10,6 +10,7 @@ from threadmill import schemas
 from threadmill.functions.times import DASHBOARD_WINDOW, interval_text
 from threadmill.operators.alerts import ERROR_PERCENT, WINDOW_STEP, over_error_budget
 from threadmill.operators.dashboards import log_lines
+from threadmill.operators.relational import thin_copies
 from threadmill.sources.topics import StreamSettings, follow_folder
 from threadmill.streaming.runtime import start
 
@@ -33,7 +34,8 @@ def watch_error_rates(
     Lines behind the watermark, which starts at 1970, are left to the batch rule.
     """
     arriving = follow_folder(spark, logs, schemas.SERVICE_LOG, settings).where(F.col("stage") == "inference")
-    lines = log_lines(arriving.withWatermark("logged_at", interval_text(lateness)), None, "model_version", "failed")
+    thinned = thin_copies(arriving.select("log_id", "logged_at", "model_version", "status"), "log_id")
+    lines = log_lines(thinned.withWatermark("logged_at", interval_text(lateness)), None, "model_version", "failed")
     window = F.window("logged_at", interval_text(DASHBOARD_WINDOW), interval_text(WINDOW_STEP))
     windows = (
         lines.groupBy("model_version", window)

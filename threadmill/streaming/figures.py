@@ -41,6 +41,6 @@ def track_hourly_scores(
     See `drop_redeliveries` for `horizon`.
     """
     valid = accepted(decode_results(results.read_stream(table.spark, settings)))
-    figures = hourly_scores(drop_redeliveries(valid, horizon))
-    dated = figures.withColumn("month", F.trunc(utc_date("hour_start"), "month"))
+    unique = drop_redeliveries(valid, ["model_version", "processed_at", "sentiment", "toxicity"], horizon)
+    dated = hourly_scores(unique).withColumn("month", F.trunc(utc_date("hour_start"), "month"))
     return _keep_current(dated, table, ["hour_start", "model_version"], "result_count", settings)

@@ -84,8 +84,8 @@ def deduplicate(
     spark: SparkSession, raw: Topic, unique: Topic, settings: StreamSettings, horizon: timedelta | None = None
 ) -> list[StreamingQuery]:
     """Pass on the first copy of each valid raw message; see `drop_redeliveries` for `horizon`."""
-    valid = accepted(decode_comments(raw.read_stream(spark, settings))).select(*schemas.MESSAGE_COLUMNS)
-    return start(settings, unique=unique.stream_writer(drop_redeliveries(valid, horizon)))
+    valid = accepted(decode_comments(raw.read_stream(spark, settings)))
+    return start(settings, unique=unique.stream_writer(drop_redeliveries(valid, schemas.MESSAGE_COLUMNS, horizon)))
 
 
 def monitor(
