@@ -1,4 +1,4 @@
-"""The subcommands, chained the way a deployment chains them."""
+"""The subcommands, chained the way a deployment chains them. The comments are made up for these tests."""
 
 import json
 import math
@@ -121,7 +121,9 @@ def test_a_rollout_and_the_upkeep_of_the_lake(here, capsys):
     assert values_of(here.table("serving").read(), "comment_id") == [1, 4, 5]
 
     here.run("list-unused --table @lake")
-    assert len(capsys.readouterr().out.splitlines()) == 3
+    unused = here.spark.read.option("recursiveFileLookup", True).parquet(*capsys.readouterr().out.splitlines())
+    assert {(1, "v1"), (3, "v1"), (3, "v2")} <= set(rows_of(unused, "comment_id", "model_version"))
+    assert set(unused.inputFiles()).isdisjoint(here.table("lake").read().inputFiles())
     here.run("export-search --results @lake --comments @comments --output @search")
     assert here.spark.read.text(capsys.readouterr().out.split()).count() == 3
 

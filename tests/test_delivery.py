@@ -1,4 +1,4 @@
-"""Audits of the topics."""
+"""Audits of the topics. The broken messages are made up for these tests."""
 
 import random
 from datetime import timedelta

@@ -1,4 +1,4 @@
-"""The word lists, the byte fold, and the batch jobs that use them."""
+"""The word lists, the byte fold, and the batch jobs that use them. The texts are made up for these tests."""
 
 import random
 import sys

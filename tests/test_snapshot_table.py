@@ -1,15 +1,18 @@
 """Tables that change in one step, and upserts into them."""
 
 import random
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import table
 from tests.compare import rows_of, values_of
+from threadmill.jobs.compaction import compact
 from threadmill.jobs.upsert import upsert
 from threadmill.sources.files import ConcurrentWriteError, Journal
-from threadmill.sources.snapshot_table import Layout, SnapshotTable, folders_of
+from threadmill.sources.snapshot_table import Layout, Snapshot, SnapshotTable
 
 LAYOUT = Layout("key bigint, rank bigint, part string", partition_by=("part",), cluster_by=("key",))
 
@@ -19,6 +22,11 @@ def rows(spark):
     return lambda *values: table(spark, LAYOUT.schema, values)
 
 
+def unused_files(target):
+    paths = [Path(path) for path in target.unused_paths()]
+    return [file for path in paths for file in ([path] if path.is_file() else path.rglob("*.parquet"))]
+
+
 def test_a_journal_finds_its_latest_entry(spark, tmp_path):
     journal = Journal(spark, str(tmp_path))
     assert journal.latest() == (0, None)
@@ -67,16 +75,17 @@ def test_a_table_knows_its_layout(spark, rows, new_table):
         SnapshotTable(spark, target.path, Layout("key bigint")).read()
 
 
-def test_awkward_partition_values_survive_and_can_be_retired(rows, new_table):
+@pytest.mark.parametrize("locate", [Snapshot.files_of, Snapshot.folders_of])
+def test_awkward_partition_values_survive_and_can_be_retired(rows, new_table, locate):
     parts = [" en", "en ", "a/b", "50%", "a+b", "x=y", "{a,b}", "}", "*", "[", "007", "..", "_x", "null", "a:b", "a\\b"]
     target = new_table(LAYOUT)
     target.append(rows(*((key, 0, part) for key, part in enumerate(parts))))
     assert values_of(target.read(), "part") == sorted(parts)
     for parity, remaining in ((0, parts[1::2]), (1, [])):
         snapshot = target.snapshot()
-        snapshot.commit(retire=folders_of(snapshot.read_located().where(F.col("key") % 2 == parity)))
+        snapshot.commit(retire=locate(snapshot, snapshot.read_located().where(F.col("key") % 2 == parity)))
         assert values_of(target.read(), "part") == sorted(remaining)
-        assert len(target.unused_folders()) == len(parts) - len(remaining)
+        assert len(unused_files(target)) == len(parts) - len(remaining)
 
 
 def test_upserts_in_any_order_keep_each_keys_greatest_row(rows, new_table):
@@ -92,9 +101,15 @@ def test_upserts_in_any_order_keep_each_keys_greatest_row(rows, new_table):
     assert target.snapshot().version == version
 
 
-def test_an_upsert_rewrites_only_the_folders_that_lose_a_row(rows, new_table):
+def test_an_upsert_rewrites_only_the_files_that_lose_a_row(rows, new_table):
     target = new_table(LAYOUT)
-    upsert(target, rows((1, 1, "a"), (2, 1, "a"), (3, 1, "b"), (4, 1, "c")), ["key"], ["rank"])
+    first = rows((1, 1, "a"), (2, 1, "a"), (3, 1, "a"), (4, 1, "b")).coalesce(1)
+    target.snapshot().commit(add=target.stage(first, rows_per_file=2))
     upsert(target, rows((1, 2, "b"), (4, 0, "a")), ["key"], ["rank"])
-    assert rows_of(target.read()) == [(1, 2, "b"), (2, 1, "a"), (3, 1, "b"), (4, 1, "c")]
-    assert [folder.rsplit("/", 1)[1] for folder in target.unused_folders()] == ["part=a"]
+    expected = [(1, 2, "b"), (2, 1, "a"), (3, 1, "a"), (4, 1, "b")]
+    assert rows_of(target.read()) == expected
+    assert [values_of(pq.ParquetFile(file).read(), "key") for file in unused_files(target)] == [[1, 2]]
+
+    # The retired file still lies next to a live one, and mustn't come back with their folder.
+    compact(target)
+    assert rows_of(target.read()) == expected and len(target.read().inputFiles()) == 2

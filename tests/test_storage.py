@@ -4,6 +4,7 @@ import json
 import math
 from collections import Counter
 from contextlib import nullcontext
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from urllib.parse import unquote, urlparse
@@ -136,12 +137,13 @@ def test_compaction_yields_only_to_a_writer_of_the_same_folders(spark, fragmente
     assert fragmented.read().count() == (1 if overlapping else 607)
 
 
-def test_a_table_without_partitions_can_be_compacted(spark, new_table):
-    table = new_table(layouts.COMMENTS)
-    for key in range(3):
+@pytest.mark.parametrize(("file_format", "rows_per_file", "files"), [("parquet", 100, 1), ("json", 2, 2)])
+def test_a_table_without_partitions_can_be_compacted(spark, new_table, file_format, rows_per_file, files):
+    table = new_table(replace(layouts.COMMENTS, file_format=file_format))
+    for key in range(4):
         table.append(comments(spark, comment(key)))
-    compact(table)
-    assert len(files_of(table.read())) == 1 and values_of(table.read(), "id") == [0, 1, 2]
+    compact(table, rows_per_file)
+    assert len(files_of(table.read())) == files and values_of(table.read(), "id") == [0, 1, 2, 3]
 
 
 def test_an_interrupted_move_between_tiers_shows_each_row_once(spark, new_table):

@@ -1,4 +1,7 @@
-"""The streaming jobs across batches, restarts and replays. Every run here resumes from one checkpoint."""
+"""The streaming jobs across batches, restarts and replays. Every run here resumes from one checkpoint.
+
+The rude texts and broken messages are made up for these tests.
+"""
 
 import json
 import random
@@ -107,6 +110,15 @@ def test_a_start_at_latest_skips_only_the_first_backlog(spark, new_topic, settin
     assert rows_of(spark.read.parquet(report)) == [(0, 1, 1, "und", 2), (0, 2, 2, "und", 2)]
 
 
+def test_the_console_monitor_resumes_too(spark, new_topic, settings, send):
+    topic = new_topic()
+    for offset in range(2):
+        send(topic, message(offset, said(offset, "hi")))
+        queries = relay.monitor(spark, topic, settings)
+        wait_for(queries)
+        assert [progress["numInputRows"] for progress in queries[0].recentProgress] == [1]
+
+
 def test_the_scorer_sets_invalid_tasks_aside_and_goes_on(spark, new_topic, settings, send):
     tasks, results, rejects = new_topic(), new_topic(), new_topic()
     for offset in (0, 2):

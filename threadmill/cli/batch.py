@@ -186,9 +186,9 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 @command(path("--table", "any table that the jobs wrote"))
 def list_unused(spark: SparkSession, args: Namespace) -> None:
-    """Print the folders that a table no longer uses."""
-    for folder in SnapshotTable.open(spark, args.table).unused_folders():
-        print(folder)
+    """Print the files and folders that a table no longer uses."""
+    for unused in SnapshotTable.open(spark, args.table).unused_paths():
+        print(unused)
 
 
 @command(

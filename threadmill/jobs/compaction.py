@@ -4,18 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.sources.scratch import pin
-from threadmill.sources.snapshot_table import FILE, FOLDER, ROWS_PER_FILE, Snapshot, SnapshotTable, folders_of
+from threadmill.sources.snapshot_table import FILE, ROWS_PER_FILE, Snapshot, SnapshotTable
 
 
 def file_census(snapshot: Snapshot) -> DataFrame:
-    """Per partition: its `row_count`, `file_count`, `largest_file` in rows, and its `folders`."""
+    """Per partition: its `row_count`, `file_count`, `largest_file` in rows, and its `files`."""
     partition = snapshot.table.layout.partition_by
-    files = snapshot.read_located().groupBy(*partition, FOLDER, FILE).count()
+    files = snapshot.read_located().groupBy(*partition, FILE).count()
     return files.groupBy(*partition).agg(
         F.sum("count").alias("row_count"),
         F.count("*").alias("file_count"),
         F.max("count").alias("largest_file"),
-        F.collect_set(FOLDER).alias("folders"),
+        F.collect_list(FILE).alias("files"),
     )
 
 
@@ -31,22 +31,24 @@ def compact(table: SnapshotTable, rows_per_file: int = ROWS_PER_FILE) -> DataFra
     needed = F.ceil(F.col("row_count") / rows_per_file)
     untidy = census.where((F.col("file_count") >= 2 * needed) | (F.col("largest_file") > rows_per_file))
 
-    def folders_and_rows(partitions: DataFrame) -> tuple[list[str], int]:
-        folders = folders_of(partitions.select(F.explode("folders").alias(FOLDER)))
-        return folders, partitions.select(F.sum("row_count")).first()[0] if folders else 0
+    def paths_and_rows(partitions: DataFrame) -> tuple[list[str], int]:
+        paths = snapshot.folders_of(partitions.select(F.explode("files").alias(FILE)))
+        return paths, partitions.select(F.sum("row_count")).first()[0] if paths else 0
 
-    small, small_rows = folders_and_rows(untidy.where(needed == 1))
-    large, large_rows = folders_and_rows(untidy.where(needed > 1))
+    small, small_rows = paths_and_rows(untidy.where(needed == 1))
+    large, large_rows = paths_and_rows(untidy.where(needed > 1))
     staged = []
     if small:
-        staged += table.stage(table.read_folders(small).repartition(*partition or [1]), rows_per_file)
+        rows = table.read_paths(small)
+        staged += table.stage(rows.repartition(*partition) if partition else rows.repartition(1), rows_per_file)
     if large:
         # Tasks of two files' worth leave few part-filled files. The last sort key splits piles of copies.
-        rows = table.read_folders(large, F.xxhash64("_metadata.file_name", "_metadata.row_index").alias("_origin"))
+        within_file = "_metadata.row_index" if table.layout.file_format == "parquet" else "*"
+        rows = table.read_paths(large, F.xxhash64("_metadata.file_name", within_file).alias("_origin"))
         tasks = max(1, large_rows // (2 * rows_per_file))
         staged += table.stage(rows.repartitionByRange(tasks, *partition, *cluster, "_origin"), rows_per_file)
 
-    written = table.read_folders(staged).count()
+    written = table.read_paths(staged).count()
     if written != small_rows + large_rows:
         raise RuntimeError(f"compacting {table.path} wrote {written} of {small_rows + large_rows} rows")
     table.swap(small + large, staged)

@@ -16,7 +16,7 @@ from threadmill.operators.encoding import encode_comments
 from threadmill.operators.extraction import ID_WINDOW, after_cursor, high_water_mark, keyset_page, to_events, with_shard
 from threadmill.operators.scoring import DEFAULT_MODEL, Model, score
 from threadmill.sources.cursor import Cursor, SavedCursor
-from threadmill.sources.snapshot_table import SnapshotTable, folders_of
+from threadmill.sources.snapshot_table import SnapshotTable
 from threadmill.sources.topics import Topic
 
 
@@ -106,5 +106,5 @@ def backfill(
 
     shards = with_shard(comments).where(chosen).withColumn("text", text_or_empty("text"))
     snapshot = landed.snapshot()
-    replaced = folders_of(snapshot.read_located().where(chosen)) if snapshot.folders else []
+    replaced = snapshot.folders_of(snapshot.read_located().where(chosen)) if snapshot.paths else []
     snapshot.commit(add=landed.stage(landed.gather(shards)), retire=replaced)

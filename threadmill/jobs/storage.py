@@ -14,7 +14,7 @@ from threadmill.operators.relational import broadcast_if_small
 from threadmill.operators.results import current_results, enrich, with_processing_date
 from threadmill.schemas import POSITION, RESULT_COLUMNS, RESULT_KEY
 from threadmill.sources.scratch import pin
-from threadmill.sources.snapshot_table import FOLDER, SnapshotTable, folders_of
+from threadmill.sources.snapshot_table import FILE, SnapshotTable
 from threadmill.sources.topics import Topic
 
 # The latest result wins. On a tie one from a message beats one without a position, then the later message.
@@ -60,22 +60,22 @@ def lake_slice(lake: SnapshotTable, language: str, first_day: date, last_day: da
 
 
 def purge_deleted(changes: DataFrame, store: SnapshotTable, audit: SnapshotTable) -> None:
-    """Remove every result of a deleted comment, writing again only the folders that hold one.
+    """Remove every result of a deleted comment, writing again only the files that hold one.
 
     The store's `layouts.PURGE_AUDIT` table gets the ids and row counts first, under the version of
     the store that they are taken from. A retry replaces those entries and doesn't add to them.
     """
     snapshot = store.snapshot()
     deleted = broadcast_if_small(pin(deleted_ids(changes)))
-    doomed = pin(snapshot.read_located().join(deleted, "comment_id").groupBy("comment_id", FOLDER).count())
-    affected = folders_of(doomed)
+    doomed = pin(snapshot.read_located().join(deleted, "comment_id").groupBy("comment_id", FILE).count())
+    affected = snapshot.files_of(doomed)
     if not affected:
         return
 
     entries = doomed.groupBy("comment_id").agg(F.sum("count").alias("row_count"))
     log = audit.snapshot()
-    failed_attempt = folders_of(log.read_located().where(F.col("store_version") == snapshot.version))
+    failed_attempt = log.folders_of(log.read_located().where(F.col("store_version") == snapshot.version))
     log.commit(add=audit.stage(entries.withColumn("store_version", F.lit(snapshot.version))), retire=failed_attempt)
 
-    survivors = store.read_folders(affected).join(deleted, "comment_id", "left_anti")
+    survivors = store.read_paths(affected).join(deleted, "comment_id", "left_anti")
     store.swap(affected, store.stage(survivors))

@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 
 from threadmill.jobs.storage import copy_results
 from threadmill.operators.results import with_processing_date
-from threadmill.sources.snapshot_table import SnapshotTable, folders_of
+from threadmill.sources.snapshot_table import SnapshotTable
 
-# The cold table's note of the hot folders that it took over last.
+# The cold table's note of the hot paths that it took over last.
 _TAKEN_OVER = "taken_over"
 
 
 @dataclass(frozen=True)
 class TieredResults:
-    """Two tables of the same layout, partitioned by `dt`, that read as one."""
+    """Two tables of the same layout, partitioned by `dt`, that read as one.
+
+    Upserts into the hot tier don't look at the cold one, so `current_results` picks among both.
+    """
 
     hot: SnapshotTable
     cold: SnapshotTable
@@ -30,14 +33,15 @@ class TieredResults:
     def cool(self, cutoff: date) -> None:
         """Move the hot partitions from before `cutoff` to the cold tier.
 
-        The cold commit names the folders that it takes over. If the job stops before the hot tier
+        The cold commit names the paths that it takes over. If the job stops before the hot tier
         lets go of them, readers skip them and the next run finishes the move.
         """
         self._release_moved()
-        aged = folders_of(self.hot.snapshot().read_located().where(F.col("dt") < cutoff))
+        hot = self.hot.snapshot()
+        aged = hot.folders_of(hot.read_located().where(F.col("dt") < cutoff))
         if aged:
             cold = self.cold.snapshot()
-            cold.commit(add=self.cold.stage(self.hot.read_folders(aged)), properties={_TAKEN_OVER: aged})
+            cold.commit(add=self.cold.stage(self.hot.read_paths(aged)), properties={_TAKEN_OVER: aged})
             self._release_moved()
 
     def _release_moved(self) -> None:
@@ -47,5 +51,5 @@ class TieredResults:
     def read(self) -> DataFrame:
         """Every row once, with the `tier` that it was read from."""
         hot, cold = self.hot.snapshot(), self.cold.snapshot()
-        still_hot = self.hot.read_folders(hot.without(cold.properties.get(_TAKEN_OVER, ())))
+        still_hot = self.hot.read_paths(self.hot.subtract(hot.paths, cold.properties.get(_TAKEN_OVER, ())))
         return still_hot.withColumn("tier", F.lit("hot")).unionByName(cold.read().withColumn("tier", F.lit("cold")))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from threadmill.operators.relational import broadcast_if_small, latest, matching
 from threadmill.sources.scratch import pin
-from threadmill.sources.snapshot_table import FOLDER, SnapshotTable, folders_of
+from threadmill.sources.snapshot_table import FILE, SnapshotTable
 
 
 def upsert(
@@ -21,14 +21,14 @@ def upsert(
 
     The outcome doesn't depend on how rows are split over calls, and a repeated call changes nothing.
     Only the key columns of the table are searched, within the range of the first key, and only
-    folders that hold a superseded row are written again.
+    files that hold a superseded row are written again.
 
     `complete` adds costly columns to the winning rows after the last shuffle.
     """
     keys = list(keys)
     snapshot = table.snapshot()
     incoming = latest(rows, keys, order)
-    if not snapshot.folders:
+    if not snapshot.paths:
         snapshot.commit(add=table.stage(complete(table.cluster(incoming))))
         return
 
@@ -36,10 +36,10 @@ def upsert(
     held = matching(snapshot.read_located(), incoming.select(*keys))
     offers = incoming.select(*keys, F.struct(*order).alias("offered"))
     superseded = (F.col("offered") > F.struct(*order)).alias("superseded")
-    contests = broadcast_if_small(pin(held.join(offers, keys).select(*keys, FOLDER, superseded)))
+    contests = broadcast_if_small(pin(held.join(offers, keys).select(*keys, FILE, superseded)))
 
     winners = incoming.join(contests.where(~F.col("superseded")), keys, "left_anti")
-    stale = folders_of(contests.where("superseded"))
-    kept = table.read_folders(stale).join(contests.where("superseded"), keys, "left_anti")
+    stale = snapshot.files_of(contests.where("superseded"))
+    kept = table.read_paths(stale).join(contests.where("superseded"), keys, "left_anti")
     merged = kept.unionByName(complete(table.cluster(winners)), allowMissingColumns=True)
     snapshot.commit(add=table.stage(merged), retire=stale)

@@ -4,33 +4,54 @@ from threadmill import schemas
 from threadmill.sources.snapshot_table import Layout
 
 _POSITION = "msg_partition bigint, msg_offset bigint"
-_BY_COMMENT = ("comment_id",)
 
 COMMENTS = Layout(schemas.COMMENT)
 
 LANDED_COMMENTS = Layout(
-    "comment_id bigint, user_id bigint, text string, language string, created_at timestamp, "
-    "metadata string, run_no int"
+    "comment_id bigint, user_id bigint, text string, language string, created_at timestamp, metadata string, run_no int"
 )
 
-BACKFILL = Layout(f"{schemas.COMMENT}, shard_date date, id_window bigint", ("shard_date", "id_window"), ("id",))
+BACKFILL = Layout(
+    f"{schemas.COMMENT}, shard_date date, id_window bigint",
+    partition_by=("shard_date", "id_window"),
+    cluster_by=("id",),
+)
 
 # `layer` is `base` for the bulk of the rows and `recent` for changes that aren't folded into it yet.
-REPLICA = Layout(f"{schemas.COMMENT}, lsn bigint, deleted boolean, layer string", ("layer",))
+REPLICA = Layout(f"{schemas.COMMENT}, lsn bigint, deleted boolean, layer string", partition_by=("layer",))
+
+TASK_BATCHES = Layout(
+    "task_type string, window_start timestamp, batch_no int, "
+    "batch_items array<struct<comment_id bigint, text string>>, text_chars bigint"
+)
+
+REJECTED_BATCHES = Layout("batch_id bigint, received_at timestamp, reason string")
 
 SCORED_COMMENTS = Layout(f"{schemas.RESULT}, language string, task_type string")
 
+FEATURE_CACHE = Layout(
+    "text_digest binary, sentiment double, toxicity double, embedding array<float>, model_version string",
+    partition_by=("model_version",),
+)
+
 # The position is that of the message that a result came from, if any. It breaks ties in upserts.
-RESULT_STORE = Layout(f"{schemas.RESULT}, {_POSITION}, dt date", ("dt",), _BY_COMMENT, optional=schemas.POSITION)
+RESULT_STORE = Layout(
+    f"{schemas.RESULT}, {_POSITION}, dt date",
+    partition_by=("dt",),
+    cluster_by=("comment_id",),
+    optional=schemas.POSITION,
+)
 
 RESULT_LAKE = Layout(
     f"{schemas.RESULT}, task_type string, {_POSITION}, dt date, language string",
-    ("dt", "language"),
-    _BY_COMMENT,
+    partition_by=("dt", "language"),
+    cluster_by=("comment_id",),
     optional=("task_type", *schemas.POSITION),
 )
 
-SERVING = Layout(schemas.RESULT, ("model_version",), _BY_COMMENT)
+PURGE_AUDIT = Layout("comment_id bigint, row_count bigint, store_version bigint", partition_by=("store_version",))
+
+SERVING = Layout(schemas.RESULT, partition_by=("model_version",), cluster_by=("comment_id",))
 
 SEARCH_DOCUMENTS = Layout(
     "document_id string, comment_id bigint, model_version string, user_id bigint, text string, "
@@ -38,36 +59,27 @@ SEARCH_DOCUMENTS = Layout(
     file_format="json",
 )
 
-FEATURE_CACHE = Layout(
-    "text_digest binary, sentiment double, toxicity double, embedding array<float>, model_version string",
-    ("model_version",),
+TRACED_MESSAGES = Layout(
+    f"{_POSITION}, trace_id string, msg_time timestamp, day date",
+    partition_by=("day",),
+    cluster_by=("msg_time",),
 )
 
-PURGE_AUDIT = Layout("comment_id bigint, row_count bigint, store_version bigint", ("store_version",))
-
-TRACED_MESSAGES = Layout(f"{_POSITION}, trace_id string, msg_time timestamp, day date", ("day",), ("msg_time",))
-
 TOXIC_SESSIONS = Layout(
     "user_id bigint, started_at timestamp, ended_at timestamp, toxic_count bigint, is_burst boolean, day date",
-    ("is_burst", "day"),
-    ("user_id",),
+    partition_by=("is_burst", "day"),
+    cluster_by=("user_id",),
 )
 
 INGRESS_FIGURES = Layout(
-    "window_start timestamp, message_count bigint, value_bytes bigint, invalid_count bigint, day date", ("day",)
+    "window_start timestamp, message_count bigint, value_bytes bigint, invalid_count bigint, day date",
+    partition_by=("day",),
 )
 
 HOURLY_FIGURES = Layout(
     "model_version string, hour_start timestamp, result_count bigint, toxic_count bigint, "
     "mean_sentiment double, mean_toxicity double, month date",
-    ("month",),
-)
-
-TASK_BATCHES = Layout(
-    "task_type string, window_start timestamp, batch_no int, "
-    "batch_items array<struct<comment_id bigint, text string>>, text_chars bigint"
+    partition_by=("month",),
 )
 
-REJECTED_BATCHES = Layout("batch_id bigint, received_at timestamp, reason string")
-
 CLUSTER_CENTRES = Layout("cluster_id int, size bigint, centre array<double>")

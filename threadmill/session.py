@@ -6,8 +6,10 @@ from pyspark.sql import SparkSession
 
 START_SETTINGS = {
     "spark.ui.enabled": "false",
-    # Recording the Python call site of every expression triples the time that building a plan takes.
+    # Recording the Python call site of every expression slows down building the plans of each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Keeps generated code compiled from one micro-batch or query to the next. The default holds 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # Settings that suit the jobs. No result depends on them, so the cluster's own values win.

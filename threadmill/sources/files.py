@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from pathlib import PurePosixPath
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -35,11 +36,10 @@ class Folder:
         summary = self._fs.getContentSummary(self._root)
         return summary.getFileCount(), summary.getLength()
 
-    def glob(self, pattern: str) -> list[str]:
-        """The relative paths that match `pattern`, sorted."""
-        depth = pattern.count("/") + 1
-        matches = self._fs.globStatus(self._child(pattern)) or []
-        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+    def children(self, parent: str = ".") -> list[str]:
+        """The relative paths of what a folder in this one holds, sorted and without hidden files."""
+        names = (status.getPath().getName() for status in self._fs.listStatus(self._child(parent)))
+        return sorted(str(PurePosixPath(parent, name)) for name in names if not name.startswith(("_", ".")))
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

@@ -2,15 +2,17 @@
 
 Overwriting Parquet in place destroys the table when a job fails and shows readers half a write.
 Here each write goes to a new folder, `data/commit=<id>/<partition>/`, and a journal entry then
-names the folders that make up the table. Readers get the old list or the new one.
+names the folders and files that make up the table. Readers get the old list or the new one.
 
 Of two writers that start from the same version, the second to commit fails. Nothing is deleted:
-`unused_folders` lists what a retention policy may remove once running jobs have finished.
+`unused_paths` lists what a retention policy may remove once running jobs have finished.
 """
 
+import posixpath
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from pathlib import PurePosixPath
 from typing import Any
 from urllib.parse import unquote
 
@@ -22,8 +24,7 @@ from threadmill.sources.files import ConcurrentWriteError, Folder, Journal
 
 ROWS_PER_FILE = 1_000_000
 
-# The columns that `Snapshot.read_located` adds: the partition folder and the file that hold a row.
-FOLDER = "_folder"
+# The column that `Snapshot.read_located` adds: the file that holds a row.
 FILE = "_file"
 
 _COMMIT = "commit"
@@ -77,18 +78,18 @@ class SnapshotTable:
             return Snapshot(self, version, (), {})
         if _layout_of(entry) != self.layout:
             raise ValueError(f"{self.path} holds another kind of table: {_layout_of(entry)}")
-        return Snapshot(self, version, tuple(entry["folders"]), entry["properties"])
+        return Snapshot(self, version, tuple(entry["paths"]), entry["properties"])
 
     def read(self) -> DataFrame:
         """The current rows. Filters on partition columns prune folders."""
         return self.snapshot().read()
 
-    def read_folders(self, folders: Collection[str], *extra: Column) -> DataFrame:
-        """The rows of some folders. `extra` columns may use the file source's `_metadata`."""
+    def read_paths(self, paths: Collection[str], *extra: Column) -> DataFrame:
+        """The rows of some files and folders. `extra` columns may use the file source's `_metadata`."""
         reader = self.spark.read.format(self.layout.file_format).schema(f"{self.layout.schema}, {_COMMIT} string")
-        if folders:
+        if paths:
             reader = reader.option("basePath", f"{self.path}/data")
-        return reader.load([f"{self.path}/data/{folder}" for folder in folders]).select(*self._schema.names, *extra)
+        return reader.load([f"{self.path}/data/{path}" for path in paths]).select(*self._schema.names, *extra)
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows so that they make few files. A big partition is split by size, even if it is all copies."""
@@ -112,7 +113,7 @@ class SnapshotTable:
             rows = rows.sortWithinPartitions(*self.layout.partition_by, *self.layout.cluster_by)
         writer = rows.write.options(maxRecordsPerFile=rows_per_file, **_WRITE_OPTIONS)
         writer.save(f"{self.path}/data/{folder}", self.layout.file_format, partitionBy=list(self.layout.partition_by))
-        wrote_nothing = self.layout.partition_by and not self._data.glob(f"{folder}/*=*")
+        wrote_nothing = self.layout.partition_by and not self._data.children(folder)
         return [] if wrote_nothing else [folder]
 
     def append(self, rows: DataFrame, properties: Mapping[str, Any] | None = None) -> DataFrame:
@@ -120,34 +121,36 @@ class SnapshotTable:
         snapshot = self.snapshot()
         staged = self.stage(rows)
         snapshot.commit(add=staged, properties=properties)
-        return self.read_folders(staged)
+        return self.read_paths(staged)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
         snapshot = self.snapshot()
-        snapshot.commit(add=self.stage(rows), retire=snapshot.folders)
+        snapshot.commit(add=self.stage(rows), retire=snapshot.paths)
 
     def swap(self, old: Collection[str], new: Sequence[str]) -> None:
-        """Replace partition folders with a rewrite of them, unless another writer has retired one since."""
+        """Replace paths with a rewrite of them, unless another writer has changed one of them since."""
         snapshot = self.snapshot()
-        live = set(snapshot.folders)
-        if not all(folder in live or _commit_of(folder) in live for folder in old):
-            raise ConcurrentWriteError(f"some of the rewritten folders of {self.path} have been replaced")
+        live = set(snapshot.paths)
+        if any(path not in live and live.isdisjoint(_ancestors([path])) for path in old):
+            raise ConcurrentWriteError(f"some of the rewritten files of {self.path} have been replaced")
         snapshot.commit(add=new, retire=old)
 
-    def partition_folders(self, folders: Collection[str]) -> list[str]:
-        """The innermost folders at or below `folders`: one for each partition of each commit."""
-        found = []
-        for folder in folders:
-            levels = len(self.layout.partition_by) - folder.count("/")
-            found += self._data.glob(folder + "/*=*" * levels) if levels else [folder]
-        return found
+    def subtract(self, paths: Iterable[str], excluded: Collection[str]) -> list[str]:
+        """What lies in `paths` but not in `excluded`. A folder that loses a part is listed by its other parts."""
+        excluded, partial = set(excluded), _ancestors(excluded)
 
-    def unused_folders(self) -> list[str]:
-        """The paths that the table doesn't use: retired ones, and those of failed or running writes."""
-        on_disk = self.partition_folders(self._data.glob(f"{_COMMIT}=*"))
-        in_use = set(self.partition_folders(self.snapshot().folders))
-        return [f"{self.path}/data/{folder}" for folder in on_disk if folder not in in_use]
+        def remainder(path: str) -> list[str]:
+            if path in partial:
+                return [kept for child in self._data.children(path) for kept in remainder(child)]
+            return [] if path in excluded else [path]
+
+        return [kept for path in paths for kept in remainder(path)]
+
+    def unused_paths(self) -> list[str]:
+        """The files and folders that the table doesn't use: retired ones, and those of failed or running writes."""
+        on_disk = self._data.children() if self._data.exists() else []
+        return [f"{self.path}/data/{path}" for path in self.subtract(on_disk, self.snapshot().paths)]
 
 
 @dataclass(frozen=True)
@@ -156,47 +159,41 @@ class Snapshot:
 
     table: SnapshotTable
     version: int
-    folders: tuple[str, ...]
+    paths: tuple[str, ...]
     properties: Mapping[str, Any]
 
     def read(self) -> DataFrame:
         """The rows of this version, whatever is committed later."""
-        return self.table.read_folders(self.folders)
+        return self.table.read_paths(self.paths)
 
     def read_located(self) -> DataFrame:
-        """The rows with the columns `FOLDER`, for `folders_of`, and `FILE`."""
-        depth = len(self.table.layout.partition_by) + 1
-        folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -depth - 1), "/", depth)
-        return self.table.read_folders(self.folders, folder.alias(FOLDER), F.col("_metadata.file_name").alias(FILE))
-
-    def without(self, retired: Collection[str]) -> list[str]:
-        """This version's folders less some. A commit that loses a partition is listed by its other ones."""
-        retired = set(retired)
-        touched = {_commit_of(folder) for folder in retired} - retired
-        whole = [folder for folder in self.folders if folder not in touched]
-        split = self.table.partition_folders([folder for folder in self.folders if folder in touched])
-        return [folder for folder in whole + split if folder not in retired]
+        """The rows with the column `FILE`, for `files_of` and `folders_of`."""
+        depth = len(self.table.layout.partition_by) + 2
+        return self.table.read_paths(self.paths, F.substring_index("_metadata.file_path", "/", -depth).alias(FILE))
+
+    def files_of(self, located: DataFrame) -> list[str]:
+        """The files that hold some rows of `read_located`."""
+        return sorted(unquote(row[FILE]) for row in located.select(FILE).distinct().collect())
+
+    def folders_of(self, located: DataFrame) -> list[str]:
+        """The same for the rows of whole partitions, with one path for each folder that is still intact."""
+        listed = set(self.paths)
+        return sorted({file if file in listed else posixpath.dirname(file) for file in self.files_of(located)})
 
     def commit(
         self, add: Sequence[str] = (), retire: Collection[str] = (), properties: Mapping[str, Any] | None = None
     ) -> None:
         """Publish the next version. Fails if this one is no longer the latest; no change is no version."""
-        folders = (*self.without(retire), *add)
+        paths = (*self.table.subtract(self.paths, retire), *add)
         properties = {**self.properties, **(properties or {})}
-        if (folders, properties) != (self.folders, self.properties):
-            entry = {"layout": asdict(self.table.layout), "folders": folders, "properties": properties}
+        if (paths, properties) != (self.paths, self.properties):
+            entry = {"layout": asdict(self.table.layout), "paths": paths, "properties": properties}
             self.table.journal.append(entry, after=self.version)
 
 
-def _commit_of(folder: str) -> str:
-    return folder.partition("/")[0]
+def _ancestors(paths: Iterable[str]) -> set[str]:
+    return {str(parent) for path in paths for parent in PurePosixPath(path).parents}
 
 
 def _layout_of(entry: Mapping[str, Any]) -> Layout:
     return Layout(**{key: tuple(value) if isinstance(value, list) else value for key, value in entry["layout"].items()})
-
-
-def folders_of(located: DataFrame) -> list[str]:
-    """The folders that hold some rows of `read_located`. There are no more than the table has."""
-    distinct = located.select(FOLDER).dropna().distinct()
-    return sorted(unquote(row[FOLDER]) for row in distinct.collect())

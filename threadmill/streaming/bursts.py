@@ -1,7 +1,7 @@
 """Users who post several toxic comments in quick succession.
 
 Spark's session windows close for good at a watermark. Here a comment of any age may extend a
-session or join two, so sessions live in a table, and a batch rewrites the folders that it reaches.
+session or join two, so sessions live in a table, and a batch rewrites the files that it reaches.
 """
 
 from dataclasses import dataclass
@@ -15,7 +15,7 @@ from threadmill import schemas
 from threadmill.functions.times import micros, utc_date
 from threadmill.operators.sessions import SESSION_COLUMNS, SESSION_GAP, merge_spans, toxic_spans
 from threadmill.sources.scratch import pin
-from threadmill.sources.snapshot_table import Snapshot, SnapshotTable, folders_of
+from threadmill.sources.snapshot_table import Snapshot, SnapshotTable
 from threadmill.sources.topics import StreamSettings, follow_folder
 from threadmill.streaming.runtime import BatchMark, for_each_batch, start
 
@@ -38,22 +38,23 @@ class ToxicSessions:
         if mark.is_in(snapshot):
             return
         spans, reached = toxic_spans(comments, self.gap), []
-        if snapshot.folders:
+        if snapshot.paths:
             spans = pin(spans)
-            reached = self._folders_in_reach(snapshot, spans)
-        sessions = merge_spans(spans.unionByName(self.table.read_folders(reached).select(*SESSION_COLUMNS)), self.gap)
+            reached = self._files_in_reach(snapshot, spans)
+        sessions = merge_spans(spans.unionByName(self.table.read_paths(reached).select(*SESSION_COLUMNS)), self.gap)
         is_burst = F.col("toxic_count") >= self.min_comments
         filed = sessions.withColumns({"is_burst": is_burst, "day": utc_date("ended_at")})
         staged = self.table.stage(self.table.gather(filed))
         snapshot.commit(add=staged, retire=reached, properties=mark.as_properties())
 
-    def _folders_in_reach(self, snapshot: Snapshot, spans: DataFrame) -> list[str]:
-        """The folders with a session that one of the spans might touch."""
+    def _files_in_reach(self, snapshot: Snapshot, spans: DataFrame) -> list[str]:
+        """The files with a session that one of the spans might touch."""
         since = F.timestamp_micros(F.unix_micros(F.min("started_at")) - micros(self.gap))
         until = F.timestamp_micros(F.unix_micros(F.max("ended_at")) + micros(self.gap))
         recent = snapshot.read_located().where(F.col("day") >= spans.select(utc_date(since)).scalar())
         active = recent.join(spans.groupBy("user_id").agg(since.alias("since"), until.alias("until")), "user_id")
-        return folders_of(active.where((F.col("ended_at") >= F.col("since")) & (F.col("started_at") <= F.col("until"))))
+        overlaps = (F.col("ended_at") >= F.col("since")) & (F.col("started_at") <= F.col("until"))
+        return snapshot.files_of(active.where(overlaps))
 
 
 def watch_bursts(comments: str, sessions: ToxicSessions, settings: StreamSettings) -> list[StreamingQuery]:

@@ -16,7 +16,7 @@ from threadmill import layouts
 from threadmill.functions.times import micros, utc_date
 from threadmill.operators.delivery import CLOCK_TOLERANCE, RESULT_DEADLINE, answered, traced, unanswered
 from threadmill.sources.scratch import pin
-from threadmill.sources.snapshot_table import SnapshotTable, folders_of
+from threadmill.sources.snapshot_table import SnapshotTable
 from threadmill.sources.topics import StreamSettings, Topic
 from threadmill.streaming.runtime import BatchMark, for_each_batch, start
 
@@ -53,9 +53,9 @@ class OverdueLedger:
 
         nearby = _within_reach(batch)
         settled = []
-        if snapshot.folders:
-            settled = folders_of(answered(snapshot.read_located().where(nearby), new_answers))
-        open_requests = requests.unionByName(self.waiting.read_folders(settled))
+        if snapshot.paths:
+            settled = snapshot.files_of(answered(snapshot.read_located().where(nearby), new_answers))
+        open_requests = requests.unionByName(self.waiting.read_paths(settled))
         staged = self.waiting.stage(unanswered(open_requests, self.answers.read().where(nearby)))
         snapshot.commit(add=staged, retire=settled, properties=mark.as_properties())
 

@@ -50,7 +50,7 @@ class Replica:
         """Write both layers out as the new base. Readers see the same rows before and after."""
         snapshot = self.table.snapshot()
         staged = self.table.stage(_resolve(snapshot).withColumn("layer", F.lit("base")))
-        snapshot.commit(add=staged, retire=snapshot.folders, properties={_UNFOLDED: 0})
+        snapshot.commit(add=staged, retire=snapshot.paths, properties={_UNFOLDED: 0})
 
     def read(self) -> DataFrame:
         """The live comments, each with the `lsn` of its last change, or null if it has had none."""
