@@ -17,6 +17,9 @@ BACKSLASH_S = r"\\s+"
 # What separates tokens, as the inside of a character class: Unicode white space and U+001C to U+001F.
 SEPARATORS = r"\t-\r\x1c-\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
+# A run of letters, digits and combining marks, or one symbol.
+_WORD_OR_EMOJI = r"[\p{LD}\p{M}]+|\p{So}"
+
 
 def has_text(text: Column | str) -> Column:
     """False for empty text and text of only U+0020, null for null. Tabs and line breaks are text."""
@@ -80,7 +83,7 @@ def tokens(text: Column | str) -> Column:
 
 def words(text: Column | str) -> Column:
     """What learned models see of a text: its distinct runs of letters and digits, and its emoji, lowercased."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(text_or_empty(text)), F.lit(r"[\p{L}\p{M}\p{N}]+|\p{So}"), 0))
+    return F.array_distinct(F.regexp_extract_all(F.lower(text_or_empty(text)), F.lit(_WORD_OR_EMOJI), 0))
 
 
 def has_token(lowered: Column, word: str) -> Column:

@@ -1,4 +1,4 @@
-"""Training text models on examples of `(comment_id, text, target)`, and applying the saved versions."""
+"""Training text models on examples of `(comment_id, words, target)`, and applying the saved versions."""
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
@@ -38,19 +38,25 @@ def teacher_targets(results: DataFrame, model_version: str) -> DataFrame:
 
 def labelled_examples(events: DataFrame, targets: DataFrame) -> DataFrame:
     """The comments that have a target. They are pinned, because training reads them many times."""
-    return pin(events.select("comment_id", "text").join(targets, "comment_id"))
+    labelled = events.select("comment_id", "text").join(targets, "comment_id")
+    return pin(labelled.select("comment_id", words("text").alias("words"), "target"))
 
 
-def language_examples(events: DataFrame) -> DataFrame:
-    """Every comment with text, with the language that it declares, if any, as its target."""
+def declared_languages(events: DataFrame) -> DataFrame:
+    """Every comment with text, and the language that it declares, if any, as its `target`."""
     target = primary_language(F.col("language")).alias("target")
     return events.where(has_text("text")).select("comment_id", "text", target)
 
 
+def language_examples(events: DataFrame) -> DataFrame:
+    """The comments that declare a language. Each is split into words only once, so they aren't pinned."""
+    declared = declared_languages(events).where(F.col("target").isNotNull())
+    return declared.select("comment_id", words("text").alias("words"), "target")
+
+
 def train(learner: Learner, examples: DataFrame, store: ModelStore) -> ModelVersion:
     """Learn from the `train` examples, measure on the `test` ones, and save both as a new version."""
-    labelled = examples.where(F.col("target").isNotNull()).withColumn("words", words("text"))
-    training = labelled.where(~is_held_out())
+    training = examples.where(~is_held_out())
     count = training.count()
     if count:
         model = PipelineModel(learner.fit(training, count))
@@ -59,8 +65,8 @@ def train(learner: Learner, examples: DataFrame, store: ModelStore) -> ModelVers
 
     path = store.new_path()
     model.save(path)
-    quality = learner.quality(_apply(learner, model, labelled.where(is_held_out()))).first().asDict()
-    return store.publish(learner.kind, path, quality)
+    held_out = pin(_apply(learner, model, examples.where(is_held_out())).select("target", "estimate"))
+    return store.publish(learner.kind, path, learner.quality(held_out).first().asDict())
 
 
 def with_estimate(rows: DataFrame, version: ModelVersion) -> DataFrame:

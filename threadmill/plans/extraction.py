@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill import layouts
+from threadmill.functions.times import utc_date
 from threadmill.jobs import extraction as jobs
 from threadmill.operators import extraction
 from threadmill.operators.decoding import decode_events
@@ -82,7 +83,7 @@ def backfill_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     comments = scan_comments(spark, data_dir)
     landed = Workspace(spark, "backfill").table("comments", layouts.BACKFILL)
     jobs.backfill(comments, landed)
-    newest = landed.read().select(F.max("shard_date")).first()[0]
+    newest = comments.select(utc_date(F.max("created_at"))).first()[0]
     if newest is not None:
         jobs.backfill(comments, landed, dates=[newest])
     return extraction.shard_summary(landed.read())

@@ -85,8 +85,9 @@ def train_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_language_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn languages from the comments that declare one, and predict one for every comment with text."""
-    examples = training.language_examples(to_events(spark, data_dir, costly_rows=True))
-    detected = training.with_estimate(examples, training.train(LanguageClassifier(), examples, _new_store(spark)))
+    events = to_events(spark, data_dir, costly_rows=True)
+    version = training.train(LanguageClassifier(), training.language_examples(events), _new_store(spark))
+    detected = training.with_estimate(training.declared_languages(events), version)
     columns = detected.select("comment_id", training.role(), "target", "estimate")
     return columns.toDF("comment_id", "role", "declared", "predicted")
 
