@@ -78,16 +78,20 @@ def test_a_model_serves_only_the_feature_that_it_learned():
         with_learned(Model(), toxicity=ModelVersion(1, "language", "nowhere", {}))
 
 
-def examples(spark, target_type, rows):
+def labelled(spark, target_type, rows):
     return table(spark, f"comment_id bigint, text string, target {target_type}", rows)
 
 
+def examples(rows):
+    return training.labelled_examples(rows, rows.select("comment_id", "target").dropna())
+
+
 def test_versions_stay_loadable_and_held_out_labels_are_not_learned(spark, store):
     learner = VerdictClassifier()
     for rude in ("boo", "yay"):
         # The held-out comments say the opposite of the others.
         rows = [(key, word, (word == rude) != (key % 5 == 0)) for key, word in enumerate(["boo", "yay"] * 30)]
-        training.train(learner, examples(spark, "boolean", rows), store)
+        training.train(learner, examples(labelled(spark, "boolean", rows)), store)
 
     probe = table(spark, "text string", [("BOO!",)])
     first, latest = (training.with_estimate(probe, store.version(number)).first()["estimate"] for number in (1, None))
@@ -110,8 +114,8 @@ def test_versions_stay_loadable_and_held_out_labels_are_not_learned(spark, store
     ],
 )
 def test_one_example_or_none_gives_a_constant_model(spark, store, learner, target_type, only_target, estimate):
-    rows = examples(spark, target_type, [(1, None, only_target), (2, "unseen words", None)])
-    version = training.train(learner, rows, store)
+    rows = labelled(spark, target_type, [(1, None, only_target), (2, "unseen words", None)])
+    version = training.train(learner, examples(rows), store)
     assert values_of(training.with_estimate(rows, version), "estimate") == [estimate] * 2
 
 
