@@ -36,6 +36,11 @@ def values_of(result, column):
     return [value for (value,) in rows_of(result, column)]
 
 
+def plan_of(rows):
+    """The plan as it has run, or would start to."""
+    return rows._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
+
+
 def assert_same_rows(actual, expected, json_columns=()):
     """Equal column names and equal rows in any order, up to rounding and the spelling of JSON."""
     actual, expected = (side if isinstance(side, pa.Table) else side.toArrow() for side in (actual, expected))

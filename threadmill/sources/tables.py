@@ -29,8 +29,8 @@ def spread(rows: DataFrame, path: str) -> DataFrame:
     tasks = min(cores, size // _WORTH_A_TASK)
     if tasks <= max(files, size // _SMALLEST_SPLIT):
         return rows
-    # The first two columns of every table tell its rows apart.
-    return rows.repartition(tasks, *rows.columns[:2])
+    # A row's place in its file is the same in every attempt, and differs even between copies.
+    return rows.repartition(tasks, "_metadata.row_index")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, costly_rows: bool = False) -> DataFrame:
