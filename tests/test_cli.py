@@ -2,6 +2,8 @@
 
 import json
 import math
+import re
+from pathlib import Path
 
 import pytest
 
@@ -10,6 +12,7 @@ from tests.builders import NOON, at, change, changes, comment, comments, numbere
 from tests.compare import assert_same_rows, rows_of, values_of
 from threadmill import schemas
 from threadmill.cli import build_parser, main
+from threadmill.plans.catalog import QUERIES
 from threadmill.sources.snapshot_table import SnapshotTable
 from threadmill.sources.topics import FolderTopic
 from threadmill.streaming.overdue import OverdueLedger
@@ -55,6 +58,13 @@ def test_a_missing_option_is_a_usage_error(capsys):
     assert "--raw, --cursor" in capsys.readouterr().err
 
 
+def test_the_documentation_names_every_command_and_query():
+    root = Path(__file__).parents[1]
+    assert re.findall(r"^\| `(\w+)`", (root / "docs/queries.md").read_text(), re.MULTILINE) == list(QUERIES)
+    commands = re.findall(r"^    (\S+)", build_parser().format_help(), re.MULTILINE)
+    assert "extract" in commands and set(commands) <= set(re.findall(r"`([\w-]+)`", (root / "README.md").read_text()))
+
+
 def test_three_ways_from_comments_to_results_agree(here):
     here.run("extract --comments @comments --raw @raw --cursor @cursor --page-size 3")
     here.run("clean-route --raw @raw --cleaned @cleaned --tasks @tasks --keep-metadata --checkpoint @c1")

@@ -14,7 +14,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="threadmill", description=threadmill.__doc__)
     subparsers = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
     for run, options in (*batch.command.registered, *streams.command.registered, *models.command.registered):
-        subparser = subparsers.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
+        name, summary = run.__name__.replace("_", "-"), run.__doc__
+        subparser = subparsers.add_parser(name, help=summary.replace("%", "%%"), description=summary)
         subparser.set_defaults(run=run)
         for option in options:
             subparser.add_argument(option.flag, **option.settings)

@@ -2,12 +2,12 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from threadmill.functions.times import DASHBOARD_WINDOW, floor_time, micros, micros_between
 from threadmill.operators.dashboards import log_lines, readings
-from threadmill.operators.sequences import Ordering, with_runs, with_trailing
+from threadmill.operators.sequences import Ordering, with_row_index, with_runs, with_trailing
 
 ERROR_PERCENT = 1.0
 WINDOW_STEP = timedelta(minutes=1)
@@ -39,12 +39,14 @@ def lag_alerts(samples: DataFrame, threshold: int = 10_000, hold: timedelta = ti
 def batch_delay_alerts(logs: DataFrame, history: int = 10, factor: float = 2.0) -> DataFrame:
     """Batches that took over `factor` times the mean of their query's previous `history` batches."""
 
-    def baseline(order: WindowSpec) -> dict:
+    def baseline(order: WindowSpec) -> dict[str, Column]:
         previous = order.rowsBetween(-history, -1)
         return {"baseline_ms": F.when(F.count("*").over(previous) == history, F.avg("latency_ms").over(previous))}
 
     lines = log_lines(logs.where(F.col("latency_ms").isNotNull()), "processor", "instance_name", "latency_ms")
-    compared = with_trailing(lines, Ordering.by_time(["instance_name"], "logged_at", "log_id"), history, baseline)
+    # Any number of lines may share an instant, so they are cut into blocks by number and not by time.
+    numbered = with_row_index(lines, ["instance_name"], ["logged_at", "log_id"], "line_no")
+    compared = with_trailing(numbered, Ordering.by_number(["instance_name"], "line_no"), history, baseline)
     slow = compared.where(F.col("latency_ms") > factor * F.col("baseline_ms"))
     return slow.select("log_id", "instance_name", "logged_at", "latency_ms", "baseline_ms")
 

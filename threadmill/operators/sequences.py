@@ -33,9 +33,9 @@ class Ordering:
     block: Column
 
     @classmethod
-    def by_time(cls, keys: Sequence[str], time: str, *tie_breakers: str) -> "Ordering":
+    def by_time(cls, keys: Sequence[str], time: str) -> "Ordering":
         """In order of a timestamp, in blocks of five minutes."""
-        return cls(keys, (time, *tie_breakers), floor_time(time, DASHBOARD_WINDOW))
+        return cls(keys, (time,), floor_time(time, DASHBOARD_WINDOW))
 
     @classmethod
     def by_number(cls, keys: Sequence[str], number: str, block_bits: int = 16) -> "Ordering":

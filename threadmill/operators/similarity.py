@@ -45,6 +45,9 @@ def _matcher(count: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
             rows, columns = np.nonzero(cosines >= np.partition(cosines, cut)[:, [cut]] - 10.0**-TIE_DECIMALS)
             others = query_ids[rows] != member_ids[columns]
             rows, columns = rows[others], columns[others]
+            best_first = np.lexsort((member_ids[columns], -cosines[rows, columns].round(TIE_DECIMALS), rows))
+            winners = best_first[np.arange(len(rows)) - rows.searchsorted(rows) < count]
+            rows, columns = rows[winners], columns[winners]
             found = cosines[rows, columns]
         return pa.table(
             {
