@@ -41,6 +41,15 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._child(parent)))
         return sorted(str(PurePosixPath(parent, name)) for name in names if not name.startswith(("_", ".")))
 
+    def remove(self, name: str) -> None:
+        """Delete a file or folder that the caller has written in this one."""
+        self._fs.delete(self._child(name), True)
+        self._fs.cancelDeleteOnExit(self._child(name))
+
+    def remove_at_exit(self, name: str) -> None:
+        """The same, once the application ends."""
+        self._fs.deleteOnExit(self._child(name))
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._child(name))

@@ -3,9 +3,23 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from threadmill.sources.files import Folder
+
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Small row groups, measured from the first row on, keep memory flat even where a row holds megabytes.
+_PARQUET_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
+    "parquet.block.size": 8 << 20,
+    "parquet.page.size.row.check.min": 1,
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may lack one; it gets a temporary one."""
@@ -29,3 +43,50 @@ def pin(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+class Scratch:
+    """The intermediate tables of one job. They cut its lineage, and outlive any executor.
+
+    A table is removed when it is released, when a `with` block around this object ends, or at the latest with the
+    application. Nothing else is ever removed.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark = spark
+        self._purpose = purpose
+        self._root = shared_folder(spark)
+        self._folder = Folder(spark, self._root)
+        self._names: dict[DataFrame, str] = {}
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` now, and return them as read from the shared folder."""
+        name = f"{self._purpose}-{uuid.uuid4().hex}"
+        with _dropping_shuffle_files(rows.sparkSession):
+            rows.write.options(**_PARQUET_OPTIONS).parquet(f"{self._root}/{name}")
+        self._folder.remove_at_exit(name)
+        table = self._spark.read.schema(rows.schema).parquet(f"{self._root}/{name}")
+        self._names[table] = name
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that `keep` returned and that nothing will read again."""
+        for table in tables:
+            self._folder.remove(self._names.pop(table))
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release(*self._names)
+
+
+@contextmanager
+def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Free the shuffle files of a query when it ends, and not at some later garbage collection."""
+    before = spark.conf.get(_DROP_SHUFFLE_FILES)
+    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_DROP_SHUFFLE_FILES, before)
