@@ -20,9 +20,9 @@ from threadmill.sources.tables import read_table
 MID_IMPORT = Cursor(datetime(2026, 5, 2, 12, tzinfo=UTC), 3_001_000_000)
 
 
-def scan_comments(spark: SparkSession, data_dir: str, costly_rows: bool = False) -> DataFrame:
+def scan_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six columns of the comments table, with their declared types."""
-    return read_table(spark, data_dir, "source_comments", costly_rows)
+    return read_table(spark, data_dir, "source_comments")
 
 
 def after_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,9 +30,9 @@ def after_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.after_cursor(scan_comments(spark, data_dir))
 
 
-def to_events(spark: SparkSession, data_dir: str, costly_rows: bool = False) -> DataFrame:
+def to_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every comment as the event that is published for it, with defaults in place of missing values."""
-    return extraction.to_events(scan_comments(spark, data_dir, costly_rows))
+    return extraction.to_events(scan_comments(spark, data_dir))
 
 
 def keyset_page(spark: SparkSession, data_dir: str, cursor: Cursor = MID_IMPORT) -> DataFrame:
@@ -53,7 +53,7 @@ def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_publish_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the extractor over the table and return the messages that it published, decoded."""
     work = Workspace(spark, "extract")
-    comments, raw = scan_comments(spark, data_dir, costly_rows=True), work.topic("raw")
+    comments, raw = scan_comments(spark, data_dir), work.topic("raw")
     jobs.publish_new_comments(comments, raw, SavedCursor(spark, work.path("cursor")))
     published = decode_events(raw.read(spark).select("msg_key", "msg_value").distinct())
     fields = ("comment_id", "msg_key", "user_id", "text", "language", "created_at", "metadata")
@@ -73,7 +73,7 @@ def comments_to_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract, clean, route and score the table in one job, and return the results that it wrote."""
     work = Workspace(spark, "extract-and-score")
     output = work.table("results", layouts.SCORED_COMMENTS)
-    comments = scan_comments(spark, data_dir, costly_rows=True)
+    comments = scan_comments(spark, data_dir)
     jobs.score_new_comments(comments, output, SavedCursor(spark, work.path("cursor")))
     return output.read().select("comment_id", "language", "task_type", *FEATURES, "model_version", "processed_at")
 

@@ -57,7 +57,7 @@ def _new_store(spark: SparkSession) -> ModelStore:
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return to_events(spark, data_dir, costly_rows=True).select("comment_id", "text")
+    return to_events(spark, data_dir).select("comment_id", "text")
 
 
 def _train_and_apply(learner: Learner, texts: DataFrame, targets: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def train_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_language_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn languages from the comments that declare one, and predict one for every comment with text."""
-    events = to_events(spark, data_dir, costly_rows=True)
+    events = to_events(spark, data_dir)
     version = training.train(LanguageClassifier(), training.language_examples(events), _new_store(spark))
     detected = training.with_estimate(training.declared_languages(events), version)
     columns = detected.select("comment_id", training.role(), "target", "estimate")

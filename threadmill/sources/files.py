@@ -31,11 +31,6 @@ class Folder:
         """Whether the path is a single file after all."""
         return self._fs.isFile(self._root)
 
-    def extent(self) -> tuple[int, int]:
-        """The number of files at any depth, and their size in bytes."""
-        summary = self._fs.getContentSummary(self._root)
-        return summary.getFileCount(), summary.getLength()
-
     def children(self, parent: str = ".") -> list[str]:
         """The relative paths of what a folder in this one holds, sorted and without hidden files."""
         names = (status.getPath().getName() for status in self._fs.listStatus(self._child(parent)))

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from threadmill import schemas
 from threadmill.sources.files import Folder, Journal
-from threadmill.sources.tables import spread, stream_files
+from threadmill.sources.tables import stream_files
 
 Offsets = Mapping[int, int]
 
@@ -79,7 +79,7 @@ class FolderTopic:
             messages = messages.where(F.col("msg_offset") >= _own_offset(start))
         if end is not None:
             messages = messages.where(F.coalesce(F.col("msg_offset") < _own_offset(end), F.lit(True)))
-        return spread(messages, self.path)
+        return messages
 
     def read_stream(self, spark: SparkSession, settings: StreamSettings) -> DataFrame:
         return follow_folder(spark, self.path, schemas.MESSAGE, settings)
@@ -167,7 +167,7 @@ def follow_folder(spark: SparkSession, path: str, schema: str, settings: StreamS
     """Stream a folder of Parquet files. A start at `latest` skips the files of the first run for good."""
     rows = stream_files(spark, path, schema, settings.limit)
     if settings.start == "earliest":
-        return spread(rows, path)
+        return rows
     modified = F.unix_micros("_metadata.file_modification_time")
     journal = Journal(spark, f"{settings.checkpoint}/skipped")
     version, skipped = journal.latest()
@@ -175,7 +175,7 @@ def follow_folder(spark: SparkSession, path: str, schema: str, settings: StreamS
         newest = spark.read.schema(schema).parquet(path).select(F.max(modified)).first()[0]
         skipped = {**(skipped or {}), path: newest or 0}
         journal.append(skipped, after=version)
-    return spread(rows.where(modified > skipped[path]), path)
+    return rows.where(modified > skipped[path])
 
 
 def _own_offset(offsets: Offsets) -> Column:
