@@ -9,6 +9,7 @@ from tests import brute_force
 from tests.builders import table
 from tests.compare import rows_of, run_sql, values_of
 from threadmill.models import training
+from threadmill.models.convergence import ConvergenceWarning
 from threadmill.models.learners import LanguageClassifier, ScoreRegressor, VerdictClassifier
 from threadmill.models.serving import with_learned
 from threadmill.models.store import ModelStore, ModelVersion
@@ -119,6 +120,38 @@ def test_one_example_or_none_gives_a_constant_model(spark, store, learner, targe
     assert values_of(training.with_estimate(rows, version), "estimate") == [estimate] * 2
 
 
+def test_every_declared_language_is_learned(spark, store):
+    rows = labelled(spark, "string", [(key, f"common own{key % 251}", f"l{key % 251}") for key in range(1004)])
+    version = training.train(LanguageClassifier(), examples(rows), store)
+    assert version.quality.items() >= {"languages": 251, "accuracy": 1.0}.items()
+
+
+def crowd_of_words():
+    """Rows in which 140,000 words occur twice each, once with either verdict."""
+    texts = [" ".join(f"w{number}" for number in range(first, first + 7000)) for first in range(0, 140_000, 7000)]
+    return [(5 * key + 1, text, key < len(texts)) for key, text in enumerate(texts * 2)]
+
+
+def test_the_rarest_word_still_moves_a_score(spark, store):
+    rare = " ".join(f"rare{number}" for number in range(9))
+    rows = labelled(spark, "boolean", [*crowd_of_words(), (2, rare, True)])
+    version = training.train(VerdictClassifier(), examples(rows), store)
+    estimates = dict(rows_of(training.with_estimate(table(spark, "text string", [(rare,), ("",)]), version)))
+    assert estimates[rare] > estimates[""] and version.quality["converged"]
+
+
+def test_the_rarest_word_of_any_comment_gets_an_embedding(spark, store):
+    rows = labelled(spark, "boolean", [*crowd_of_words(), (5, "rare", None)])
+    embedded = with_learned_embedding(rows.where("comment_id = 5"), train_embeddings(rows, store, size=2))
+    assert np.linalg.norm(embedded.first()["embedding"]) == pytest.approx(1)
+
+
+def test_a_fit_that_runs_out_of_passes_says_so(spark, store):
+    rows = labelled(spark, "boolean", [(key, f"a{key % 7} b{key % 3}", key % 7 < 2) for key in range(60)])
+    with pytest.warns(ConvergenceWarning):
+        assert not training.train(VerdictClassifier(max_passes=1), examples(rows), store).quality["converged"]
+
+
 def test_learned_embeddings_bring_a_topics_words_together(spark, store):
     draw = random.Random(9)
     topics = [[f"{topic}{number}" for number in range(20)] for topic in "abcd"]
@@ -134,12 +167,12 @@ def test_learned_embeddings_bring_a_topics_words_together(spark, store):
 
 
 def test_embeddings_can_be_trained_on_no_words(spark, store):
-    blank = table(spark, "comment_id bigint, text string", [(1, None), (5, "held out")])
+    blank = table(spark, "comment_id bigint, text string", [(1, None), (5, "?!")])
     embedded = with_learned_embedding(blank, train_embeddings(blank, store, size=2))
     assert values_of(embedded, "embedding") == [[0.0, 0.0]] * 2
 
 
-def test_held_out_comments_embed_next_to_their_own_language(spark, data_dir):
+def test_comments_embed_next_to_their_own_language(spark, data_dir):
     embedded = models.train_text_embeddings(spark, data_dir).toArrow().to_pandas()
     assert sorted(embedded["comment_id"]) == values_of(run_sql("SELECT id FROM source_comments", data_dir), "id")
     rows = embedded.merge(run_sql(models_sql.LANGUAGE_TARGETS, data_dir).to_pandas()).drop_duplicates("text")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions.vectors import squared_distance
+from threadmill.models.convergence import check_convergence
 from threadmill.sources.scratch import pin
 from threadmill.sources.snapshot_table import SnapshotTable
 
@@ -17,18 +18,23 @@ SETTLED = 0.003
 MAX_PASSES = 100
 
 
-def cluster(vectors: DataFrame, centres: SnapshotTable, clusters: int = 16, seed: int = 0) -> DataFrame:
+def cluster(
+    vectors: DataFrame, centres: SnapshotTable, clusters: int = 16, seed: int = 0, max_passes: int = MAX_PASSES
+) -> DataFrame:
     """Give each `(comment_id, embedding)` a k-means `cluster_id` and its `squared_distance` to the centre.
 
     The centres, which are the exact means of their members, replace a `layouts.CLUSTER_CENTRES` table.
+    If they still move after `max_passes`, there is a `ConvergenceWarning`.
     """
     points = pin(vectors.select("comment_id", "embedding")).withColumn("features", array_to_vector(F.col("embedding")))
     if points.isEmpty():
         members = points.withColumn("cluster_id", F.lit(0))
     else:
         spread = math.sqrt(points.select(Summarizer.variance(F.col("features"))).first()[0].toArray().sum())
-        k_means = KMeans(k=clusters, predictionCol="cluster_id", tol=SETTLED * spread, maxIter=MAX_PASSES, seed=seed)
-        members = k_means.fit(points).transform(points)
+        k_means = KMeans(k=clusters, predictionCol="cluster_id", tol=SETTLED * spread, maxIter=max_passes, seed=seed)
+        model = k_means.fit(points)
+        check_convergence("the centres", model.summary.numIter, max_passes)
+        members = model.transform(points)
 
     mean = vector_to_array(Summarizer.mean(F.col("features")))
     centres.replace(members.groupBy("cluster_id").agg(F.count("*").alias("size"), mean.alias("centre")))

@@ -1,98 +1,110 @@
-"""Linear models over the words of a text. Their size is bounded, however large the data."""
+"""Linear models over the words of a text. Every word and every language of the examples counts."""
 
 import math
 from abc import ABC, abstractmethod
+from dataclasses import dataclass
+from typing import Any, ClassVar
 
-from pyspark.ml import Estimator, Transformer
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import CountVectorizer, HashingTF, IndexToString, StringIndexerModel
+from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadmill.functions.text import digest
+from threadmill.models.convergence import check_convergence
 from threadmill.operators.evaluation import ranking_quality
+from threadmill.sources.scratch import cached
 
-# The most features of a model.
-MAX_FEATURES = 1 << 17
-MAX_PASSES = 30
+# A regression hashes the words into so many features, which bounds its size.
+FEATURES = 1 << 17
+MAX_PASSES = 100
 # A pass sends a whole gradient back from every task, which fewer examples than this aren't worth.
 EXAMPLES_PER_TASK = 4000
 
 
-def _fit_on_vocabulary(regression: Estimator, examples: DataFrame, count: int) -> list[Transformer]:
-    """Fit a regression on which of the commonest words a text holds."""
-    examples = examples.coalesce(math.ceil(count / EXAMPLES_PER_TASK))
-    vectorizer = CountVectorizer(inputCol="words", outputCol="features", vocabSize=MAX_FEATURES, binary=True)
-    # The empty word is in no text, but keeps the vocabulary from being empty.
-    vocabulary = vectorizer.fit(examples.select(F.array_append("words", "").alias("words")))
-    return [vocabulary, regression.fit(vocabulary.transform(examples))]
-
-
 class Learner(ABC):
     """One way to learn a `target` from `words`."""
 
     # The name under which its models are stored.
-    kind: str
-    # The SQL for the estimate of a model that had no examples.
-    uninformed: str
+    kind: ClassVar[str]
 
     @abstractmethod
-    def fit(self, examples: DataFrame, count: int) -> list[Transformer]:
-        """The stages that are learned from `count` examples, of which there is at least one."""
+    def fit(self, examples: DataFrame, path: str) -> dict[str, Any]:
+        """Save a model of the examples, of which there may be none, and return what is worth recording of the fit."""
 
     @abstractmethod
-    def estimate(self) -> Column:
-        """The estimate, from the columns that those stages add."""
+    def with_estimate(self, rows: DataFrame, path: str) -> DataFrame:
+        """Add the `estimate` of the model that was saved at `path`."""
 
     @abstractmethod
     def quality(self, held_out: DataFrame) -> DataFrame:
         """One row that compares `estimate` with `target`."""
 
 
-class VerdictClassifier(Learner):
+@dataclass(frozen=True)
+class _Regression(Learner):
+    """A regression on hashed words. Without examples it estimates 0.5.
+
+    The `penalty` weighs as much as that many examples, so it fades as they grow in number.
+    """
+
+    penalty: float
+    max_passes: int = MAX_PASSES
+
+    def fit(self, examples: DataFrame, path: str) -> dict[str, Any]:
+        count = examples.count()
+        if not count:
+            PipelineModel([SQLTransformer(statement="SELECT *, 0.5D AS estimate FROM __THIS__")]).save(path)
+            return {}
+        hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=FEATURES, binary=True)
+        labelled = examples.withColumn("label", F.col("target").cast("double"))
+        labelled = hasher.transform(labelled.coalesce(math.ceil(count / EXAMPLES_PER_TASK)))
+        model = self._estimator(labelled, count).fit(labelled)
+        PipelineModel([hasher, model]).save(path)
+        return check_convergence(f"the {self.kind} model", model.summary.totalIterations, self.max_passes)
+
+    def with_estimate(self, rows: DataFrame, path: str) -> DataFrame:
+        output = PipelineModel.load(path).transform(rows)
+        estimate = F.col("estimate") if "estimate" in output.columns else self._estimate()
+        return output.select(*rows.columns, estimate.alias("estimate"))
+
+    @abstractmethod
+    def _estimator(self, examples: DataFrame, count: int) -> Estimator:
+        """What to fit to `count` examples with `features` and a `label`."""
+
+    @abstractmethod
+    def _estimate(self) -> Column:
+        """The estimate, from the columns that the fitted model adds."""
+
+
+@dataclass(frozen=True)
+class VerdictClassifier(_Regression):
     """Logistic regression for the probability of a yes-or-no verdict."""
 
     kind = "verdict"
-    uninformed = "0.5D"
-    # The penalty weighs as much as this many examples, so it fades as they grow in number.
-    penalty = 3.0
+    penalty: float = 3.0
+
+    def quality(self, held_out: DataFrame) -> DataFrame:
+        return ranking_quality(held_out, [], "estimate", "target")
 
-    def fit(self, examples: DataFrame, count: int) -> list[Transformer]:
-        regression = LogisticRegression(
-            family="binomial", regParam=self.penalty / count, standardization=False, maxIter=MAX_PASSES, tol=1e-4
+    def _estimator(self, examples: DataFrame, count: int) -> Estimator:
+        return LogisticRegression(
+            family="binomial", regParam=self.penalty / count, standardization=False, maxIter=self.max_passes, tol=1e-4
         )
-        return _fit_on_vocabulary(regression, examples.withColumn("label", F.col("target").cast("double")), count)
 
-    def estimate(self) -> Column:
+    def _estimate(self) -> Column:
         return vector_to_array(F.col("probability"))[1]
 
-    def quality(self, held_out: DataFrame) -> DataFrame:
-        return ranking_quality(held_out, [], "estimate", "target")
 
-
-class ScoreRegressor(Learner):
+@dataclass(frozen=True)
+class ScoreRegressor(_Regression):
     """Ridge regression for a score from 0 to 1."""
 
     kind = "score"
-    uninformed = "0.5D"
-    penalty = 10.0
-
-    def fit(self, examples: DataFrame, count: int) -> list[Transformer]:
-        # MLlib divides the penalty by the spread of the targets, which is undone here.
-        spread = examples.select(F.stddev_pop("target")).first()[0]
-        regression = LinearRegression(
-            labelCol="target",
-            regParam=self.penalty * spread / count,
-            standardization=False,
-            solver="l-bfgs",
-            maxIter=MAX_PASSES,
-            tol=1e-4,
-        )
-        return _fit_on_vocabulary(regression, examples, count)
-
-    def estimate(self) -> Column:
-        return F.least(F.greatest("prediction", F.lit(0.0)), F.lit(1.0))
+    penalty: float = 10.0
 
     def quality(self, held_out: DataFrame) -> DataFrame:
         return held_out.select(
@@ -101,29 +113,61 @@ class ScoreRegressor(Learner):
             F.var_pop("target").alias("target_variance"),
         )
 
+    def _estimator(self, examples: DataFrame, count: int) -> Estimator:
+        # MLlib divides the penalty by the spread of the targets, which is undone here.
+        penalty = self.penalty * examples.select(F.stddev_pop("label")).first()[0]
+        return LinearRegression(
+            regParam=penalty / count, standardization=False, solver="l-bfgs", maxIter=self.max_passes, tol=1e-4
+        )
+
+    def _estimate(self) -> Column:
+        return F.least(F.greatest("prediction", F.lit(0.0)), F.lit(1.0))
 
-class LanguageClassifier(Learner):
-    """Naive Bayes for a language code. It takes one pass, and a share of wrong codes barely moves it."""
 
-    kind = "language"
-    uninformed = "CAST(NULL AS STRING)"
-    # Declared codes are free text. Knowing only the commonest bounds the model at 200 MB.
-    max_languages = 200
+@dataclass(frozen=True)
+class LanguageClassifier(Learner):
+    """Naive Bayes for a language code. It takes one pass, and a share of wrong codes barely moves it.
 
-    def fit(self, examples: DataFrame, count: int) -> list[Transformer]:
-        commonest = examples.groupBy("target").count().orderBy(F.desc("count"), "target").limit(self.max_languages)
-        codes = [row["target"] for row in commonest.collect()]
-        numbering = StringIndexerModel.from_labels(codes, inputCol="target", outputCol="label", handleInvalid="skip")
-        hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=MAX_FEATURES, binary=True)
-        bayes = NaiveBayes(smoothing=0.01).fit(hasher.transform(numbering.transform(examples)))
-        return [hasher, bayes, IndexToString(inputCol="prediction", outputCol="code", labels=codes)]
+    Declared codes are free text, so the model is a table with a row for each word of each language, and is applied
+    to a table by a join. A text gets the likeliest of the languages that know any of its words, or else the commonest.
+    """
 
-    def estimate(self) -> Column:
-        return F.col("code")
+    kind = "language"
+    smoothing: float = 0.01
+
+    def fit(self, examples: DataFrame, path: str) -> dict[str, Any]:
+        # The empty word is in no text. Added to each, it counts a language's examples.
+        occurrences = examples.select("target", F.explode(F.array_append("words", ""))).toDF("code", "word")
+        with cached(occurrences.groupBy("code", "word").count()) as counts:
+            sizes, words = counts.where("word = ''").select("code", "count"), counts.where("word != ''")
+            vocabulary = words.select("word").distinct().count()
+            unseen = _log(self.smoothing / (F.sum("count") + self.smoothing * vocabulary)).alias("unseen")
+            priors = sizes.select("code", _log("count").alias("prior"))
+            languages = words.groupBy("code").agg(unseen).join(priors, "code")
+            evidence = words.select("code", "word", _log(1 + F.col("count") / self.smoothing).alias("evidence"))
+            evidence.join(languages, "code").write.parquet(f"{path}/words")
+            sizes.write.parquet(f"{path}/languages")
+            return {"languages": sizes.count()}
+
+    def with_estimate(self, rows: DataFrame, path: str) -> DataFrame:
+        model, sizes = (rows.sparkSession.read.parquet(f"{path}/{part}") for part in ("words", "languages"))
+        commonest = sizes.select(F.min_by("code", F.struct(-F.col("count"), "code"))).scalar()
+        keyed = rows.withColumn("_bag", digest(F.array_join("words", " ")))
+        bags = keyed.select("_bag", "words").distinct()
+        occurrences = bags.select("_bag", F.size("words").alias("length"), F.explode_outer("words").alias("word"))
+        likelihood = F.max("prior") + F.max(F.col("length") * F.col("unseen")) + F.sum("evidence")
+        scores = occurrences.join(model, "word").groupBy("_bag", "code").agg((-likelihood).alias("surprise"))
+        best = scores.groupBy("_bag").agg(F.min_by("code", F.struct("surprise", "code")).alias("_code"))
+        return keyed.join(best, "_bag", "left").select(*rows.columns, F.coalesce("_code", commonest).alias("estimate"))
 
     def quality(self, held_out: DataFrame) -> DataFrame:
         right = (F.col("estimate") == F.col("target")).cast("int")
         return held_out.select(F.count("*").alias("labelled_count"), F.avg(right).alias("accuracy"))
 
 
+def _log(value: Column | str) -> Column:
+    """The logarithm in whole millionths. Sums of integers don't depend on their order, so equal texts tie exactly."""
+    return F.round(F.log(value) * 1e6).cast("bigint")
+
+
 LEARNERS = {learner.kind: learner for learner in (VerdictClassifier(), ScoreRegressor(), LanguageClassifier())}

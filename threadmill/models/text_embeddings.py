@@ -4,7 +4,8 @@ A text is a unit row of word weights, in which rare words weigh more. The model
 right singular vectors of the matrix A of all texts, so words that occur in the same comments get
 similar vectors. They are found by randomized subspace iteration (Halko, Martinsson and Tropp,
 2011): each pass multiplies a thin basis by A'A, with every task adding its own comments' share.
-Only matrices of `vocabulary x size` are ever gathered or broadcast.
+Words share a fixed number of slots by hash, so all of them count, and only matrices of
+`slots x size` are ever gathered or broadcast.
 """
 
 from collections.abc import Iterator
@@ -13,54 +14,52 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions.embedding import EMBEDDING_SIZE
 from threadmill.functions.text import words
 from threadmill.functions.vectors import sparse_product, to_lists, to_matrix, unit_rows, word_occurrences
 from threadmill.models.store import ModelStore, ModelVersion
-from threadmill.models.training import is_held_out
 from threadmill.sources.scratch import pin
 
 KIND = "embedding"
 
-VOCABULARY_SIZE = 50_000
+SLOTS = 1 << 16
 PASSES = 3
 # The basis is this much wider than the embedding, so that its leading part converges in few passes.
 OVERSAMPLING = 16
-# The tasks' shares are cut into this many pieces, which are summed side by side.
+# The tasks' shares are cut into this many pieces, which are summed side by side, first for so many tasks at a time.
 _SUM_PIECES = 64
+_TASKS_PER_SUM = 128
 
 
 def train_embeddings(
-    texts: DataFrame, store: ModelStore, size: int = EMBEDDING_SIZE, vocabulary_size: int = VOCABULARY_SIZE
+    texts: DataFrame, store: ModelStore, size: int = EMBEDDING_SIZE, slots: int = SLOTS
 ) -> ModelVersion:
-    """Learn word vectors from `(comment_id, text)` and save them as a new version.
+    """Learn word vectors from the `text` of all rows, and save them as a new version.
 
-    Its quality is `retained`: the mean share of a held-out text's squared word weights that the
-    embedding keeps. A random projection would keep `size / vocabulary`.
+    Its quality is `retained`: the mean share of a text's squared word weights that the embedding
+    keeps. A random projection would keep `size / vocabulary`, with the slots in use as vocabulary.
     """
     spark = texts.sparkSession
-    bags = pin(texts.select("comment_id", words("text").alias("words")))
-    training = bags.where(~is_held_out()).select("words")
+    bags = pin(texts.select(_word_slots(slots).alias("words")))
 
-    frequencies = training.select(F.explode("words").alias("word")).groupBy("word").count()
-    commonest = frequencies.orderBy(F.desc("count"), "word").limit(vocabulary_size).toArrow()
-    vocabulary = commonest["word"].combine_chunks()
-    rarity = np.log1p(training.count() / commonest["count"].to_numpy())
+    frequencies = bags.select(F.explode("words").alias("word")).groupBy("word").count().toArrow().sort_by("word")
+    vocabulary = frequencies["word"].combine_chunks()
+    rarity = np.log1p(bags.count() / frequencies["count"].to_numpy())
 
     directions = np.zeros((len(vocabulary), size))
     if len(vocabulary):
-        leading = _leading_directions(training, vocabulary, rarity, size)
+        leading = _leading_directions(bags, vocabulary, rarity, size)
         directions[:, : leading.shape[1]] = leading
 
     path = store.new_path()
     word_vectors = to_lists((directions * rarity[:, None]).astype(np.float32))
     spark.createDataFrame(pa.table({"word": vocabulary, "vector": word_vectors})).write.parquet(path)
 
-    retained = _retained_share(bags.where(is_held_out()).select("words"), vocabulary, rarity, directions)
-    return store.publish(KIND, path, {"size": size, "vocabulary": len(vocabulary), "retained": retained})
+    shape = {"size": size, "slots": slots, "vocabulary": len(vocabulary)}
+    return store.publish(KIND, path, shape | {"retained": _retained_share(bags, vocabulary, rarity, directions)})
 
 
 def with_learned_embedding(rows: DataFrame, version: ModelVersion) -> DataFrame:
@@ -76,7 +75,11 @@ def with_learned_embedding(rows: DataFrame, version: ModelVersion) -> DataFrame:
         texts, known_words = word_occurrences(bags, vocabulary)
         return to_lists(unit_rows(sparse_product(texts, known_words, word_vectors, len(bags))).astype(np.float32))
 
-    return rows.withColumn("embedding", embed(words("text")))
+    return rows.withColumn("embedding", embed(_word_slots(version.quality["slots"])))
+
+
+def _word_slots(slots: int) -> Column:
+    return F.array_distinct(F.transform(words("text"), lambda word: F.pmod(F.hash(word), F.lit(slots))))
 
 
 def _leading_directions(bags: DataFrame, vocabulary: pa.Array, rarity: np.ndarray, size: int) -> np.ndarray:
@@ -95,8 +98,7 @@ def _retained_share(bags: DataFrame, vocabulary: pa.Array, rarity: np.ndarray, d
 
 def _times_gram_matrix(bags: DataFrame, vocabulary: pa.Array, rarity: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """A'A times `basis`, in one pass over the texts."""
-    context = bags.sparkSession.sparkContext
-    shared = context.broadcast((vocabulary, rarity, basis))
+    shared = bags.sparkSession.sparkContext.broadcast((vocabulary, rarity, basis))
 
     def own_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, weights, factors = shared.value
@@ -110,9 +112,9 @@ def _times_gram_matrix(bags: DataFrame, vocabulary: pa.Array, rarity: np.ndarray
         pieces = np.array_split((total * weights[:, None]).ravel(), min(_SUM_PIECES, total.size))
         yield pa.record_batch({"piece": np.arange(len(pieces)), "share": pa.array(pieces)})
 
-    # Each task's share is as large as the model, so there is one task per core and not per file.
-    shares = bags.coalesce(context.defaultParallelism).mapInArrow(own_share, "piece bigint, share array<double>")
-    summed = vector_to_array(Summarizer.sum(array_to_vector(F.col("share"))))
-    totals = shares.groupBy("piece").agg(summed.alias("total")).toArrow().sort_by("piece")
+    shares = bags.mapInArrow(own_share, "piece bigint, share array<double>")
+    summed = vector_to_array(Summarizer.sum(array_to_vector(F.col("share")))).alias("share")
+    branches = shares.withColumn("branch", F.floor(F.spark_partition_id() / _TASKS_PER_SUM)).groupBy("piece", "branch")
+    totals = branches.agg(summed).groupBy("piece").agg(summed).toArrow().sort_by("piece")
     shared.unpersist()
-    return totals["total"].combine_chunks().flatten().to_numpy().reshape(basis.shape)
+    return totals["share"].combine_chunks().flatten().to_numpy().reshape(basis.shape)

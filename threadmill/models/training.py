@@ -1,7 +1,5 @@
 """Training text models on examples of `(comment_id, words, target)`, and applying the saved versions."""
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +8,7 @@ from threadmill.models.learners import LEARNERS, Learner
 from threadmill.models.store import ModelStore, ModelVersion
 from threadmill.operators.evaluation import latest_verdicts
 from threadmill.operators.results import current_results
-from threadmill.sources.scratch import pin
+from threadmill.sources.scratch import cached, pin
 
 # Comments whose id is a multiple of this are held out, so every version is measured on the same ones.
 HOLD_OUT_EVERY = 5
@@ -56,26 +54,12 @@ def language_examples(events: DataFrame) -> DataFrame:
 
 def train(learner: Learner, examples: DataFrame, store: ModelStore) -> ModelVersion:
     """Learn from the `train` examples, measure on the `test` ones, and save both as a new version."""
-    training = examples.where(~is_held_out())
-    count = training.count()
-    if count:
-        model = PipelineModel(learner.fit(training, count))
-    else:
-        model = PipelineModel([SQLTransformer(statement=f"SELECT *, {learner.uninformed} AS estimate FROM __THIS__")])
-
     path = store.new_path()
-    model.save(path)
-    held_out = pin(_apply(learner, model, examples.where(is_held_out())).select("target", "estimate"))
-    return store.publish(learner.kind, path, learner.quality(held_out).first().asDict())
+    fit = learner.fit(examples.where(~is_held_out()), path)
+    with cached(learner.with_estimate(examples.where(is_held_out()), path).select("target", "estimate")) as held_out:
+        return store.publish(learner.kind, path, fit | learner.quality(held_out).first().asDict())
 
 
 def with_estimate(rows: DataFrame, version: ModelVersion) -> DataFrame:
-    """Load a saved version and add its `estimate` of the `text` column, to a table or a stream."""
-    model = PipelineModel.load(version.path)
-    return _apply(LEARNERS[version.kind], model, rows.withColumn("words", words("text"))).drop("words")
-
-
-def _apply(learner: Learner, model: PipelineModel, rows: DataFrame) -> DataFrame:
-    output = model.transform(rows)
-    estimate = F.col("estimate") if "estimate" in output.columns else learner.estimate()
-    return output.select(*rows.columns, estimate.alias("estimate"))
+    """Load a saved version and add its `estimate` of the `text` column. All but languages work on a stream too."""
+    return LEARNERS[version.kind].with_estimate(rows.withColumn("words", words("text")), version.path).drop("words")

@@ -10,6 +10,8 @@ START_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Keeps generated code compiled from one micro-batch or query to the next. The default holds 100 classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Has Spark remove each of its checkpoints once nothing refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 # Settings that suit the jobs. No result depends on them, so the cluster's own values win.

@@ -22,13 +22,14 @@ _PARQUET_OPTIONS = {
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may lack one; it gets a temporary one."""
+    """The session's checkpoint folder. Only a local session may lack one; it gets one until it ends."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="threadmill-")
+        Folder(spark, folder).remove_at_exit(".")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -45,6 +46,15 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows for the length of a block, such as a micro-batch. What an executor loses is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 class Scratch:
     """The intermediate tables of one job. They cut its lineage, and outlive any executor.
 
