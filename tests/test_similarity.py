@@ -9,6 +9,7 @@ from tests.builders import at, result, results, table
 from tests.compare import rows_of, run_sql, values_of
 from threadmill import layouts
 from threadmill.models.clustering import cluster
+from threadmill.models.convergence import ConvergenceWarning
 from threadmill.operators import similarity
 from threadmill.plans import models
 from threadmill.plans.models_sql import USABLE_VECTORS
@@ -57,12 +58,31 @@ def test_recall_on_the_stored_embeddings(spark, data_dir):
 
 
 def test_recall_without_structure_and_with_a_pile_of_copies(spark, monkeypatch):
-    monkeypatch.setattr(similarity, "TILE_ROWS", 40)
+    monkeypatch.setattr(similarity, "LEAF_ROWS", 40)
     vectors = np.random.default_rng(8).standard_normal((900, 12)).astype(np.float32)
     vectors[::3] = vectors[0]
     assert recall_of(similarity.approximate_neighbours(vector_table(spark, vectors)), np.arange(900), vectors) >= 0.8
 
 
+def test_the_pairs_per_vector_hardly_grow_with_their_number(spark, monkeypatch):
+    """A round compares a fixed number of pairs per vector, so it is the rounds that are counted."""
+    rounds, measure = [], similarity._recall
+    monkeypatch.setattr(similarity, "_recall", lambda *tables: rounds.append(size) or measure(*tables))
+    for size in (1000, 8000):
+        vectors = np.random.default_rng(8).standard_normal((size, 12)).astype(np.float32)
+        found = similarity.approximate_neighbours(vector_table(spark, vectors))
+        assert found.count() == 5 * size and recall_of(found, np.arange(size), vectors) >= 0.8
+    assert rounds.count(8000) <= rounds.count(1000) + 1 <= 3
+
+
+def test_a_search_or_clustering_that_stops_early_warns(spark, new_table):
+    vectors = vector_table(spark, np.random.default_rng(8).standard_normal((1000, 30)))
+    with pytest.warns(UserWarning, match="recall is only"):
+        similarity.approximate_neighbours(vectors, max_rounds=1)
+    with pytest.warns(ConvergenceWarning):
+        cluster(vectors, new_table(layouts.CLUSTER_CENTRES), max_passes=2)
+
+
 @pytest.mark.parametrize("size", [0, 1, 3])
 def test_a_tiny_table_has_all_its_pairs_as_neighbours(spark, size):
     assert similarity.approximate_neighbours(vector_table(spark, np.eye(size))).count() == size * (size - 1)

@@ -1,27 +1,32 @@
 """Nearest neighbours by cosine, over rows of `(comment_id, embedding)` with unique ids and usable vectors."""
 
 import math
+import warnings
 from collections.abc import Callable, Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadmill.functions.embedding import EMBEDDING_SIZE
 from threadmill.functions.vectors import is_usable, to_lists, to_matrix, unit_rows
 from threadmill.operators.results import current_results
-from threadmill.sources.scratch import pin
+from threadmill.sources.scratch import Scratch, pin
 
 # Cosines that agree to this many decimals tie, and the smaller id goes first.
 TIE_DECIMALS = 9
 
-# The most cells of an index: 64 MB of centres at 64 elements.
-MAX_CELLS = 1 << 18
-# A task compares about this many queries with this many members at a time.
-TILE_ROWS = 2048
-# How many comments are searched exactly, to learn how many cells a search has to visit.
-CALIBRATION_PROBES = 256
+# Each round of the approximate search sorts the comments so many times, into leaves of about so many.
+SORTS_PER_ROUND = 4
+LEAF_ROWS = 128
+# Between rounds a comment keeps at least so many neighbours, to lead it to others.
+GRAPH_DEGREE = 12
+# How many comments are searched exactly, to measure the recall.
+RECALL_PROBES = 256
+
+_SORTED_ROWS_PER_TASK = 100_000
 
 _MATCH = "comment_id bigint, neighbour_id bigint, similarity double, rounded double"
 
@@ -86,88 +91,80 @@ def similar_to_toxic(results: DataFrame, model_version: str, probes: int = 20, c
     return neighbours.withColumnRenamed("comment_id", "probe_id")
 
 
-def approximate_neighbours(vectors: DataFrame, count: int = 5, recall: float = 0.92) -> DataFrame:
+def approximate_neighbours(vectors: DataFrame, count: int = 5, recall: float = 0.9, max_rounds: int = 20) -> DataFrame:
     """Up to `count` neighbours of every comment, among them about the share `recall` of the true ones.
 
-    The space is cut into cells around sampled comments, and each comment is compared with the
-    members of the cells nearest to it, for about n ** 1.5 comparisons in all. How many cells that
-    takes is measured on the data. The similarities are true cosines.
+    A round compares each comment with those in its leaves of some random projection trees, and with the neighbours of
+    its neighbours so far (Dong, Charikar and Li, 2011). That is a fixed number of pairs per comment, whatever the
+    data. Rounds go on until the recall, measured on a sample, is met; there is a warning if `max_rounds` aren't
+    enough. The similarities are true cosines.
     """
-    vectors = pin(vectors.select("comment_id", "embedding"))
-    total = vectors.count()
-    cells = min(math.ceil(2 * math.sqrt(total)), MAX_CELLS)
-    centres = _sample_centres(vectors, total, cells)
-    placed = pin(_with_nearest_cells(vectors, centres, _cells_to_visit(vectors, centres, count, recall)))
-
-    queries = placed.select("comment_id", "embedding", F.explode("cells").alias("cell"))
-    # Of identical vectors only the lowest ids can win a place, so the others need not be searched.
-    copy_no = F.row_number().over(Window.partitionBy(F.xxhash64("embedding"), "embedding").orderBy("comment_id"))
-    members = placed.select("comment_id", "embedding", F.col("cells")[0].alias("cell"), copy_no.alias("copy_no"))
-    members = members.where(F.col("copy_no") <= count + 1)
-
-    ranked = _ranked(_match_within_cells(queries, members, count), count)
-    return ranked.select("comment_id", "place", "neighbour_id", F.col("rounded").alias("similarity"))
-
-
-def _sample_centres(vectors: DataFrame, total: int, cells: int) -> np.ndarray:
-    """Random comments as centres. Dense regions get more of them, which keeps the cells even."""
-    draw = F.xxhash64(F.lit("centre"), "comment_id")
-    drawn = vectors.where(F.pmod(draw, F.lit(max(total, 1))) < 2 * cells + 16).orderBy(draw).limit(cells)
-    return np.unique(unit_rows(to_matrix(drawn.toArrow()["embedding"])).astype(np.float32), axis=0)
-
-
-def _cells_to_visit(vectors: DataFrame, centres: np.ndarray, count: int, recall: float) -> int:
-    """How many of a comment's nearest cells hold the share `recall` of its true neighbours, on a sample."""
-    truth = exact_neighbours(vectors, [F.xxhash64(F.lit("probe"), "comment_id")], CALIBRATION_PROBES, count).toArrow()
-    if not len(truth):
-        return 1
-    probe_ids, neighbour_ids = truth["comment_id"].to_numpy(), truth["neighbour_id"].to_numpy()
-    ids = np.union1d(probe_ids, neighbour_ids)
-    wanted = F.broadcast(vectors.sparkSession.createDataFrame(pa.table({"comment_id": ids})))
-    points = to_matrix(vectors.join(wanted, "comment_id").toArrow().sort_by("comment_id")["embedding"])
-
-    points = points.astype(np.float32)
-    needed = []
-    for probe, neighbour in zip(ids.searchsorted(probe_ids), ids.searchsorted(neighbour_ids), strict=True):
-        closeness = centres @ points[probe]
-        needed.append(np.count_nonzero(closeness >= closeness[np.argmax(centres @ points[neighbour])]))
-    return int(np.quantile(needed, recall, method="higher"))
-
-
-def _with_nearest_cells(vectors: DataFrame, centres: np.ndarray, visits: int) -> DataFrame:
-    """Add `cells`: the `visits` nearest ones, beginning with the comment's own."""
-    shared = vectors.sparkSession.sparkContext.broadcast(centres)
-    step = max(TILE_ROWS**2 // max(len(centres), 1), 1)
-
-    @F.arrow_udf("array<int>")
-    def nearest_cells(embeddings: pa.Array) -> pa.Array:
-        points = to_matrix(embeddings).astype(np.float32)
-        cells = np.empty((len(points), visits), np.int32)
-        for start in range(0, len(points), step):
-            remoteness = -points[start : start + step] @ shared.value.T
-            nearest = np.argpartition(remoteness, visits - 1)[:, :visits]
-            order = np.take_along_axis(remoteness, nearest, axis=1).argsort()
-            cells[start : start + step] = np.take_along_axis(nearest, order, axis=1)
-        return to_lists(cells)
-
-    return vectors.withColumn("cells", nearest_cells("embedding"))
-
-
-def _match_within_cells(queries: DataFrame, members: DataFrame, count: int) -> DataFrame:
-    """Search each cell's members for its queries. A crowded cell is cut into tiles on both sides."""
-
-    def tiles(rows: DataFrame, side: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.ceil(F.count("*") / TILE_ROWS).cast("int").alias(f"{side}_tiles"))
-
-    # At most one row per cell.
-    grid = F.broadcast(pin(tiles(queries, "query").join(tiles(members, "member"), "cell")))
-
-    def tiled(rows: DataFrame, side: str, other: str) -> GroupedData:
-        own = F.pmod(F.hash("comment_id"), f"{side}_tiles").alias(f"{side}_tile")
-        every_other = F.explode(F.sequence(F.lit(0), F.col(f"{other}_tiles") - 1)).alias(f"{other}_tile")
-        spread = rows.join(grid, "cell").select("cell", "comment_id", "embedding", own, every_other)
-        # Both sides come from one table, and a cogroup can't tell them apart unless the columns are new.
-        return spread.toDF(*spread.columns).groupBy("cell", "query_tile", "member_tile")
-
-    paired = tiled(queries, "query", "member").cogroup(tiled(members, "member", "query"))
-    return paired.applyInArrow(_matcher(count), _MATCH)
+    scratch = Scratch(vectors.sparkSession, "neighbours")
+    vectors = scratch.keep(vectors.select("comment_id", "embedding"))
+    truth = exact_neighbours(vectors, [F.xxhash64("comment_id")], RECALL_PROBES, count).groupBy("comment_id")
+    truth = scratch.keep(truth.agg(F.count("*").alias("wanted"), F.min("similarity").alias("least")))
+
+    degree, graph, reached = max(GRAPH_DEGREE, 2 * count), None, 0.0
+    for seed in range(max_rounds):
+        matches = _match_within_leaves(vectors, degree, seed)
+        if graph is not None:
+            matches = matches.union(_match_through_neighbours(vectors, graph, degree)).union(graph.drop("place"))
+        pairs = matches.groupBy("comment_id", "neighbour_id").agg(F.max("rounded").alias("similarity"))
+        before, graph = graph, scratch.keep(_ranked(pairs.withColumn("rounded", F.col("similarity")), degree))
+        if before is not None:
+            scratch.release(before)
+        if (reached := _recall(graph, truth)) >= recall:
+            break
+    else:
+        warnings.warn(f"the recall is only {reached:.2f} after {max_rounds} rounds", stacklevel=2)
+    return graph.where(F.col("place") <= count).select("comment_id", "place", "neighbour_id", "similarity")
+
+
+def _recall(graph: DataFrame, truth: DataFrame) -> float:
+    probed = graph.join(F.broadcast(truth), "comment_id").where(F.col("place") <= F.col("wanted"))
+    hits = F.count_if(F.col("similarity") >= F.col("least") - 10.0**-TIE_DECIMALS)
+    share = probed.select(F.try_divide(hits, truth.select(F.sum("wanted")).scalar())).first()[0]
+    return 1.0 if share is None else share
+
+
+def _match_within_leaves(vectors: DataFrame, count: int, seed: int) -> DataFrame:
+    """Sorted by their sides of 64 random planes, comments stand as in a tree, with equal stretches as leaves."""
+    best_matches = _matcher(count)
+
+    @F.arrow_udf("array<bigint>")
+    def paths(embeddings: pa.Array) -> pa.Array:
+        points = to_matrix(embeddings)
+        planes = np.random.default_rng(seed).standard_normal((points.shape[1], 64 * SORTS_PER_ROUND))
+        return to_lists(np.packbits(points @ planes > 0, axis=1).view(np.int64))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            trees = batch["tree"].to_numpy()
+            for tree in np.unique(trees):
+                members = np.flatnonzero(trees == tree)
+                for rows in np.array_split(members, math.ceil(len(members) / LEAF_ROWS)):
+                    leaf = pa.table(batch.take(rows))
+                    yield from best_matches(leaf, leaf).to_batches()
+
+    order = ["tree", "path", "comment_id"]
+    tasks = vectors.count() * SORTS_PER_ROUND // _SORTED_ROWS_PER_TASK + 1
+    placed = vectors.select("*", F.posexplode_outer(paths("embedding")).alias("tree", "path"))
+    return placed.repartitionByRange(tasks, *order).sortWithinPartitions(*order).mapInArrow(search, _MATCH)
+
+
+def _match_through_neighbours(vectors: DataFrame, graph: DataFrame, count: int) -> DataFrame:
+    """Compare the closest comments that are linked to a comment, in either direction, with each other."""
+    best_matches = _matcher(count)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            circles = (pa.Table.from_struct_array(circle.values) for circle in batch["circle"])
+            for some in batched(circles, LEAF_ROWS):
+                found = pa.concat_tables(best_matches(circle, circle) for circle in some)
+                yield from found.combine_chunks().to_batches()
+
+    forward = graph.select("comment_id", "neighbour_id", "rounded")
+    links = _ranked(forward.union(graph.select("neighbour_id", "comment_id", "rounded")).distinct(), 2 * count)
+    members = links.select("comment_id", "neighbour_id").toDF("centre", "comment_id").join(vectors, "comment_id")
+    circles = members.groupBy("centre").agg(F.collect_list(F.struct("comment_id", "embedding")).alias("circle"))
+    return circles.mapInArrow(search, _MATCH)
