@@ -19,6 +19,7 @@ class Network:
 
     centre: np.ndarray
     scale: np.ndarray
+    emphasis: np.ndarray | float
     hidden_weights: np.ndarray
     hidden_bias: np.ndarray
     output_weights: np.ndarray
@@ -26,9 +27,18 @@ class Network:
     temperature: float = 1.0
 
     @classmethod
-    def fit(cls, inputs: np.ndarray, targets: np.ndarray, units: int, steps: int, seed: int) -> "Network":
+    def fit(
+        cls,
+        inputs: np.ndarray,
+        targets: np.ndarray,
+        units: int,
+        steps: int,
+        seed: int,
+        emphasis: np.ndarray | float = 1.0,
+    ) -> "Network":
         """Minimise cross-entropy with AdamW, at a rate that falls to zero over `steps` batches.
 
+        Each input is scaled to a standard deviation of its `emphasis`.
         If the targets are all alike or there are none, every input gets their smoothed mean, (sum + 1) / (count + 2).
         """
         random = np.random.default_rng(seed)
@@ -36,9 +46,9 @@ class Network:
         prior = np.log([(targets.sum() + 1) / ((1 - targets).sum() + 1)])
         weights = [random.normal(0, width**-0.5, (width, units)), np.zeros(units), np.zeros(units), prior]
         if len(np.unique(targets)) < 2:
-            return cls(np.zeros(width), np.ones(width), *weights)
+            return cls(np.zeros(width), np.ones(width), emphasis, *weights)
 
-        network = cls(inputs.mean(axis=0), inputs.std(axis=0) + 1e-6, *weights)
+        network = cls(inputs.mean(axis=0), inputs.std(axis=0) + 1e-6, emphasis, *weights)
         standard = network._standardised(inputs)
         means, squares = ([np.zeros_like(weight) for weight in weights] for _ in range(2))
         for step in range(1, steps + 1):
@@ -80,7 +90,7 @@ class Network:
         return [standard.T @ hidden_errors, hidden_errors.sum(axis=0), errors @ hidden, errors.sum(keepdims=True)]
 
     def _standardised(self, inputs: np.ndarray) -> np.ndarray:
-        return np.clip((inputs - self.centre) / self.scale, -_MOST_DEVIATIONS, _MOST_DEVIATIONS)
+        return np.clip((inputs - self.centre) / self.scale, -_MOST_DEVIATIONS, _MOST_DEVIATIONS) * self.emphasis
 
     def _hidden(self, standard: np.ndarray) -> np.ndarray:
         return np.maximum(standard @ self.hidden_weights + self.hidden_bias, 0)

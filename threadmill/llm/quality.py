@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from threadmill.llm.arrays import byte_strings, text_bytes
 from threadmill.llm.documents import whole_text
 from threadmill.llm.network import Network
-from threadmill.llm.word_vectors import POOLED_WIDTH, WordVectors
+from threadmill.llm.word_vectors import POOLED_EMPHASIS, POOLED_WIDTH, WordVectors
 
 # One in so many examples is left out of the fit and sets the temperature.
 _CALIBRATION_SHARE = 5
@@ -42,7 +42,7 @@ class QualityModel:
         words = WordVectors.learn(documents)
         inputs, targets = _examples(documents, labels, words, max_examples, seed)
         aside = np.arange(1, len(targets) + 1) % _CALIBRATION_SHARE == 0
-        network = Network.fit(inputs[~aside], targets[~aside], units, steps, seed)
+        network = Network.fit(inputs[~aside], targets[~aside], units, steps, seed, POOLED_EMPHASIS)
         return cls(words, network.calibrated(inputs[aside], targets[aside]))
 
     def score(self, documents: DataFrame) -> DataFrame:

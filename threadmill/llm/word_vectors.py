@@ -22,6 +22,8 @@ WIDTH = 64
 
 # The mean and spread of the word vectors, and four figures on length and repetition.
 POOLED_WIDTH = 2 * WIDTH + 4
+# A whole vector should weigh as much as one of those figures, or it drowns them when there are few examples.
+POOLED_EMPHASIS = np.float32([WIDTH**-0.5] * 2 * WIDTH + [1] * 4)
 
 _NONZEROS = 4
 _PORTION_BYTES = 2 << 20
