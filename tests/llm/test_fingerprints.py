@@ -18,7 +18,8 @@ def clustered_fingerprints():
     """Loose clusters with all distances, and a dense one that crowds its buckets."""
     chance = random.Random(0)
     centres = [0, -1, *(chance.getrandbits(64) - 2**63 for _ in range(25))]
-    loose = [centre ^ bit_mask(chance.sample(range(64), flips)) for centre in centres for flips in (0, 0, 2, 3, 3, 4, 5)]
+    distances = (0, 0, 2, 3, 3, 4, 5)
+    loose = [centre ^ bit_mask(chance.sample(range(64), flips)) for centre in centres for flips in distances]
     return loose + [centres[2] ^ bit_mask(chance.sample(range(55, 64), 4)) for _ in range(60)]
 
 
@@ -45,8 +46,8 @@ def test_likeness_falls_as_texts_drift_apart(spark):
 def test_block_tables_find_every_neighbour_once(spark, radius, blocks, tile_size):
     copies = Counter(clustered_fingerprints())
     table = spark.createDataFrame([(value,) for value in [*copies.elements(), None]], "fingerprint long")
-    found = {row.fingerprint: (row.copies, row.neighbours) for row in neighbours(table, radius, blocks, tile_size).collect()}
-    assert found == {
+    found = neighbours(table, radius, blocks, tile_size).collect()
+    assert {row.fingerprint: (row.copies, row.neighbours) for row in found} == {
         own: (count, sorted(item for item in copies.items() if 0 < brute_force.bits_apart(own, item[0]) <= radius))
         for own, count in copies.items()
     }

@@ -32,7 +32,8 @@ def test_phrases_are_found_at_every_place_where_they_stand(spark):
     for row in found:
         words = re.findall(WORD, brute_force.lower_ascii(row.text))
         places = ((at, at + len(phrase), label, phrase) for label, phrase in phrases for at in range(len(words)))
-        assert row.licenses == sorted((at, end, label, 1) for at, end, label, phrase in places if words[at:end] == phrase)
+        standing = [(at, end, label, 1) for at, end, label, phrase in places if words[at:end] == phrase]
+        assert row.licenses == sorted(standing)
 
 
 def test_neighbouring_diagonals_make_one_match_of_an_edited_notice(spark):

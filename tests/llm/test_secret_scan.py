@@ -33,7 +33,7 @@ def base_spans(text):
 
 
 def near_misses(count):
-    parts = ["token", "Secret", "API_KEY", "apikey", "passwd", "=", ":", " ", "'", '"', "AKIA", "ZZZZ999", "abc123", "é😀"]
+    parts = ["token", "Secret", "API_KEY", "apikey", "passwd", *"=: '\"", "AKIA", "ZZZZ999", "abc123", "é😀"]
     chance = random.Random(2)
     return ["".join(chance.choices(parts, k=chance.randrange(40))) for _ in range(count)]
 

@@ -3,7 +3,7 @@
 import json
 import os
 from collections.abc import Iterator
-from itertools import batched, chain
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
