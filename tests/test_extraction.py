@@ -66,6 +66,14 @@ def test_a_stopped_extractor_resends_but_never_loses(spark, source, new_topic, l
     assert values_of(raw.read(spark).select("msg_key", "msg_value").distinct(), "msg_key") == ["2", "5", "7", "9"]
 
 
+def test_the_pages_of_a_backlog_in_files_are_planned_once(spark, source, new_topic, load_cursor, monkeypatch):
+    raw, plans, saved = new_topic(), [], []
+    monkeypatch.setattr(jobs, "page_cursors", lambda *args: plans.append(args) or extraction.page_cursors(*args))
+    monkeypatch.setattr(SavedCursor, "advance", lambda _, position: saved.append(position.id))
+    assert jobs.publish_new_comments(source, raw, load_cursor(), page_size=1) == 4
+    assert len(plans) == 1 and saved == [5, 7, 9, 2] and raw.read(spark).count() == 4
+
+
 def test_two_extractors_cannot_share_a_cursor(load_cursor):
     first, second = load_cursor(), load_cursor()
     first.advance(Cursor(NOON, 1))

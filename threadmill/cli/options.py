@@ -12,7 +12,7 @@ from threadmill import schemas
 from threadmill.models.serving import with_learned
 from threadmill.models.store import ModelStore
 from threadmill.operators.scoring import DEFAULT_MODEL, Model
-from threadmill.sources.database import Database, read_comments
+from threadmill.sources.database import Database, DatabaseComments
 from threadmill.sources.snapshot_table import SnapshotTable
 from threadmill.sources.topics import StreamSettings, open_topic
 
@@ -93,13 +93,19 @@ def database(url: str, args: Namespace) -> Database:
     return Database(url, json.loads(args.jdbc_properties.read_text()) if args.jdbc_properties else {})
 
 
-def comments(spark: SparkSession, args: Namespace) -> DataFrame:
-    """The table that `COMMENTS` names."""
+def backlog(spark: SparkSession, args: Namespace) -> DatabaseComments | DataFrame:
+    """The table that `COMMENTS` names, for a job that reads it by cursor."""
     if args.comments.startswith("jdbc:"):
-        return read_comments(spark, database(args.comments, args), args.table)
+        return DatabaseComments(spark, database(args.comments, args), args.table)
     return spark.read.schema(schemas.COMMENT).parquet(args.comments)
 
 
+def comments(spark: SparkSession, args: Namespace) -> DataFrame:
+    """All of the table that `COMMENTS` names."""
+    source = backlog(spark, args)
+    return source if isinstance(source, DataFrame) else source.read()
+
+
 def results(spark: SparkSession, args: Namespace) -> DataFrame:
     """The table that `RESULTS` names: plain Parquet, or a store or lake that the jobs wrote."""
     if SnapshotTable.exists(spark, args.results):

@@ -4,8 +4,10 @@ An incremental run handles everything after its cursor in one parallel read. A c
 updates, deletes, or inserts that are committed behind it; the change stream covers those.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
+from dataclasses import dataclass
 from datetime import UTC, date, datetime, time
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,33 +15,70 @@ from pyspark.sql import functions as F
 from threadmill.functions.text import text_or_empty
 from threadmill.operators.cleaning import clean, route
 from threadmill.operators.encoding import encode_comments
-from threadmill.operators.extraction import ID_WINDOW, after_cursor, high_water_mark, keyset_page, to_events, with_shard
+from threadmill.operators.extraction import (
+    ID_WINDOW,
+    after_cursor,
+    high_water_mark,
+    page_cursors,
+    to_events,
+    with_shard,
+)
 from threadmill.operators.scoring import DEFAULT_MODEL, Model, score
 from threadmill.sources.cursor import Cursor, SavedCursor
 from threadmill.sources.snapshot_table import SnapshotTable
 from threadmill.sources.topics import Topic
 
 
+class Backlog(Protocol):
+    """A comments table that can be read page by page; see also `DatabaseComments`."""
+
+    def pages(self, start: Cursor, size: int | None) -> Iterator[tuple[Cursor, int]]:
+        """The end and row count of each page after `start`. Without a `size`, all rows are one page."""
+
+    def between(self, start: Cursor, end: Cursor) -> DataFrame:
+        """The rows after `start` and up to `end`."""
+
+
+@dataclass(frozen=True)
+class _ScannedBacklog:
+    """Files have no index, so all their pages are planned in one scan of the keys."""
+
+    comments: DataFrame
+
+    def pages(self, start: Cursor, size: int | None) -> Iterator[tuple[Cursor, int]]:
+        if size is None:
+            ends = high_water_mark(self.comments, start).where("comment_count > 0")
+        else:
+            ends = page_cursors(self.comments, start, size).orderBy("page_no")
+        for *last, count in ends.select(F.unix_micros("last_created_at"), "last_id", "comment_count").toLocalIterator():
+            yield Cursor.from_micros(*last), count
+
+    def between(self, start: Cursor, end: Cursor) -> DataFrame:
+        return after_cursor(self.comments, start, until=end)
+
+
+Comments = DataFrame | Backlog
+
+
 def _extract(
-    comments: DataFrame, start: Cursor, deliver: Callable[[DataFrame, Cursor], None], page_size: int | None = None
+    comments: Comments, start: Cursor, deliver: Callable[[DataFrame, Cursor], None], page_size: int | None = None
 ) -> int:
-    """Hand the comments after `start`, and the cursor behind them, to `deliver`. Returns their number.
+    """Hand each page of comments after `start`, and the cursor behind it, to `deliver`. Returns their number.
 
-    The end is fixed first, so rows that reach a live table meanwhile wait for the next run.
+    A page's end is fixed first, so rows that reach a live table meanwhile wait for the next one.
     """
-    mark = high_water_mark(comments if page_size is None else keyset_page(comments, start, page_size), start)
-    end_micros, end_id, count = mark.select(F.unix_micros("last_created_at"), "last_id", "comment_count").first()
-    if count:
-        end = Cursor.from_micros(end_micros, end_id)
-        deliver(after_cursor(comments, start, until=end), end)
-    return count
+    backlog, total = _ScannedBacklog(comments) if isinstance(comments, DataFrame) else comments, 0
+    for end, count in backlog.pages(start, page_size):
+        deliver(backlog.between(start, end), end)
+        start, total = end, total + count
+    return total
 
 
-def publish_new_comments(comments: DataFrame, topic: Topic, cursor: SavedCursor, page_size: int | None = None) -> int:
+def publish_new_comments(comments: Comments, topic: Topic, cursor: SavedCursor, page_size: int | None = None) -> int:
     """Publish the comments after the cursor as raw messages, then advance it. Returns their number.
 
     A stop between the two steps sends the same messages again; none is ever lost. With a `page_size`
-    the run ends after that many comments and leaves the rest to the next, which throttles a backlog.
+    the cursor is advanced after every so many comments, so a stop repeats at most that many.
     """
 
     def deliver(new_comments: DataFrame, end: Cursor) -> None:
@@ -49,7 +88,7 @@ def publish_new_comments(comments: DataFrame, topic: Topic, cursor: SavedCursor,
     return _extract(comments, cursor.position, deliver, page_size)
 
 
-def land_new_comments(comments: DataFrame, landed: SnapshotTable, run_no: int | None = None) -> int:
+def land_new_comments(comments: Comments, landed: SnapshotTable, run_no: int | None = None) -> int:
     """Append the comments that a `layouts.LANDED_COMMENTS` table hasn't reached yet. Returns their number.
 
     The cursor is committed together with the rows, so each comment lands exactly once. The rows
@@ -67,7 +106,7 @@ def land_new_comments(comments: DataFrame, landed: SnapshotTable, run_no: int |
 
 
 def score_new_comments(
-    comments: DataFrame, output: SnapshotTable, cursor: SavedCursor, model: Model = DEFAULT_MODEL
+    comments: Comments, output: SnapshotTable, cursor: SavedCursor, model: Model = DEFAULT_MODEL
 ) -> int:
     """Extract, clean, route and score into a `layouts.SCORED_COMMENTS` table, without topics or a shuffle.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threadmill import schemas
+from threadmill.sources.cursor import Cursor
 
 
 @dataclass(frozen=True)
@@ -23,16 +24,17 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 16
 
-    def read(self, spark: SparkSession, table: str, split_by: str) -> DataFrame:
-        """Read a table in parallel ranges of the integer column `split_by`. Filters are pushed down."""
-        reader = spark.read.format("jdbc").options(url=self.url, fetchsize=10_000, **self.properties)
-        extremes = f"(SELECT MIN({split_by}) AS lowest, MAX({split_by}) AS highest FROM {table}) extremes"
-        lowest, highest = reader.option("dbtable", extremes).load().first()
-        if lowest is not None:
-            reader = reader.options(
-                partitionColumn=split_by, lowerBound=lowest, upperBound=highest, numPartitions=self.connections
-            )
-        return reader.option("dbtable", table).load()
+    def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
+        """Read a table or subquery, in parallel ranges of the integer column `split_by`. Filters are pushed down."""
+        reader = spark.read.format("jdbc").options(url=self.url, dbtable=table, fetchsize=10_000, **self.properties)
+        if split_by:
+            extremes = f"(SELECT MIN({split_by}) AS lowest, MAX({split_by}) AS highest FROM {table}) extremes"
+            lowest, highest = self.read(spark, extremes).first()
+            if lowest is not None:
+                reader = reader.options(
+                    partitionColumn=split_by, lowerBound=lowest, upperBound=highest, numPartitions=self.connections
+                )
+        return reader.load()
 
     def append(self, rows: DataFrame, table: str) -> None:
         """Insert rows into an existing table. A task that is retried inserts its rows again."""
@@ -72,11 +74,52 @@ class Database:
             return catalog.getTables(None, schema or None, name, None).next()
 
 
-def read_comments(spark: SparkSession, database: Database, table: str = "comments") -> DataFrame:
-    """The six columns of the comments table, with their declared types."""
-    rows = database.read(spark, table, split_by="id")
-    columns = StructType.fromDDL(schemas.COMMENT)
-    return rows.select(*(F.col(column.name).cast(column.dataType).alias(column.name) for column in columns))
+@dataclass(frozen=True)
+class DatabaseComments:
+    """The comments table. The database itself applies cursors and pages, which its index on their columns serves."""
+
+    spark: SparkSession
+    database: Database
+    table: str = "comments"
+
+    def read(self) -> DataFrame:
+        """The six columns of all rows, with their declared types."""
+        return self._typed(self.table)
+
+    def between(self, start: Cursor, end: Cursor) -> DataFrame:
+        """The rows after `start` and up to `end`. It is their ids, and not the table's, that are split evenly."""
+        in_range = f"{self._is_after(start)} AND created_at <= {self._timestamp(end)} AND NOT ({self._is_after(end)})"
+        return self._typed(f"(SELECT * FROM {self.table} WHERE {in_range}) pending")
+
+    def pages(self, start: Cursor, size: int | None) -> Iterator[tuple[Cursor, int]]:
+        """The end and row count of each page after `start`. Without a `size`, all rows are one page."""
+        while True:
+            page = self.database.read(self.spark, self.page_query(start, size))
+            position = F.struct(F.unix_micros(F.col("created_at").cast("timestamp")), F.col("id").cast("bigint"))
+            last, count = page.select(F.max(position), F.count("*")).first()
+            if count:
+                yield (start := Cursor.from_micros(*last)), count
+            if count != size:
+                return
+
+    def page_query(self, start: Cursor, size: int | None) -> str:
+        """The subquery for the keys of the next page."""
+        limit = "" if size is None else f" ORDER BY created_at, id FETCH FIRST {size:d} ROWS ONLY"
+        return f"(SELECT created_at, id FROM {self.table} WHERE {self._is_after(start)}{limit}) next_page"
+
+    def _typed(self, table: str) -> DataFrame:
+        rows, columns = self.database.read(self.spark, table, split_by="id"), StructType.fromDDL(schemas.COMMENT)
+        return rows.select(*(F.col(column.name).cast(column.dataType).alias(column.name) for column in columns))
+
+    def _is_after(self, cursor: Cursor) -> str:
+        time = self._timestamp(cursor)
+        return f"created_at >= {time} AND (created_at > {time} OR id > {cursor.id:d})"
+
+    def _timestamp(self, cursor: Cursor) -> str:
+        """JDBC's portable literal, in the time zone in which the JVM reads the column."""
+        java = self.spark._jvm.java
+        instant = java.time.OffsetDateTime.parse(cursor.created_at.isoformat()).toInstant()
+        return f"{{ts '{getattr(java.sql.Timestamp, 'from')(instant).toString()}'}}"
 
 
 @dataclass(frozen=True)
