@@ -171,6 +171,12 @@ def test_dead_letters_are_resent_only_if_nothing_has_to_be_guessed(spark, new_to
     ]
 
 
+def test_a_repair_needs_no_author(spark, new_topic):
+    raw = new_topic()
+    jobs.redrive(numbered_messages(spark, [{"comment_id": "1"}, {"comment_id": "2", "user_id": None}]), raw)
+    assert values_of(raw.read(spark), "msg_key") == ["1", "2"]
+
+
 def test_a_task_carries_the_last_trace_id_and_no_other_header(spark, new_topic):
     header_lists = [
         [("trace_id", "first"), ("attempt", "2"), ("trace_id", "läst")],

@@ -31,6 +31,9 @@ def test_only_whole_iso_times_are_read(spark):
     readable = {
         "2026-05-20T12:00:00": NOON,
         "2026-05-20T12:00:00Z": NOON,
+        "2026-05-20T12:00": NOON,
+        "2026-05-20T12:00Z": NOON,
+        "2026-05-20T14:00+02:00": NOON,
         "2026-05-20T05:00:00.25-07:00": at(0.25),
         "2026-05-20T17:30:00+0530": NOON,
         "2026-05-20T12:00:00.123456789Z": at(microseconds=123456),

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 HOUR = timedelta(hours=1)
 DASHBOARD_WINDOW = timedelta(minutes=5)
 
-# ISO-8601: a date and time with an optional fraction, and the zone that may follow it.
-_ISO_DATE_TIME = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?"
+# ISO-8601: a date and time to the minute, the same with seconds and an optional fraction, and the zone after either.
+_ISO_MINUTE = r"\d{4}-\d\d-\d\dT\d\d:\d\d"
+_ISO_DATE_TIME = rf"{_ISO_MINUTE}:\d\d(\.\d+)?"
 _ISO_ZONE = r"(Z|[+-]\d\d(:?\d\d)?)"
 
 # The first and the last millisecond of the years 1 to 9999, counted from 1970.
@@ -69,8 +70,11 @@ def parse_iso(text: Column) -> Column:
 
     A plain cast would also accept bare dates, bare years and zone names.
     """
-    zoned = F.when(text.rlike(rf"\A{_ISO_DATE_TIME}\z"), F.concat(text, F.lit("Z"))).when(
-        text.rlike(rf"\A{_ISO_DATE_TIME}{_ISO_ZONE}\z"), text
+    zoned = (
+        F.when(text.rlike(rf"\A{_ISO_DATE_TIME}\z"), F.concat(text, F.lit("Z")))
+        .when(text.rlike(rf"\A{_ISO_DATE_TIME}{_ISO_ZONE}\z"), text)
+        .when(text.rlike(rf"\A{_ISO_MINUTE}\z"), F.concat(text, F.lit(":00Z")))
+        .when(text.rlike(rf"\A{_ISO_MINUTE}{_ISO_ZONE}\z"), F.regexp_replace(text, _ISO_MINUTE, "$0:00"))
     )
     return zoned.try_cast("timestamp")
 

@@ -30,7 +30,7 @@ def repair(dead_letters: DataFrame) -> DataFrame:
     """The dead letters that hold a comment after all, decoded, with the kind of `repair` that it took.
 
     The kinds are `encoded_twice`, `in_a_list`, `old_schema` and `quoted_id`. A message that doesn't
-    then name both its comment and its author isn't guessed at, and stays a dead letter only.
+    then name its comment, or names an unreadable author, isn't guessed at and stays a dead letter only.
     """
     with_metadata = decode_events(_unwrap(dead_letters)).select(*MESSAGE_COLUMNS, "wrapping", "metadata")
     readable = decode_any_version(with_metadata).where(F.col("reason").isNull() | (F.col("reason") == "bad_comment_id"))
@@ -40,5 +40,7 @@ def repair(dead_letters: DataFrame) -> DataFrame:
         "comment_id": F.coalesce("comment_id", F.when(~is_old, _quoted_integer("comment_id"))),
         "user_id": F.coalesce("user_id", _quoted_integer("user_id")),
     }
-    repaired = readable.withColumns({**ids, "repair": kind}).dropna(subset=list(ids))
+    names_author = F.from_json("msg_value", "user_id string")["user_id"].isNotNull()
+    is_whole = F.col("comment_id").isNotNull() & (F.col("user_id").isNotNull() | ~names_author)
+    repaired = readable.withColumns({**ids, "repair": kind}).where(is_whole)
     return repaired.drop("wrapping", "schema_version", "reason")

@@ -75,7 +75,7 @@ repaired AS (
 SELECT msg_partition, msg_offset, coalesce(wrapping, kind) AS repair, comment_id, user_id, coalesce(text, '') AS text,
        coalesce(nullif(language, ''), 'und') AS language, {ISO_CREATED_AT} AS created_at
 FROM repaired
-WHERE comment_id IS NOT NULL AND user_id IS NOT NULL
+WHERE comment_id IS NOT NULL AND (user_id IS NOT NULL OR (body ->> 'user_id') IS NULL)
 """
 
 UPGRADE_MESSAGES = f"""

@@ -79,6 +79,7 @@ def string_field(name: str) -> str:
 def instant(text: str) -> str:
     """The time that an ISO-8601 text states, else null."""
     date_time = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?"
+    text = rf"regexp_replace({text}, '(T\d\d:\d\d)($|[Z+-])', '\1:00\2')"
     return rf"""CASE
         WHEN regexp_full_match({text}, '{date_time}') THEN TRY_CAST({text} AS TIMESTAMP)
         WHEN regexp_full_match({text}, '{date_time}(Z|[+-]\d\d(:?\d\d)?)')
