@@ -36,6 +36,12 @@ def values_of(result, column):
     return [value for (value,) in rows_of(result, column)]
 
 
+def on_disk(table):
+    """What a reader that knows nothing of a table's journal finds in its data folder."""
+    reader = table.spark.read.format(table.layout.file_format).schema(table.layout.schema)
+    return reader.load(f"{table.path}/data").drop("commit").select(table.read().columns)
+
+
 def plan_of(rows):
     """The plan as it has run, or would start to."""
     return rows._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]

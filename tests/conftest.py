@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from threadmill.session import build_session
-from threadmill.sources.snapshot_table import SnapshotTable
+from threadmill.sources.snapshot_table import GRACE_SECONDS, SnapshotTable
 from threadmill.sources.topics import FolderTopic
 
 pytest.register_assert_rewrite("tests.compare")
@@ -39,6 +39,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir(request):
     """The folder of tables that whole queries are checked on."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--tables", "sf0.01"))
 
 
@@ -71,3 +73,9 @@ def set_conf(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def grace(set_conf):
+    """Keeps replaced files on disk for the length of a test."""
+    set_conf(GRACE_SECONDS, "3600")

@@ -114,7 +114,7 @@ def test_setting_up_a_new_environment(here):
     assert values_of(here.table("ingress").read(), "message_count") == [4]
 
 
-def test_a_rollout_and_the_upkeep_of_the_lake(here, capsys):
+def test_a_rollout_and_the_upkeep_of_the_lake(here, capsys, grace):
     results(here.spark, result(1), result(3), result(3)).write.parquet(here.path("old"))
     here.run("merge-results --results @old --store @store")
     here.run("extract --comments @comments --raw @raw --cursor @cursor")

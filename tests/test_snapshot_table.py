@@ -1,17 +1,23 @@
 """Tables that change in one step, and upserts into them."""
 
 import random
+import time
+from collections import Counter
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import table
-from tests.compare import rows_of, values_of
+from tests.compare import on_disk, rows_of, values_of
+from threadmill.jobs import key_index
 from threadmill.jobs.compaction import compact
 from threadmill.jobs.upsert import upsert
+from threadmill.sources import snapshot_table
 from threadmill.sources.files import ConcurrentWriteError, Journal
+from threadmill.sources.scratch import shared_folder
 from threadmill.sources.snapshot_table import Layout, Snapshot, SnapshotTable
 
 LAYOUT = Layout("key bigint, rank bigint, part string", partition_by=("part",), cluster_by=("key",))
@@ -35,7 +41,7 @@ def test_a_journal_finds_its_latest_entry(spark, tmp_path):
         assert journal.latest() == (version, {"é": version})
 
 
-def test_a_reader_keeps_its_version(rows, new_table):
+def test_a_reader_keeps_its_version(rows, new_table, grace):
     target = new_table(LAYOUT)
     assert target.read().columns == ["key", "rank", "part"] and target.read().isEmpty()
     target.append(rows((1, 1, "a")))
@@ -53,7 +59,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(rows, new_table):
     failing = rows((2, 1, "a"), (3, 1, "b")).repartition(2).where(F.assert_true(F.col("key") < 3, "bad row").isNull())
     with pytest.raises(Exception, match="bad row"):
         target.replace(failing)
-    assert rows_of(target.read()) == [(1, 1, "a")]
+    assert rows_of(target.read()) == rows_of(on_disk(target)) == [(1, 1, "a")]
 
 
 def test_a_stale_snapshot_cannot_commit(rows, new_table):
@@ -62,7 +68,26 @@ def test_a_stale_snapshot_cannot_commit(rows, new_table):
     target.append(rows((1, 1, "a")))
     with pytest.raises(ConcurrentWriteError):
         stale.commit(add=target.stage(rows((2, 1, "a"))))
-    assert values_of(target.read(), "key") == [1]
+    assert values_of(target.read(), "key") == values_of(on_disk(target), "key") == [1]
+
+
+def test_replaced_files_go_with_the_first_commit_after_their_grace(rows, new_table, grace, monkeypatch):
+    target = new_table(LAYOUT)
+    for key in (1, 2):
+        target.replace(rows((key, 1, "a")))
+    assert values_of(on_disk(target), "key") == [1, 2]
+    monkeypatch.setattr(snapshot_table, "time", SimpleNamespace(monotonic=lambda: time.monotonic() + 3601))
+    target.append(rows((3, 1, "a")))
+    assert values_of(on_disk(target), "key") == [2, 3]
+
+
+def test_the_files_of_another_run_are_listed_but_never_removed(spark, rows, new_table, monkeypatch):
+    earlier = new_table(LAYOUT)
+    earlier.append(rows((1, 1, "a")))
+    monkeypatch.setattr(snapshot_table, "_OWN_FOLDERS", {})
+    target = SnapshotTable.open(spark, earlier.path)
+    target.replace(rows((2, 1, "a")))
+    assert [values_of(pq.ParquetFile(file).read(), "key") for file in unused_files(target)] == [[1]]
 
 
 def test_a_table_knows_its_layout(spark, rows, new_table):
@@ -76,32 +101,36 @@ def test_a_table_knows_its_layout(spark, rows, new_table):
 
 
 @pytest.mark.parametrize("locate", [Snapshot.files_of, Snapshot.folders_of])
-def test_awkward_partition_values_survive_and_can_be_retired(rows, new_table, locate):
+def test_awkward_partition_values_survive_and_can_be_retired(rows, new_table, locate, grace):
     parts = [" en", "en ", "a/b", "50%", "a+b", "x=y", "{a,b}", "}", "*", "[", "007", "..", "_x", "null", "a:b", "a\\b"]
+    parts += ["", "x" * 300, '{"a":1}' * 40, "%" * 64, "a\0b", "a\n", "日本語", "~", "__HIVE_DEFAULT_PARTITION__", None]
     target = new_table(LAYOUT)
     target.append(rows(*((key, 0, part) for key, part in enumerate(parts))))
-    assert values_of(target.read(), "part") == sorted(parts)
+    assert values_of(target.read(), "part") == [None, *sorted(parts[:-1])]
     for parity, remaining in ((0, parts[1::2]), (1, [])):
         snapshot = target.snapshot()
         snapshot.commit(retire=locate(snapshot, snapshot.read_located().where(F.col("key") % 2 == parity)))
-        assert values_of(target.read(), "part") == sorted(remaining)
+        assert Counter(values_of(target.read(), "part")) == Counter(remaining)
         assert len(unused_files(target)) == len(parts) - len(remaining)
 
 
-def test_upserts_in_any_order_keep_each_keys_greatest_row(rows, new_table):
+def test_upserts_in_any_order_keep_each_keys_greatest_row(rows, new_table, monkeypatch):
+    monkeypatch.setattr(key_index, "WINDOW_BITS", 3)
+    monkeypatch.setattr(key_index, "FOLD_AT", 2)
     draw = random.Random(5)
     offered = [(draw.randrange(15), rank, draw.choice("abc")) for rank in draw.sample(range(100), 60)]
     target = new_table(LAYOUT)
     for batch in (offered[:25], [], offered[20:45], offered[45:]):
         upsert(target, rows(*batch), ["key"], ["rank"])
-    assert rows_of(target.read()) == sorted({row[0]: row for row in sorted(offered)}.values())
+    expected = sorted({row[0]: row for row in sorted(offered)}.values())
+    assert rows_of(target.read()) == rows_of(on_disk(target)) == expected
 
     version = target.snapshot().version
     upsert(target, rows(*offered), ["key"], ["rank"])
     assert target.snapshot().version == version
 
 
-def test_an_upsert_rewrites_only_the_files_that_lose_a_row(rows, new_table):
+def test_an_upsert_rewrites_only_the_files_that_lose_a_row(rows, new_table, grace):
     target = new_table(LAYOUT)
     first = rows((1, 1, "a"), (2, 1, "a"), (3, 1, "a"), (4, 1, "b")).coalesce(1)
     target.snapshot().commit(add=target.stage(first, rows_per_file=2))
@@ -113,3 +142,20 @@ def test_an_upsert_rewrites_only_the_files_that_lose_a_row(rows, new_table):
     # The retired file still lies next to a live one, and mustn't come back with their folder.
     compact(target)
     assert rows_of(target.read()) == expected and len(target.read().inputFiles()) == 2
+
+
+def test_new_ids_and_one_old_id_open_no_unrelated_file(spark, rows, new_table):
+    target, window = new_table(LAYOUT), 1 << key_index.WINDOW_BITS
+    for batch in ([(-1, 1, "old"), (0, 1, "unrelated"), (window, 1, "unrelated")], [(2 * window, 1, "recent")]):
+        upsert(target, rows(*batch), ["key"], ["rank"])
+    root = Path(target.path)
+    unrelated = [*root.glob("data/*/part=unrelated/*.parquet"), *root.glob("keys/data/*/id_window=[01]/*.parquet")]
+    assert len(unrelated) >= 3
+    for file in unrelated:
+        # Made-up damage: reading any of these files would fail.
+        file.write_bytes(b"not parquet")
+
+    checkpoints = set(Path(shared_folder(spark)).rglob("rdd-*"))
+    upsert(target, rows((-1, 2, "new"), *((3 * window + key, 1, "new") for key in range(50))), ["key"], ["rank"])
+    assert values_of(target.read().where("part != 'unrelated'"), "part") == ["new"] * 51 + ["recent"]
+    assert set(Path(shared_folder(spark)).rglob("rdd-*")) <= checkpoints

@@ -50,6 +50,7 @@ def compact(table: SnapshotTable, rows_per_file: int = ROWS_PER_FILE) -> DataFra
 
     written = table.read_paths(staged).count()
     if written != small_rows + large_rows:
+        table.discard(staged)
         raise RuntimeError(f"compacting {table.path} wrote {written} of {small_rows + large_rows} rows")
     table.swap(small + large, staged)
     return census

@@ -41,11 +41,15 @@ def merge_results(results: DataFrame, store: SnapshotTable) -> None:
     upsert(store, with_processing_date(without_position), RESULT_KEY, RESULT_ORDER)
 
 
-def merge_result_messages(messages: DataFrame, store: SnapshotTable, dead_letters: Topic) -> None:
-    """Upsert the valid result messages into such a store, and set the others aside."""
+def merge_result_messages(
+    messages: DataFrame, store: SnapshotTable, dead_letters: Topic, along_with: DataFrame | None = None
+) -> None:
+    """Upsert the valid result messages into such a store, `along_with` a table of results, and set the others aside."""
     decoded = decode_results(messages)
     dead_letters.write(encode_dead_letters(decoded))
     results = accepted(decoded).select(*RESULT_COLUMNS, *POSITION)
+    if along_with is not None:
+        results = results.unionByName(along_with.select(*RESULT_COLUMNS), allowMissingColumns=True)
     upsert(store, with_processing_date(results), RESULT_KEY, RESULT_ORDER)
 
 

@@ -4,10 +4,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
+from threadmill.jobs.key_index import KeyIndex
 from threadmill.operators.relational import broadcast_if_small, latest, matching
-from threadmill.sources.scratch import pin
-from threadmill.sources.snapshot_table import FILE, SnapshotTable
+from threadmill.sources.scratch import cached
+from threadmill.sources.snapshot_table import FILE, Snapshot, SnapshotTable
 
 
 def upsert(
@@ -20,26 +22,32 @@ def upsert(
     """Merge `rows` into a table that is unique by `keys`, keeping each key's row with the greatest `order`.
 
     The outcome doesn't depend on how rows are split over calls, and a repeated call changes nothing.
-    Only the key columns of the table are searched, within the range of the first key, and only
-    files that hold a superseded row are written again.
+    Only files that hold one of the keys are opened, and only those that lose a row are written again.
 
-    `complete` adds costly columns to the winning rows after the last shuffle.
+    `complete` adds costly columns to the winning rows after the last shuffle. A winner that it drops
+    still removes the row that it has beaten.
     """
     keys = list(keys)
     snapshot = table.snapshot()
-    incoming = latest(rows, keys, order)
     if not snapshot.paths:
-        snapshot.commit(add=table.stage(complete(table.cluster(incoming))))
+        snapshot.commit(add=table.stage(complete(table.cluster(latest(rows, keys, order)))))
         return
 
-    incoming = pin(incoming)
-    held = matching(snapshot.read_located(), incoming.select(*keys))
-    offers = incoming.select(*keys, F.struct(*order).alias("offered"))
-    superseded = (F.col("offered") > F.struct(*order)).alias("superseded")
-    contests = broadcast_if_small(pin(held.join(offers, keys).select(*keys, FILE, superseded)))
-
-    winners = incoming.join(contests.where(~F.col("superseded")), keys, "left_anti")
-    stale = snapshot.files_of(contests.where("superseded"))
-    kept = table.read_paths(stale).join(contests.where("superseded"), keys, "left_anti")
-    merged = kept.unionByName(complete(table.cluster(winners)), allowMissingColumns=True)
-    snapshot.commit(add=table.stage(merged), retire=stale)
+    with cached(latest(rows, keys, order)) as incoming:
+        offers = incoming.select(*keys, F.struct(*order).alias("offered"))
+        superseded = (F.col("offered") > F.struct(*order)).alias("superseded")
+        met = _rows_near(snapshot, incoming.select(*keys)).join(broadcast_if_small(offers), keys)
+        with cached(met.select(*keys, FILE, superseded)) as contests:
+            stale = snapshot.files_of(contests.where("superseded"))
+            outcomes = broadcast_if_small(contests)
+            winners = incoming.join(outcomes.where(~F.col("superseded")), keys, "left_anti")
+            kept = table.read_paths(stale).join(outcomes.where("superseded"), keys, "left_anti")
+            merged = kept.unionByName(complete(table.cluster(winners)), allowMissingColumns=True)
+            snapshot.commit(add=table.stage(merged), retire=stale)
+
+
+def _rows_near(snapshot: Snapshot, keys: DataFrame) -> DataFrame:
+    """Located rows that include those with the keys. Ids are looked up; times are searched by their range."""
+    if keys.schema[0].dataType != LongType():
+        return matching(snapshot.read_located(), keys)
+    return snapshot.read_located(KeyIndex(snapshot.table, keys.columns).files_holding(snapshot, keys))

@@ -1,6 +1,8 @@
 """General building blocks that keep hot keys and costly expressions cheap."""
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
+from operator import or_
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -10,6 +12,9 @@ from pyspark.sql import functions as F
 # About 100 MB as a hash table, for rows that hold no more than a key.
 BROADCAST_ROWS = 2_000_000
 
+# Integer keys are described to a source by about so many ranges, so that one stray key doesn't widen the others'.
+_MOST_RANGES = 32
+
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row with the greatest `order` for each key; null is least.
@@ -52,11 +57,15 @@ def broadcast_if_small(keys: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataF
 def matching(rows: DataFrame, keys: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """The rows of a large table that occur in the narrow table `keys`, which should be cheap to read twice.
 
-    The range of the first key column reaches the source, which skips what lies outside it. The rest
-    is filtered by broadcast if there are few keys, and by a shuffle if not.
+    The ranges that the first key column occupies reach the source, which skips what lies outside them.
+    The rest is filtered by broadcast if there are few keys, and by a shuffle if not.
     """
-    first = keys.columns[0]
-    extent = keys.select(F.count("*").alias("rows"), F.min(first).alias("lowest"), F.max(first).alias("highest"))
-    count, lowest, highest = extent.toArrow().to_pylist()[0].values()
-    in_range = rows.where(F.col(first).between(F.lit(lowest), F.lit(highest)))
+    first = F.col(keys.columns[0])
+    extremes = F.min(first).alias("lowest"), F.max(first).alias("highest")
+    count, lowest, highest = keys.select(F.count("*"), *extremes).toArrow().to_pylist()[0].values()
+    ranges = [(lowest, highest)]
+    if isinstance(lowest, int):
+        stretch = F.shiftright(first, ((highest - lowest) // _MOST_RANGES).bit_length())
+        ranges = keys.groupBy(stretch).agg(*extremes).select("lowest", "highest").collect()
+    in_range = rows.where(reduce(or_, (first.between(F.lit(low), F.lit(high)) for low, high in ranges)))
     return in_range.join(F.broadcast(keys) if count <= max_rows else keys.distinct(), keys.columns, "left_semi")

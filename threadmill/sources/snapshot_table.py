@@ -4,21 +4,26 @@ Overwriting Parquet in place destroys the table when a job fails and shows reade
 Here each write goes to a new folder, `data/commit=<id>/<partition>/`, and a journal entry then
 names the folders and files that make up the table. Readers get the old list or the new one.
 
-Of two writers that start from the same version, the second to commit fails. Nothing is deleted:
-`unused_paths` lists what a retention policy may remove once running jobs have finished.
+Of two writers that start from the same version, the second to commit fails.
+
+A run removes the files that it has written itself once they are replaced, or if their commit fails.
+It never removes those of another run: `unused_paths` lists them for a retention policy.
 """
 
 import posixpath
+import time
 import uuid
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import reduce
+from operator import or_
 from pathlib import PurePosixPath
 from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from threadmill.sources.files import ConcurrentWriteError, Folder, Journal
 
@@ -27,15 +32,29 @@ ROWS_PER_FILE = 1_000_000
 # The column that `Snapshot.read_located` adds: the file that holds a row.
 FILE = "_file"
 
+# The setting for how long replaced files stay, so that running readers can finish. By default they go at once.
+GRACE_SECONDS = "spark.threadmill.graceSeconds"
+
 _COMMIT = "commit"
 
+# The folders that this run has made, each with the time from which its replaced parts may go, if it has any.
+_OWN_FOLDERS: dict[str, dict[str, float | None]] = {}
+
+# A text names its own folder if it is short, printable ASCII and can't be taken for a digest or for null.
+_DIGEST_MARK = "~"
+_PATH_SAFE = rf"\A(?!{_DIGEST_MARK}|__HIVE_DEFAULT_PARTITION__)[ -~]{{1,64}}\z"
+
 # The elements of embeddings hardly ever repeat, so building a dictionary of them is wasted time.
 _WRITE_OPTIONS = {"parquet.enable.dictionary#embedding.list.element": "false"}
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's columns, and those that name its folders, order its files or may be left out of a write."""
+    """A table's columns, and those that name its folders, order its files or may be left out of a write.
+
+    Any text may be a partition's value. It is also stored in the files, as `exact_<column>`, and the
+    folder is named after its digest if it isn't fit for a path.
+    """
 
     schema: str
     partition_by: tuple[str, ...] = ()
@@ -54,6 +73,8 @@ class SnapshotTable:
         self._schema = StructType.fromDDL(layout.schema)
         self.journal = Journal(spark, f"{self.path}/journal")
         self._data = Folder(spark, f"{self.path}/data")
+        self._own_folders = _OWN_FOLDERS.setdefault(self.path, {})
+        self._text_partitions = [name for name in layout.partition_by if self._schema[name].dataType == StringType()]
 
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:
@@ -83,10 +104,23 @@ class SnapshotTable:
 
     def read_paths(self, paths: Collection[str], *extra: Column) -> DataFrame:
         """The rows of some files and folders. `extra` columns may use the file source's `_metadata`."""
-        reader = self.spark.read.format(self.layout.file_format).schema(f"{self.layout.schema}, {_COMMIT} string")
+        texts = self._text_partitions
+        schema = ", ".join([self.layout.schema, *(f"exact_{name} string" for name in texts), f"{_COMMIT} string"])
+        reader = self.spark.read.format(self.layout.file_format).schema(schema)
         if paths:
             reader = reader.option("basePath", f"{self.path}/data")
-        return reader.load([f"{self.path}/data/{path}" for path in paths]).select(*self._schema.names, *extra)
+        rows, columns = reader.load([f"{self.path}/data/{path}" for path in paths]), [*self._schema.names, *extra]
+        if not texts:
+            return rows.select(*columns)
+
+        # Reading the two kinds of folder apart lets a filter on the exact value prune both.
+        is_digest = reduce(or_, (F.col(name).isNotNull() & F.col(name).startswith(_DIGEST_MARK) for name in texts))
+        digested = rows.where(is_digest).select("*", *extra)
+        for name in texts:
+            exact = F.col(f"exact_{name}")
+            digested = digested.where(F.col(name) == _folder_value(exact)).withColumn(name, exact)
+        plain = rows.where(~is_digest).select(*columns)
+        return plain.unionByName(digested.select(*plain.columns))
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows so that they make few files. A big partition is split by size, even if it is all copies."""
@@ -104,12 +138,42 @@ class SnapshotTable:
         absent = set(self.layout.optional) - set(rows.columns)
         nulls = {name: F.lit(None).cast(self._schema[name].dataType) for name in absent}
         rows = rows.withColumns(nulls).select(*self._schema.names)
+        for name in self._text_partitions:
+            rows = rows.withColumns({f"exact_{name}": F.col(name), name: _folder_value(F.col(name))})
         if self.layout.cluster_by:
             rows = rows.sortWithinPartitions(*self.layout.partition_by, *self.layout.cluster_by)
-        writer = rows.write.options(maxRecordsPerFile=rows_per_file, **_WRITE_OPTIONS)
-        writer.save(f"{self.path}/data/{folder}", self.layout.file_format, partitionBy=list(self.layout.partition_by))
-        wrote_nothing = self.layout.partition_by and not self._data.children(folder)
-        return [] if wrote_nothing else [folder]
+        writer = rows.write.partitionBy(*self.layout.partition_by).options(maxRecordsPerFile=rows_per_file)
+        self._own_folders[folder] = None
+        try:
+            writer.save(f"{self.path}/data/{folder}", self.layout.file_format, **_WRITE_OPTIONS)
+        except Exception:
+            self.discard([folder])
+            raise
+        if self.layout.partition_by and not self._data.children(folder):
+            self.discard([folder])
+            return []
+        return [folder]
+
+    def discard(self, staged: Iterable[str]) -> None:
+        """Remove folders that this run has staged and won't commit."""
+        for folder in self._own_folders.keys() & set(map(commit_folder, staged)):
+            self._data.remove(folder)
+            del self._own_folders[folder]
+
+    def expire(self, retired: Iterable[str], live: Collection[str]) -> None:
+        """Remove what isn't `live` from this run's own folders, once the grace since their last loss is over."""
+        now, grace = time.monotonic(), float(self.spark.conf.get(GRACE_SECONDS, "0"))
+        for folder in self._own_folders.keys() & set(map(commit_folder, retired)):
+            self._own_folders[folder] = now + grace
+        due = [folder for folder, deadline in self._own_folders.copy().items() if deadline and deadline <= now]
+        self._own_folders.update(dict.fromkeys(due))
+        for path in self.subtract(due, live):
+            self._data.remove(path)
+            self._own_folders.pop(path, None)
+
+    def partitions_of(self, staged: Iterable[str]) -> list[str]:
+        """The first level of partition folders in staged folders."""
+        return [child for folder in staged for child in self._data.children(folder)]
 
     def append(self, rows: DataFrame, properties: Mapping[str, Any] | None = None) -> DataFrame:
         """Add rows, and return them as stored."""
@@ -126,8 +190,8 @@ class SnapshotTable:
     def swap(self, old: Collection[str], new: Sequence[str]) -> None:
         """Replace paths with a rewrite of them, unless another writer has changed one of them since."""
         snapshot = self.snapshot()
-        live = set(snapshot.paths)
-        if any(path not in live and live.isdisjoint(_ancestors([path])) for path in old):
+        if len(snapshot.still_live(old)) < len(old):
+            self.discard(new)
             raise ConcurrentWriteError(f"some of the rewritten files of {self.path} have been replaced")
         snapshot.commit(add=new, retire=old)
 
@@ -143,7 +207,7 @@ class SnapshotTable:
         return [kept for path in paths for kept in remainder(path)]
 
     def unused_paths(self) -> list[str]:
-        """The files and folders that the table doesn't use: retired ones, and those of failed or running writes."""
+        """The files and folders that the table doesn't use: replaced ones, and those of dead or running writes."""
         on_disk = self._data.children() if self._data.exists() else []
         return [f"{self.path}/data/{path}" for path in self.subtract(on_disk, self.snapshot().paths)]
 
@@ -161,10 +225,15 @@ class Snapshot:
         """The rows of this version, whatever is committed later."""
         return self.table.read_paths(self.paths)
 
-    def read_located(self) -> DataFrame:
-        """The rows with the column `FILE`, for `files_of` and `folders_of`."""
-        depth = len(self.table.layout.partition_by) + 2
-        return self.table.read_paths(self.paths, F.substring_index("_metadata.file_path", "/", -depth).alias(FILE))
+    def read_located(self, paths: Collection[str] | None = None) -> DataFrame:
+        """The rows, of all paths or of some, with the column `FILE` for `files_of` and `folders_of`."""
+        file = F.substring_index("_metadata.file_path", "/", -len(self.table.layout.partition_by) - 2)
+        return self.table.read_paths(self.paths if paths is None else paths, file.alias(FILE))
+
+    def still_live(self, paths: Iterable[str]) -> list[str]:
+        """Those of the files and folders that this version has whole."""
+        listed = set(self.paths)
+        return [path for path in paths if path in listed or not listed.isdisjoint(_ancestors([path]))]
 
     def files_of(self, located: DataFrame) -> list[str]:
         """The files that hold some rows of `read_located`."""
@@ -183,7 +252,21 @@ class Snapshot:
         properties = {**self.properties, **(properties or {})}
         if (paths, properties) != (self.paths, self.properties):
             entry = {"layout": asdict(self.table.layout), "paths": paths, "properties": properties}
-            self.table.journal.append(entry, after=self.version)
+            try:
+                self.table.journal.append(entry, after=self.version)
+            except ConcurrentWriteError:
+                self.table.discard(add)
+                raise
+            self.table.expire(retire, paths)
+
+
+def commit_folder(path: str) -> str:
+    """The folder of the write that a path of a table belongs to."""
+    return path.partition("/")[0]
+
+
+def _folder_value(text: Column) -> Column:
+    return F.when(text.rlike(_PATH_SAFE), text).otherwise(F.concat(F.lit(_DIGEST_MARK), F.md5(text)))
 
 
 def _ancestors(paths: Iterable[str]) -> set[str]:

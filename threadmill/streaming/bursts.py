@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from threadmill import schemas
 from threadmill.functions.times import micros, utc_date
 from threadmill.operators.sessions import SESSION_COLUMNS, SESSION_GAP, merge_spans, toxic_spans
-from threadmill.sources.scratch import pin
+from threadmill.sources.scratch import cached
 from threadmill.sources.snapshot_table import Snapshot, SnapshotTable
 from threadmill.sources.topics import StreamSettings, follow_folder
 from threadmill.streaming.runtime import BatchMark, for_each_batch, start
@@ -37,14 +37,12 @@ class ToxicSessions:
         snapshot = self.table.snapshot()
         if mark.is_in(snapshot):
             return
-        spans, reached = toxic_spans(comments, self.gap), []
-        if snapshot.paths:
-            spans = pin(spans)
-            reached = self._files_in_reach(snapshot, spans)
-        sessions = merge_spans(spans.unionByName(self.table.read_paths(reached).select(*SESSION_COLUMNS)), self.gap)
-        is_burst = F.col("toxic_count") >= self.min_comments
-        filed = sessions.withColumns({"is_burst": is_burst, "day": utc_date("ended_at")})
-        staged = self.table.stage(self.table.gather(filed))
+        with cached(toxic_spans(comments, self.gap)) as spans:
+            reached = self._files_in_reach(snapshot, spans) if snapshot.paths else []
+            sessions = merge_spans(spans.unionByName(self.table.read_paths(reached).select(*SESSION_COLUMNS)), self.gap)
+            is_burst = F.col("toxic_count") >= self.min_comments
+            filed = sessions.withColumns({"is_burst": is_burst, "day": utc_date("ended_at")})
+            staged = self.table.stage(self.table.gather(filed))
         snapshot.commit(add=staged, retire=reached, properties=mark.as_properties())
 
     def _files_in_reach(self, snapshot: Snapshot, spans: DataFrame) -> list[str]:

@@ -15,8 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from threadmill import layouts
 from threadmill.functions.times import micros, utc_date
 from threadmill.operators.delivery import CLOCK_TOLERANCE, RESULT_DEADLINE, answered, traced, unanswered
-from threadmill.sources.scratch import pin
-from threadmill.sources.snapshot_table import SnapshotTable
+from threadmill.sources.scratch import cached
+from threadmill.sources.snapshot_table import Snapshot, SnapshotTable
 from threadmill.sources.topics import StreamSettings, Topic
 from threadmill.streaming.runtime import BatchMark, for_each_batch, start
 
@@ -44,9 +44,11 @@ class OverdueLedger:
     def record(self, batch: DataFrame, mark: BatchMark) -> None:
         """Take in traced messages of both topics, told apart by `is_answer`."""
         snapshot = self.waiting.snapshot()
-        if mark.is_in(snapshot):
-            return
-        batch = pin(batch.withColumn("day", utc_date("msg_time")))
+        if not mark.is_in(snapshot):
+            with cached(batch.withColumn("day", utc_date("msg_time"))) as dated:
+                self._match(dated, snapshot, mark)
+
+    def _match(self, batch: DataFrame, snapshot: Snapshot, mark: BatchMark) -> None:
         new_answers, requests = batch.where("is_answer"), batch.where(~F.col("is_answer")).drop("is_answer")
         if not mark.is_in(self.answers.snapshot()):
             self.answers.append(new_answers, mark.as_properties())
