@@ -81,6 +81,7 @@ def inference_metrics(logs: DataFrame, window: timedelta = DASHBOARD_WINDOW) ->
         F.count("records").alias("batches"),
         F.sum("records").alias("sent"),
         _records_handled().alias("handled"),
+        few_values=True,
     )
     return latencies.groupBy(*keys).agg(
         F.sum("requests").alias("requests"),

@@ -1,31 +1,38 @@
 """Filling in languages that comments don't declare."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions.text import UNDETERMINED, language_code, tokens
-from threadmill.operators.relational import broadcast_if_small
+
+# Every task gets the whole profiles, so their size is checked.
+MAX_STOP_WORDS = 100_000
 
 
 def detect_language(events: DataFrame, profiles: DataFrame) -> DataFrame:
     """Each comment's `language`, and whether it was `detected` from the stop words in `profiles`.
 
     A declared language is kept. Otherwise the one with most distinct stop words in the text wins,
-    and the first in code point order on a tie. Only undetermined comments are split and shuffled.
+    and the first in code point order on a tie. The comments are read once and not shuffled, and only
+    undetermined ones are split.
     """
-    comments = events.select("comment_id", "text", language_code(F.col("language")).alias("language"))
-    is_declared = F.col("language") != UNDETERMINED
-    declared = comments.where(is_declared).select("comment_id", "language", F.lit(False).alias("detected"))
+    stop_words = profiles.select("language", F.lower("word").alias("word")).dropna().distinct()
+    if stop_words.count() > MAX_STOP_WORDS:
+        raise ValueError(f"profiles may hold up to {MAX_STOP_WORDS} stop words; train a language model on more")
+    lists = stop_words.groupBy("language").agg(F.collect_list("word").alias("words"))
+    all_lists = lists.select(F.collect_list(F.struct("language", "words"))).scalar()
 
-    stop_words = broadcast_if_small(profiles.select("language", F.lower("word").alias("word")).distinct())
-    words = comments.where(~is_declared).select(
-        "comment_id", F.explode_outer(F.array_distinct(tokens("text"))).alias("word")
-    )
-    # Other words gather under a null language with no hits, which wins only if it stands alone.
-    votes = words.join(stop_words, "word", "left").groupBy("comment_id", "language")
-    hits = votes.agg(F.count("language").alias("hits"))
-    winner = F.min_by("language", F.struct(-F.col("hits"), "language"))
-    guessed = hits.groupBy("comment_id").agg(
-        F.coalesce(winner, F.lit(UNDETERMINED)).alias("language"), winner.isNotNull().alias("detected")
+    def best(own_tokens: Column) -> Column:
+        def standing(profile: Column) -> Column:
+            hits = F.size(F.array_intersect(profile["words"], own_tokens))
+            return F.when(hits > 0, F.struct(-hits, profile["language"].alias("language")))
+
+        return F.array_min(F.transform("profiles", standing))["language"]
+
+    comments = events.select("comment_id", "text", language_code(F.col("language")).alias("language"))
+    # As a lambda's argument the tokens are computed once, and not for each profile.
+    guess = F.when(F.col("language") == UNDETERMINED, F.transform(F.array(tokens("text")), best)[0])
+    guessed = comments.withColumn("profiles", all_lists).withColumn("guess", guess)
+    return guessed.select("comment_id", F.coalesce("guess", "language"), F.isnotnull("guess")).toDF(
+        "comment_id", "language", "detected"
     )
-    return declared.unionByName(guessed)

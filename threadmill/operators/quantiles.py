@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadmill.operators.sequences import Ordering, sum_before, sum_overall, with_running
@@ -13,15 +13,22 @@ SKETCH_ACCURACY = 10_000
 _BLOCK_BITS = 20
 
 
-def ranked_histogram(rows: DataFrame, keys: Sequence[str], value: str, *aggregates: Column) -> DataFrame:
+def ranked_histogram(
+    rows: DataFrame, keys: Sequence[str], value: str, *aggregates: Column, few_values: bool = False
+) -> DataFrame:
     """One row per key and distinct integer `value`, with its rank for `exact_quantile` and with `aggregates`.
 
     The built-in `percentile` keeps all of a group's distinct values in one task's memory. Here they
-    are counted, and the counts accumulated in blocks. Null values get a row but no rank.
+    are counted, and the counts accumulated in blocks, or in one window for a measure that can take
+    only `few_values`. Null values get a row but no rank.
     """
-    histogram = rows.groupBy(*keys, value).agg(F.count(value).alias("_count"), *aggregates)
+    histogram, count = rows.groupBy(*keys, value).agg(F.count(value).alias("_count"), *aggregates), F.col("_count")
+    if few_values:
+        whole = Window.partitionBy(*keys)
+        below = F.sum(count).over(whole.orderBy(value)) - count
+        return histogram.withColumns({"_below": below, "_total": F.sum(count).over(whole)})
     ordering = Ordering(keys, [value], F.shiftright(F.coalesce(value, F.lit(0)), _BLOCK_BITS))
-    return with_running(histogram, ordering, _below=sum_before(F.col("_count")), _total=sum_overall(F.col("_count")))
+    return with_running(histogram, ordering, _below=sum_before(count), _total=sum_overall(count))
 
 
 def exact_quantile(value: str, quantile: float) -> Column:
