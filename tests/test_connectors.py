@@ -17,11 +17,13 @@ from tests.compare import assert_same_rows, rows_of, values_of
 from tests.faults import stopped_at
 from threadmill import schemas
 from threadmill.jobs.export import export_results
+from threadmill.jobs.extraction import publish_new_comments
 from threadmill.operators.extraction import after_cursor
 from threadmill.sources import topics
-from threadmill.sources.cursor import Cursor
-from threadmill.sources.database import Database, DatabaseServingTable, read_comments
+from threadmill.sources.cursor import Cursor, SavedCursor
+from threadmill.sources.database import Database, DatabaseComments, DatabaseServingTable
 from threadmill.sources.scratch import shared_folder
+from threadmill.streaming import serving
 from threadmill.streaming.runtime import start, wait_for
 
 
@@ -34,11 +36,11 @@ def database(spark, tmp_path):
 def test_comments_are_read_in_parallel_with_the_cursor_pushed_down(spark, database):
     columns = "id BIGINT, user_id INT, text VARCHAR(99), created_at TIMESTAMP, language VARCHAR(16), metadata CLOB"
     database.execute(spark, f"CREATE TABLE comments ({columns}, extra INT)")
-    assert read_comments(spark, database).isEmpty()
+    assert DatabaseComments(spark, database).read().isEmpty()
 
     rows = ", ".join(f"({key}, 1, 'hi', '2026-0{key}-10 12:00:00', NULL, '{{}}', 0)" for key in range(1, 9))
     database.execute(spark, f"INSERT INTO comments VALUES {rows}")
-    comments = read_comments(spark, database)
+    comments = DatabaseComments(spark, database).read()
     assert comments.schema.simpleString() == StructType.fromDDL(schemas.COMMENT).simpleString()
     assert comments.rdd.getNumPartitions() == 2
     pending = after_cursor(comments, Cursor(NOON, 0))
@@ -46,6 +48,31 @@ def test_comments_are_read_in_parallel_with_the_cursor_pushed_down(spark, databa
     assert "*GreaterThanOrEqual(CREATED_AT" in pending._jdf.queryExecution().executedPlan().toString()
 
 
+def test_the_database_cuts_the_pages_and_an_increment_is_split_evenly(spark, database, new_topic, tmp_path):
+    columns = "id BIGINT, user_id INT, text VARCHAR(9), created_at TIMESTAMP, language VARCHAR(9), metadata VARCHAR(9)"
+    rows = ", ".join(f"({key}, 1, 'hi', '2026-05-10 12:00:00.{key // 7:06}', 'en', '{{}}')" for key in range(1, 101))
+    database.execute(spark, f"CREATE TABLE comments ({columns})", f"INSERT INTO comments VALUES {rows}")
+    source = DatabaseComments(spark, database)
+    assert "ORDER BY created_at, id FETCH FIRST 40 ROWS ONLY" in source.page_query(Cursor(), 40)
+    pages = list(source.pages(Cursor(), 40))
+    assert [(end.id, count) for end, count in pages] == [(40, 40), (80, 40), (100, 20)]
+    per_connection = source.between(pages[1][0], pages[2][0]).rdd.glom().map(len).collect()
+    assert sum(per_connection) == 20 and max(per_connection) <= 11
+
+    raw, cursor = new_topic(), SavedCursor(spark, str(tmp_path / "cursor"))
+    assert [publish_new_comments(source, raw, cursor, size) for size in (50, None)] == [100, 0]
+    assert values_of(raw.read(spark), "msg_offset") == list(range(1, 101))
+
+
+def test_a_database_that_only_takes_appends_serves_one_result_per_key(spark, database):
+    columns = "comment_id BIGINT, model_version VARCHAR(9), sentiment DOUBLE, toxicity DOUBLE, embedding VARCHAR(99)"
+    database.execute(spark, f"CREATE TABLE log ({columns}, processed_at TIMESTAMP, msg_partition INT, msg_offset INT)")
+    log, newest = serving.DatabaseResultLog(spark, database, "log"), [result(1, embedding=[0.5]), result(2)]
+    for batch in (newest, [result(1, 0.9, at(-1)), *newest]):
+        log.append(results(spark, *batch).selectExpr("*", "0 AS msg_partition", "0 AS msg_offset"))
+    assert_same_rows(serving.current(log).drop(*schemas.POSITION), results(spark, *newest))
+
+
 def test_a_database_load_survives_retries(spark, database, monkeypatch):
     target = DatabaseServingTable(spark, database, text_type="VARCHAR(4000)")
     export_results(results(spark, result(1, 0.1), result(2, 0.2, at(5))), target)

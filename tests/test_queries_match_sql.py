@@ -50,6 +50,7 @@ WITH_OPEN_COLUMNS = {
     "score_predict_batches": (scoring_sql.BATCH_RESULTS, ["processed_at"]),
     "stream_score_tasks": (streams_sql.TASK_RESULTS, ["processed_at"]),
     "stream_raw_to_lake": (streams_sql.LAST_MESSAGE_RESULTS, ["dt"]),
+    "stream_changes_to_lake": (streams_sql.LIVE_COMMENT_RESULTS, ["dt"]),
     "compact_result_lake": (storage_sql.DAILY_CONTENT, ["files_before", "files_after"]),
 }
 

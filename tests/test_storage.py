@@ -13,11 +13,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import NOON, at, change, changes, comment, comments, message, messages, result, results, sent_result
-from tests.compare import assert_same_rows, rows_of, values_of
+from tests.compare import assert_same_rows, on_disk, rows_of, values_of
 from tests.faults import stopped_at
 from threadmill import layouts
 from threadmill.jobs import export, storage
 from threadmill.jobs.compaction import compact
+from threadmill.jobs.releases import Releases
 from threadmill.jobs.tiers import TieredResults
 from threadmill.schemas import RESULT_COLUMNS
 from threadmill.sources.files import ConcurrentWriteError
@@ -66,7 +67,7 @@ def lake(spark, new_table):
 
 
 def test_the_lake_holds_each_result_once_in_sorted_files(lake):
-    assert values_of(lake.read(), "comment_id") == list(range(60))
+    assert values_of(lake.read(), "comment_id") == values_of(on_disk(lake), "comment_id") == list(range(60))
     files = files_of(lake.read())
     assert {file.parent.name for file in files} == {"language=en", "language= en", "language=und"}
     assert all(ids == sorted(ids) for ids in (column_in(file, "comment_id") for file in files))
@@ -81,6 +82,21 @@ def test_a_slice_opens_no_other_partition(lake):
     assert values_of(found, "comment_id") == list(range(0, 50, 6))
 
 
+def test_any_language_comes_back_exactly_and_is_looked_up_alone(spark, new_table):
+    languages = ["en", "x" * 300, '{"code": "' + "y" * 200 + '"}', "a\0b", "русский"]
+    source = comments(spark, *(comment(key, language=language) for key, language in enumerate(languages)))
+    table, day = new_table(layouts.RESULT_LAKE), NOON.date()
+    storage.write_lake(results(spark, *map(result, range(len(languages)))), source, table)
+    assert rows_of(table.read(), "comment_id", "language") == list(enumerate(languages))
+
+    for file in files_of(table.read()):
+        if column_in(file, "comment_id")[0] > 1:
+            # Made-up damage: reading any of these files would fail.
+            file.write_bytes(b"not parquet")
+    for key in (0, 1):
+        assert values_of(storage.lake_slice(table, languages[key], day, day), "comment_id") == [key]
+
+
 @pytest.fixture
 def fragmented(spark, new_table):
     """A large day with a pile of copies, a small day, and a day that is in one file already."""
@@ -97,9 +113,10 @@ def test_no_landed_file_spans_two_hours(fragmented):
 
 
 def test_compaction_keeps_the_rows_in_few_sorted_files(fragmented):
-    before = fragmented.read()
+    before, rows = fragmented.read(), fragmented.read().toArrow()
     compact(fragmented, rows_per_file=50)
-    assert_same_rows(fragmented.read(), before)
+    assert_same_rows(fragmented.read(), rows)
+    assert_same_rows(on_disk(fragmented), rows)
 
     files = files_of(fragmented.read())
     for ids in (column_in(file, "comment_id") for file in files):
@@ -159,7 +176,7 @@ def test_an_interrupted_move_between_tiers_shows_each_row_once(spark, new_table)
     for _ in range(2):
         tiers.cool(date(2026, 5, 22))
         assert rows_of(tiers.read(), "comment_id", "tier") == [(0, "cold"), (0, "cold"), (1, "cold"), (2, "hot")]
-    assert values_of(tiers.hot.read(), "comment_id") == [2]
+    assert values_of(tiers.hot.read(), "comment_id") == values_of(on_disk(tiers.hot), "comment_id") == [2]
 
 
 def test_a_purge_is_audited_once_even_if_it_is_retried(spark, new_table):
@@ -184,6 +201,13 @@ def test_a_purge_is_audited_once_even_if_it_is_retried(spark, new_table):
         assert rows_of(audit.read(), "comment_id", "row_count") == [(1, 3)]
 
 
+def test_purged_rows_are_gone_from_the_disk(spark, new_table):
+    store = new_table(layouts.RESULT_STORE)
+    storage.copy_results(results(spark, result(1), result(2), result(3, processed_at=at(days=1))), store)
+    storage.purge_deleted(changes(spark, change(1, 1, "d")), store, new_table(layouts.PURGE_AUDIT))
+    assert values_of(on_disk(store), "comment_id") == [2, 3]
+
+
 def test_an_export_that_is_repeated_or_interrupted_leaves_one_row_per_key(spark, new_table):
     target = export.FileServingTable(new_table(layouts.SERVING))
     newest = [result(1, 0.2, at(0.000001), embedding=[0.5, -1.0]), result(2)]
@@ -209,5 +233,25 @@ def test_search_documents_take_one_line_each(spark, new_table):
     stored = results(spark, result(1, 0.9, at(-1)), result(1, 0.1, NOON), result(2), result(3))
     for _ in range(2):
         export.export_search_documents(stored, source, documents)
-    (line,) = [line for file in files_of(documents.read()) for line in file.read_bytes().splitlines()]
+    (line,) = [line for file in Path(documents.path).glob("data/*/*.json") for line in file.read_bytes().splitlines()]
     assert json.loads(line).items() >= {"document_id": "1:v1", "text": text, "language": "und", "toxicity": 0.1}.items()
+
+
+def test_a_release_is_served_whole_until_the_next_one_is_complete(spark, new_table):
+    stored = results(spark, result(1, 0.1), result(1, 0.2, at(-1)), result(1, 0.3, at(-9), "v2"), result(2, 0.4))
+    releases = Releases(new_table(layouts.RELEASES))
+    assert releases.read().isEmpty()
+    releases.publish(stored, ["v2"])
+    with pytest.raises(LookupError):
+        releases.roll_back()
+
+    releases.publish(stored, ["v1"])
+    with stopped_at(releases.table.journal, "append"):
+        releases.publish(stored, ["v2", "v1"])
+    reader = releases.read()
+    releases.publish(stored, ["v2", "v1"])
+    assert values_of(reader, "toxicity") == [0.1, 0.4] and values_of(releases.read(), "toxicity") == [0.3, 0.4]
+    for _ in range(2):
+        releases.roll_back()
+        assert values_of(releases.read(), "toxicity") == [0.1, 0.4]
+    assert releases.table.read().count() == 4

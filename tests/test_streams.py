@@ -14,17 +14,16 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.builders import NOON, at, change, changes, comment, comments, message, messages, sent_result
-from tests.builders import table as build_table
-from tests.compare import rows_of, values_of
+from tests.compare import on_disk, rows_of, values_of
 from tests.faults import stopped_at
-from threadmill import layouts, schemas
+from threadmill import layouts
 from threadmill.functions.headers import header
 from threadmill.operators.decoding import decode_results
 from threadmill.operators.encoding import dead_letter_report
 from threadmill.operators.scoring import Model
 from threadmill.sources.files import ConcurrentWriteError
 from threadmill.sources.topics import StreamSettings
-from threadmill.streaming import alerts, bursts, figures, lake, overdue, relay, replica
+from threadmill.streaming import bursts, figures, lake, overdue, relay, replica, serving
 from threadmill.streaming.runtime import for_each_batch, start, wait_for
 
 
@@ -289,15 +288,60 @@ def test_bursts_do_not_depend_on_the_order_of_arrival(spark, new_table, settings
     assert rows_of(sessions.bursts()) == expected
 
 
-def test_an_error_rate_alert_fires_once_when_its_window_has_closed(spark, settings, tmp_path):
-    logs, fired = tmp_path / "logs", str(tmp_path / "alerts")
+def test_change_records_land_once_and_only_tombstones_vanish(spark, new_topic, settings, send, tmp_path):
+    def record(offset, value, key='{"id":7}'):
+        return message(offset, value) | {"msg_key": key}
+
+    def sent(op, lsn, **rows):
+        return {"op": op, "source": {"lsn": lsn, "ts_us": 1_779_278_400_000_001}, **rows}
+
+    records, rejects, log = new_topic(), new_topic(), str(tmp_path / "log")
+    insert = sent("c", 1, after={"id": 7, "text": " é\n", "language": "", "created_at": 1_779_278_400_000_000})
+    faulty = [record(5, "{"), record(6, insert, "7"), record(7, sent("c", None)), record(8, sent("u", 3))]
+    for batch in ([record(0, insert), record(1, sent("d", 2)), record(2, None)], [record(3, insert), *faulty]):
+        send(records, *batch)
+        wait_for(relay.land_changes(spark, records, log, rejects, settings))
+
+    after = {"id": 7, "user_id": None, "text": " é\n", "created_at": NOON, "language": "", "metadata": None}
+    time = at(microseconds=1)
+    assert rows_of(spark.read.parquet(log)) == [(1, 7, "c", time, None, after), (2, 7, "d", time, None, None)]
+    assert reasons(spark, rejects) == [(5, "malformed"), (6, "bad_key"), (7, "bad_source"), (8, "missing_after_row")]
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_the_lake_follows_edits_and_deletes_in_any_order(spark, new_topic, new_table, settings, tmp_path, order):
+    snapshot = comments(spark, *(comment(key, "good") for key in (1, 2, 3, 4, 5)), comment(6, None))
+    older = [change(1, 1, "u", "hate"), change(2, 2, "u", "hate"), change(3, 3, "d"), change(4, 9, "c", "hate")]
+    newer = [change(5, 1, "d"), change(6, 2, "u", " "), change(7, 3, "c", "Love", language="X" * 300)]
+    newer += [change(8, 9, "d"), change(9, 4, "t"), change(10, 5, "u", "worst", language="DE")]
+    first, second = [older, newer][::order]
+    table, rejects, log = new_table(layouts.CHANGE_LAKE), new_topic(), tmp_path / "log"
+
+    deliver(changes(spark, *first), log)
+    with stopped_at(lake, "upsert", after=order == 1):
+        wait_for(lake.follow_changes_into_lake(snapshot, str(log), table, rejects, settings))
+    deliver(changes(spark, *second), log)
+    wait_for(lake.follow_changes_into_lake(comments(spark, comment(99)), str(log), table, rejects, settings))
+
+    assert rows_of(table.read(), "comment_id", "lsn", "language", "sentiment", "toxicity") == [
+        (3, 7, "x" * 300, 1 / 3, 0),
+        (4, None, "und", 1 / 3, 0),
+        (5, 10, "de", 0, 0.5),
+    ]
+    assert values_of(on_disk(table), "comment_id") == [3, 4, 5]
+    assert reasons(spark, rejects) == [(9, "unknown_op")]
 
-    def run(*lines):
-        rows = [(log_id, at(seconds), "inference", "a", status) for log_id, seconds, status in lines]
-        deliver(build_table(spark, schemas.SERVICE_LOG, rows), logs)
-        wait_for(alerts.watch_error_rates(spark, str(logs), fired, settings))
-        return rows_of(spark.read.schema(alerts.ERROR_RATE_ALERT).parquet(fired), "window_start", "requests", "errors")
 
-    assert run((1, 0, "error"), (2, 179, "ok")) == []
-    assert run((1, 0, "error"), (3, 59.5, "ok"), (4, 180, "ok")) == [(at(minutes=-4), 2, 1)]
-    assert [start for start, _, _ in run((5, 9999, "ok"))] == [at(minutes=minute) for minute in range(-4, 1)]
+def test_dashboards_see_one_result_per_key_of_an_append_only_table(spark, new_topic, settings, send, tmp_path):
+    results, rejects, log = new_topic(), new_topic(), serving.FolderResultLog(spark, str(tmp_path / "serving"))
+    assert serving.current(log).isEmpty()
+    send(results, message(0, sent_result(1, 0.1)), message(5, sent_result(2, 0.2)), message(2, "[]"))
+    with stopped_at(serving.FolderResultLog, "append", after=True):
+        wait_for(serving.append_results(results, log, rejects, settings))
+    send(results, message(6, sent_result(1, 0.3, at(-1))), message(1, sent_result(2, 0.4), partition=1))
+    wait_for(serving.append_results(results, log, rejects, settings))
+
+    assert log.read().count() == 6 and values_of(serving.current(log), "toxicity") == [0.1, 0.4]
+    marked = rows_of(serving.history(log), "toxicity", "is_current")
+    assert marked == [(0.1, True), (0.2, False), (0.3, False), (0.4, True)]
+    assert reasons(spark, rejects) == [(2, "malformed")]

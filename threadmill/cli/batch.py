@@ -21,6 +21,7 @@ from threadmill.cli.options import (
     topic,
 )
 from threadmill.jobs import compaction, export, extraction, scoring, storage, topics
+from threadmill.jobs.releases import Releases
 from threadmill.jobs.tiers import TieredResults
 from threadmill.operators import samples
 from threadmill.operators.batching import BATCH_SIZE
@@ -37,6 +38,7 @@ _RAW = topic("--raw", "the raw topic")
 _CURSOR = path("--cursor", "the folder that keeps the cursor")
 _OUTPUT = path("--output", "the table to write")
 _STORE = path("--store", "the result store")
+_RELEASES = path("--releases", "the table that serves releases")
 _COUNT = Option("--count", "how many comments", type=int, default=10_000)
 
 
@@ -65,26 +67,25 @@ def extract(spark: SparkSession, args: Namespace) -> None:
     """Publish the comments after the saved cursor as raw messages."""
     cursor = SavedCursor(spark, args.cursor)
     while True:
-        published = extraction.publish_new_comments(options.comments(spark, args), args.raw, cursor, args.page_size)
+        published = extraction.publish_new_comments(options.backlog(spark, args), args.raw, cursor, args.page_size)
         logger.info("published %d comments; the cursor is at %s", published, cursor.position.to_json())
-        if published != args.page_size:
-            if args.poll_seconds is None:
-                return
-            time.sleep(args.poll_seconds)
+        if args.poll_seconds is None:
+            return
+        time.sleep(args.poll_seconds)
 
 
 @command(*COMMENTS, _OUTPUT)
 def land(spark: SparkSession, args: Namespace) -> None:
     """Append new comments to a table that keeps its own cursor."""
     landed = SnapshotTable(spark, args.output, layouts.LANDED_COMMENTS)
-    logger.info("landed %d comments", extraction.land_new_comments(options.comments(spark, args), landed))
+    logger.info("landed %d comments", extraction.land_new_comments(options.backlog(spark, args), landed))
 
 
 @command(*COMMENTS, _OUTPUT, _CURSOR, *MODEL)
 def extract_and_score(spark: SparkSession, args: Namespace) -> None:
     """Extract, clean, route and score the comments after the saved cursor in one job."""
     output, cursor = SnapshotTable(spark, args.output, layouts.SCORED_COMMENTS), SavedCursor(spark, args.cursor)
-    count = extraction.score_new_comments(options.comments(spark, args), output, cursor, options.model(spark, args))
+    count = extraction.score_new_comments(options.backlog(spark, args), output, cursor, options.model(spark, args))
     logger.info("extracted %d comments", count)
 
 
@@ -231,3 +232,15 @@ def export_search(spark: SparkSession, args: Namespace) -> None:
     documents = SnapshotTable(spark, args.output, layouts.SEARCH_DOCUMENTS)
     for file in export.export_search_documents(options.results(spark, args), options.comments(spark, args), documents):
         print(file)
+
+
+@command(RESULTS, _RELEASES, Option("--versions", "the model versions to serve, the preferred one first", nargs="+"))
+def release(spark: SparkSession, args: Namespace) -> None:
+    """Switch all readers at once to one result per comment from these model versions."""
+    Releases(SnapshotTable(spark, args.releases, layouts.RELEASES)).publish(options.results(spark, args), args.versions)
+
+
+@command(_RELEASES)
+def roll_back(spark: SparkSession, args: Namespace) -> None:
+    """Serve the previous release again."""
+    Releases(SnapshotTable(spark, args.releases, layouts.RELEASES)).roll_back()

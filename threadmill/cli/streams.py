@@ -9,8 +9,9 @@ from pyspark.sql import SparkSession
 from threadmill import layouts
 from threadmill.cli import options
 from threadmill.cli.options import COMMENTS, DEAD_LETTERS, MODEL, STREAM, Commands, Option, path, topic
+from threadmill.operators.alerts import LAG_THRESHOLD
 from threadmill.sources.snapshot_table import SnapshotTable
-from threadmill.streaming import alerts, bursts, figures, lake, overdue, relay, replica
+from threadmill.streaming import alerts, bursts, figures, lake, overdue, relay, replica, serving
 from threadmill.streaming.runtime import wait_for
 
 command = Commands()
@@ -20,6 +21,8 @@ _TASKS = topic("--tasks", "the task topic")
 _RESULTS = topic("--results", "the result topic")
 _LAKE = path("--lake", "the result lake")
 _CHANGES = path("--changes", "the folder that change records arrive in")
+_LOGS = path("--logs", "the folder that service logs arrive in")
+_ALERTS = path("--alerts", "where the alerts and their facts are kept")
 _HORIZON = Option(
     "--horizon-hours",
     "forget a message this long after it arrived; by default never",
@@ -29,6 +32,38 @@ _HORIZON = Option(
 )
 
 
+@command(topic("--records", "the database's change records as JSON"), _CHANGES, DEAD_LETTERS, _HORIZON, *STREAM)
+def land_changes(spark: SparkSession, args: Namespace) -> None:
+    """Decode a topic of change records into the change log that the other jobs follow."""
+    settings = options.stream(args)
+    wait_for(relay.land_changes(spark, args.records, args.changes, args.dead_letters, settings, args.horizon))
+
+
+@command(*COMMENTS, _CHANGES, _LAKE, DEAD_LETTERS, *MODEL, *STREAM)
+def changes_to_lake(spark: SparkSession, args: Namespace) -> None:
+    """Score the comments into the lake, then score inserts and edits and remove deletes as they arrive."""
+    comments, table = options.comments(spark, args), SnapshotTable(spark, args.lake, layouts.CHANGE_LAKE)
+    settings, model = options.stream(args), options.model(spark, args)
+    wait_for(lake.follow_changes_into_lake(comments, args.changes, table, args.dead_letters, settings, model))
+
+
+@command(
+    _RESULTS,
+    Option("--target", "the serving table: a JDBC URL, or a Parquet folder"),
+    Option("--table", "its name in the database", default="comment_result_log"),
+    options.JDBC_PROPERTIES,
+    DEAD_LETTERS,
+    *STREAM,
+)
+def append_results(spark: SparkSession, args: Namespace) -> None:
+    """Feed a serving table that takes only appends from the result topic."""
+    if args.target.startswith("jdbc:"):
+        log = serving.DatabaseResultLog(spark, options.database(args.target, args), args.table)
+    else:
+        log = serving.FolderResultLog(spark, args.target)
+    wait_for(serving.append_results(args.results, log, args.dead_letters, options.stream(args)))
+
+
 @command(_CHANGES, _RAW, DEAD_LETTERS, *STREAM)
 def publish_changes(spark: SparkSession, args: Namespace) -> None:
     """Turn the database's change stream into raw messages and tombstones."""
@@ -122,7 +157,34 @@ def watch_bursts(spark: SparkSession, args: Namespace) -> None:
     wait_for(bursts.watch_bursts(args.comments, sessions, options.stream(args)))
 
 
-@command(path("--logs", "the folder that service logs arrive in"), path("--alerts", "a Parquet folder"), *STREAM)
+def _watch(spark: SparkSession, source: str, rule: alerts.LiveRule, args: Namespace) -> None:
+    wait_for(alerts.watch(spark, source, alerts.LiveAlerts(spark, args.alerts, rule), options.stream(args)))
+
+
+@command(_LOGS, _ALERTS, *STREAM)
 def watch_errors(spark: SparkSession, args: Namespace) -> None:
     """Raise an alert when over 1% of a model version's requests fail within five minutes."""
-    wait_for(alerts.watch_error_rates(spark, args.logs, args.alerts, options.stream(args)))
+    _watch(spark, args.logs, alerts.error_rate_rule(), args)
+
+
+@command(
+    path("--samples", "the folder that metric samples arrive in"),
+    Option("--threshold", "the lag in messages that is still fine", type=int, default=LAG_THRESHOLD),
+    _ALERTS,
+    *STREAM,
+)
+def watch_lag(spark: SparkSession, args: Namespace) -> None:
+    """Raise an alert when a consumer's lag stays above the threshold for ten minutes."""
+    _watch(spark, args.samples, alerts.lag_rule(args.threshold), args)
+
+
+@command(_LOGS, _ALERTS, *STREAM)
+def watch_delays(spark: SparkSession, args: Namespace) -> None:
+    """Raise an alert when a processing batch takes over twice its query's recent mean."""
+    _watch(spark, args.logs, alerts.batch_delay_rule(), args)
+
+
+@command(_LOGS, _ALERTS, *STREAM)
+def watch_silence(spark: SparkSession, args: Namespace) -> None:
+    """Raise an alert when an extractor has published nothing for two minutes."""
+    _watch(spark, args.logs, alerts.silence_rule(), args)

@@ -49,6 +49,17 @@ RESULT_LAKE = Layout(
     optional=("task_type", *schemas.POSITION),
 )
 
+# `lsn` is that of the change that a result was scored for, or null if it was scored from the snapshot.
+CHANGE_LAKE = Layout(
+    f"{schemas.RESULT}, task_type string, lsn bigint, dt date, language string",
+    partition_by=("dt", "language"),
+    cluster_by=("comment_id",),
+)
+
+REMOVALS = Layout("comment_id bigint, lsn bigint, dt date", partition_by=("dt",), cluster_by=("comment_id",))
+
+RELEASES = Layout(f"{schemas.RESULT}, release_no int", partition_by=("release_no",), cluster_by=("comment_id",))
+
 PURGE_AUDIT = Layout("comment_id bigint, row_count bigint, store_version bigint", partition_by=("store_version",))
 
 SERVING = Layout(schemas.RESULT, partition_by=("model_version",), cluster_by=("comment_id",))

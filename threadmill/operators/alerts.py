@@ -11,9 +11,14 @@ from threadmill.operators.sequences import Ordering, with_row_index, with_runs,
 
 ERROR_PERCENT = 1.0
 WINDOW_STEP = timedelta(minutes=1)
+LAG_THRESHOLD = 10_000
+LAG_HOLD = timedelta(minutes=10)
+BASELINE_BATCHES = 10
+DELAY_FACTOR = 2.0
+PATIENCE = timedelta(minutes=2)
 
 
-def lag_alerts(samples: DataFrame, threshold: int = 10_000, hold: timedelta = timedelta(minutes=10)) -> DataFrame:
+def lag_alerts(samples: DataFrame, threshold: int = LAG_THRESHOLD, hold: timedelta = LAG_HOLD) -> DataFrame:
     """Stretches in which a consumer's lag stayed above `threshold` for `hold`. Missed scrapes don't end one."""
     lags = readings(samples, "consumer_lag").select("instance_name", "sampled_at", "reading").distinct()
     stretches = with_runs(
@@ -36,7 +41,7 @@ def lag_alerts(samples: DataFrame, threshold: int = 10_000, hold: timedelta = ti
     )
 
 
-def batch_delay_alerts(logs: DataFrame, history: int = 10, factor: float = 2.0) -> DataFrame:
+def batch_delay_alerts(logs: DataFrame, history: int = BASELINE_BATCHES, factor: float = DELAY_FACTOR) -> DataFrame:
     """Batches that took over `factor` times the mean of their query's previous `history` batches."""
 
     def baseline(order: WindowSpec) -> dict[str, Column]:
@@ -72,20 +77,28 @@ def error_rate_alerts(
         .groupBy("model_version", F.timestamp_micros("start").alias("window_start"))
         .agg(F.sum("requests").alias("requests"), F.sum("errors").alias("errors"))
     )
-    return over_error_budget(windows, percent)
-
-
-def over_error_budget(windows: DataFrame, percent: float) -> DataFrame:
-    """The rows whose `errors` are more than `percent` of their `requests`, with that share as `error_rate`."""
     failing = windows.where(100 * F.col("errors") > percent * F.col("requests"))
     return failing.withColumn("error_rate", F.col("errors") / F.col("requests"))
 
 
-def silence_alerts(logs: DataFrame, patience: timedelta = timedelta(minutes=2)) -> DataFrame:
+def silence_alerts(logs: DataFrame, patience: timedelta = PATIENCE) -> DataFrame:
     """Spells of at least `patience` in which an extractor published nothing, counted from its first line.
 
-    A spell that lasts to the end of the log has no `resumed_at`. None fits inside a slot of the
-    length `patience`, so only each slot's first and last output are put in order.
+    A spell that lasts to the end of the log has no `resumed_at`.
+    """
+    timed = with_silent_seconds(silent_spells(logs, patience), logs.select(F.max("logged_at")).scalar())
+    return timed.where(F.col("silent_seconds") >= patience.total_seconds())
+
+
+def with_silent_seconds(spells: DataFrame, log_end: Column) -> DataFrame:
+    """Add each spell's length, up to `log_end` if it is still going on."""
+    return spells.withColumn("silent_seconds", micros_between("silent_from", F.coalesce("resumed_at", log_end)) / 1e6)
+
+
+def silent_spells(logs: DataFrame, patience: timedelta) -> DataFrame:
+    """Each extractor's past spells of at least `patience` without output, and its current one, however short.
+
+    None of the past ones fits inside a slot of that length, so only each slot's first and last output are put in order.
     """
     output_at = F.when(F.col("records") > 0, F.col("logged_at"))
     slots = (
@@ -97,8 +110,5 @@ def silence_alerts(logs: DataFrame, patience: timedelta = timedelta(minutes=2))
     started_at = F.when(F.row_number().over(in_order) == 1, F.col("first_line"))
     marks = slots.withColumn("silent_from", F.coalesce("last", started_at)).where(F.col("silent_from").isNotNull())
     spells = marks.select("instance_name", "silent_from", F.lead("first").over(in_order).alias("resumed_at"))
-
-    log_end = logs.select(F.max("logged_at")).scalar()
-    length = micros_between("silent_from", F.coalesce("resumed_at", log_end))
-    timed = spells.withColumn("silent_seconds", length / 1e6)
-    return timed.where(F.col("silent_seconds") >= patience.total_seconds())
+    length = micros_between("silent_from", "resumed_at")
+    return spells.where(length.isNull() | (length >= micros(patience)))

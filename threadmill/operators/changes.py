@@ -3,7 +3,7 @@
 The log position `lsn` alone orders a comment's changes. Records may come late or twice.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.operators.cleaning import normalize_text
@@ -15,13 +15,17 @@ from threadmill.operators.sequences import Ordering, max_before, next_value, sum
 ROW_FIELDS = ("user_id", "text", "created_at", "language", "metadata")
 
 
-def check(changes: DataFrame) -> DataFrame:
-    """Add `reason`, which is null for a change that can be applied."""
+def fault() -> Column:
+    """Why a change can't be applied; null if it can."""
     op = F.col("op")
-    reason = F.when(op.isNull() | ~op.isin("c", "r", "u", "d"), "unknown_op").when(
+    return F.when(op.isNull() | ~op.isin("c", "r", "u", "d"), "unknown_op").when(
         (op != "d") & F.col("after_row").isNull(), "missing_after_row"
     )
-    return changes.withColumn("reason", reason)
+
+
+def check(changes: DataFrame) -> DataFrame:
+    """Add each change's `fault` as `reason`."""
+    return changes.withColumn("reason", fault())
 
 
 def flatten(changes: DataFrame) -> DataFrame:

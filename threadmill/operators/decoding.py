@@ -36,6 +36,10 @@ _RESULT_FIELDS = {
     "processed_at": "string",
 }
 
+# A change record as log-based capture sends it. Times are microseconds since 1970.
+_SENT_ROW = "struct<id bigint, user_id bigint, text string, created_at bigint, language string, metadata string>"
+_CHANGE_FIELDS = {"op": "string", "before": _SENT_ROW, "after": _SENT_ROW, "source": "struct<lsn bigint, ts_us bigint>"}
+
 _PAYLOAD = "_payload"
 
 
@@ -161,6 +165,24 @@ def decode_results(messages: DataFrame) -> DataFrame:
     )
 
 
+def decode_changes(messages: DataFrame) -> DataFrame:
+    """Add the columns of `schemas.CHANGE`, from a key `{"id": ...}` and a value with `op`, rows and `source`."""
+
+    def row(name: str) -> Column:
+        return F.col(name).withField("created_at", F.timestamp_micros(f"{name}.created_at"))
+
+    keyed = _with_payload(messages, {"id": "bigint"}, "msg_key").drop(_PAYLOAD).withColumnRenamed("id", "comment_id")
+    position = {"lsn": F.col("source.lsn"), "committed_at": F.timestamp_micros("source.ts_us")}
+    rows = {"before_row": row("before"), "after_row": row("after")}
+    return _with_reason(
+        _with_payload(keyed, _CHANGE_FIELDS).withColumns(position | rows).drop("before", "after", "source"),
+        empty_payload=_has_content(),
+        malformed=~F.col(f"{_PAYLOAD}.mistyped"),
+        bad_key=_has("comment_id"),
+        bad_source=_has("lsn") & _has("committed_at"),
+    )
+
+
 def monitor_view(messages: DataFrame) -> DataFrame:
     """The id, language and text length of each message that has a readable `comment_id`."""
     return (

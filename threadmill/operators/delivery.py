@@ -45,14 +45,16 @@ def offsets_at(messages: DataFrame, time: datetime) -> dict[int, int]:
     return dict(firsts.collect())
 
 
-def drop_redeliveries(messages: DataFrame, columns: Sequence[str], horizon: timedelta | None = None) -> DataFrame:
-    """The `columns` of one message of each `msg_value` in a stream.
+def drop_redeliveries(
+    messages: DataFrame, columns: Sequence[str], horizon: timedelta | None = None, value: Column | str = "msg_value"
+) -> DataFrame:
+    """The `columns` of one message of each `value` in a stream.
 
     The query remembers a digest of every value for ever. With a `horizon` it forgets each one that
     long after its arrival, which bounds the state and lets only later copies through. Either way no
     message is lost for being late.
     """
-    keyed = thin_copies(messages.select(*columns, digest("msg_value").alias("_digest")), "_digest")
+    keyed = thin_copies(messages.select(*columns, digest(value).alias("_digest")), "_digest")
     if horizon is None:
         return keyed.dropDuplicates(["_digest"]).drop("_digest")
     arrivals = keyed.withColumn("_arrived_at", F.current_timestamp())

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from threadmill import layouts
 from threadmill.jobs import compaction, export, storage
+from threadmill.jobs.releases import Releases
 from threadmill.jobs.tiers import TieredResults
 from threadmill.operators import results
-from threadmill.plans.workspace import Workspace, copy_of_store, input_topic
+from threadmill.plans.workspace import CANARY_VERSION, MAIN_VERSION, Workspace, copy_of_store, input_topic
 from threadmill.schemas import RESULT_COLUMNS, RESULT_KEY
 from threadmill.sources.snapshot_table import SnapshotTable
 from threadmill.sources.tables import read_table, read_tables
 
+OLD_RELEASE = (MAIN_VERSION, "v0.8.0")
 HOT_FROM = date(2026, 5, 15)
 SLICE_DAYS = (date(2026, 5, 14), date(2026, 5, 16))
 
@@ -33,9 +35,9 @@ def upsert_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the result topic into a copy of the store, and return it with each row's `origin`."""
     work = Workspace(spark, "upsert")
     store = work.table("results", layouts.RESULT_STORE)
-    storage.merge_results(read_table(spark, data_dir, "stored_results"), store)
+    stored = read_table(spark, data_dir, "stored_results")
     incoming = input_topic(data_dir, "result_messages").read(spark)
-    storage.merge_result_messages(incoming, store, work.topic("dead_letters"))
+    storage.merge_result_messages(incoming, store, work.topic("dead_letters"), along_with=stored)
     origin = F.when(F.col("msg_offset").isNull(), "stored").otherwise("incoming")
     return store.read().select(*RESULT_COLUMNS, origin.alias("origin"))
 
@@ -99,3 +101,14 @@ def purge_deleted_results(spark: SparkSession, data_dir: str) -> DataFrame:
     audit = Workspace(spark, "purge").table("audit", layouts.PURGE_AUDIT)
     storage.purge_deleted(read_table(spark, data_dir, "comment_changes"), store, audit)
     return store.read().select(*RESULT_COLUMNS)
+
+
+def switch_model_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a release, switch to one that prefers the canary, roll back, and return what readers got each time."""
+    stored = read_table(spark, data_dir, "stored_results")
+    releases = Releases(Workspace(spark, "rollout").table("serving", layouts.RELEASES))
+    releases.publish(stored, OLD_RELEASE)
+    releases.publish(stored, (CANARY_VERSION, *OLD_RELEASE))
+    switched = releases.read().select(F.lit("switched").alias("phase"), "*")
+    releases.roll_back()
+    return switched.union(releases.read().select(F.lit("rolled_back"), "*"))

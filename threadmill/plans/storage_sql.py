@@ -54,3 +54,10 @@ WHERE {HAS_TEXT}
 PURGE_DELETED_RESULTS = f"""
 SELECT {_RESULT} FROM {STORED} WHERE comment_id NOT IN (SELECT comment_id FROM {LAST_CHANGES} WHERE op = 'd')
 """
+
+SWITCH_MODEL_VERSION = f"""
+SELECT phase, {_RESULT}
+FROM (VALUES ('switched', ['v1.1.0', 'v0.9.0', 'v0.8.0']), ('rolled_back', ['v0.9.0', 'v0.8.0'])) AS _ (phase, versions)
+JOIN {CURRENT} ON list_contains(versions, model_version)
+QUALIFY row_number() OVER (PARTITION BY phase, comment_id ORDER BY list_position(versions, model_version)) = 1
+"""

@@ -16,7 +16,7 @@ from threadmill.plans.extraction import scan_comments, to_events
 from threadmill.plans.workspace import Workspace, input_topic
 from threadmill.schemas import FEATURES, POSITION, RESULT_COLUMNS, RESULT_KEY
 from threadmill.sources.tables import read_table, table_path
-from threadmill.streaming import alerts, bursts, figures, lake, overdue, relay, replica
+from threadmill.streaming import alerts, bursts, figures, lake, overdue, relay, replica, serving
 from threadmill.streaming.runtime import wait_for
 
 
@@ -142,8 +142,45 @@ def stream_toxic_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.bursts()
 
 
+def stream_changes_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the source table into a new lake, follow the change log with edits and deletes, and return the lake."""
+    work = Workspace(spark, "changes-to-lake")
+    comments, log = scan_comments(spark, data_dir), table_path(data_dir, "comment_changes")
+    table = work.table("lake", layouts.CHANGE_LAKE)
+    wait_for(lake.follow_changes_into_lake(comments, log, table, work.topic("dead_letters"), work.stream))
+    return table.read().select(*RESULT_KEY, "lsn", "language", "task_type", *FEATURES, "dt")
+
+
+def stream_append_serving_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed an append-only serving table from the result topic, and return its rows with the current ones marked."""
+    work = Workspace(spark, "append-results")
+    results, log = input_topic(data_dir, "result_messages"), serving.FolderResultLog(spark, work.path("serving"))
+    wait_for(serving.append_results(results, log, work.topic("dead_letters"), work.stream))
+    return serving.history(log)
+
+
+def _final_alerts(spark: SparkSession, source: str, rule: alerts.LiveRule) -> DataFrame:
+    work = Workspace(spark, "alerts")
+    live = alerts.LiveAlerts(spark, work.path("state"), rule)
+    wait_for(alerts.watch(spark, source, live, work.stream))
+    return live.read()
+
+
 def stream_error_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the service logs, and return the error-rate alerts of all windows that have closed."""
-    work = Workspace(spark, "error-rates")
-    wait_for(alerts.watch_error_rates(spark, table_path(data_dir, "service_logs"), work.path("alerts"), work.stream))
-    return spark.read.schema(alerts.ERROR_RATE_ALERT).parquet(work.path("alerts"))
+    """Follow the service logs, and return the windows in which over 1% of a model version's requests failed."""
+    return _final_alerts(spark, table_path(data_dir, "service_logs"), alerts.error_rate_rule())
+
+
+def stream_lag_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the metric samples, and return the stretches in which a consumer lagged for ten minutes."""
+    return _final_alerts(spark, table_path(data_dir, "metric_samples"), alerts.lag_rule())
+
+
+def stream_batch_delay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the service logs, and return the batches that took over twice their query's recent mean."""
+    return _final_alerts(spark, table_path(data_dir, "service_logs"), alerts.batch_delay_rule())
+
+
+def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the service logs, and return the spells in which an extractor published nothing for two minutes."""
+    return _final_alerts(spark, table_path(data_dir, "service_logs"), alerts.silence_rule())

@@ -1,6 +1,6 @@
 """What the streaming jobs have written once they have caught up, in DuckDB SQL."""
 
-from threadmill.plans.monitoring_sql import ERROR_RATE_ALERTS
+from threadmill.plans.monitoring_sql import BATCH_DELAY_ALERTS, ERROR_RATE_ALERTS, LAG_ALERTS, SILENCE_ALERTS
 from threadmill.plans.shared_sql import (
     CHANGES,
     COMMENTS,
@@ -20,7 +20,6 @@ from threadmill.plans.shared_sql import (
     five_minutes,
     header,
     messages,
-    utc,
     with_comment,
 )
 
@@ -118,9 +117,23 @@ GROUP BY user_id, session
 HAVING count(*) >= 3
 """
 
-# A window has closed when the log is two minutes past its end. The watermark starts at 1970.
-STREAM_ERROR_RATE_ALERTS = f"""
-WITH timely AS (SELECT * FROM service_logs WHERE stage = 'inference' AND epoch_us(logged_at) > 0)
-SELECT * FROM (WITH service_logs AS (SELECT * FROM timely) {ERROR_RATE_ALERTS})
-WHERE window_start + INTERVAL 7 MINUTE <= (SELECT max({utc("logged_at")}) FROM timely)
+# All columns but the date of scoring.
+LIVE_COMMENT_RESULTS = f"""
+SELECT id AS comment_id, 'v1.0.0' AS model_version, lsn, {LANGUAGE} AS language, {TASK_TYPE} AS task_type, {SCORES},
+       embedding
+FROM {embedded(cleaned(f"({STREAM_MERGE_CHANGES})"))}
+"""
+
+STREAM_APPEND_SERVING_RESULTS = f"""
+SELECT msg_partition, msg_offset, comment_id, model_version, sentiment, toxicity, embedding, processed_at,
+       row_number() OVER (
+           PARTITION BY comment_id, model_version ORDER BY processed_at DESC, msg_partition DESC, msg_offset DESC
+       ) = 1 AS is_current
+FROM {VALID_RESULTS}
 """
+
+# The live alerts end up as the batch rules' do.
+STREAM_ERROR_RATE_ALERTS = ERROR_RATE_ALERTS
+STREAM_LAG_ALERTS = LAG_ALERTS
+STREAM_BATCH_DELAY_ALERTS = BATCH_DELAY_ALERTS
+STREAM_SILENCE_ALERTS = SILENCE_ALERTS

@@ -51,6 +51,7 @@ TABLES = {
 
 POSITION = ("msg_partition", "msg_offset")
 MESSAGE_COLUMNS = (*POSITION, "msg_time", "msg_key", "msg_value", "headers")
+CHANGE_COLUMNS = ("lsn", "comment_id", "op", "committed_at", "before_row", "after_row")
 RESULT_KEY = ("comment_id", "model_version")
 FEATURES = ("sentiment", "toxicity", "embedding")
 RESULT_COLUMNS = (*RESULT_KEY, *FEATURES, "processed_at")

@@ -1,46 +1,181 @@
-"""Alerts that fire while the logs are being written."""
+"""Alert tables that follow the logs and metrics, and equal the batch rules whatever arrives when.
 
+A watermark would lose late lines, so the facts that a rule reads are kept in a table by hour. For each
+service that a batch touches, the batch rule is run again from an *anchor* before the oldest new fact: a
+point from which the rule needs nothing earlier, such as a healthy sample. A small table has an anchor per
+service and slot of time, so the work follows how late the facts are, and not how long the history is.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from threadmill import schemas
-from threadmill.functions.times import DASHBOARD_WINDOW, interval_text
-from threadmill.operators.alerts import ERROR_PERCENT, WINDOW_STEP, over_error_budget
-from threadmill.operators.dashboards import log_lines
-from threadmill.operators.relational import thin_copies
+from threadmill.functions.times import DASHBOARD_WINDOW, HOUR, floor_div, floor_to, micros, utc_date
+from threadmill.operators import alerts as rules
+from threadmill.operators.dashboards import UNKNOWN
+from threadmill.sources.scratch import cached
+from threadmill.sources.snapshot_table import Layout, SnapshotTable
 from threadmill.sources.topics import StreamSettings, follow_folder
-from threadmill.streaming.runtime import start
-
-ERROR_RATE_ALERT = "model_version string, window_start timestamp, requests bigint, errors bigint, error_rate double"
+from threadmill.streaming.runtime import BatchMark, for_each_batch, start
 
-LATENESS = timedelta(minutes=2)
+_BEGINNING = -(2**62)
 
 
-def watch_error_rates(
-    spark: SparkSession,
-    logs: str,
-    alerts: str,
-    settings: StreamSettings,
-    lateness: timedelta = LATENESS,
-    percent: float = ERROR_PERCENT,
-) -> list[StreamingQuery]:
-    """Append the alerts of `error_rate_alerts` to the folder `alerts` as log lines arrive in the folder `logs`.
+@dataclass(frozen=True)
+class LiveRule:
+    """A batch rule, and what it takes to run it on part of the history. Conditions are SQL.
 
-    An alert is of no use days later, so unlike the dashboards this job has a watermark. A window is
-    judged once, when the inference log is `lateness` past its end, and its state is then dropped.
-    Lines behind the watermark, which starts at 1970, are left to the batch rule.
+    `judge` gets those rows of the `source` that are `relevant`. Its alerts for one `key` from an anchor on, by their
+    `alert_time`, must follow from the facts since the `anchors`-th last anchor. A fact may change alerts up to `reach`
+    before its own `time`. Rows that are `pending` depend on the end of the log, which `finish` applies anew.
     """
-    arriving = follow_folder(spark, logs, schemas.SERVICE_LOG, settings).where(F.col("stage") == "inference")
-    thinned = thin_copies(arriving.select("log_id", "logged_at", "model_version", "status"), "log_id")
-    lines = log_lines(thinned.withWatermark("logged_at", interval_text(lateness)), None, "model_version", "failed")
-    window = F.window("logged_at", interval_text(DASHBOARD_WINDOW), interval_text(WINDOW_STEP))
-    windows = (
-        lines.groupBy("model_version", window)
-        .agg(F.count("*").alias("requests"), F.count_if("failed").alias("errors"))
-        .select("model_version", F.col("window.start").alias("window_start"), "requests", "errors")
+
+    relevant: str
+    judge: Callable[[DataFrame], DataFrame]
+    alert_schema: str
+    alert_time: str
+    source: str = schemas.SERVICE_LOG
+    time: str = "logged_at"
+    key: str = "instance_name"
+    is_anchor: str = "true"
+    anchors: int = 1
+    slot: timedelta = HOUR
+    reach: timedelta = timedelta(0)
+    pending: str = "false"
+    finish: Callable[[DataFrame, Column], DataFrame] = lambda alerts, log_end: alerts
+    has_fired: str = "true"
+
+
+def error_rate_rule(percent: float = rules.ERROR_PERCENT) -> LiveRule:
+    """`error_rate_alerts`, open windows included."""
+    return LiveRule(
+        relevant="stage = 'inference'",
+        judge=lambda lines: rules.error_rate_alerts(lines, percent),
+        alert_schema="model_version string, window_start timestamp, requests bigint, errors bigint, error_rate double",
+        alert_time="window_start",
+        key="model_version",
+        slot=rules.WINDOW_STEP,
+        reach=DASHBOARD_WINDOW,
+    )
+
+
+def lag_rule(threshold: int = rules.LAG_THRESHOLD, hold: timedelta = rules.LAG_HOLD) -> LiveRule:
+    """`lag_alerts`. No breach spans a sample at or below the threshold."""
+    return LiveRule(
+        relevant="metric = 'consumer_lag' AND reading IS NOT NULL",
+        judge=lambda samples: rules.lag_alerts(samples, threshold, hold),
+        alert_schema=(
+            "instance_name string, started_at timestamp, fired_at timestamp, last_seen_at timestamp, peak_lag bigint"
+        ),
+        alert_time="started_at",
+        source=schemas.METRIC_SAMPLE,
+        time="sampled_at",
+        is_anchor=f"reading <= {threshold:d}",
+    )
+
+
+def batch_delay_rule(history: int = rules.BASELINE_BATCHES, factor: float = rules.DELAY_FACTOR) -> LiveRule:
+    """`batch_delay_alerts`. Every anchor is a batch, so enough of them hold a whole baseline."""
+    return LiveRule(
+        relevant="stage = 'processor' AND latency_ms IS NOT NULL",
+        judge=lambda lines: rules.batch_delay_alerts(lines, history, factor),
+        alert_schema="log_id bigint, instance_name string, logged_at timestamp, latency_ms bigint, baseline_ms double",
+        alert_time="logged_at",
+        anchors=history + 1,
+        slot=DASHBOARD_WINDOW,
+    )
+
+
+def silence_rule(patience: timedelta = rules.PATIENCE) -> LiveRule:
+    """`silence_alerts`. Every extractor's current spell is kept, so that other services' lines can make it fire."""
+    return LiveRule(
+        relevant="stage = 'extractor'",
+        judge=lambda lines: rules.silent_spells(lines, patience),
+        alert_schema="instance_name string, silent_from timestamp, resumed_at timestamp, silent_seconds double",
+        alert_time="silent_from",
+        is_anchor="records > 0",
+        pending="resumed_at IS NULL",
+        finish=rules.with_silent_seconds,
+        has_fired=f"silent_seconds >= {patience.total_seconds()}",
     )
-    fired = over_error_budget(windows, percent)
-    return start(settings, alerts=fired.writeStream.format("parquet").option("path", alerts))
+
+
+class LiveAlerts:
+    """One rule's alerts, facts and anchors, in the folder `path`. Other settings of the rule need another folder."""
+
+    def __init__(self, spark: SparkSession, path: str, rule: LiveRule):
+        self.rule = rule
+        self.table = SnapshotTable(spark, f"{path}/alerts", Layout(f"{rule.alert_schema}, day date", ("day",)))
+        by_hour = Layout(f"{rule.source}, hour bigint", partition_by=("hour",), cluster_by=(rule.time,))
+        self._facts = SnapshotTable(spark, f"{path}/facts", by_hour)
+        self._anchors = SnapshotTable(spark, f"{path}/anchors", Layout("service string, slot bigint, anchor bigint"))
+
+    def read(self) -> DataFrame:
+        """The alerts on all that has arrived."""
+        return self.table.read().where(self.rule.has_fired).drop("day")
+
+    def record(self, batch: DataFrame, mark: BatchMark) -> None:
+        """Take in a batch of the rule's source. Each table notes the batch, so any step can be interrupted."""
+        rule, snapshot = self.rule, self.table.snapshot()
+        if mark.is_in(snapshot):
+            return
+        newest = F.greatest(F.max(self._time()), F.lit(snapshot.properties.get("log_end", _BEGINNING)))
+        log_end = batch.select(newest).first()[0]
+        facts = batch.where(rule.relevant).withColumn(rule.key, F.coalesce(rule.key, F.lit(UNKNOWN)))
+        self._remember(facts, mark)
+
+        with cached(self._restarts(facts)) as restarts:
+            is_redone = F.coalesce(F.unix_micros(rule.alert_time) >= F.col("alerts_from"), F.lit(False))
+            stored = snapshot.read_located().join(restarts, rule.key, "left")
+            changing = snapshot.files_of(stored.where(is_redone | F.expr(rule.pending))) if snapshot.paths else []
+            kept = self.table.read_paths(changing).join(restarts, rule.key, "left").where(~is_redone)
+            redone = rule.judge(self._facts_since(restarts)).join(restarts, rule.key).where(is_redone)
+            rows = kept.unionByName(redone.withColumn("day", utc_date(rule.alert_time)), allowMissingColumns=True)
+            staged = self.table.stage(self.table.gather(rule.finish(rows, F.timestamp_micros(F.lit(log_end)))))
+        snapshot.commit(add=staged, retire=changing, properties={**mark.as_properties(), "log_end": log_end})
+
+    def _time(self) -> Column:
+        return F.unix_micros(self.rule.time)
+
+    def _remember(self, facts: DataFrame, mark: BatchMark) -> None:
+        slots = facts.groupBy(F.col(self.rule.key).alias("service"), floor_to(self._time(), micros(self.rule.slot)))
+        anchors = slots.agg(F.min(F.when(F.expr(self.rule.is_anchor), self._time()))).toDF("service", "slot", "anchor")
+        by_hour = facts.withColumn("hour", floor_div(self._time(), micros(HOUR)))
+        for table, rows in ((self._facts, by_hour), (self._anchors, self._unknown(anchors))):
+            if not mark.is_in(table.snapshot()):
+                table.append(table.gather(rows), mark.as_properties())
+
+    def _unknown(self, anchors: DataFrame) -> DataFrame:
+        """The slots that are new, or have their first anchor now."""
+        new, known = (rows.withColumn("empty", F.isnull("anchor")) for rows in (anchors, self._anchors.read()))
+        return new.join(known, ["service", "slot", "empty"], "left_anti")
+
+    def _restarts(self, facts: DataFrame) -> DataFrame:
+        """For each key of the facts, the times from which its alerts are made anew and its facts are needed."""
+        rule, anchor = self.rule, F.col("anchor")
+        touched = facts.groupBy(F.col(rule.key).alias("service")).agg(F.min(self._time()).alias("oldest"))
+        usable = F.when(anchor < F.col("oldest") - micros(rule.reach), anchor)
+        history = self._anchors.read().join(touched, "service").withColumn("anchor", usable)
+        counted = history.withColumn("back", F.row_number().over(Window.partitionBy("service").orderBy(anchor.desc())))
+        context = F.max(F.when(F.col("back") == rule.anchors, anchor))
+        return counted.groupBy(F.col("service").alias(rule.key)).agg(
+            F.when(context.isNotNull(), F.max(anchor)).otherwise(_BEGINNING).alias("alerts_from"),
+            F.coalesce(context, F.min("slot")).alias("facts_from"),
+        )
+
+    def _facts_since(self, restarts: DataFrame) -> DataFrame:
+        earliest = F.lit(restarts.select(F.min("facts_from")).first()[0]).cast("bigint")
+        recent = self._facts.read().where(F.col("hour") >= floor_div(earliest, micros(HOUR)))
+        recent = recent.where(F.col(self.rule.time) >= F.timestamp_micros(earliest))
+        return recent.join(restarts, self.rule.key).where(self._time() >= F.col("facts_from")).select(*recent.columns)
+
+
+def watch(spark: SparkSession, source: str, alerts: LiveAlerts, settings: StreamSettings) -> list[StreamingQuery]:
+    """Keep the alerts current with the logs or samples that arrive in the folder `source`."""
+    arriving = follow_folder(spark, source, alerts.rule.source, settings)
+    return start(settings, alerts=for_each_batch(arriving, settings, alerts.record))

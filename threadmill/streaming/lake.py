@@ -1,4 +1,4 @@
-"""Streaming upserts into a `layouts.RESULT_LAKE` table. A replayed batch wins no key, so it changes nothing."""
+"""Streaming upserts into a lake of results. A replayed batch wins no key, so it changes nothing."""
 
 from collections.abc import Callable
 
@@ -6,19 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from threadmill.functions.text import language_code
+from threadmill import layouts, schemas
+from threadmill.functions.text import has_text, language_code, text_or_empty
 from threadmill.jobs.storage import RESULT_ORDER
 from threadmill.jobs.upsert import upsert
+from threadmill.operators import changes
 from threadmill.operators.cleaning import normalize_text, route
 from threadmill.operators.decoding import accepted, decode_comments, decode_results
-from threadmill.operators.encoding import encode_dead_letters
+from threadmill.operators.encoding import encode_dead_changes, encode_dead_letters
 from threadmill.operators.relational import latest, matching
 from threadmill.operators.results import enrich, with_processing_date
 from threadmill.operators.scoring import DEFAULT_MODEL, Model, with_features, with_stamp
 from threadmill.schemas import POSITION, RESULT_COLUMNS, RESULT_KEY
-from threadmill.sources.scratch import pin
+from threadmill.sources.scratch import cached
 from threadmill.sources.snapshot_table import SnapshotTable
-from threadmill.sources.topics import StreamSettings, Topic
+from threadmill.sources.topics import StreamSettings, Topic, follow_folder
 from threadmill.streaming.runtime import BatchMark, for_each_batch, start
 
 
@@ -36,9 +38,9 @@ def store_results(
     decoded = decode_results(results.read_stream(lake.spark, settings))
 
     def store(batch: DataFrame, _: BatchMark) -> None:
-        batch = pin(latest(batch, RESULT_KEY, RESULT_ORDER))
-        comments = matching(read_comments(), batch.select(F.col("comment_id").alias("id")))
-        upsert(lake, enrich(batch, comments), RESULT_KEY, RESULT_ORDER)
+        with cached(batch):
+            comments = matching(read_comments(), batch.select(F.col("comment_id").alias("id")))
+            upsert(lake, enrich(latest(batch, RESULT_KEY, RESULT_ORDER), comments), RESULT_KEY, RESULT_ORDER)
 
     return start(
         settings,
@@ -67,3 +69,46 @@ def score_into_lake(
         lake=for_each_batch(with_processing_date(with_stamp(tasks, model)), settings, store),
         dead_letters=dead_letters.stream_writer(encode_dead_letters(decoded)),
     )
+
+
+def follow_changes_into_lake(
+    comments: DataFrame,
+    change_log: str,
+    lake: SnapshotTable,
+    dead_letters: Topic,
+    settings: StreamSettings,
+    model: Model = DEFAULT_MODEL,
+) -> list[StreamingQuery]:
+    """Score a snapshot into a `layouts.CHANGE_LAKE` table once, then follow the changes in the folder `change_log`.
+
+    Inserts and edits are scored. A delete, or an edit that leaves no text, removes the result. Such
+    removals are noted in a table next to the lake, so that a late, older change can't revive the comment.
+    """
+    removals = SnapshotTable(lake.spark, f"{lake.path}/removals", layouts.REMOVALS)
+
+    def filed(rows: DataFrame) -> DataFrame:
+        return with_processing_date(with_stamp(rows.withColumn("language", language_code(F.col("language"))), model))
+
+    def scored(rows: DataFrame) -> DataFrame:
+        return with_features(route(normalize_text(rows)), model)
+
+    def apply(batch: DataFrame, mark: BatchMark) -> None:
+        with cached(filed(changes.deciding_changes(batch, "text", "language"))) as deciding:
+            if not mark.is_in(removals.snapshot()):
+                removals.append(removals.gather(deciding.where(~has_text(text_or_empty("text")))), mark.as_properties())
+            ends = matching(removals.read(), deciding.select("comment_id")).groupBy("comment_id").agg(F.max("lsn"))
+            is_outdated = (F.col("comment_id") == F.col("removed_id")) & (F.col("lsn") < F.col("removed_at"))
+            current = deciding.join(ends.toDF("removed_id", "removed_at"), is_outdated, "left_anti")
+            upsert(lake, current, RESULT_KEY, ["lsn"], complete=scored)
+
+    empty = lake.snapshot()
+    if empty.version == 0:
+        first = comments.selectExpr("id AS comment_id", "text", "language", "CAST(NULL AS BIGINT) AS lsn")
+        empty.commit(add=lake.stage(scored(lake.cluster(filed(first)))), properties={"snapshot_scored": True})
+
+    log = follow_folder(lake.spark, change_log, schemas.CHANGE, settings)
+    return start(
+        settings,
+        lake=for_each_batch(log.drop("before_row"), settings, apply),
+        dead_letters=dead_letters.stream_writer(encode_dead_changes(changes.check(log))),
+    )

@@ -1,14 +1,22 @@
-"""Jobs from topic to topic. All but the deduplication are stateless and free of shuffles."""
+"""Jobs from topic to topic. All but those that deduplicate are stateless and free of shuffles."""
 
 from datetime import timedelta
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from threadmill import schemas
 from threadmill.operators import changes
 from threadmill.operators.cleaning import clean, route
-from threadmill.operators.decoding import accepted, decode_comments, decode_events, decode_tasks, monitor_view
+from threadmill.operators.decoding import (
+    accepted,
+    decode_changes,
+    decode_comments,
+    decode_events,
+    decode_tasks,
+    monitor_view,
+)
 from threadmill.operators.delivery import drop_redeliveries
 from threadmill.operators.encoding import (
     CLEANED_FIELDS,
@@ -26,6 +34,30 @@ from threadmill.streaming.runtime import start
 MONITOR_REPORT = "msg_partition bigint, msg_offset bigint, comment_id bigint, language string, text_len int"
 
 
+def land_changes(
+    spark: SparkSession,
+    records: Topic,
+    change_log: str,
+    dead_letters: Topic,
+    settings: StreamSettings,
+    horizon: timedelta | None = None,
+) -> list[StreamingQuery]:
+    """Decode a topic of change records into the folder `change_log`, which the other change jobs follow.
+
+    Each change that can be applied lands once; see `drop_redeliveries` for `horizon`. The tombstones that
+    follow deletes are skipped, and everything else goes to the dead letters.
+    """
+    decoded = decode_changes(records.read_stream(spark, settings).where(F.col("msg_value").isNotNull()))
+    decoded = decoded.withColumn("reason", F.coalesce("reason", changes.fault()))
+    identity = F.concat_ws(":", "lsn", "comment_id")
+    unique = drop_redeliveries(accepted(decoded), schemas.CHANGE_COLUMNS, horizon, identity)
+    return start(
+        settings,
+        changes=unique.writeStream.format("parquet").option("path", change_log),
+        dead_letters=dead_letters.stream_writer(encode_dead_letters(decoded)),
+    )
+
+
 def publish_changes(
     spark: SparkSession, change_log: str, raw: Topic, dead_letters: Topic, settings: StreamSettings
 ) -> list[StreamingQuery]:
