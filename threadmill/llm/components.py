@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadmill.llm.documents import join_totals
 from threadmill.sources.scratch import Scratch
 
 
@@ -34,7 +35,7 @@ def smallest_reachable(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add to distinct rows `(node, first_id, ...)` the least `first_id` that links lead to, as `component_id`."""
     labelled = nodes.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return labelled.join(smallest, "component").drop("component")
+    return join_totals(labelled, smallest, "component").drop("component")
 
 
 def _distinct_edges(links: DataFrame) -> DataFrame:

@@ -42,6 +42,16 @@ def pick(documents: DataFrame, chosen: DataFrame) -> DataFrame:
     return joined.select("document", F.explode(F.array_repeat(F.lit(0), "copies"))).select("document.*")
 
 
+def join_totals(rows: DataFrame, totals: DataFrame, group: str) -> DataFrame:
+    """Join rows to aggregates of their integer `group`, in such a way that adaptive execution can split a hot one.
+
+    It only splits a join that has its shuffles to itself. By the group's complement, this one neither inherits the
+    aggregate's partitioning nor hands it on to a later step.
+    """
+    rows, totals = (side.withColumn("complement", F.bitwise_not(group)) for side in (rows, totals))
+    return rows.join(totals.drop(group), "complement").drop("complement")
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower-case A to Z and nothing else."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

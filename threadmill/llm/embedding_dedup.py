@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from threadmill.llm.arrays import bounds_of
 from threadmill.llm.components import smallest_reachable
 from threadmill.llm.cross_polytope import CrossPolytope, unit_length
-from threadmill.llm.documents import LAST_ID
+from threadmill.llm.documents import LAST_ID, join_totals
 from threadmill.sources.scratch import Scratch
 
 _VECTORS_AT_ONCE = 1024
@@ -96,7 +96,7 @@ def _tiles(nodes: DataFrame, hashing: CrossPolytope, tile_size: int) -> DataFram
     at_home = F.col("place") % hashing.probes == 0
     probes = probes.select("node", "table", F.xxhash64("scope", "table", "code").alias("bucket"), at_home.alias("home"))
     crowds = probes.groupBy("bucket").agg(F.count_if("home").alias("residents"), F.count("*").alias("visitors"))
-    visits = probes.join(crowds.where("residents > 0 AND visitors > 1"), "bucket")
+    visits = join_totals(probes, crowds.where("residents > 0 AND visitors > 1"), "bucket")
 
     height, width = (F.ceil(F.col(count) / tile_size) for count in ("residents", "visitors"))
     row, column = F.pmod(F.xxhash64("node"), height), F.pmod(F.xxhash64("node"), width)

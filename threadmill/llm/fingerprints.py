@@ -10,7 +10,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.llm.documents import long_array, lower_ascii, run_text, whole_text, word_runs, words_of
+from threadmill.llm.documents import join_totals, long_array, lower_ascii, run_text, whole_text, word_runs, words_of
 
 BITS = 64
 
@@ -84,7 +84,7 @@ def neighbours(fingerprinted: DataFrame, radius: int = 3, blocks: int = 6, tile_
     own = F.col("fingerprint")
     distinct = fingerprinted.where(own.isNotNull()).groupBy(own).agg(F.count("*").alias("copies"))
     entries = distinct.select("*", F.posexplode(long_array(table_masks)).alias("table", "mask"))
-    entries = entries.select(own, "copies", "table", own.bitwiseAND(F.col("mask")).alias("lead"))
+    entries = entries.select(own, "copies", "table", F.xxhash64("table", own.bitwiseAND(F.col("mask"))).alias("bucket"))
 
     def reported_here(other: Column) -> Column:
         differing = own.bitwiseXOR(other["fingerprint"])
@@ -100,9 +100,9 @@ def neighbours(fingerprinted: DataFrame, radius: int = 3, blocks: int = 6, tile_
 
 def _tile_pairs(entries: DataFrame, tile_size: int) -> DataFrame:
     """The tiles `members` and `others` that have to be compared, for the buckets with more than one entry."""
-    bucket = ["table", "lead"]
-    sizes = entries.groupBy(*bucket).count().where("count > 1")
-    crowded = entries.join(sizes.select(*bucket, F.ceil(F.col("count") / tile_size).alias("tiles")), bucket)
+    sizes = entries.groupBy("bucket").count().where("count > 1")
+    crowded = join_totals(entries, sizes.select("bucket", F.ceil(F.col("count") / tile_size).alias("tiles")), "bucket")
+    bucket = ["table", "bucket"]
     tiles = crowded.groupBy(*bucket, "tiles", F.pmod(F.xxhash64("fingerprint"), "tiles").alias("tile")).agg(
         F.collect_list(F.struct("fingerprint", "copies")).alias("members")
     )

@@ -93,13 +93,14 @@ def _plan(
     sources = scratch.keep(_source_quotas(_targets(sources, share, max_epochs), block_words))
 
     drawn = sized.withColumn("draw", F.xxhash64(F.lit(seed), *KEYS)).join(sources.select("origin", "shards"), "origin")
-    dealt = drawn.withColumn("shard", F.pmod("draw", "shards"))
-    shards = dealt.groupBy("origin", "shard").agg(F.sum("size").alias("shard_size"))
+    # As one column, a shard isn't mistaken for a part of its source that may stay in the source's task.
+    dealt = drawn.withColumn("home", F.struct("origin", F.pmod("draw", "shards").alias("shard"))).drop("origin")
+    shards = dealt.groupBy("home").agg(F.sum("size").alias("shard_size")).select("*", "home.*")
     quotas = sainte_lague(shards.join(sources.drop("shards"), "origin"), ["origin"], "shard", "shard_size", "blocks")
 
     size, shard_size = F.col("size"), F.col("shard_size")
-    start = sum_before(size, Window.partitionBy("origin", "shard").orderBy("draw", *KEYS))
-    lined_up = dealt.withColumn("start", start).join(quotas, ["origin", "shard"])
+    start = sum_before(size, Window.partitionBy("home").orderBy("draw", *KEYS))
+    lined_up = dealt.withColumn("start", start).join(quotas, "home")
     lined_up = lined_up.withColumn("quota", F.least(F.col("won") * F.col("block"), max_epochs * shard_size))
     in_last_epoch = F.least(F.greatest(F.col("quota") % shard_size - F.col("start"), F.lit(0)), size)
     taken = F.when(size > 0, F.expr("quota div shard_size") * size + in_last_epoch).otherwise(0)
