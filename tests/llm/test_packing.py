@@ -85,7 +85,7 @@ def test_every_id_lands_in_one_piece_of_a_gapless_sequence(spark, name, window):
 
 def test_one_common_length_packs_the_same_on_any_partitioning(spark):
     lengths = "IF(id % 2 = 0, 10, id % 59 + 1) AS length"
-    pieces = spark.range(3000).selectExpr("id", lengths, "'x' AS size", "'x' AS lane", "'old' AS offset")
+    pieces = spark.range(3000).selectExpr("id", lengths, "'x' AS size", "map(1, 2) AS lane", "'old' AS offset")
     first, second = (sorted(pack(pieces.repartition(count), 64).collect()) for count in (1, 5))
     assert first == second and len(first) == 3000
     contents, planned = defaultdict(list), Counter()

@@ -33,7 +33,7 @@ def pack(pieces: DataFrame, window: int = 1024) -> DataFrame:
     length = F.col("length")
     size = F.when(length.between(1, window), F.least(F.ceil(length / grain), F.lit(capacity))).otherwise(0)
     sized = pieces.drop("sequence_id", "offset").select(size.cast("int").alias("size"), F.struct("*").alias("piece"))
-    sized = Scratch(spark, "pieces").keep(sized.withColumn("mark", F.xxhash64("piece")))
+    sized = Scratch(spark, "pieces").keep(sized.withColumn("mark", F.xxhash64(F.col("piece").cast("string"))))
 
     histogram = np.zeros(capacity + 1, np.int64)
     for row in sized.groupBy("size").count().collect():
