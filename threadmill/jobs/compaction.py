@@ -1,6 +1,6 @@
 """Rewriting a table's many small files into few large ones."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadmill.sources.scratch import pin
@@ -8,15 +8,20 @@ from threadmill.sources.snapshot_table import FILE, ROWS_PER_FILE, Snapshot, Sna
 
 
 def file_census(snapshot: Snapshot) -> DataFrame:
-    """Per partition: its `row_count`, `file_count`, `largest_file` in rows, and its `files`."""
+    """Per partition: its `row_count`, `file_count`, and `largest_file` in rows."""
+    return _per_partition(_files(snapshot))
+
+
+def _files(snapshot: Snapshot) -> DataFrame:
+    """Each file's `count` of rows, with the census of its partition."""
     partition = snapshot.table.layout.partition_by
+    figures = {"row_count": F.sum("count"), "file_count": F.count("*"), "largest_file": F.max("count")}
     files = snapshot.read_located().groupBy(*partition, FILE).count()
-    return files.groupBy(*partition).agg(
-        F.sum("count").alias("row_count"),
-        F.count("*").alias("file_count"),
-        F.max("count").alias("largest_file"),
-        F.collect_list(FILE).alias("files"),
-    )
+    return files.withColumns({name: figure.over(Window.partitionBy(*partition)) for name, figure in figures.items()})
+
+
+def _per_partition(files: DataFrame) -> DataFrame:
+    return files.drop(FILE, "count").distinct()
 
 
 def compact(table: SnapshotTable, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
@@ -27,13 +32,13 @@ def compact(table: SnapshotTable, rows_per_file: int = ROWS_PER_FILE) -> DataFra
     """
     snapshot = table.snapshot()
     partition, cluster = table.layout.partition_by, table.layout.cluster_by
-    census = pin(file_census(snapshot))
+    files = pin(_files(snapshot))
     needed = F.ceil(F.col("row_count") / rows_per_file)
-    untidy = census.where((F.col("file_count") >= 2 * needed) | (F.col("largest_file") > rows_per_file))
+    untidy = files.where((F.col("file_count") >= 2 * needed) | (F.col("largest_file") > rows_per_file))
 
-    def paths_and_rows(partitions: DataFrame) -> tuple[list[str], int]:
-        paths = snapshot.folders_of(partitions.select(F.explode("files").alias(FILE)))
-        return paths, partitions.select(F.sum("row_count")).first()[0] if paths else 0
+    def paths_and_rows(chosen: DataFrame) -> tuple[list[str], int]:
+        paths = snapshot.folders_of(chosen)
+        return paths, chosen.select(F.sum("count")).first()[0] if paths else 0
 
     small, small_rows = paths_and_rows(untidy.where(needed == 1))
     large, large_rows = paths_and_rows(untidy.where(needed > 1))
@@ -53,4 +58,4 @@ def compact(table: SnapshotTable, rows_per_file: int = ROWS_PER_FILE) -> DataFra
         table.discard(staged)
         raise RuntimeError(f"compacting {table.path} wrote {written} of {small_rows + large_rows} rows")
     table.swap(small + large, staged)
-    return census
+    return _per_partition(files)

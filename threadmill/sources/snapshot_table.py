@@ -160,14 +160,14 @@ class SnapshotTable:
             self._data.remove(folder)
             del self._own_folders[folder]
 
-    def expire(self, retired: Iterable[str], live: Collection[str]) -> None:
-        """Remove what isn't `live` from this run's own folders, once the grace since their last loss is over."""
+    def expire(self, retired: Iterable[str]) -> None:
+        """Remove what is no longer used from this run's own folders, once the grace since their last loss is over."""
         now, grace = time.monotonic(), float(self.spark.conf.get(GRACE_SECONDS, "0"))
         for folder in self._own_folders.keys() & set(map(commit_folder, retired)):
             self._own_folders[folder] = now + grace
         due = [folder for folder, deadline in self._own_folders.copy().items() if deadline and deadline <= now]
         self._own_folders.update(dict.fromkeys(due))
-        for path in self.subtract(due, live):
+        for path in self.subtract(due, self.snapshot().paths) if due else ():
             self._data.remove(path)
             self._own_folders.pop(path, None)
 
@@ -257,7 +257,7 @@ class Snapshot:
             except ConcurrentWriteError:
                 self.table.discard(add)
                 raise
-            self.table.expire(retire, paths)
+            self.table.expire(retire)
 
 
 def commit_folder(path: str) -> str:
