@@ -8,10 +8,25 @@ from pathlib import Path
 import pytest
 
 from tests import brute_force
-from tests.builders import NOON, at, change, changes, comment, comments, numbered_messages, result, results, table
+from tests.builders import (
+    NOON,
+    at,
+    change,
+    changes,
+    comment,
+    comments,
+    message,
+    messages,
+    numbered_messages,
+    result,
+    results,
+    sent_result,
+    table,
+)
 from tests.compare import assert_same_rows, rows_of, values_of
 from threadmill import schemas
 from threadmill.cli import build_parser, main
+from threadmill.jobs.releases import Releases
 from threadmill.plans.catalog import QUERIES
 from threadmill.sources.snapshot_table import SnapshotTable
 from threadmill.sources.topics import FolderTopic
@@ -101,6 +116,28 @@ def test_following_the_source(here):
     assert rows_of(here.table("sessions").read(), "toxic_count", "is_burst") == [(3, True)]
 
 
+def test_a_delete_travels_from_its_record_to_the_release(here):
+    record = message(0, {"op": "d", "source": {"lsn": 1, "ts_us": 0}}) | {"msg_key": '{"id": 4}'}
+    FolderTopic(here.path("records")).write(messages(here.spark, record))
+    here.run("land-changes --records @records --changes @log --dead-letters @d1 --checkpoint @c1")
+    here.run("changes-to-lake --comments @comments --changes @log --lake @lake --dead-letters @d2 --checkpoint @c2")
+    for version in ("v1.0.0", "v2"):
+        here.run(f"release --results @lake --releases @served --versions {version}")
+    here.run("roll-back --releases @served")
+    assert values_of(Releases(here.table("served")).read(), "comment_id") == [1, 3, 5]
+
+
+def test_feeding_dashboards_and_an_alert(here):
+    FolderTopic(here.path("results")).write(numbered_messages(here.spark, [sent_result(1)]))
+    here.run("append-results --results @results --target @serving --dead-letters @rejects --checkpoint @c1")
+    assert values_of(here.parquet("serving"), "comment_id") == [1]
+
+    samples = [("consumer_lag", "a", at(minutes=minute), "raw", 6) for minute in (0, 10)]
+    table(here.spark, schemas.METRIC_SAMPLE, samples).write.parquet(here.path("samples"))
+    here.run("watch-lag --samples @samples --threshold 5 --alerts @lag --checkpoint @c2")
+    assert values_of(here.table("lag/alerts").read(), "peak_lag") == [6]
+
+
 def test_setting_up_a_new_environment(here):
     here.run("seed --count 7 --output @tables/source_comments.parquet")
     here.run("query language_task_scores --data-dir @tables --output @report")
