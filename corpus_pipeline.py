@@ -1,45 +1,60 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables. All but the last
-return the columns that they were given. What the stages do with nulls, empty texts and repeated rows is stated with
-their operators in `threadmill.llm`.
+return the columns that they were given, extra ones included. Throughout, texts are processed whole, a null text counts
+as empty, a null id comes last, a null source is a source, and an empty table gives an empty one.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.llm.mixing import mix
-from threadmill.llm.packing import pack
+from threadmill.llm.packing import pack, sequences
 from threadmill.llm.queries import MIN_QUALITY, TOKENIZER, cycling_weights, train_quality_model
 from threadmill.llm.secret_scan import redact_secrets
 from threadmill.llm.simhash_dedup import drop_near_duplicates
 from threadmill.llm.tokenizing import cut_pieces, tokenizer_file
+from threadmill.session import build_session
 from threadmill.sources.scratch import Scratch
 from threadmill.sources.tables import table_path
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Train the classifier on these documents and the folder's labels, and drop the ones that it rejects."""
+    """Train the classifier on these documents and the folder's labels, and drop the ones that it rejects.
+
+    Each row is judged by its text alone, so repeated rows stay or go together. Without labels all rows stay.
+    """
     return train_quality_model(docs, sf_dir).keep_good(docs, MIN_QUALITY)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose fingerprints over 3-word shingles link at 3 bits."""
+    """Keep the first document of each group whose fingerprints over 3-word shingles link at 3 bits.
+
+    A repeated row stays once at most, and of all texts without words just one.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials and count `n_chars` anew. Every document stays."""
+    """Mask credentials and count `n_chars` anew. Every row stays, and a null text keeps a null count."""
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out or repeat whole documents, up to three times, until the sources weigh 1, 2, 3, 1 and so on."""
+    """Thin out or repeat whole documents, up to three times, until the sources weigh 1, 2, 3, 1 and so on.
+
+    A document's repeats keep its id. Texts without words are left out.
+    """
     return mix(docs, cycling_weights(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row in pieces, each with its place in a sequence of 1,024."""
+    """The token ids of every row in pieces, each with its place in a sequence of 1,024.
+
+    A document is packed as often as it has rows. An empty text is a piece of one id.
+    """
     return pack(cut_pieces(docs, tokenizer_file(TOKENIZER))).withColumn("ids_crc32", F.crc32("ids"))
 
 
@@ -61,3 +76,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         previous, docs = docs, scratch.keep(stage(spark, docs, sf_dir))
         scratch.release(previous)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and write one row per padded sequence."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--data-dir", required=True, help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="a new Parquet folder for the sequences")
+    args = parser.parse_args()
+    sequences(run(build_session("corpus pipeline"), args.data_dir)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
