@@ -9,7 +9,8 @@ from threadmill.llm.mixing import plan_mix
 
 
 @pytest.fixture(autouse=True)
-def scaled_down(set_conf):
+def scaled_down(few_partitions, set_conf):
+    set_conf("spark.sql.shuffle.partitions", "8")
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")

@@ -7,11 +7,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tests.llm.brute_force import base_secrets
 from tests.llm.corpora import assert_passed_through, awkward_rows, documents, prose
 from threadmill.llm.automaton import compile_patterns
 from threadmill.llm.secret_scan import BASE_RULES, RULES, Scanner, find_secrets, redact_secrets
 
-ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 PATTERNS = ["a(b|c)*d", "(?i:ab){2,3}", "[^a]b+", r"(a|ab)(c|bcd)?\x64{2}", "a{3,}|c.d", "(?:a?b){0}c"]
 
 MADE_UP = {
@@ -25,13 +25,6 @@ MADE_UP = {
 }
 
 
-def base_spans(text):
-    spans = [(m.start(), 0, "assign", m.end()) for m in re.finditer(ASSIGN, text, re.ASCII) if len(m[2]) >= 12]
-    spans += [(m.start(), 1, "access", m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18]
-    spans += [(m.start(), 2, "hex", m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16]
-    return [(kind, start, end) for start, _, kind, end in sorted(spans)]
-
-
 def near_misses(count):
     parts = ["token", "Secret", "API_KEY", "apikey", "passwd", *"=: '\"", "AKIA", "ZZZZ999", "abc123", "é😀"]
     chance = random.Random(2)
@@ -62,10 +55,10 @@ def test_what_an_automaton_cannot_do_is_refused(pattern):
 
 
 def test_the_scanner_agrees_with_a_backtracking_engine():
-    texts = [text.encode().decode("latin-1").encode("ascii", "replace").decode() for text in near_misses(5000)]
+    texts = [text.encode("ascii", "replace").decode() for text in near_misses(5000)]
     found = {row: spans for row, _, spans in Scanner(BASE_RULES).scan(pa.array(texts))}
     for row, text in enumerate(texts):
-        assert [(BASE_RULES[rule].kind, start, end) for start, rule, end in found.get(row, [])] == base_spans(text)
+        assert [(BASE_RULES[rule].kind, start, end) for start, rule, end in found.get(row, [])] == base_secrets(text)
     assert {rule for spans in found.values() for _, rule, _ in spans} == {0, 1, 2}
 
 
@@ -80,7 +73,7 @@ def test_spans_count_code_points_and_never_cross_rows(spark):
     rows = awkward_rows() + list(enumerate(texts, 1000))
     found = find_secrets(documents(spark, rows, partitions=1, secrets=["old"] * len(rows))).collect()
     assert_passed_through(found, rows)
-    assert [row.secrets for row in found] == [base_spans(row.text or "") for row in found]
+    assert [row.secrets for row in found] == [base_secrets(row.text or "") for row in found]
 
 
 def test_each_further_rule_finds_its_format(spark):
