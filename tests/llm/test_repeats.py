@@ -27,8 +27,8 @@ def rounds(monkeypatch):
     """Records the corpus, and the positions left in it, after each exchange."""
     seen, exchange = [], ShardedCorpus.exchange
 
-    def recording(corpus, step):
-        exchange(corpus, step)
+    def recording(corpus, *waves):
+        exchange(corpus, *waves)
         seen.append(corpus.positions)
 
     monkeypatch.setattr(ShardedCorpus, "exchange", recording)
@@ -65,7 +65,8 @@ def test_words_go_exactly_where_a_window_came_before(spark, rows, window, sizing
 )
 def test_bytes_go_exactly_where_an_earlier_document_has_them(spark, rows, threshold, sizing):
     rows = rows()
-    found = remove_repeated_bytes(documents(spark, rows, removed_spans=["old"] * len(rows)), threshold, sizing).collect()
+    table = documents(spark, rows, removed_spans=["old"] * len(rows))
+    found = remove_repeated_bytes(table, threshold, sizing).collect()
     assert_passed_through(found, rows)
     sequences = [(row.doc_id, (row.text or "").encode()) for row in found]
     for row, (_, data), removed in zip(found, sequences, brute_force.removed_units(sequences, threshold, False)):
@@ -93,12 +94,12 @@ def test_ranks_sort_as_the_suffixes_do(spark, monkeypatch):
         columns = [np.repeat(passages.doc_keys[passages.documents], lengths), position, passages.values.astype(int)]
         return pa.record_batch(columns, ["doc_id", "position", "rank"])
 
-    def recording(corpus, step):
-        exchange(corpus, step)
+    def recording(corpus, *waves):
+        exchange(corpus, *waves)
         ranked.append(corpus.rows(describe, "doc_id long, position long, rank long").collect())
 
     monkeypatch.setattr(ShardedCorpus, "exchange", recording)
     remove_repeated_bytes(documents(spark, rows), 19, Sizing(500, 300))
-    by_rank = sorted({(rank, rows[doc_id][1].encode()[at : at + 16]) for doc_id, at, rank in ranked[1]})
+    by_rank = sorted({(rank, rows[doc_id][1].encode()[at : at + 16]) for doc_id, at, rank in ranked[-2]})
     ranks, prefixes = zip(*by_rank)
     assert len(by_rank) > 100 and len(set(ranks)) == len(ranks) and list(prefixes) == sorted(set(prefixes))

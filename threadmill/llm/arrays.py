@@ -75,17 +75,42 @@ def hash_pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return scramble(scramble(first) + second)
 
 
+def stable_order(*keys: np.ndarray) -> np.ndarray:
+    """The order of rows by unsigned keys, ties as they stand: a radix sort that is several times as fast as `lexsort`.
+
+    A pass packs as many bits of a key as fit next to a row's place, and so can use NumPy's vectorized sort of values.
+    """
+    order = np.arange(len(keys[0]))
+    places, bits = order.astype(np.uint64), len(order).bit_length()
+    for key in reversed(keys):
+        for shift in range(0, int(key.max(initial=0)).bit_length(), 64 - bits):
+            packed = key.take(order)
+            packed >>= shift
+            packed <<= bits
+            packed |= places
+            packed.sort()
+            packed &= (1 << bits) - 1
+            order = order.take(packed.view(np.int64))
+    return order
+
+
 class Groups:
     """Rows grouped by equal keys. Groups are numbered in the order of their keys."""
 
     def __init__(self, *keys: np.ndarray):
-        self.order = np.argsort(keys[0]) if len(keys) == 1 else np.lexsort(keys[::-1])
-        first = run_starts(*(key[self.order] for key in keys))
-        self._starts = np.flatnonzero(first)
-        self.keys = [key[self.order[self._starts]] for key in keys]
-        self.sizes = np.diff(self._starts, append=len(first))
-        self.of_row = np.empty(len(first), np.int64)
-        self.of_row[self.order] = np.cumsum(first) - 1
+        self.order = np.argsort(keys[0]) if len(keys) == 1 else stable_order(*keys)
+        in_order = [key.take(self.order) for key in keys]
+        self._is_first = run_starts(*in_order)
+        self._starts = np.flatnonzero(self._is_first)
+        self.keys = [key.take(self._starts) for key in in_order]
+        self.sizes = np.diff(self._starts, append=len(self.order))
+
+    @property
+    def of_row(self) -> np.ndarray:
+        """The number of each row's group."""
+        numbers = np.empty_like(self.order)
+        numbers[self.order] = np.cumsum(self._is_first) - 1
+        return numbers
 
     def least(self, values: np.ndarray) -> np.ndarray:
         """The smallest value of each group."""
@@ -93,4 +118,7 @@ class Groups:
 
     def vary(self, values: np.ndarray) -> np.ndarray:
         """Whether each group has more than one distinct value."""
-        return self.least(values) != np.maximum.reduceat(values[self.order], self._starts)
+        changes = np.flatnonzero(run_starts(values.take(self.order)) & ~self._is_first)
+        varied = np.zeros(len(self._starts), bool)
+        varied[np.searchsorted(self._starts, changes) - 1] = True
+        return varied

@@ -7,7 +7,7 @@ its range sees it once per shard. A task's memory follows the shard size, or the
 
 import io
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from typing import Protocol
 
 import numpy as np
@@ -41,6 +41,8 @@ class Passages:
     origins: np.ndarray  # Of each passage: where it begins in its document.
     bounds: np.ndarray
     values: np.ndarray
+    # Stretches of positions that are known to be repeats, as rows of document, origin and length.
+    repeats: np.ndarray = field(default_factory=lambda: np.empty((0, 3), np.int64))
 
     def starts(self, length: int) -> np.ndarray:
         """The positions at which `length` values of one passage begin."""
@@ -52,11 +54,13 @@ class Passages:
 
     def narrowed(self, positions: np.ndarray, values: np.ndarray, shortest: int = 1) -> "Passages":
         """The runs of at least `shortest` consecutive `positions`, with new values."""
-        passage = np.searchsorted(self.bounds, positions, "right") - 1
-        firsts = np.flatnonzero(run_starts(passage, positions - np.arange(len(positions))))
-        lengths = np.diff(firsts, append=len(positions))
+        opens = np.append(run_starts(positions - np.arange(len(positions))), True)
+        opens[np.searchsorted(positions, self.bounds)] = True
+        cuts = np.flatnonzero(opens)
+        lengths = np.diff(cuts)
         stays = lengths >= shortest
-        passage, start = passage[firsts[stays]], positions[firsts[stays]]
+        start = positions[cuts[:-1][stays]]
+        passage = np.searchsorted(self.bounds, start, "right") - 1
         return replace(
             self,
             documents=self.documents[passage],
@@ -65,20 +69,25 @@ class Passages:
             values=values[np.repeat(stays, lengths)],
         )
 
+    def stretches(self) -> np.ndarray:
+        """The passages in the form of `repeats`, and those too."""
+        return np.vstack([np.column_stack([self.documents, self.origins, np.diff(self.bounds)]), self.repeats])
+
     def covered(self, length: int) -> pa.Array:
-        """For each document, the maximal spans that windows of `length` from all its positions cover."""
-        ends = self.origins + np.diff(self.bounds) - 1 + length
-        opens = run_starts(self.documents)
-        opens[1:] |= self.origins[1:] > ends[:-1]
-        edges = [self.origins[opens].astype(np.int32), ends[np.roll(opens, -1)].astype(np.int32)]
-        offsets = np.searchsorted(self.documents[opens], np.arange(len(self.doc_keys) + 1)).astype(np.int32)
+        """For each document, the maximal spans that windows of `length` from all positions of `stretches` cover."""
+        documents, origins, counts = np.unique(self.stretches(), axis=0).T
+        ends = origins + counts - 1 + length
+        opens = run_starts(documents)
+        opens[1:] |= origins[1:] > ends[:-1]
+        edges = [origins[opens].astype(np.int32), ends[np.roll(opens, -1)].astype(np.int32)]
+        offsets = np.searchsorted(documents[opens], np.arange(len(self.doc_keys) + 1)).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(edges, ["start", "end"]))
 
     def as_row(self) -> dict[str, list]:
         """The columns of a shard's row."""
         packed = io.BytesIO()
         np.savez(packed, **vars(self))
-        return {"positions": [len(self.values)], "packed": [zstandard.compress(packed.getbuffer())]}
+        return {"positions": [len(self.values)], "packed": [zstandard.compress(packed.getbuffer(), level=1)]}
 
     @classmethod
     def unpack(cls, packed: pa.Scalar) -> "Passages":
@@ -141,38 +150,9 @@ class ShardedCorpus:
 
     def exchange(self, step: Round) -> None:
         """Shuffle the keys to their ranges and the replies back to their shards, and keep what remains."""
-
-        def ask(passages: Passages) -> dict[str, pa.Array]:
-            key_ranges, columns = step.ask(passages)
-            firsts = np.flatnonzero(run_starts(key_ranges))
-            runs = byte_strings(np.column_stack(columns), np.append(firsts, len(key_ranges)))
-            width = np.full(len(firsts), len(columns))
-            return {"key_range": key_ranges[firsts].astype(np.int64), "width": width, "run": runs.cast(pa.binary())}
-
-        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for shard, packed in zip(batch["shard"], batch["packed"]):
-                    runs = ask(Passages.unpack(packed))
-                    yield pa.record_batch({"shard": pa.repeat(shard, len(runs["run"])), **runs})
-
-        def answer(runs: pa.Table) -> pa.Table:
-            data, bounds = text_bytes(runs["run"].combine_chunks())
-            width = runs["width"][0].as_py()
-            columns = list(data.view(np.uint64).reshape(-1, width).T.copy())
-            replies = byte_strings(step.answer(runs["key_range"][0].as_py(), columns), bounds // (8 * width))
-            return runs.select(["shard", "key_range"]).append_column("run", replies.cast(pa.binary()))
-
-        def receive(shard: pa.Table, runs: pa.Table) -> pa.Table:
-            replies, _ = text_bytes(runs.sort_by("key_range")["run"].combine_chunks())
-            remaining = step.apply(Passages.unpack(shard["packed"][0]), replies)
-            return pa.table({**remaining.as_row(), "shard": shard["shard"]})
-
         before = self._shards
-        asked = before.mapInArrow(send, "shard long, key_range long, width long, run binary")
-        replies = asked.groupBy("key_range").applyInArrow(answer, "shard long, key_range long, run binary")
-        replies = self._scratch.keep(replies)
-        met = before.groupBy("shard").cogroup(replies.groupBy("shard"))
-        self._store(met.applyInArrow(receive, before.schema))
+        replies = self._scratch.keep(_replies(before, step))
+        self._store(_remaining(before, replies, step))
         self._scratch.release(before, replies)
 
     def with_removed_spans(self, window: int, size: Column) -> DataFrame:
@@ -195,6 +175,36 @@ class ShardedCorpus:
         self.positions = self._shards.agg(F.sum("positions")).first()[0] or 0
 
 
+def _replies(shards: DataFrame, step: Round) -> DataFrame:
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard, packed in zip(batch["shard"], batch["packed"]):
+                key_ranges, columns = step.ask(Passages.unpack(packed))
+                firsts = np.flatnonzero(run_starts(key_ranges))
+                runs = byte_strings(np.column_stack(columns), np.append(firsts, len(key_ranges))).cast(pa.binary())
+                address = {"shard": pa.repeat(shard, len(runs)), "key_range": key_ranges[firsts].astype(np.int64)}
+                yield pa.record_batch({**address, "width": pa.repeat(len(columns), len(runs)), "run": runs})
+
+    def answer(runs: pa.Table) -> pa.Table:
+        data, bounds = text_bytes(runs["run"].combine_chunks())
+        width = runs["width"][0].as_py()
+        columns = list(data.view(np.uint64).reshape(-1, width).T.copy())
+        replies = byte_strings(step.answer(runs["key_range"][0].as_py(), columns), bounds // (8 * width))
+        return runs.select(["shard", "key_range"]).append_column("run", replies.cast(pa.binary()))
+
+    asked = shards.mapInArrow(send, "shard long, key_range long, width long, run binary")
+    return asked.groupBy("key_range").applyInArrow(answer, "shard long, key_range long, run binary")
+
+
+def _remaining(shards: DataFrame, replies: DataFrame, step: Round) -> DataFrame:
+    def receive(shard: pa.Table, runs: pa.Table) -> pa.Table:
+        in_order, _ = text_bytes(runs.sort_by("key_range")["run"].combine_chunks())
+        remaining = step.apply(Passages.unpack(shard["packed"][0]), in_order)
+        return pa.table({**remaining.as_row(), "shard": shard["shard"]})
+
+    return shards.groupBy("shard").cogroup(replies.groupBy("shard")).applyInArrow(receive, shards.schema)
+
+
 def range_of_hash(hashes: np.ndarray, key_ranges: int) -> np.ndarray:
     """The range of each evenly spread 64-bit hash."""
     return (hashes >> np.uint64(32)) * np.uint64(key_ranges) >> np.uint64(32)
@@ -210,3 +220,9 @@ def owned_earlier(columns: list[np.ndarray]) -> np.ndarray:
     """Whether another shard has the same key in an earlier document. The last column holds the `doc_key`."""
     groups, owners = Groups(*columns[:-1]), columns[-1].view(np.int64)
     return groups.least(owners)[groups.of_row] < owners
+
+
+def is_later(groups: Groups, owners: np.ndarray, replies: np.ndarray) -> np.ndarray:
+    """Whether an earlier document has each row's key, in this shard or by the replies of `owned_earlier`."""
+    key = groups.of_row
+    return replies.view(bool)[key] | (groups.least(owners)[key] < owners)

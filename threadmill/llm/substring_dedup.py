@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from threadmill.llm.arrays import Groups, bounds_of, hash_pair, hash_strings, run_starts
 from threadmill.llm.documents import between_spans, once, whole_text, words_of
-from threadmill.llm.passages import Passages, ShardedCorpus, Sizing, owned_earlier, range_of_hash, sent_twice
+from threadmill.llm.passages import Passages, ShardedCorpus, Sizing, is_later, owned_earlier, range_of_hash, sent_twice
 
 # Shorter runs of words recur by chance, so a level below this length would rule out little.
 SHORTEST_LEVEL = 4
@@ -109,8 +109,7 @@ class _KeepLaterOccurrences:
 
     def apply(self, passages: Passages, replies: np.ndarray) -> Passages:
         starts, documents, groups = self._windows(passages)
-        owners = passages.doc_keys[documents]
-        later = replies.view(bool)[groups.of_row] | (groups.least(owners)[groups.of_row] < owners)
+        later = is_later(groups, passages.doc_keys[documents], replies)
         # A sort on two keys is stable, so a document's first occurrence leads its others.
         later[groups.order] |= ~run_starts(groups.of_row[groups.order], documents[groups.order])
         return passages.narrowed(starts[later], later[later])

@@ -4,22 +4,28 @@ The sort is that of Manber and Myers (1993), with suffixes discarded once they a
 Every position has the rank of the bytes that start there. A round range-partitions the pairs of ranks at a position
 and at an offset from it, sorts each range, and so ranks prefixes of twice the length. When the length reaches the
 threshold, neighbours of equal rank in that suffix array are the repeated strings.
+
+Rank pairs take ten times the room of their text. So the sort is spared the suffixes that are certain to be unique,
+and gets each phrase only once, as in prefix-free parsing (Boucher et al., 2019).
 """
 
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.llm.arrays import Groups, bounds_of, ranges, run_starts, scramble, text_bytes
+from threadmill.llm.arrays import Groups, bounds_of, byte_strings, ranges, run_starts, scramble, text_bytes
 from threadmill.llm.documents import between_spans, once, whole_text
-from threadmill.llm.passages import Passages, ShardedCorpus, Sizing, owned_earlier, range_of_hash, sent_twice
+from threadmill.llm.passages import Passages, ShardedCorpus, Sizing, is_later, owned_earlier, range_of_hash, sent_twice
 
 # Read as one big-endian integer, so many bytes are their own rank.
 _RANK_BYTES = 8
 _SAMPLES_PER_RANGE = 32
+# On average so many strings begin in one phrase.
+_PHRASE_STRINGS = 24
 # Hashing so many positions at a time keeps their arrays in the processor's cache.
 _CACHED_POSITIONS = 1 << 15
 
@@ -31,9 +37,6 @@ def remove_repeated_bytes(documents: DataFrame, threshold: int = 50, sizing: Siz
     span may cut a character. Strings are judged on the input and never cross documents; repeats within one document
     stay, as does a text shorter than the threshold.
 
-    Suffixes that are certain to be unique are set aside before the sort. That test has no false negatives, and the
-    sort compares actual bytes, so the result is exact.
-
     A null text is empty and a null id comes last. Repeated rows are one document; columns named like results are
     replaced.
     """
@@ -41,7 +44,9 @@ def remove_repeated_bytes(documents: DataFrame, threshold: int = 50, sizing: Siz
         raise ValueError(f"the threshold must be at least {_RANK_BYTES} bytes, not {threshold}")
     corpus = ShardedCorpus(documents, text_bytes, sizing)
     anchor = max(1, threshold * 2 // 3 // _RANK_BYTES) * _RANK_BYTES
-    corpus.exchange(_FirstRanks(anchor, threshold, corpus.key_ranges(keys_per_position=2 / (threshold - anchor + 2))))
+    corpus.exchange(_KeepShared(anchor, threshold, corpus.key_ranges(keys_per_position=2 / (threshold - anchor + 2))))
+    if corpus.positions:
+        corpus.exchange(_RankDistinctPhrases(threshold, corpus.key_ranges(keys_per_position=1 / _PHRASE_STRINGS)))
 
     ranked = _RANK_BYTES
     while corpus.positions and 2 * ranked < threshold:
@@ -64,8 +69,8 @@ def _leading_bytes(data: np.ndarray) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class _FirstRanks:
-    """Ranks positions by their first bytes, leaving out strings that no other document can have.
+class _KeepShared:
+    """Keeps the bytes of all strings that another document may have.
 
     A string's signature is the least hash of the `anchor`-byte strings inside it. Equal strings have equal signatures,
     and neighbouring strings mostly do, so few signatures are sent (winnowing: Schleimer, Wilkerson and Aiken, 2003).
@@ -88,11 +93,7 @@ class _FirstRanks:
         groups = Groups(signatures)
         shared = (replies.view(bool) | groups.vary(documents))[groups.of_row]
         starts = passages.starts(self.threshold)[np.repeat(shared, lengths)]
-        runs = passages.narrowed(starts, starts)
-        # The last string of a run needs ranks up to its own end.
-        lengths = np.diff(runs.bounds) + self.threshold - _RANK_BYTES
-        ranks = _leading_bytes(passages.values)[ranges(runs.values[runs.bounds[:-1]], lengths)]
-        return replace(runs, bounds=bounds_of(lengths), values=ranks.astype(np.uint64))
+        return _with_tails(passages, starts, passages.values, self.threshold - 1)
 
     def _signature_runs(self, passages: Passages) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The signature, document and number of strings of each run of strings with one signature."""
@@ -117,6 +118,49 @@ class _FirstRanks:
         return least
 
 
+@dataclass(frozen=True)
+class _RankDistinctPhrases:
+    """Ranks positions by their first bytes. Of equal phrases only the earliest go on; the others are repeats.
+
+    Phrases are cut where the content says so, and overlap so that each string lies whole in exactly one.
+    """
+
+    threshold: int
+    key_ranges: int
+
+    def ask(self, passages: Passages) -> tuple[np.ndarray, list[np.ndarray]]:
+        owners, _, groups = self._phrases(passages)
+        return range_of_hash(groups.keys[0], self.key_ranges), [*groups.keys, groups.least(owners).view(np.uint64)]
+
+    def answer(self, key_range: int, columns: list[np.ndarray]) -> np.ndarray:
+        return owned_earlier(columns)
+
+    def apply(self, passages: Passages, replies: np.ndarray) -> Passages:
+        owners, lengths, groups = self._phrases(passages)
+        starts, later = passages.starts(self.threshold), np.repeat(is_later(groups, owners, replies), lengths)
+        ranked = _with_tails(passages, starts[~later], _leading_bytes(passages.values), self.threshold - _RANK_BYTES)
+        repeats = passages.narrowed(starts[later], later[later]).stretches()
+        return replace(ranked, values=ranked.values.astype(np.uint64), repeats=repeats)
+
+    def _phrases(self, passages: Passages) -> tuple[np.ndarray, np.ndarray, Groups]:
+        """The `doc_key` and number of strings of each phrase, and their groups by 128 bits of hash."""
+        starts, data = passages.starts(self.threshold), passages.values.data
+        is_cut = scramble(_leading_bytes(passages.values)[starts].astype(np.uint64)) < 2**64 // _PHRASE_STRINGS
+        firsts = np.flatnonzero(is_cut | run_starts(starts - np.arange(len(starts))))
+        lengths = np.diff(firsts, append=len(starts))
+        extents = zip(starts[firsts].tolist(), (lengths + self.threshold - 1).tolist())
+        digests = b"".join(xxhash.xxh3_128_digest(data[start : start + size]) for start, size in extents)
+        owners = passages.doc_keys[passages.documents_at_starts(self.threshold)[firsts]]
+        return owners, lengths, Groups(*np.frombuffer(digests, np.uint64).reshape(-1, 2).T)
+
+
+def _with_tails(passages: Passages, starts: np.ndarray, values: np.ndarray, tail: int) -> Passages:
+    """The `values` at each run of `starts`, and at so many positions more as its last string needs."""
+    runs = passages.narrowed(starts, starts)
+    lengths = np.diff(runs.bounds) + tail
+    return replace(runs, bounds=bounds_of(lengths), values=values[ranges(runs.values[runs.bounds[:-1]], lengths)])
+
+
 @dataclass(frozen=True)
 class _PairSort:
     """A sort of the ranks at each position and `offset` further on, over the ranges between the `splitters`."""
@@ -126,11 +170,12 @@ class _PairSort:
 
     def _pairs(self, passages: Passages) -> tuple[np.ndarray, np.ndarray, Groups]:
         starts = passages.starts(self.offset + 1)
-        groups = Groups(passages.values[starts], passages.values[starts + self.offset])
+        groups = Groups(passages.values.take(starts), passages.values[self.offset :].take(starts))
         return starts, passages.documents_at_starts(self.offset + 1), groups
 
     def _ranges(self, groups: Groups) -> np.ndarray:
-        return np.searchsorted(self.splitters, _comparable(*groups.keys))
+        cuts = np.searchsorted(_comparable(*groups.keys), self.splitters)
+        return np.repeat(np.arange(len(cuts) + 1), np.diff(cuts, prepend=0, append=len(groups.sizes)))
 
 
 @dataclass(frozen=True)
@@ -150,9 +195,9 @@ class _Rerank(_PairSort):
 
     def apply(self, passages: Passages, replies: np.ndarray) -> Passages:
         starts, documents, groups = self._pairs(passages)
-        ranks = replies.view(np.uint64)
-        shared = ((ranks & 1 == 1) | groups.vary(documents))[groups.of_row]
-        return passages.narrowed(starts[shared], ranks[groups.of_row[shared]], self.shortest)
+        ranks = (replies.view(np.uint64) | groups.vary(documents)).take(groups.of_row)
+        shared = ranks & 1 == 1
+        return passages.narrowed(starts[shared], ranks[shared], self.shortest)
 
 
 @dataclass(frozen=True)
@@ -168,8 +213,7 @@ class _KeepLaterDocuments(_PairSort):
 
     def apply(self, passages: Passages, replies: np.ndarray) -> Passages:
         starts, documents, groups = self._pairs(passages)
-        owners = passages.doc_keys[documents]
-        later = replies.view(bool)[groups.of_row] | (groups.least(owners)[groups.of_row] < owners)
+        later = is_later(groups, passages.doc_keys[documents], replies)
         return passages.narrowed(starts[later], later[later])
 
 
@@ -186,9 +230,9 @@ def _splitters(corpus: ShardedCorpus, offset: int) -> np.ndarray:
     def sample(passages: Passages) -> pa.RecordBatch:
         starts = passages.starts(offset + 1)
         starts = starts[np.random.default_rng(passages.text_keys[:1].view(np.uint64)).random(len(starts)) < share]
-        ranks = passages.values.view(np.int64)
-        return pa.record_batch({"first": ranks[starts], "second": ranks[starts + offset]})
+        pairs = _comparable(passages.values[starts], passages.values[starts + offset])
+        return pa.record_batch({"pair": byte_strings(pairs, np.arange(len(pairs) + 1)).cast(pa.binary())})
 
-    sampled = corpus.rows(sample, "first long, second long").toArrow()
-    pairs = np.sort(_comparable(*(column.to_numpy().view(np.uint64) for column in sampled.columns)))
-    return np.unique(pairs[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE])
+    in_order = corpus.rows(sample, "pair binary").distinct().orderBy("pair").coalesce(1)
+    chosen = in_order.where((F.monotonically_increasing_id() + 1) % _SAMPLES_PER_RANGE == 0).collect()
+    return np.unique(np.array([bytes(row["pair"]) for row in chosen], "S16"))
