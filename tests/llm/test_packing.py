@@ -25,7 +25,7 @@ def expected_pieces(rows, name, window):
 
 
 def test_asking_once_per_word_gives_the_tokenizers_own_ids():
-    parts = [*"   \n\t\r'.!1s", " ", "　", " ", "\x85", "\x1c", "\x00", "é", "漢", "😀", "ll", "word"]
+    parts = [*"   \n\t\r'.,!1sA", " ", "　", " ", "\x85", "\x1c", "\x00", "é", "漢", "😀", "ll", "word"]
     chance = random.Random(0)
     texts = ["".join(chance.choices([*parts, "<|endoftext|>"], k=chance.randrange(30))) for _ in range(4000)]
     definition = Path(tokenizer_file("byte_bpe_50k.json")).read_text()

@@ -2,6 +2,7 @@
 
 import json
 import os
+import string
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
@@ -21,6 +22,16 @@ _PORTION_BYTES = 4 << 20
 _CACHED_WORDS = 700_000
 _WORDS_PER_CALL = 32
 
+_STOPS = ".,;:!?"
+_VISIBLE, _LETTER, _STOP, _SPACE, _LINE_END, _LEADS_TWO, _LEADS_THREE = (1 << bit for bit in range(7))
+_BYTE_KINDS = np.zeros(256, np.uint8)
+_BYTE_KINDS[0x21:0x7F] = _VISIBLE
+_BYTE_KINDS[list(string.ascii_letters.encode())] |= _LETTER
+_BYTE_KINDS[list(_STOPS.encode())] |= _STOP
+_BYTE_KINDS[list(b" \n")] = _SPACE, _LINE_END
+# The lead bytes of U+00C0 to U+07FF and of U+4000 to U+FFFF. Neither range has white space.
+_BYTE_KINDS[0xC3:0xE0], _BYTE_KINDS[0xE4:0xF0] = _LEADS_TWO, _LEADS_THREE
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in `folder`, by default the one that `TOKENIZER_DIR` names."""
@@ -61,7 +72,9 @@ def splits_at_spaces(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
     plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
     simple_additions = all(
-        token["content"].isascii() and " " not in token["content"] and not (token["lstrip"] or token["rstrip"])
+        token["content"].isascii()
+        and set(token["content"]).isdisjoint(string.whitespace + _STOPS)
+        and not (token["lstrip"] or token["rstrip"] or token["single_word"])
         for token in definition["added_tokens"]
     )
     return plain and simple_additions and not definition.get("normalizer")
@@ -115,7 +128,7 @@ class WordEncoder(TextEncoder):
     def _encode_words(self, words: pa.Array) -> np.ndarray:
         """The packed ids of each word. Words share a call where the joint is one at which a text would be cut."""
         data, bounds = text_bytes(words)
-        alone = ~_follows_word(data)[bounds]
+        alone = ~_starts_token(data)[bounds]
         alone[::_WORDS_PER_CALL] = True
         ids, _ = self._ids(byte_strings(data, bounds[alone]).cast(pa.large_string()).to_pylist())
         id_bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
@@ -123,16 +136,22 @@ class WordEncoder(TextEncoder):
 
 
 def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    is_cut = _follows_word(data)
+    is_cut = _starts_token(data)
     is_cut[text_bounds] = True
     return np.flatnonzero(is_cut)
 
 
-def _follows_word(data: np.ndarray) -> np.ndarray:
-    """For each position and the end, whether it has a space after a character that surely isn't white space."""
-    after_word = np.zeros(len(data) + 1, bool)
-    after_word[1:] = (data > 0x20) & (data < 0x7F)
-    # The lead bytes of U+00C0 to U+07FF and of U+4000 to U+FFFF. Neither range has white space.
-    after_word[2:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    after_word[3:] |= (data[:-2] >= 0xE4) & (data[:-2] <= 0xEF)
-    return after_word & np.append(data == 0x20, False)
+def _starts_token(data: np.ndarray) -> np.ndarray:
+    """For each position and the end, whether a token surely starts there, whatever the rest of the text.
+
+    That is so at a space or line end after a word, at a word after one such line end, and at a stop after a letter.
+    """
+    kinds = np.append(_BYTE_KINDS.take(data), np.uint8(0))
+    after_word = np.append(False, kinds[:-1] & _VISIBLE != 0)
+    after_word[2:] |= kinds[:-2] & _LEADS_TWO != 0
+    after_word[3:] |= kinds[:-3] & _LEADS_THREE != 0
+    line_ends = after_word & (kinds & _LINE_END != 0)
+    starts = line_ends | after_word & (kinds & _SPACE != 0)
+    starts[1:] |= line_ends[:-1] & (kinds[1:] & (_VISIBLE | _LEADS_TWO | _LEADS_THREE) != 0)
+    starts[1:] |= (kinds[:-1] & _LETTER != 0) & (kinds[1:] & _STOP != 0)
+    return starts
