@@ -5,6 +5,8 @@ and reads any value as a string. Messages are held to the standard instead. A fi
 a JSON string is parsed as a variant and read with `as_string`.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,14 @@ _STRICT = {
 # The JSON values that carry nothing: null, false, zero, and an empty string, array or object.
 _EMPTY_VALUE = r'\A\s*(null|false|-?0(\.0+)?([eE][+-]?\d+)?|""|\[\s*\]|\{\s*\})\s*\z'
 
+# From the end of the last match, past strings and integers, to the next value with a fraction or an exponent.
+_NEXT_FRACTION = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])"
+)
+# Tells a quoted number from a real string. It is random, so that no sender can imitate it.
+_NUMBER_MARK = uuid.uuid4().hex
+
 
 def _seal(text: Column) -> Column:
     return F.xxhash64(text).cast("string")
@@ -45,6 +55,17 @@ def unseal(parsed: Column, text: Column) -> Column:
     return F.when(is_one_object & fields.isNotNull(), result)
 
 
+def quote_fractions(text: Column) -> Column:
+    """Hide the non-integer numbers of JSON text in marked strings, where the parser can't round or re-spell them."""
+    return F.regexp_replace(text, _NEXT_FRACTION, f'$1"{_NUMBER_MARK}$2"')
+
+
+def unquote_fractions(field: Column) -> Column:
+    """Undo `quote_fractions` in a field that has been read as text."""
+    unquoted = F.regexp_replace(field, rf'"{_NUMBER_MARK}([^"]*)"|\A{_NUMBER_MARK}', "$1")
+    return F.when(field.contains(_NUMBER_MARK), unquoted).otherwise(field)
+
+
 def is_json(text: Column) -> Column:
     """Whether `text` is exactly one JSON value of any type."""
     seal = _seal(text)

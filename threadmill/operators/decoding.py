@@ -9,7 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions.headers import header
-from threadmill.functions.json_values import as_string, parse_sealed, string_field, unseal
+from threadmill.functions.json_values import (
+    as_string,
+    parse_sealed,
+    quote_fractions,
+    string_field,
+    unquote_fractions,
+    unseal,
+)
 from threadmill.functions.text import UNDETERMINED, text_or_empty
 from threadmill.functions.times import from_epoch_millis, parse_iso, within_calendar
 from threadmill.operators.relational import with_column_once
@@ -51,6 +58,13 @@ def _with_payload(rows: DataFrame, fields: dict[str, str], source: str = "msg_va
     return parsed.withColumns({name: F.col(f"{_PAYLOAD}.fields.{name}") for name in fields})
 
 
+def _with_exact_payload(messages: DataFrame, fields: dict[str, str]) -> DataFrame:
+    """`_with_payload` for integer and text fields. Numbers in the latter keep the digits that they were sent with."""
+    quoted = messages.withColumn("_quoted", quote_fractions(F.col("msg_value")))
+    texts = {name: unquote_fractions(F.col(name)) for name, kind in fields.items() if kind == "string"}
+    return _with_payload(quoted, fields, "_quoted").withColumns(texts).drop("_quoted")
+
+
 def with_json_string(rows: DataFrame, source: str, name: str) -> DataFrame:
     """Add the field `name` of the column `source`, if that is a JSON object and the field is a string."""
     return _with_payload(rows, {name: "variant"}, source).withColumn(name, as_string(F.col(name))).drop(_PAYLOAD)
@@ -91,7 +105,7 @@ def decode_comments(messages: DataFrame, *extra_fields: str) -> DataFrame:
     missing. The readable fields of an invalid one are filled all the same.
     """
     return _with_reason(
-        _with_payload(messages, COMMENT_FIELDS | dict.fromkeys(extra_fields, "string")),
+        _with_exact_payload(messages, COMMENT_FIELDS | dict.fromkeys(extra_fields, "string")),
         empty_payload=_has_content(),
         malformed=~F.col(f"{_PAYLOAD}.mistyped"),
         missing_comment_id=_has("comment_id"),
@@ -127,7 +141,8 @@ def decode_any_version(messages: DataFrame) -> DataFrame:
         for name in COMMENT_FIELDS
     }
     declared = F.coalesce(header("schema_version"), F.lit(CURRENT_SCHEMA_VERSION))
-    parsed = _with_payload(with_column_once(messages, "schema_version", declared), COMMENT_FIELDS | _VERSION_1_FIELDS)
+    versioned = with_column_once(messages, "schema_version", declared)
+    parsed = _with_exact_payload(versioned, COMMENT_FIELDS | _VERSION_1_FIELDS)
     return _with_reason(
         parsed.withColumns(columns).drop(*_VERSION_1_FIELDS.keys() - COMMENT_FIELDS),
         unknown_version=version.isin(CURRENT_SCHEMA_VERSION, "1"),
