@@ -44,6 +44,12 @@ def test_every_row_gets_a_score_from_its_text_alone(spark, model):
         assert 0 <= row.score <= 1 and row.score == pytest.approx(alone)
 
 
+def test_a_saved_model_gives_the_same_scores(spark, model, tmp_path):
+    model.save(spark, str(tmp_path / "model"))
+    table = documents(spark, awkward_rows())
+    assert QualityModel.load(spark, str(tmp_path / "model")).score(table).collect() == model.score(table).collect()
+
+
 def test_the_end_of_a_long_text_counts(model):
     text = prose(0, 30_000)
     plain, extended = model.words.pool(pa.array([text, f"{text} |"]))

@@ -1,10 +1,11 @@
 """A quality classifier that learns from labelled documents and scores by text alone."""
 
+import io
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.llm.arrays import byte_strings, text_bytes
@@ -45,6 +46,19 @@ class QualityModel:
         network = Network.fit(inputs[~aside], targets[~aside], units, steps, seed, POOLED_EMPHASIS)
         return cls(words, network.calibrated(inputs[aside], targets[aside]))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        """The model that `save` wrote."""
+        arrays = dict(np.load(io.BytesIO(spark.read.parquet(path).first()["arrays"])))
+        words, temperature = WordVectors(arrays.pop("word_vectors")), float(arrays.pop("temperature"))
+        return cls(words, Network(**arrays, temperature=temperature))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new Parquet folder, so that later crawls are held to the same standard."""
+        packed = io.BytesIO()
+        np.savez(packed, word_vectors=self.words.table, **vars(self.network))
+        spark.createDataFrame(pa.table({"arrays": [packed.getvalue()]})).write.parquet(path)
+
     def score(self, documents: DataFrame) -> DataFrame:
         """Add or replace `score`, the probability of label 1. Each row is scored alone, a null text as an empty one."""
 
