@@ -233,6 +233,7 @@ def _splitters(corpus: ShardedCorpus, offset: int) -> np.ndarray:
         pairs = _comparable(passages.values[starts], passages.values[starts + offset])
         return pa.record_batch({"pair": byte_strings(pairs, np.arange(len(pairs) + 1)).cast(pa.binary())})
 
-    in_order = corpus.rows(sample, "pair binary").distinct().orderBy("pair").coalesce(1)
-    chosen = in_order.where((F.monotonically_increasing_id() + 1) % _SAMPLES_PER_RANGE == 0).collect()
+    # Each task counts off its own stretch of the sorted samples, and opens a range with the first of them.
+    in_order = corpus.rows(sample, "pair binary").distinct().orderBy("pair")
+    chosen = in_order.where(F.monotonically_increasing_id() % _SAMPLES_PER_RANGE == 0).collect()
     return np.unique(np.array([bytes(row["pair"]) for row in chosen], "S16"))
