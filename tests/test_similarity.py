@@ -83,6 +83,30 @@ def test_a_search_or_clustering_that_stops_early_warns(spark, new_table):
         cluster(vectors, new_table(layouts.CLUSTER_CENTRES), max_passes=2)
 
 
+def test_a_search_that_falls_short_of_its_recall_is_finished_exactly(spark):
+    vectors = np.random.default_rng(8).standard_normal((1500, 64)).astype(np.float32)
+    with pytest.warns(UserWarning, match="recall is only"):
+        found = similarity.approximate_neighbours(vector_table(spark, vectors), max_rounds=1)
+    assert recall_of(found, np.arange(1500), vectors) == 1
+
+
+@pytest.mark.parametrize("size, block_rows", [(0, 1), (3, 1), (300, 60)])
+def test_the_exact_search_meets_every_pair_of_blocks_once(spark, monkeypatch, size, block_rows):
+    monkeypatch.setattr(similarity, "BLOCK_ROWS", block_rows)
+    vectors = np.random.default_rng(8).standard_normal((size, 64)).astype(np.float32)
+    vectors[::3] = vectors[:1]
+    best_first = np.argsort(-brute_force.cosines(vectors, slice(None)).round(9), kind="stable")[:, : min(5, size - 1)]
+    expected = [(key, place + 1, other) for (key, place), other in np.ndenumerate(best_first)]
+    found = similarity.all_exact_neighbours(vector_table(spark, vectors), 5)
+    assert rows_of(found, "comment_id", "place", "neighbour_id") == expected
+
+
+def test_probes_that_barely_meet_the_target_do_not_vouch_for_it(spark):
+    truth = spark.range(100).selectExpr("id AS comment_id", "1 AS wanted", "0.5D AS least")
+    graph = spark.range(91).selectExpr("id AS comment_id", "1 AS place", "0.5D AS similarity")
+    assert 0.8 < similarity._recall(graph, truth) < 0.9
+
+
 @pytest.mark.parametrize("size", [0, 1, 3])
 def test_a_tiny_table_has_all_its_pairs_as_neighbours(spark, size):
     assert similarity.approximate_neighbours(vector_table(spark, np.eye(size))).count() == size * (size - 1)

@@ -7,7 +7,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from threadmill.functions.embedding import EMBEDDING_SIZE
@@ -25,8 +25,15 @@ LEAF_ROWS = 128
 GRAPH_DEGREE = 12
 # How many comments are searched exactly, to measure the recall.
 RECALL_PROBES = 256
+# The probes are a sample, so their recall has to clear the target by so many standard errors.
+RECALL_MARGIN = 3
+# The exact search of all comments compares blocks of about so many.
+BLOCK_ROWS = 16_384
 
 _SORTED_ROWS_PER_TASK = 100_000
+# A block meets so many blocks in one shuffle, and so many of its rows have their cosines in memory at once.
+_BLOCKS_PER_PASS = 4
+_QUERIES_AT_ONCE = 256
 
 _MATCH = "comment_id bigint, neighbour_id bigint, similarity double, rounded double"
 
@@ -84,6 +91,39 @@ def exact_neighbours(vectors: DataFrame, probe_order: list[Column], probes: int,
     return _ranked(matches, count).select("comment_id", "place", "neighbour_id", "similarity")
 
 
+def all_exact_neighbours(vectors: DataFrame, count: int) -> DataFrame:
+    """The `count` nearest of every comment, from comparing each block of comments with each.
+
+    The time grows with the square of the comments. A task holds two blocks, and only the best matches so far are kept
+    from one pass to the next, so the memory is fixed and the disk space follows the comments.
+    """
+    best_matches = _matcher(count)
+
+    def search(queries: pa.Table, members: pa.Table) -> pa.Table:
+        starts = range(0, max(len(queries), 1), _QUERIES_AT_ONCE)
+        return pa.concat_tables(best_matches(queries.slice(start, _QUERIES_AT_ONCE), members) for start in starts)
+
+    scratch, graph = Scratch(vectors.sparkSession, "exact-neighbours"), None
+    blocks = vectors.count() // BLOCK_ROWS + 1
+
+    def tiled(shifts: tuple[int, ...], moves: bool) -> GroupedData:
+        """Queries stay in their block. Members move on by each shift, to meet the queries there."""
+        copies = vectors.select("comment_id", "embedding", F.posexplode(F.lit(list(shifts))).alias("turn", "shift"))
+        home = F.pmod(F.xxhash64("comment_id"), F.lit(blocks))
+        block = (home + F.col("shift")) % blocks if moves else home
+        tiles = copies.select("comment_id", "embedding", (block * len(shifts) + F.col("turn")).alias("tile"))
+        return tiles.repartition(blocks * len(shifts), "tile").groupBy("tile")
+
+    for shifts in batched(range(blocks), _BLOCKS_PER_PASS):
+        matches = tiled(shifts, moves=False).cogroup(tiled(shifts, moves=True)).applyInArrow(search, _MATCH)
+        if graph is not None:
+            matches = matches.union(graph.drop("place"))
+        before, graph = graph, scratch.keep(_ranked(matches, count))
+        if before is not None:
+            scratch.release(before)
+    return graph.select("comment_id", "place", "neighbour_id", F.col("rounded").alias("similarity"))
+
+
 def similar_to_toxic(results: DataFrame, model_version: str, probes: int = 20, count: int = 10) -> DataFrame:
     """The exact nearest neighbours of the most toxic comments, as leads for moderators."""
     vectors = pin(embedded_results(results, model_version).select("comment_id", "toxicity", "embedding"))
@@ -92,12 +132,12 @@ def similar_to_toxic(results: DataFrame, model_version: str, probes: int = 20, c
 
 
 def approximate_neighbours(vectors: DataFrame, count: int = 5, recall: float = 0.9, max_rounds: int = 20) -> DataFrame:
-    """Up to `count` neighbours of every comment, among them about the share `recall` of the true ones.
+    """Up to `count` neighbours of every comment, among them at least the share `recall` of the true ones.
 
     A round compares each comment with those in its leaves of some random projection trees, and with the neighbours of
     its neighbours so far (Dong, Charikar and Li, 2011). That is a fixed number of pairs per comment, whatever the
-    data. Rounds go on until the recall, measured on a sample, is met; there is a warning if `max_rounds` aren't
-    enough. The similarities are true cosines.
+    data. Rounds go on until the recall, measured on a sample, is met. If `max_rounds` aren't enough, as for many
+    vectors without clusters, it warns and returns `all_exact_neighbours`. The similarities are true cosines.
     """
     scratch = Scratch(vectors.sparkSession, "neighbours")
     vectors = scratch.keep(vectors.select("comment_id", "embedding"))
@@ -114,17 +154,23 @@ def approximate_neighbours(vectors: DataFrame, count: int = 5, recall: float = 0
         if before is not None:
             scratch.release(before)
         if (reached := _recall(graph, truth)) >= recall:
-            break
-    else:
-        warnings.warn(f"the recall is only {reached:.2f} after {max_rounds} rounds", stacklevel=2)
-    return graph.where(F.col("place") <= count).select("comment_id", "place", "neighbour_id", "similarity")
+            return graph.where(F.col("place") <= count).select("comment_id", "place", "neighbour_id", "similarity")
+
+    warnings.warn(f"the recall is only {reached:.2f} after {max_rounds} rounds; comparing all pairs", stacklevel=2)
+    if graph is not None:
+        scratch.release(graph)
+    return all_exact_neighbours(vectors, count)
 
 
 def _recall(graph: DataFrame, truth: DataFrame) -> float:
+    """The recall that the probes vouch for: their mean, less `RECALL_MARGIN` standard errors."""
     probed = graph.join(F.broadcast(truth), "comment_id").where(F.col("place") <= F.col("wanted"))
     hits = F.count_if(F.col("similarity") >= F.col("least") - 10.0**-TIE_DECIMALS)
-    share = probed.select(F.try_divide(hits, truth.select(F.sum("wanted")).scalar())).first()[0]
-    return 1.0 if share is None else share
+    probes = truth.join(probed.groupBy("comment_id").agg(hits.alias("hits")), "comment_id", "left")
+    share = F.coalesce("hits", F.lit(0)) / F.col("wanted")
+    error = F.sqrt(F.try_divide(F.var_pop(share), F.count("*")))
+    vouched = probes.select(F.avg(share) - RECALL_MARGIN * error).first()[0]
+    return 1.0 if vouched is None else vouched
 
 
 def _match_within_leaves(vectors: DataFrame, count: int, seed: int) -> DataFrame:
