@@ -5,7 +5,9 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
+from corpus_pipeline import mix_sources
 from tests.llm import brute_force
 from tests.llm.corpora import assert_passed_through, awkward_rows, documents
 from threadmill.llm.mixing import mix, plan_mix, sainte_lague
@@ -80,15 +82,31 @@ def test_sources_get_their_capped_targets(spark, share):
 def test_the_mix_follows_the_plan_and_depends_on_the_seed_alone(spark):
     table, rows = corpus(spark)
     planned = plan_mix(table, weights(spark)).where("size > 0").collect()
-    copies = Counter()
-    for row in planned:
-        copies[row.doc_id] += int(row.taken / row.size + 0.5)
+    copies, owed = Counter(), Counter()
+    for row in sorted(planned, key=lambda row: (-row.size, row.shard)):
+        owed[row.source] += Fraction(row.taken, row.size)
+        times = int(owed[row.source] + Fraction(1, 2))
+        owed[row.source] -= times
+        copies[row.doc_id] += times
     mixed = mix(corpus(spark, partitions=7)[0], weights(spark)).collect()
     assert Counter(row.doc_id for row in mixed) == copies
     assert_passed_through(mixed, [row[:2] for row in mixed if row[:2] in rows])
     assert Counter(row.doc_id for row in mix(table, weights(spark), seed=1).select("doc_id").collect()) != copies
 
 
+@pytest.mark.parametrize("others", ["b", "bc"], ids=["thinned to 0.6", "thinned to 0.3"])
+def test_a_hot_source_of_very_long_documents_gets_its_target(spark, others):
+    hot = spark.range(30).selectExpr("id", "'a' AS source", "150000 + 3000 * id AS words")
+    rest = spark.range(100, 4700).selectExpr("id", f"substr('{others}', id % {len(others)} + 1, 1)", "1000")
+    table = hot.union(rest).selectExpr("id AS doc_id", "source", "words", "repeat('w ', words) AS text")
+    sources = table.groupBy("source").agg(F.sum("words"), F.max("words")).orderBy("source").collect()
+    words_per_weight = sum(size for _, size, _ in sources) / sum(range(len(sources) + 1))
+
+    taken = dict(mix_sources(spark, table, "").groupBy("source").sum("words").collect())
+    for weight, (source, _, longest) in enumerate(sources, 1):
+        assert taken.get(source, 0) == pytest.approx(weight * words_per_weight, abs=longest / 2 + 256)
+
+
 def test_cycling_weights_go_by_code_point_with_null_last(spark):
     sources = ["B", "a", "a", "src10", "src2", "￮", "😀", None]
     found = cycling_weights(documents(spark, [(0, "")] * len(sources), source=sources)).collect()

@@ -5,7 +5,7 @@ Everything here is built from Spark's own functions. Windows without a key see a
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadmill.llm.documents import KEYS, LAST_ID, keys, pick, sum_before, whole_text, words_of
@@ -51,9 +51,13 @@ def mix(
     block_words: int = 256,
     seed: int = 0,
 ) -> DataFrame:
-    """The unchanged rows that `plan_mix` takes, once for each time. A part of a document is rounded to all or none."""
+    """The unchanged rows that `plan_mix` takes, once for each time.
+
+    A part of a document is rounded to all or none, and the remainder is carried on to the source's other shards. So a
+    source gets its planned words to within half of its longest partly taken document, however many shards it has.
+    """
     planned = _plan(documents, weights, share, max_epochs, block_words, seed).where("taken > 0")
-    return pick(documents, planned.select(*KEYS, F.round(F.try_divide("taken", "size")).cast("int").alias("copies")))
+    return pick(documents, planned.select(*KEYS, _whole_copies().alias("copies")))
 
 
 def sainte_lague(parties: DataFrame, district: Sequence[str], party: str, votes: str, seats: str) -> DataFrame:
@@ -107,6 +111,21 @@ def _plan(
     return lined_up.withColumns({"source": F.col("origin.source"), "taken": taken})
 
 
+def _whole_copies() -> Column:
+    """How often a planned document is taken. A part counts if it moves its source's rounded running sum of parts.
+
+    That keeps every start of the line within half a copy. With the longest first, the errors in words then add up to
+    at most half of the first one's size.
+    """
+    rest = F.try_mod("taken", "size")
+    # Decimals add up exactly, so the sum before a part is the very sum that was rounded for its predecessor.
+    part = F.try_divide(rest, "size").cast("decimal(16, 15)")
+    # Only the parts of a source, one per shard at most, meet in a task. Its other documents stay spread out.
+    line = Window.partitionBy("origin", F.when(rest == 0, F.col("draw"))).orderBy(F.desc("size"), "shard")
+    carried = sum_before(part, line)
+    return (F.expr("taken div size") + F.round(carried + part) - F.round(carried)).cast("int")
+
+
 def _targets(sources: DataFrame, share: float, max_epochs: int) -> DataFrame:
     """Add `target`. Sources reach their caps in the order of cap over weight, so no iteration is needed.
 
