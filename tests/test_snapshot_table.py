@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import table
-from tests.compare import on_disk, rows_of, values_of
+from tests.compare import on_disk, plan_of, rows_of, values_of
+from tests.faults import stopped_at
 from threadmill.jobs import key_index
 from threadmill.jobs.compaction import compact
 from threadmill.jobs.upsert import upsert
@@ -159,3 +160,43 @@ def test_new_ids_and_one_old_id_open_no_unrelated_file(spark, rows, new_table):
     upsert(target, rows((-1, 2, "new"), *((3 * window + key, 1, "new") for key in range(50))), ["key"], ["rank"])
     assert values_of(target.read().where("part != 'unrelated'"), "part") == ["new"] * 51 + ["recent"]
     assert set(Path(shared_folder(spark)).rglob("rdd-*")) <= checkpoints
+
+
+def listed_keys(target):
+    return values_of(SnapshotTable.open(target.spark, f"{target.path}/keys").read(), "key")
+
+
+def test_only_files_that_outlast_an_upsert_enter_the_key_table(rows, new_table):
+    target = new_table(LAYOUT)
+    upsert(target, rows((1, 1, "edited"), (2, 1, "lasting")), ["key"], ["rank"])
+    for rank in (2, 3):
+        upsert(target, rows((1, rank, "edited")), ["key"], ["rank"])
+        assert listed_keys(target) == [2]
+    assert rows_of(target.read()) == rows_of(on_disk(target)) == [(1, 3, "edited"), (2, 1, "lasting")]
+
+
+def test_unlisted_files_are_searched_within_the_range_of_the_wanted_ids(spark, rows, new_table, set_conf):
+    set_conf("spark.sql.maxMetadataStringLength", "1000")
+    target = new_table(LAYOUT)
+    target.append(rows(*((key, 1, "a") for key in range(10))))
+    near = key_index.KeyIndex(target, ["key"]).rows_near(target.snapshot(), table(spark, "key bigint", [(3,), (5,)]))
+    assert values_of(near, "key") == [3, 4, 5]
+    assert "GreaterThanOrEqual(key,3), LessThanOrEqual(key,5)" in plan_of(near)
+
+
+@pytest.mark.parametrize("after", [False, True])
+def test_a_stop_at_the_commit_hides_no_row_from_later_upserts(rows, new_table, after):
+    target = new_table(LAYOUT)
+    upsert(target, rows((1, 1, "a"), (2, 1, "b"), (3, 1, "c")), ["key"], ["rank"])
+    with stopped_at(target.journal, "append", after):
+        upsert(target, rows((1, 2, "a")), ["key"], ["rank"])
+    for batch in ([(1, 2, "a"), (2, 0, "late")], [(3, 2, "c")]):
+        upsert(target, rows(*batch), ["key"], ["rank"])
+    assert rows_of(target.read()) == [(1, 2, "a"), (2, 1, "b"), (3, 2, "c")]
+
+
+def test_an_upsert_replaces_all_copies_of_a_key_and_matches_no_null_key(rows, new_table):
+    target = new_table(LAYOUT)
+    target.append(rows((1, None, "a"), (1, None, "b"), (2, 5, None), (2, 5, None), (3, 1, "c")))
+    upsert(target, rows((1, 1, None), (1, 1, None), (2, 4, "a"), (3, None, "a"), (None, 1, "a")), ["key"], ["rank"])
+    assert rows_of(target.read()) == [(None, 1, "a"), (1, 1, None), (2, 5, None), (2, 5, None), (3, 1, "c")]

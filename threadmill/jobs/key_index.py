@@ -1,8 +1,9 @@
 """Finding the files that hold some keys, without opening the others.
 
 A lake is laid out by date and language, but upserts come by id. So a narrow table next to it lists
-each key's file, partitioned by windows of ids. It is only ever derived from the table's files, at the
-next lookup after they appear, so other writers needn't know of it and no failure can leave it wrong.
+each key's file, partitioned by windows of ids. It is only ever derived from the table's files, and those
+that it doesn't list yet are searched directly, so other writers needn't know of it and no failure can
+leave it wrong. A file is listed once it has outlasted an upsert; one that is replaced at once never is.
 """
 
 from collections import defaultdict
@@ -29,30 +30,47 @@ class KeyIndex:
         layout = Layout(f"{columns}, {FILE} string, version bigint, id_window bigint", ("id_window",), (keys[0],))
         self._index = SnapshotTable(table.spark, f"{table.path}/keys", layout)
 
-    def files_holding(self, snapshot: Snapshot, wanted: DataFrame) -> list[str]:
-        """The files of the table's latest version that hold any of the wanted keys."""
-        self._catch_up(snapshot)
+    def rows_near(self, snapshot: Snapshot, wanted: DataFrame) -> DataFrame:
+        """Located rows of the table's latest version that include those with the wanted keys."""
+        first = F.col(self._keys[0])
+        windows, lowest, highest = wanted.select(F.collect_set(self._window()), F.min(first), F.max(first)).first()
+        located = snapshot.read_located(self.files_holding(snapshot, wanted, windows))
+        # The range lets the scan skip the parts of unlisted files that lie away from the wanted keys.
+        return located.where(first.between(lowest, highest))
+
+    def files_holding(self, snapshot: Snapshot, wanted: DataFrame, windows: Sequence[int]) -> list[str]:
+        """The listed files that hold any of the wanted keys, which lie in `windows`, and all unlisted paths."""
+        index = self._index.snapshot()
         folders = defaultdict(list)
-        for folder in self._index.snapshot().paths:
+        for folder in index.paths:
             folders[int(folder.rpartition("=")[2])].append(folder)
-        touched = [folders[window] for (window,) in wanted.select(self._window()).distinct().collect()]
+        touched = [folders[window] for window in windows if window in folders]
+        if not touched:
+            return _unlisted(snapshot, index)
 
         entries = self._index.read_paths([folder for window in touched for folder in window])
         files = snapshot.files_of(entries.join(broadcast_if_small(wanted.select(*self._keys)), self._keys, "left_semi"))
         if scattered := [folder for window in touched if len(window) >= FOLD_AT for folder in window]:
             self._index.swap(scattered, self._stage(latest(self._index.read_paths(scattered), self._keys, ["version"])))
-        return snapshot.still_live(files)
+        return snapshot.still_live(files) + _unlisted(snapshot, index)
 
-    def _catch_up(self, snapshot: Snapshot) -> None:
-        index = self._index.snapshot()
-        covered = set(index.properties.get("covered", ()))
-        if new := [path for path in snapshot.paths if commit_folder(path) not in covered]:
+    def catch_up(self, searched: Snapshot) -> None:
+        """List the files of an earlier version that the table still has."""
+        index, snapshot = self._index.snapshot(), searched.table.snapshot()
+        earlier, unlisted = set(map(commit_folder, searched.paths)), _unlisted(snapshot, index)
+        if lasting := [path for path in unlisted if commit_folder(path) in earlier]:
             stamps = {"version": F.lit(snapshot.version).cast("bigint"), "id_window": self._window()}
-            staged = self._stage(snapshot.read_located(new).select(*self._keys, FILE).withColumns(stamps))
-            index.commit(add=staged, properties={"covered": sorted(set(map(commit_folder, snapshot.paths)))})
+            staged = self._stage(snapshot.read_located(lasting).select(*self._keys, FILE).withColumns(stamps))
+            listed = set(snapshot.paths).difference(unlisted).union(lasting)
+            index.commit(add=staged, properties={"covered": sorted(set(map(commit_folder, listed)))})
 
     def _stage(self, entries: DataFrame) -> list[str]:
         return self._index.partitions_of(self._index.stage(self._index.gather(entries)))
 
     def _window(self) -> Column:
         return F.shiftright(self._keys[0], WINDOW_BITS)
+
+
+def _unlisted(snapshot: Snapshot, index: Snapshot) -> list[str]:
+    covered = set(index.properties.get("covered", ()))
+    return [path for path in snapshot.paths if commit_folder(path) not in covered]

@@ -22,7 +22,8 @@ def upsert(
     """Merge `rows` into a table that is unique by `keys`, keeping each key's row with the greatest `order`.
 
     The outcome doesn't depend on how rows are split over calls, and a repeated call changes nothing.
-    Only files that hold one of the keys are opened, and only those that lose a row are written again.
+    Only files that hold one of the keys or that no upsert has seen yet are opened, and only those that
+    lose a row are written again.
 
     `complete` adds costly columns to the winning rows after the last shuffle. A winner that it drops
     still removes the row that it has beaten.
@@ -33,10 +34,11 @@ def upsert(
         snapshot.commit(add=table.stage(complete(table.cluster(latest(rows, keys, order)))))
         return
 
+    index = KeyIndex(table, keys) if rows.schema[keys[0]].dataType == LongType() else None
     with cached(latest(rows, keys, order)) as incoming:
         offers = incoming.select(*keys, F.struct(*order).alias("offered"))
         superseded = (F.col("offered") > F.struct(*order)).alias("superseded")
-        met = _rows_near(snapshot, incoming.select(*keys)).join(broadcast_if_small(offers), keys)
+        met = _rows_near(snapshot, incoming.select(*keys), index).join(broadcast_if_small(offers), keys)
         with cached(met.select(*keys, FILE, superseded)) as contests:
             stale = snapshot.files_of(contests.where("superseded"))
             outcomes = broadcast_if_small(contests)
@@ -44,10 +46,10 @@ def upsert(
             kept = table.read_paths(stale).join(outcomes.where("superseded"), keys, "left_anti")
             merged = kept.unionByName(complete(table.cluster(winners)), allowMissingColumns=True)
             snapshot.commit(add=table.stage(merged), retire=stale)
+    if index:
+        index.catch_up(snapshot)
 
 
-def _rows_near(snapshot: Snapshot, keys: DataFrame) -> DataFrame:
+def _rows_near(snapshot: Snapshot, keys: DataFrame, index: KeyIndex | None) -> DataFrame:
     """Located rows that include those with the keys. Ids are looked up; times are searched by their range."""
-    if keys.schema[0].dataType != LongType():
-        return matching(snapshot.read_located(), keys)
-    return snapshot.read_located(KeyIndex(snapshot.table, keys.columns).files_holding(snapshot, keys))
+    return index.rows_near(snapshot, keys) if index else matching(snapshot.read_located(), keys)
