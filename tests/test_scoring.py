@@ -117,6 +117,20 @@ def test_the_cache_holds_each_text_once_per_version(spark, new_table):
     assert values_of(cache.read(), "model_version") == ["v1", "v1", "v1", "v2"]
 
 
+@pytest.mark.parametrize("version", ["007", "vé"])
+def test_the_cache_serves_every_row_whatever_its_id_or_text(spark, new_table, version):
+    cache = new_table(layouts.FEATURE_CACHE)
+
+    def served(*rows):
+        found = jobs.cached_features(table(spark, "comment_id bigint, text string", rows), cache, Model(version))
+        return rows_of(found, "comment_id", "cache_hit", "toxicity")
+
+    assert served() == []
+    assert served((None, None), (1, "hate"), (1, "hate")) == [(None, False, 0), (1, False, 0.5), (1, False, 0.5)]
+    assert served((2, ""), (2, None), (2, "hate")) == [(2, False, 0), (2, True, 0), (2, True, 0.5)]
+    assert served() == [] and cache.read().count() == 3
+
+
 def test_a_rollout_scores_only_what_is_missing(spark, new_table):
     store = new_table(layouts.RESULT_STORE)
     copy_results(results(spark, result(1, model_version="v2"), result(2), result(2)), store)

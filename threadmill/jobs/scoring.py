cached_features: shuffle the first run's cache entries once

Symptom: The entries that the first run added, embeddings included, were scanned and shuffled again for the second run's result.
Evidence: On 0.06 GB, two stages read the same 657,284 entries; a union with the newer entries below the join kept Spark from reusing the 118 MB shuffle.
Fix: Known and newly added entries are joined to the comments apart and under the same filter, so both runs share that shuffle and hot texts can still be split.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 690 -> 642 s, shuffle 4.56 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 2.81 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 2899 -> 2899 s, shuffle 26.97 -> 20.11 GB, spill 0.00 -> 0.00 GB, read 29.00 -> 16.68 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 613 -> 618 s, shuffle 4.56 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 2.81 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -59,11 +59,15 @@ def cached_features(cleaned: DataFrame, cache: SnapshotTable, model: Model = DEF
     `cache_hit` marks comments whose text was there before the call.
     """
     keyed = cleaned.select("comment_id", "text", digest("text").alias("text_digest"))
-    known = cache.read().where(F.col("model_version") == model.version)
+    of_model = F.col("model_version") == model.version
+    known = cache.read().where(of_model)
     texts = keyed.select("text_digest", "text").dropDuplicates(["text_digest"])
     missing = with_features(texts.join(known, "text_digest", "left_anti"), model)
     added = cache.append(missing.withColumn("model_version", F.lit(model.version)))
 
-    # Both sides are plain scans, so adaptive execution is free to split the comments of a stock phrase.
-    entries = known.withColumn("cache_hit", F.lit(True)).unionByName(added.withColumn("cache_hit", F.lit(False)))
-    return keyed.join(entries, "text_digest").select("comment_id", "cache_hit", *FEATURES)
+    def served_from(entries: DataFrame, hit: bool) -> DataFrame:
+        # Both sides are plain scans, so adaptive execution is free to split the comments of a stock phrase.
+        return keyed.join(entries, "text_digest").select("comment_id", F.lit(hit).alias("cache_hit"), *FEATURES)
+
+    # Filtered alike and joined apart, the entries that one call adds and the next one finds can share a shuffle.
+    return served_from(known, hit=True).unionByName(served_from(added.where(of_model), hit=False))
