@@ -131,6 +131,20 @@ def test_the_cache_serves_every_row_whatever_its_id_or_text(spark, new_table, ve
     assert served() == [] and cache.read().count() == 3
 
 
+def test_filling_the_cache_and_serving_from_it_read_the_comments_once(spark, new_table):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    cleaned = texts(spark, ["a", "a", "b"])
+    found = jobs.cached_features(cleaned.mapInArrow(counted, cleaned.schema), new_table(layouts.FEATURE_CACHE))
+    assert values_of(found, "comment_id") == [0, 1, 2]
+    assert rows_read.value == 3
+
+
 def test_a_rollout_scores_only_what_is_missing(spark, new_table):
     store = new_table(layouts.RESULT_STORE)
     copy_results(results(spark, result(1, model_version="v2"), result(2), result(2)), store)

cached_features: read, clean and hash each run's comments once

Symptom: Each run evaluated its comments twice, once to fill the cache and once to hand out the features.
Evidence: On 0.06 GB, four stages each scanned all 1,200,000 source rows, which made 4,800,000 of the 6,412,410 rows read.
Fix: A run checkpoints its ids, cleaned texts and digests to shared storage, and both steps read them from there; nothing is held in memory.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 690 -> 642 s, shuffle 4.56 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 2.81 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 2899 -> 2899 s, shuffle 26.97 -> 20.11 GB, spill 0.00 -> 0.00 GB, read 29.00 -> 16.68 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 613 -> 618 s, shuffle 4.56 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 2.81 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -14,6 +14,7 @@ from threadmill.operators.relational import latest
 from threadmill.operators.results import unscored, with_processing_date
 from threadmill.operators.scoring import DEFAULT_MODEL, Model, rejected_batches, score, score_batches, with_features
 from threadmill.schemas import FEATURES, POSITION
+from threadmill.sources.scratch import pin
 from threadmill.sources.snapshot_table import SnapshotTable
 from threadmill.sources.topics import Offsets, Topic
 
@@ -56,9 +57,9 @@ def cached_features(cleaned: DataFrame, cache: SnapshotTable, model: Model = DEF
     """The features of cleaned comments, by way of a `layouts.FEATURE_CACHE` table.
 
     Texts that the cache lacks for this model version are scored once each and added to it.
-    `cache_hit` marks comments whose text was there before the call.
+    `cache_hit` marks comments whose text was there before the call. `cleaned` is computed once.
     """
-    keyed = cleaned.select("comment_id", "text", digest("text").alias("text_digest"))
+    keyed = pin(cleaned.select("comment_id", "text", digest("text").alias("text_digest")))
     of_model = F.col("model_version") == model.version
     known = cache.read().where(of_model)
     texts = keyed.select("text_digest", "text").dropDuplicates(["text_digest"])
