@@ -1,15 +1,21 @@
 """License notices, exact and edited."""
 
+import random
 import re
 
 import pytest
 
+from tests.compare import plan_of
 from tests.llm import brute_force
 from tests.llm.corpora import assert_passed_through, awkward_rows, documents, prose
-from threadmill.llm.license_scan import TEMPLATES, WORD, Template, find_licenses
+from threadmill.llm.license_scan import MAX_EXCERPT_WORDS, TEMPLATES, WORD, Template, find_licenses
+from threadmill.llm.queries import license_report
 
 NOTICE = next(template for template in TEMPLATES if template.label == "bsd")
 
+# Made up for these tests, as are the edited notices below.
+LONG_NOTICE = Template("long", prose("long notice", MAX_EXCERPT_WORDS))
+
 
 def matches_of(spark, texts, *arguments):
     found = find_licenses(documents(spark, list(enumerate(texts))), *arguments).orderBy("doc_id").collect()
@@ -62,3 +68,44 @@ def test_empty_tables_pass_and_empty_templates_do_not(spark):
     assert matches_of(spark, []) == []
     with pytest.raises(ValueError):
         matches_of(spark, [], [Template("none", "...")])
+
+
+def test_excerpts_give_the_same_matches_as_whole_texts(spark):
+    chance = random.Random(3)
+
+    def garbled():
+        words = chance.choice(TEMPLATES).words
+        for _ in range(chance.randrange(4)):
+            at = chance.randrange(len(words) + 1)
+            words[at : at + chance.randrange(3)] = chance.choices([*words, "é\u00a0x"], k=chance.randrange(4))
+        return " ".join(words)
+
+    texts = [None, "", *(", ".join(garbled() for _ in range(chance.randint(1, 4))) for _ in range(500))]
+    matches = matches_of(spark, texts)
+    assert matches == matches_of(spark, texts, [*TEMPLATES, LONG_NOTICE])
+    assert matches[:2] == [[], []] and any(match.similarity < 1 for found in matches for match in found)
+
+
+def test_a_span_beyond_its_templates_reach_is_not_cut_to_fit(spark):
+    template = Template("letters", "a b c d e f g h i j", 0.7)
+    texts = [template.text + " h i j" * repeats for repeats in (1, 2)]
+    assert matches_of(spark, texts, [template]) == [[(0, 13, "letters", 0.7)], []]
+
+
+def test_a_long_template_is_found_without_excerpts(spark):
+    found = find_licenses(documents(spark, [(1, f"see {LONG_NOTICE.text}")]), [LONG_NOTICE])
+    assert found.collect()[0].licenses == [(1, 1 + MAX_EXCERPT_WORDS, "long", 1)]
+    assert "excerpt" not in plan_of(found)
+
+
+def test_the_report_neither_shuffles_the_texts_nor_copies_their_words(spark, tmp_path, capsys):
+    documents(spark, [(1, NOTICE.text), (1, NOTICE.text), (None, None)]).write.parquet(f"{tmp_path}/documents.parquet")
+    report = license_report(spark, str(tmp_path))
+    found = sorted((row.n_words, row.labels) for row in report.collect())
+    assert found == [(0, ""), *[(len(NOTICE.words), "bsd")] * 2]
+
+    report.explain("formatted")
+    shuffled = "".join(re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out))
+    assert "n_words#" in shuffled and not re.search(r"\b(text|words|document)#", shuffled)
+    stages = re.findall(r"\*\((\d+)\) (?:Generate|BroadcastHashJoin|Project .* AS excerpt)", plan_of(report))
+    assert len(stages) == 4 and len(set(stages)) == 1

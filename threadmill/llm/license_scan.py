op5 license scan: keep the texts out of the shuffle

Symptom: The license report shuffled 1.12 times its input, although few documents hold a notice.
Evidence: On 0.51 GB, 568 of the 570 MB were whole documents, sent through a join so that spans in 10,421 of the 256,410 could be verified and the words counted afterwards.
Fix: Votes bring the few words that decide their span, so spans are verified and words counted before the join; templates that reach beyond 100 words are still verified on the texts.
Effect: at 0.6 GB of input CPU 1131 -> 1058 s, shuffle 0.69 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 46 -> 45 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 10674 -> 10578 s, shuffle 6.92 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 111 -> 119 s, peak JVM execution memory of a task 69 -> 69 MB; with hot keys, at 0.6 GB of input CPU 425 -> 430 s, shuffle 0.20 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -2,7 +2,8 @@
 
 A k-gram at word i of a document that is also at word j of a template votes for the diagonal i - j. A notice makes
 many votes on one diagonal, or on neighbouring ones if words were added or left out. Those spans are then compared
-with the template word by word. Everything here is built from Spark's own functions.
+with the template word by word, on a short excerpt that the votes bring along. Everything here is built from Spark's
+own functions.
 """
 
 import json
@@ -22,6 +23,9 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # Bounds the table of template k-grams, which is broadcast, and the alphabet that templates are spelled in.
 MAX_TEMPLATE_WORDS = 50_000
 
+# The longest excerpt that a vote takes through a shuffle. With longer ones, stray votes could outweigh the texts.
+MAX_EXCERPT_WORDS = 100
+
 _FIRST_LETTER = 0x100
 
 
@@ -43,6 +47,11 @@ class Template:
         """How many words may be added, left out or replaced."""
         return int(len(self.words) * (1 - self.min_similarity) + 1e-9)
 
+    @property
+    def reach(self) -> int:
+        """How many words of a span decide whether it matches: one more than the longest match can have."""
+        return len(self.words) + self.edits + 1
+
 
 BASE_PHRASES = (
     Template("cc-by", "cc by", 1),
@@ -102,26 +111,42 @@ def find_licenses(documents: DataFrame, templates: Sequence[Template] = TEMPLATE
     `similarity` is 1 less the word edits between span and template over the template's length. A phrase is found at
     every place where it stands; an edited notice needs one intact run of `gram_words`. A null or empty text has no
     matches. Each row is judged on its own text, whatever its id, and an existing column `licenses` is replaced.
+
+    The texts are shuffled only if the caller goes on to use them, or a template reaches beyond `MAX_EXCERPT_WORDS`.
     """
     lengths = [len(template.words) for template in templates]
     if not lengths or min(gram_words, *lengths) < 1 or sum(lengths) > MAX_TEMPLATE_WORDS:
         raise ValueError(f"k-grams and templates need at least one word, and {MAX_TEMPLATE_WORDS} at most in all")
     grams = _grams(documents, sorted({min(gram_words, length) for length in lengths}))
     votes = grams.join(F.broadcast(_template_grams(documents.sparkSession, templates, gram_words)), "gram")
-    spans = F.collect_set(F.struct("template", "start", "end"))
-    candidates = _merged_diagonals(votes).groupBy(*KEYS).agg(spans.alias("licenses"))
+    bands = _merged_diagonals(votes.withColumn("excerpt", _excerpt()))
+    if max(template.reach for template in templates) <= MAX_EXCERPT_WORDS:
+        return _match_on_excerpts(documents, bands, templates)
+    return _match_on_texts(documents, bands, templates)
+
+
+def _match_on_excerpts(documents: DataFrame, bands: DataFrame, templates: Sequence[Template]) -> DataFrame:
+    candidate = F.struct("template", "start", "end")
+    match = once(F.split("excerpt", " "), lambda words: _verified(candidate, words, templates, F.col("start")))
+    matches = bands.groupBy(*KEYS).agg(F.sort_array(F.collect_list(match)).alias("licenses"))
+    return attach(documents, matches).withColumn("licenses", F.coalesce("licenses", F.array()))
 
+
+def _match_on_texts(documents: DataFrame, bands: DataFrame, templates: Sequence[Template]) -> DataFrame:
+    candidates = bands.groupBy(*KEYS).agg(F.collect_set(F.struct("template", "start", "end")).alias("licenses"))
     found = F.col("licenses")
-    verified = once(license_words(), lambda words: _verified(found, words, templates))
-    return attach(documents, candidates).withColumn("licenses", F.when(found.isNull(), F.array()).otherwise(verified))
+    verified = once(license_words(), lambda words: F.transform(found, lambda span: _verified(span, words, templates)))
+    matches = F.sort_array(F.array_compact(verified))
+    return attach(documents, candidates).withColumn("licenses", F.when(found.isNull(), F.array()).otherwise(matches))
 
 
 def _grams(documents: DataFrame, sizes: list[int]) -> DataFrame:
+    """A row per k-gram. Generated code shares a document's `words` among them; a shuffle or cache would copy them."""
     split = documents.select(*keys(), license_words().alias("words"))
     runs = word_runs(F.col("words"), max(sizes), F.size("words"))
-    placed = split.select(*KEYS, F.posexplode(runs).alias("position", "run"))
+    placed = split.select(*KEYS, "words", F.posexplode(runs).alias("position", "run"))
     hashes = F.array(*(F.xxhash64(run_text(F.col("run"), size)) for size in sizes))
-    return placed.select(*KEYS, "position", F.explode(hashes).alias("gram"))
+    return placed.select(*KEYS, "words", "position", F.explode(hashes).alias("gram"))
 
 
 def _template_grams(spark: SparkSession, templates: Sequence[Template], gram_words: int) -> DataFrame:
@@ -132,15 +157,28 @@ def _template_grams(spark: SparkSession, templates: Sequence[Template], gram_wor
         places = range(len(words) - size + 1)
         # An edit spoils at most `size` of the k-grams.
         shape = {"template": index, "length": len(words), "edits": edits, "quorum": len(places) - size * edits}
-        rows += [{**shape, "place": place, "gram": " ".join(words[place : place + size])} for place in places]
+        for place, previous in zip(places, ["", *words]):
+            gram = " ".join(words[place : place + size])
+            rows.append({**shape, "reach": template.reach, "place": place, "previous": previous, "gram": gram})
     return spark.createDataFrame(pa.Table.from_pylist(rows)).withColumn("gram", F.xxhash64("gram"))
 
 
+def _excerpt() -> Column:
+    """The words in the template's reach from a vote's diagonal. Null where the vote before it brings the same ones."""
+    position = F.col("position")
+    opens_run = ~F.get("words", position - 1).eqNullSafe(F.col("previous"))
+    start = F.greatest(position - F.col("place"), F.lit(0))
+    return F.when(opens_run, F.array_join(F.slice("words", (start + 1).cast("int"), F.col("reach").cast("int")), " "))
+
+
 def _merged_diagonals(votes: DataFrame) -> DataFrame:
     """The span of each band of diagonals with enough votes. Its ends follow the template's first and last voters."""
     pairing = [*KEYS, "template", "length", "edits", "quorum"]
     diagonals = votes.groupBy(*pairing, (F.col("position") - F.col("place")).alias("diagonal")).agg(
-        F.size(F.collect_set("place")).alias("votes"), F.min("place").alias("first"), F.max("place").alias("last")
+        F.size(F.collect_set("place")).alias("votes"),
+        F.min("place").alias("first"),
+        F.max("place").alias("last"),
+        F.max("excerpt").alias("excerpt"),
     )
     in_order = Window.partitionBy(*pairing).orderBy("diagonal")
     opens_band = F.col("diagonal") - F.lag("diagonal").over(in_order) > F.col("edits")
@@ -149,27 +187,28 @@ def _merged_diagonals(votes: DataFrame) -> DataFrame:
         F.sum("votes").alias("votes"),
         F.greatest(F.min(F.struct("first", "diagonal"))["diagonal"], F.lit(0)).alias("start"),
         (F.max(F.struct("last", "diagonal"))["diagonal"] + F.col("length")).alias("end"),
+        F.min_by("excerpt", F.struct("first", "diagonal")).alias("excerpt"),
     )
     return bands.where("votes >= quorum AND start < end")
 
 
-def _verified(candidates: Column, words: Column, templates: Sequence[Template]) -> Column:
-    """The candidates within their template's edits. With a letter for each word, `levenshtein` counts word edits."""
+def _verified(candidate: Column, words: Column, templates: Sequence[Template], offset: Column | int = 0) -> Column:
+    """The candidate's match, or null beyond its template's edits. `words` are the document's from `offset` on.
+
+    With a letter for each word, `levenshtein` counts word edits.
+    """
     described = json.dumps([_spelled(template) for template in templates])
     fields = "label: string, edits: int, spelling: string, letters: map<string, string>"
     known = F.from_json(F.lit(described), f"array<struct<{fields}>>")
 
-    def compare(candidate: Column) -> Column:
-        template, start = known[candidate["template"]], candidate["start"]
-        end = F.least(candidate["end"], F.size(words))
-        span = F.slice(words, (start + 1).cast("int"), (end - start).cast("int"))
-        spelling = F.array_join(F.transform(span, lambda word: template["letters"][word]), "", "?")
-        edits = F.levenshtein(spelling, template["spelling"])
-        similarity = 1 - edits / F.length(template["spelling"])
-        match = start.alias("start"), end.alias("end"), template["label"].alias("label"), similarity.alias("similarity")
-        return F.when(edits <= template["edits"], F.struct(*match))
-
-    return F.sort_array(F.array_compact(F.transform(candidates, compare)))
+    template, start = known[candidate["template"]], candidate["start"]
+    end = F.least(candidate["end"], offset + F.size(words))
+    span = F.slice(words, (start - offset + 1).cast("int"), (end - start).cast("int"))
+    spelling = F.array_join(F.transform(span, lambda word: template["letters"][word]), "", "?")
+    edits = F.levenshtein(spelling, template["spelling"])
+    similarity = 1 - edits / F.length(template["spelling"])
+    match = start.alias("start"), end.alias("end"), template["label"].alias("label"), similarity.alias("similarity")
+    return F.when(edits <= template["edits"], F.struct(*match))
 
 
 def _spelled(template: Template) -> dict:

@@ -73,9 +73,11 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     def labels(matches: Column) -> Column:
         return F.array_join(F.sort_array(F.array_distinct(matches["label"])), ",")
 
-    return find_licenses(_texts(spark, data_dir)).select(
+    # Counting the words first leaves no use for the texts after the scan, so they stay out of its shuffle.
+    counted = _texts(spark, data_dir).withColumn("n_words", _count(license_words()))
+    return find_licenses(counted).select(
         "doc_id",
-        _count(license_words()).alias("n_words"),
+        "n_words",
         _count(base).alias("n_base"),
         F.array_min(base["start"]).alias("first_word"),
         F.array_max(base["start"]).alias("last_word"),
